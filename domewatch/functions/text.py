@@ -23,6 +23,20 @@ def captured(text: Column, pattern: str, group: int = 1) -> Column:
     return empty_to_null(F.regexp_extract(text, pattern, group))
 
 
+def second_line(text: Column) -> Column:
+    """The second line, or null if there is none."""
+    first_two = F.substring_index(text, "\n", 2)
+    return F.when(text.contains("\n"), F.substring_index(first_two, "\n", -1))
+
+
+def first_line_with(text: Column, mark: str) -> Column:
+    """The first line that contains ``mark``, or null. It is cut out as bytes, decoding nothing."""
+    before = F.substring_index(text, mark, 1)
+    onward = F.substr(text.cast("binary"), F.octet_length(before) + 1).cast("string")
+    line = F.concat(F.substring_index(before, "\n", -1), F.substring_index(onward, "\n", 1))
+    return F.when(text.contains(mark), line)
+
+
 def word(line: Column, number: int) -> Column:
     """The ``number``-th white-space-separated word, from 1; empty if the line has fewer."""
     return F.regexp_extract(line, rf"\A\s*+(?:\S++\s++){{{number - 1}}}(\S++)", 1)

@@ -58,7 +58,8 @@ def learn_centres(hosts: DataFrame, k: int) -> list[Point]:
     """Centres for the points ``(avg_cpu, avg_mem)`` of a non-empty table."""
     vectors = hosts.select(array_to_vector(F.array(*_AXES)).alias("features"))
     summary = KMeans(k=SUMMARY_CENTRES_PER_PROFILE * k, maxIter=2, initSteps=k, seed=0).fit(vectors)
-    points, weights = np.array(summary.clusterCenters()), np.array(summary.summary.clusterSizes)
+    points = np.array(summary.clusterCenters())
+    weights = np.array(summary.summary.clusterSizes[: len(points)])
     return _refine(hosts, _best_start(points[weights > 0], weights[weights > 0], k), k)
 
 

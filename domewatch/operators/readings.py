@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domewatch.functions.exact import quotient, widen
-from domewatch.functions.text import captured
+from domewatch.functions.text import captured, first_line_with, second_line
 
 DEFAULT_INTERVAL_S = 5
 
@@ -50,10 +50,14 @@ def parse_memory(df: DataFrame, col: str = "free_text") -> DataFrame:
     """Add ``total_mib`` and ``used_mib``: words 2 and 3 of the second line of ``free -m``."""
 
     def number(words_before: int) -> Column:
-        pattern = rf"\A[^\n]*+\n[^\S\n]*+(?:\S++[^\S\n]++){{{words_before}}}(\d++)(?!\S)"
-        return captured(F.col(col), pattern).try_cast("long")
+        pattern = r"\A\s*+" + r"\S++\s++" * words_before + r"(\d++)(?!\S)"
+        return captured(F.col("_line"), pattern).try_cast("long")
 
-    return df.withColumns({"total_mib": number(1), "used_mib": number(2)})
+    return (
+        df.withColumn("_line", second_line(F.col(col)))
+        .withColumns({"total_mib": number(1), "used_mib": number(2)})
+        .drop("_line")
+    )
 
 
 def memory_percent(df: DataFrame, used: str = "used_mib", total: str = "total_mib") -> DataFrame:
@@ -69,12 +73,8 @@ def memory_percent(df: DataFrame, used: str = "used_mib", total: str = "total_mi
 
 def cpu_percent(df: DataFrame, col: str = "top_text") -> DataFrame:
     """Add ``cpu_pct``: 100 minus the idle figure of ``top -bn1``, rounded half to even."""
-    text, figure, idle = F.col(col), F.col("_figure"), F.col("_idle")
-    line = F.concat(
-        F.substring_index(F.substring_index(text, _CPU_LINE_MARK, 1), "\n", -1),
-        F.substring_index(F.substr(text, F.instr(text, _CPU_LINE_MARK)), "\n", 1),
-    )
-    last_figure = captured(F.when(text.contains(_CPU_LINE_MARK), line), rf"(?s)\A.*{_IDLE_FIGURE}")
+    figure, idle = F.col("_figure"), F.col("_idle")
+    last_figure = captured(first_line_with(F.col(col), _CPU_LINE_MARK), rf"(?s)\A.*{_IDLE_FIGURE}")
     # Beyond the first decimal it only matters whether any digit is set. Folding them into one
     # keeps a figure with more digits than a double holds on its own side of a tie.
     folded = F.regexp_replace(figure, r"(\.\d)0*+[1-9]\d*+\z", r"$1\1")

@@ -74,7 +74,8 @@ def rejoin_lines(damaged: DataFrame) -> DataFrame:
     """
     line, number = F.col("line_text"), F.col("line_no")
     opens_quote = matches(line, _ENDS_IN_OPEN_QUOTE) & ~line.startswith('",')
-    own_start = F.when(opens_quote | line.rlike(_STARTS_LIKE_FRAME), number)
+    is_header = line == csv_text.HEADER_LINE
+    own_start = F.when(opens_quote | line.rlike(_STARTS_LIKE_FRAME) | is_header, number)
     marked = with_preceding(
         damaged.withColumn("own_start", own_start),
         "earlier_start",
@@ -95,7 +96,7 @@ def rejoin_lines(damaged: DataFrame) -> DataFrame:
 
     def completes_record(part: Column, index: Column) -> Column:
         is_adjacent = part["line_no"] == F.col("start") + index
-        return is_adjacent & (F.size(_raw_fields(joined(index + 1))) >= N_FIELDS)
+        return is_adjacent & (index > 0) & _is_whole(joined(index + 1), parts[0]["line_text"])
 
     def record(line_no: Column, n_lines: Column, text: Column) -> Column:
         return F.struct(
@@ -112,6 +113,16 @@ def rejoin_lines(damaged: DataFrame) -> DataFrame:
     )
 
 
+def _is_whole(joined: Column, first_line: Column) -> Column:
+    """Whether joined lines are one record. Surplus fields pass only if a quote proves the join."""
+    has_all_fields = F.size(_raw_fields(joined)) == N_FIELDS
+    return F.when(
+        matches(first_line, _ENDS_IN_OPEN_QUOTE),
+        (csv_text.field_count(joined) > N_FIELDS)
+        | (has_all_fields & ~matches(joined, _ENDS_IN_OPEN_QUOTE)),
+    ).otherwise(has_all_fields & (F.size(_raw_fields(first_line)) < N_FIELDS))
+
+
 def _raw_fields(text: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_LENIENT_FIELD))
 
@@ -136,6 +147,7 @@ def _realign(records: DataFrame) -> DataFrame:
     null takes the place of each, and ``has_holes`` is set.
     """
     fields, shift = F.col("fields"), F.col("shift")
+    carried = [name for name in records.columns if name != "fields"]
     records = records.withColumns({"realigned": F.lit(False), "has_holes": F.lit(False)})
     n_aligned = 0
     for slack_name, landmark_name, shape in _LANDMARKS:
@@ -147,15 +159,18 @@ def _realign(records: DataFrame) -> DataFrame:
             F.slice(fields, slack + shift + 2, F.size(fields)),
         )
         holes = F.array_repeat(F.lit(""), landmark - n_aligned)
-        records = records.withColumn("shift", _landmark_shift(landmark, shape, n_aligned))
-        records = records.withColumns(
-            {
-                "fields": F.when(shift > 0, commas_restored)
-                .when(shift < 0, F.concat(F.slice(fields, 1, n_aligned), holes, rest))
-                .otherwise(fields),
-                "realigned": F.col("realigned") | (shift != 0),
-                "has_holes": F.col("has_holes") | (shift < 0),
-            }
+        step = F.struct(
+            F.when(shift > 0, commas_restored)
+            .when(shift < 0, F.concat(F.slice(fields, 1, n_aligned), holes, rest))
+            .otherwise(fields)
+            .alias("fields"),
+            (F.col("realigned") | (shift != 0)).alias("realigned"),
+            (F.col("has_holes") | (shift < 0)).alias("has_holes"),
+        )
+        # Each step uses the one before many times. A filter on the result would be pushed through
+        # plain projections by expanding them all, but it stops at a generator.
+        records = records.withColumn("shift", _landmark_shift(landmark, shape, n_aligned)).select(
+            *carried, F.inline(F.array(step))
         )
         n_aligned = landmark + 1
     return records

@@ -1,9 +1,8 @@
 """Which hosts belong to a cluster, and in what order they are shown."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domewatch.operators.skew import spread_join
 from domewatch.schemas import HOST_KEY
 
 
@@ -15,7 +14,7 @@ def host_roster(masters: DataFrame, workers: DataFrame) -> DataFrame:
     """
     of_cluster = [name for name in masters.columns if name not in HOST_KEY]
 
-    def entries(rows: DataFrame, position, role: str) -> DataFrame:
+    def entries(rows: DataFrame, position: Column, role: str) -> DataFrame:
         return rows.select(
             "cluster_id",
             position.cast("long").alias("position"),
@@ -25,7 +24,8 @@ def host_roster(masters: DataFrame, workers: DataFrame) -> DataFrame:
         )
 
     with_list = masters.join(_listed_clusters(workers), "cluster_id", "left_semi")
-    with_master = spread_join(workers, masters.drop("host"), ["cluster_id"])
+    # Both sides are bare scans, so adaptive execution can split a very long worker list.
+    with_master = workers.join(masters.drop("host"), "cluster_id")
     return (
         entries(with_list, F.lit(0), "master")
         .union(entries(with_master, F.col("line_no"), "worker"))

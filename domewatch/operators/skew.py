@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 1_000_000
+from domewatch.sources.tables import literal_rows
+
+ROWS_PER_TASK = 250_000
 MAX_HOT_KEYS = 10_000
 
+_PROBES_PER_TASK = 250
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -28,30 +31,45 @@ def spread_join(
 ) -> DataFrame:
     """``facts.join(lookup, keys, how)`` with the rows of hot keys spread over several tasks.
 
-    A key with more than ``rows_per_task`` facts is salted in proportion to its size, and only its
-    lookup rows are copied. The one thing broadcast is the list of the :data:`MAX_HOT_KEYS` largest
-    keys; any other key holds less than that fraction of the rows and is joined unsalted.
+    A job over the key columns of ``facts`` runs at once to find the keys with more than about
+    ``rows_per_task`` rows. Those are salted in proportion to their size, and only their lookup rows
+    are copied. Without any, this is the plain join. Either way every row is joined.
 
     The salt is the number of the input partition. It tells identical rows apart, and does not
     depend on their order, so a task that is run again sends every row to the same place.
-    The key columns must have the same types on both sides.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}")
-    key_hash = F.xxhash64(*keys)
-    hot_keys = F.broadcast(
-        facts.groupBy(key_hash.alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_n_salts"))
-        .where(F.col("_n_salts") > 1)
-        .orderBy(F.desc("_n_salts"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-    )
+    hot = _hot_keys(facts, keys, rows_per_task)
+    if not hot:
+        return facts.join(lookup, [*keys], how)
+
+    hot_keys = F.broadcast(literal_rows(facts.sparkSession, hot, "_hot_key long, _n_salts long"))
+    key_hash = F.xxhash64(*(F.col(key).cast(dict(facts.dtypes)[key]) for key in keys))
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
-    def salted(df: DataFrame, salt) -> DataFrame:
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
         marked = df.join(hot_keys, key_hash == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_n_salts")
 
     spread = salted(facts, F.spark_partition_id() % n_salts)
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_task: int) -> list[Row]:
+    """The hashes of the largest keys, each with the number of tasks that its rows would fill.
+
+    Sizes are estimated from a thin draw, as Spark does to choose range partitions. A key beyond
+    the first :data:`MAX_HOT_KEYS` holds less than that fraction of the rows and needs no salt.
+    """
+    probes = min(_PROBES_PER_TASK, rows_per_task)
+    return (
+        facts.select(F.xxhash64(*keys).alias("key"))
+        .sample(probes / rows_per_task, seed=0)
+        .groupBy("key")
+        .agg(F.expr(f"ceil(count(*) / {probes}) AS n_tasks"))
+        .where("n_tasks > 1")
+        .orderBy(F.desc("n_tasks"))
+        .take(MAX_HOT_KEYS)
+    )

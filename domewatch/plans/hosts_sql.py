@@ -33,7 +33,9 @@ readings AS (
     SELECT sample_id, cluster_id, host, ts, latency_s, total_mib, used_mib,
         time_bucket(INTERVAL 5 SECONDS, ts) AS tick,
         TRY_CAST(100 * used_mib::HUGEINT // nullif(total_mib, 0) AS INTEGER) AS mem_pct,
-        CASE WHEN busy >= 0 THEN round(busy) - (busy % 2 = 0.5)::INTEGER END::INTEGER AS cpu_pct
+        CASE WHEN busy < 0 THEN NULL
+            WHEN busy = floor(busy) + 0.5 AND floor(busy)::INTEGER % 2 = 0 THEN floor(busy)
+            ELSE round(busy) END::INTEGER AS cpu_pct
     FROM numbers
 )"""
 

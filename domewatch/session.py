@@ -4,9 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Recording the Python call site of every column operation takes far longer than the operation.
+DEFAULT_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(
     app_name: str = "domewatch", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Open a session. The master, its sizing and its file systems come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

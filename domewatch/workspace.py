@@ -20,9 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="domewatch-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="domewatch-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -32,6 +31,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and continue from a reliable checkpoint of it."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once and continue from a Parquet copy of it in the shared folder.
+
+    Unlike ``checkpoint()``, the copy can be read column by column, and Spark knows its true size
+    rather than an estimate that multiplies with every join of an iteration.
+    """
+    path = new_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

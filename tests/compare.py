@@ -52,3 +52,14 @@ def _same(found, wanted) -> bool:
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
+
+
+def groups_of(edges: Iterable[tuple]) -> list[list]:
+    """The connected groups of nodes, sorted."""
+    group = {}
+    for a, b in edges:
+        first, second = group.setdefault(a, {a}), group.setdefault(b, {b})
+        if first is not second:
+            first |= second
+            group.update(dict.fromkeys(second, first))
+    return sorted(sorted(nodes) for nodes in {id(nodes): nodes for nodes in group.values()}.values())

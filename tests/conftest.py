@@ -3,12 +3,18 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from domewatch.schemas import TABLES
+from domewatch.session import DEFAULT_SETTINGS
+from tests.builders import write_table
+from tests.odd_tables import write_odd_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone whose clocks change in March, so that any use of the zone shows."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=DEFAULT_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
@@ -30,3 +36,32 @@ def small_dir():
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        write_table(folder / f"{name}.parquet", name, [])
+    return str(folder)
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Make small inputs take the paths of large ones: many partitions and shuffled joins."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

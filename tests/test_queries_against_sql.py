@@ -101,7 +101,7 @@ WITH_OPEN_IDS = {
 }
 
 
-@pytest.fixture(params=["data_dir"])
+@pytest.fixture(params=["data_dir", "odd_dir"])
 def tables(request):
     return request.getfixturevalue(request.param)
 
