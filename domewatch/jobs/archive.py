@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from domewatch.operators import deliveries
 from domewatch.operators.columns import parse_floats, with_month
 from domewatch.operators.skew import spread_join
-from domewatch.schemas import ARCHIVED_OBSERVATIONS, MONTHLY_OBSERVATIONS, OBSERVATION_COLUMNS
+from domewatch.schemas import ARCHIVED_OBSERVATIONS, MONTHLY_OBSERVATIONS
 from domewatch.sources.files import parquet_sink, store
 from domewatch.sources.partitioned import PartitionedTable
 from domewatch.workspace import cut_lineage
@@ -45,18 +45,17 @@ def merge_deliveries(archive: PartitionedTable, lines: DataFrame, quarantine_pat
     log.info("%d lines cannot be merged; see %s", n_set_aside, quarantine_path)
 
     archive.recover()
-    stored_in = archive.read().groupBy("dataset_id").agg(F.collect_set("obs_month").alias("months"))
-    incoming = cut_lineage(
-        with_month(deliveries.latest_frames(lines)).join(stored_in, "dataset_id", "left")
-    )
-    months = F.array_append(F.coalesce("months", F.array()), F.col("obs_month"))
-    touched = archive.partitions_of(incoming.select(F.explode(months).alias("obs_month")))
-    origin = F.when(F.col("months").isNull(), "inserted").otherwise("replaced")
-    winners = incoming.select(*OBSERVATION_COLUMNS, origin.alias("origin"), "obs_month")
+    winners = cut_lineage(with_month(deliveries.latest_frames(lines)))
+    ids = winners.select("dataset_id")
+    locations = archive.read().select("dataset_id", "obs_month")
+    replaced = cut_lineage(spread_join(locations, ids, ["dataset_id"], "left_semi").distinct())
+    touched = archive.partitions_of(replaced.union(winners.select(replaced.columns)))
+    known = replaced.select("dataset_id", F.lit("replaced").alias("origin")).distinct()
+    incoming = winners.join(known, "dataset_id", "left").fillna("inserted", ["origin"])
 
     def rebuild(stored: DataFrame) -> DataFrame:
-        untouched = spread_join(stored, winners.select("dataset_id"), ["dataset_id"], "left_anti")
-        return winners.unionByName(untouched)
+        untouched = spread_join(stored, ids, ["dataset_id"], "left_anti")
+        return incoming.select(stored.columns).unionByName(untouched)
 
     archive.merge(touched, rebuild)
 

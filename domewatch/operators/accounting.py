@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domewatch.functions import values
+from domewatch.functions.digest import row_digest
 from domewatch.functions.exact import quotient
 from domewatch.functions.times import DAY_S, HOUR_S, MINUTE_S, seconds, seconds_between
 from domewatch.operators.ordered import time_gaps, top_per_key, with_preceding
+from domewatch.schemas import OBSERVATION_COLUMNS
+from domewatch.workspace import cut_lineage
 
 NIGHT_STARTS_AT_S = 12 * HOUR_S
 NIGHT_BLOCK_S = 10 * MINUTE_S
@@ -26,13 +29,14 @@ def exposure() -> Column:
 
 def program_totals(observations: DataFrame) -> DataFrame:
     """Per program: frames, blocks, exposure and time span, counting identical rows once."""
-    frames = observations.distinct().select(
+    frames = observations.select(
+        row_digest(OBSERVATION_COLUMNS).alias("digest"),
         "program_id",
         "obs_id",
         (F.col("category") == "SCIENCE").alias("is_science"),
         exposure().alias("exposure_s"),
         values.valid_time(F.col("obs_timestamp")).alias("observed_at"),
-    )
+    ).distinct()
     return frames.groupBy("program_id").agg(
         F.count("*").alias("n_frames"),
         F.count_distinct("obs_id").alias("n_blocks"),
@@ -52,7 +56,7 @@ def instrument_nights(observations: DataFrame) -> DataFrame:
     shifted = values.valid_time(F.col("obs_timestamp")) - seconds(NIGHT_STARTS_AT_S)
     night = F.col("shifted").cast("date")
     start, longest = F.col("start_s"), F.col("longest_s")
-    starts = (
+    starts = cut_lineage(
         observations.select(
             "instrument",
             shifted.alias("shifted"),

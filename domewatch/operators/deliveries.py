@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from domewatch.functions import csv_text
+from domewatch.functions.digest import row_digest
 from domewatch.functions.text import is_blank
 from domewatch.operators.ordered import with_running_offset
+from domewatch.operators.skew import spread_join
 from domewatch.schemas import OBSERVATION_COLUMNS
+from domewatch.workspace import cut_lineage
 
 LINES_PER_BLOCK = 16_384
 
@@ -74,42 +77,33 @@ def _accepted_with_id(lines: DataFrame) -> DataFrame:
 def delivery_changes(archive: DataFrame, lines: DataFrame) -> DataFrame:
     """Tell for each delivered frame whether it is ``new``, the ``same`` as stored, or ``changed``.
 
-    Rows are compared by SHA-256, so the archive's text is never shuffled, and by aggregating both
-    sides together, so a frame stored any number of times is combined before the shuffle.
+    Rows are compared by digest, so the archive's text is never shuffled.
     """
-    fingerprint = _fingerprint().alias("fingerprint")
-    stored = archive.where(F.col("dataset_id").isNotNull()).select(
-        "dataset_id", fingerprint, F.lit(1).alias("n_stored")
-    )
-    delivered = latest_frames(lines).select(
-        "dataset_id", fingerprint, F.lit(0).alias("n_stored"), "file_no", "line_no"
-    )
-    totals = (
-        F.max("file_no").alias("file_no"),
-        F.max("line_no").alias("line_no"),
-        F.sum("n_stored").alias("n_stored"),
-    )
-    is_delivered = F.col("file_no").isNotNull()
-    kind = (
-        F.when(F.sum("n_stored") == 0, "new")
-        .when(F.bool_or(is_delivered & (F.col("n_stored") > 0)), "same")
-        .otherwise("changed")
-    )
-    return (
-        stored.unionByName(delivered, allowMissingColumns=True)
-        .groupBy("dataset_id", "fingerprint")
-        .agg(*totals)
+    digest = row_digest(OBSERVATION_COLUMNS, empty_is_null=True)
+    delivered = cut_lineage(
+        with_fields(lines.where(is_accepted()))
+        .withColumn("digest", digest)
         .groupBy("dataset_id")
-        .agg(*totals, kind.alias("change_kind"))
-        .where(is_delivered)
+        .agg(F.max(F.struct("file_no", "line_no", "digest")).alias("latest"))
+        .select("dataset_id", "latest.*")
+    ).where(F.col("dataset_id").isNotNull())
+    stored = archive.select("dataset_id", digest.alias("stored_digest"))
+    found = (
+        spread_join(stored, delivered.select("dataset_id", "digest"), ["dataset_id"])
+        .groupBy("dataset_id")
+        .agg(
+            F.count("*").alias("n_stored"),
+            F.bool_or(F.col("stored_digest") == F.col("digest")).alias("is_same"),
+        )
+    )
+    kind = F.when(F.col("is_same"), "same").when(~F.col("is_same"), "changed").otherwise("new")
+    return delivered.join(found, "dataset_id", "left").select(
+        "dataset_id",
+        "file_no",
+        "line_no",
+        F.zeroifnull("n_stored").alias("n_stored"),
+        kind.alias("change_kind"),
     )
-
-
-def _fingerprint() -> Column:
-    """A digest of a record in which empty text equals null. Valid UTF-8 never holds byte FF."""
-    fields = [F.coalesce(name, F.lit("")) for name in OBSERVATION_COLUMNS]
-    separator = F.lit(b"\xff").cast("string")
-    return F.unhex(F.sha2(F.call_function("concat_ws", separator, *fields), 256))
 
 
 def number_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:

@@ -25,10 +25,11 @@ def host_availability(
     samples: DataFrame, roster: DataFrame, interval_s: int = DEFAULT_INTERVAL_S
 ) -> DataFrame:
     """Per listed host: in how many watched ticks it answered in time, late or not at all."""
+    span_ticks = quotient(F.col("last_s") - F.col("first_s"), interval_s) + 1
     watched = (
-        monitor.watched_ticks(samples, interval_s)
+        monitor.watched_spans(samples, interval_s)
         .groupBy("cluster_id")
-        .agg(F.sum(F.size("ticks")).alias("n_ticks"))
+        .agg(F.sum(span_ticks).alias("n_ticks"))
     )
     replies = (
         samples.where(F.col("latency_s").isNotNull())
@@ -73,16 +74,15 @@ def silent_spells(
 
     A stretch ends with a reply or with the watch, which is what ``recovered`` tells apart.
     """
-    grid = monitor.expand_ticks(
-        _first_positions(roster), monitor.watched_ticks(samples, interval_s)
-    )
+    spans = monitor.watched_spans(samples, interval_s)
+    grid = monitor.expand_spans(_first_positions(roster), spans, interval_s)
     answered = (
         readings.deadline_filter(samples, interval_s)
         .select(*HOST_KEY, monitor.tick_of_sample(interval_s))
         .distinct()
     )
     silent = grid.join(answered, [*HOST_KEY, "tick_s"], "left_anti")
-    ends_watch = F.col("tick_s").eqNullSafe(F.col("watch_end_s"))
+    ends_watch = F.col("ends_watch") & (F.col("tick_s") == F.col("last_s"))
     spells = _tick_runs(silent, [*HOST_KEY], ends_watch, interval_s)
     return spells.withColumn("recovered", ~F.col("peak")).drop("peak")
 
@@ -141,9 +141,9 @@ def cluster_minute_rollup(
     minute = floor_to(F.col("tick_s"), MINUTE_S).alias("minute_s")
     hosts = listed_hosts(roster)
     expected = (
-        monitor.watched_ticks(samples, interval_s)
+        monitor.watched_spans(samples, interval_s)
         .join(hosts.groupBy("cluster_id").agg(F.count("*").alias("n_hosts")), "cluster_id")
-        .withColumn("tick_s", F.explode("ticks"))
+        .withColumn("tick_s", monitor.ticks_of_span(interval_s))
         .groupBy("cluster_id", minute)
         .agg(F.sum("n_hosts").alias("n_cells"))
     )

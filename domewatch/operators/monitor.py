@@ -13,12 +13,13 @@ from domewatch.operators.readings import DEFAULT_INTERVAL_S
 from domewatch.operators.roster import listed_hosts
 from domewatch.operators.skew import shuffle_width, spread_join
 from domewatch.schemas import HOST_KEY
+from domewatch.workspace import cut_lineage
 
 # A cluster with no sample for longer than this was not being watched, rather than silent.
 MAX_PAUSE_S = 300
-ENTRIES_PER_SHARD = 16
 
-CELL_KEY = ("cluster_id", "tick_s", "position", "host")
+ENTRIES_PER_DEAL = 16
+MAX_SHARDS = 4096
 
 
 def tick_of_sample(interval_s: int) -> Column:
@@ -58,18 +59,17 @@ def tick_snapshot(samples: DataFrame, interval_s: int = DEFAULT_INTERVAL_S) -> D
     )
 
 
-def watched_ticks(
+def watched_spans(
     samples: DataFrame, interval_s: int = DEFAULT_INTERVAL_S, max_pause_s: int = MAX_PAUSE_S
 ) -> DataFrame:
     """The ticks in which a cluster was watched: those with a sample, and short pauses between.
 
-    Returns arrays of ``ticks``, one per cluster and block of time, and ``watch_end_s``, which is
-    the last of them if the watch breaks off there. A block is no longer than the longest pause, so
-    only its first and last sample matter, and a cluster has a few hundred blocks a day at most.
+    They come as spans from ``first_s`` to ``last_s``, one per cluster and block of time, and
+    ``ends_watch`` says that no tick follows. A block is no longer than the longest pause, so only
+    its first and last sample matter, and the largest cluster has a few hundred rows a day.
     """
     first, last, following = F.col("first_s"), F.col("last_s"), F.col("next_s")
     continues = F.coalesce(following - last <= max(max_pause_s, interval_s), F.lit(False))
-    end = F.when(continues, following - interval_s).otherwise(last)
     return (
         samples.select("cluster_id", tick_of_sample(interval_s))
         .groupBy("cluster_id", floor_to(F.col("tick_s"), max_pause_s))
@@ -77,54 +77,64 @@ def watched_ticks(
         .withColumn("next_s", F.lead(first).over(Window.partitionBy("cluster_id").orderBy(first)))
         .select(
             "cluster_id",
-            F.sequence(first, end, F.lit(interval_s)).alias("ticks"),
-            F.when(~continues, last).alias("watch_end_s"),
+            first,
+            F.when(continues, following - interval_s).otherwise(last).alias("last_s"),
+            (~continues).alias("ends_watch"),
         )
     )
 
 
-def expand_ticks(entries: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Repeat each roster entry for every ``tick_s`` in the ``ticks`` arrays of its cluster.
+def ticks_of_span(interval_s: int) -> Column:
+    """Generator: every tick from ``first_s`` to ``last_s``."""
+    return F.explode(F.sequence("first_s", "last_s", F.lit(interval_s)))
 
-    A large cluster's roster is cut into shards of a few entries, which are expanded in parallel.
+
+def expand_spans(entries: DataFrame, spans: DataFrame, interval_s: int) -> DataFrame:
+    """Repeat each roster entry for every ``tick_s`` in the spans of its cluster.
+
+    A large cluster's roster is dealt into shards that are expanded in parallel. Its spans are
+    copied once per shard, and those of a small cluster not at all.
     """
-    sharded = entries.withColumn("_shard", F.floor(F.col("position") / ENTRIES_PER_SHARD))
+    shard = F.xxhash64(F.floor(F.col("position") / ENTRIES_PER_DEAL))
+    sharded = entries.withColumn("_shard", F.pmod(shard, F.lit(MAX_SHARDS)))
     shard_key = ["cluster_id", "_shard"]
     return (
-        ticks.join(sharded.select(*shard_key).distinct(), "cluster_id")
-        .repartition(shuffle_width(ticks), *shard_key)
+        spans.join(sharded.select(*shard_key).distinct(), "cluster_id")
+        .repartition(shuffle_width(spans), *shard_key)
         .join(sharded, shard_key)
-        .withColumn("tick_s", F.explode("ticks"))
-        .drop("_shard", "ticks")
+        .withColumn("tick_s", ticks_of_span(interval_s))
+        .drop("_shard")
     )
 
 
-def fill_missing_hosts(snapshot: DataFrame, roster: DataFrame, ticks: DataFrame) -> DataFrame:
+def fill_missing_hosts(
+    snapshot: DataFrame,
+    roster: DataFrame,
+    interval_s: int = DEFAULT_INTERVAL_S,
+    spans: DataFrame | None = None,
+) -> DataFrame:
     """Give every roster entry a cell in every tick; ``answered`` is false where it has no reading.
 
-    Nothing is carried forward into a silent tick, and hosts outside the roster do not appear.
+    The ticks are those of ``spans``, or else those in which the snapshot has the cluster. Nothing
+    is carried forward into a silent tick, and hosts outside the roster do not appear.
     """
-    grid = expand_ticks(roster.select(*HOST_KEY, "position"), ticks.select("cluster_id", "ticks"))
+    if spans is None:
+        spans = snapshot.selectExpr("cluster_id", "tick_s AS first_s", "tick_s AS last_s").distinct()
+    grid = expand_spans(roster, spans, interval_s).select(*HOST_KEY, "tick_s", "position")
     return grid.join(snapshot, [*HOST_KEY, "tick_s"], "left").withColumn(
         "answered", F.col("sample_id").isNotNull()
     )
 
 
-def report_columns(cells: DataFrame) -> DataFrame:
-    """The cells as the monitor shows them."""
-    return readings.with_bands(
-        cells.select(
-            "cluster_id", tick_time(), "position", "host", "answered", "cpu_pct", "mem_pct"
-        )
-    )
-
-
 def usage_report(
     samples: DataFrame, roster: DataFrame, interval_s: int = DEFAULT_INTERVAL_S
 ) -> DataFrame:
     """Percentages and severity bands for every roster entry in every watched tick."""
-    snapshot, ticks = tick_snapshot(samples, interval_s), watched_ticks(samples, interval_s)
-    return report_columns(fill_missing_hosts(snapshot, roster, ticks))
+    snapshot, spans = tick_snapshot(samples, interval_s), watched_spans(samples, interval_s)
+    cells = fill_missing_hosts(snapshot, roster, interval_s, spans).select(
+        "cluster_id", tick_time(), "position", "host", "answered", "cpu_pct", "mem_pct"
+    )
+    return readings.with_bands(cells)
 
 
 def status_line(report: DataFrame) -> DataFrame:
@@ -151,22 +161,21 @@ def judge_samples(
 
     The raw texts are kept for unusable samples only, so the others are deduplicated as narrow rows.
     """
-    hosts = listed_hosts(roster).withColumn("_listed", F.lit(True))
-    clusters = roster.select("cluster_id").distinct().withColumn("_has_roster", F.lit(True))
-    polled = samples.select(*HOST_KEY).distinct()
-    located = spread_join(polled, clusters, ["cluster_id"]).join(hosts, [*HOST_KEY], "left")
-    reason = (
-        F.when(F.col("_has_roster").isNull(), "no_roster")
-        .when(F.col("_listed").isNull(), "unlisted_host")
-        .when(F.col("latency_s").isNull(), "no_reply")
+    clusters = roster.select("cluster_id", F.lit("unlisted_host").alias("reason")).distinct()
+    unlisted = cut_lineage(
+        samples.select(*HOST_KEY).distinct().join(listed_hosts(roster), [*HOST_KEY], "left_anti")
+    )
+    strangers = spread_join(unlisted, clusters, ["cluster_id"], "left").fillna("no_roster")
+    fault = (
+        F.when(F.col("latency_s").isNull(), "no_reply")
         .when(~readings.is_timely(interval_s), "late")
         .when(F.col("cpu_pct").isNull(), "bad_cpu")
         .when(F.col("mem_pct").isNull(), "bad_memory")
     )
     unusable = F.col("reason").isNotNull()
     return (
-        readings.with_percentages(spread_join(samples, located, HOST_KEY, "left"))
-        .select(*samples.columns, "cpu_pct", "mem_pct", reason.alias("reason"))
+        readings.with_percentages(spread_join(samples, cut_lineage(strangers), HOST_KEY, "left"))
+        .select(*samples.columns, "cpu_pct", "mem_pct", F.coalesce("reason", fault).alias("reason"))
         .withColumns({text: F.when(unusable, F.col(text)) for text in ("free_text", "top_text")})
         .distinct()
     )

@@ -11,10 +11,13 @@ from domewatch.functions.values import is_finite
 from domewatch.operators.skew import spread_join
 from domewatch.schemas import NUMERIC_COLUMNS
 from domewatch.sources.tables import literal_rows
+from domewatch.workspace import cut_lineage
+
+_CELL_SCHEMA = "column_name string, text string, n int"
 
 
 def float_parse_audit(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Per text column: what parsing it as 32-bit floats turns to null, to non-finite, or rounds."""
+    """Per text column: the values and the precision lost by parsing it as 32-bit floats."""
     text, single = F.col("text"), F.col("single")
     finite = F.when(is_finite(single), single)
     parsed = _cells(df, cols).withColumn("single", text.try_cast("float"))
@@ -51,9 +54,6 @@ def _cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return cells.union(literal_rows(df.sparkSession, [(c, None, 0) for c in cols], _CELL_SCHEMA))
 
 
-_CELL_SCHEMA = "column_name string, text string, n int"
-
-
 def _count_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
@@ -65,7 +65,7 @@ def key_conflicts(df: DataFrame, key: str = "dataset_id") -> DataFrame:
     """
     others = [name for name in df.columns if name != key]
     keyed = df.where(F.col(key).isNotNull())
-    repeated = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
+    repeated = cut_lineage(keyed.groupBy(key).count().where(F.col("count") > 1).select(key))
     versions = spread_join(keyed, repeated, [key], "left_semi").groupBy(*df.columns).count()
 
     def name_if_differing(name: str) -> Column:

@@ -19,7 +19,7 @@ def _values(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "integer_values")
 
 
-def scaled_range(values: DataFrame) -> tuple[int, int]:
+def _scaled_range(values: DataFrame) -> tuple[int, int]:
     """The stop and the number of slices of a range that grows with ``values``."""
     stop = RANGE_ELEMENTS_PER_ROW * values.count()
     slices = max(cluster_check.DEFAULT_SLICES, stop // RANGE_ELEMENTS_PER_SLICE)
@@ -30,7 +30,7 @@ def sum_of_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster check on its default range, and on a range sized by ``integer_values``."""
     ranges = {
         "default": (cluster_check.DEFAULT_STOP, cluster_check.DEFAULT_SLICES),
-        "scaled": scaled_range(_values(spark, data_dir)),
+        "scaled": _scaled_range(_values(spark, data_dir)),
     }
     rows = [
         (name, stop, cluster_check.sum_of_squares(spark, stop, slices))

@@ -4,20 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from domewatch.jobs import load
 from domewatch.operators import columns, integers, monitor, readings, roster
-from domewatch.plans.integers import scaled_range
 from domewatch.plans.loads import delivered_csv
 from domewatch.schemas import NUMERIC_COLUMNS, RAW_OBSERVATIONS
-from domewatch.sources import files, tables
+from domewatch.sources import files
 from domewatch.sources.tables import read_table
 from domewatch.workspace import new_folder
 
 
-def range_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The integers that the scaled cluster check squares."""
-    stop, slices = scaled_range(read_table(spark, data_dir, "integer_values"))
-    return tables.range_source(spark, 0, stop, slices)
-
-
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines as the load reads them: 32 text columns bound by position."""
     return load.read_source(spark, delivered_csv(read_table(spark, data_dir, "observation_lines")))
@@ -90,9 +83,8 @@ def format_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_missing_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which poll stands behind each cell of the monitor's report; null for a silent host."""
     samples = read_table(spark, data_dir, "usage_samples")
-    cells = monitor.fill_missing_hosts(
-        monitor.tick_snapshot(samples), _roster(spark, data_dir), monitor.watched_ticks(samples)
-    )
+    snapshot, spans = monitor.tick_snapshot(samples), monitor.watched_spans(samples)
+    cells = monitor.fill_missing_hosts(snapshot, _roster(spark, data_dir), spans=spans)
     return cells.select("cluster_id", monitor.tick_time(), "position", "host", "sample_id")
 
 

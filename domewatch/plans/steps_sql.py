@@ -4,11 +4,6 @@ from domewatch.plans.hosts_sql import CELL, CPU_BAND, MEM_BAND, READINGS, REPORT
 from domewatch.plans.loads_sql import FLOATS, trimmed_texts
 from domewatch.schemas import OBSERVATION_COLUMNS
 
-SCALED_RANGE = """
-SELECT 100 * n + unnest(range(100)) AS x
-FROM (SELECT row_number() OVER () - 1 AS n FROM integer_values)
-"""
-
 TRIMMED_OBSERVATIONS = f"SELECT {trimmed_texts(OBSERVATION_COLUMNS)} FROM observations"
 
 ROW_COUNT = "SELECT count(*) AS n_rows FROM observations"

@@ -43,7 +43,7 @@ def store(df: DataFrame, path: str) -> DataFrame:
 def refuse_own_input(df: DataFrame, path: str) -> None:
     """Raise if ``df`` reads from ``path``: Spark would clear the target before reading it."""
     target = _location(filesystem.qualified(df.sparkSession, path))
-    if any(_location(file).startswith(target) for file in df.inputFiles()):
+    if any(_location(file).startswith(target) for file in filesystem.input_files(df)):
         raise ValueError(f"Cannot overwrite {path}: the data being written is read from it")
 
 

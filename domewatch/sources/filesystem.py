@@ -1,6 +1,8 @@
 """The few folder operations that DataFrames lack, done through Hadoop so that any URI works."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, uri: str):
@@ -19,12 +21,24 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return fs.exists(path)
 
 
+def existing_children(spark: SparkSession, uri: str, names: Iterable[str]) -> set[str]:
+    """Return those of ``names`` that a folder holds, without listing everything else in it."""
+    fs, path = _resolve(spark, uri)
+    return {name for name in names if fs.exists(path.suffix(f"/{name}"))}
+
+
 def child_names(spark: SparkSession, uri: str) -> set[str]:
     """Return the names directly inside a folder."""
     fs, path = _resolve(spark, uri)
     return {status.getPath().getName() for status in fs.listStatus(path)}
 
 
+def input_files(df: DataFrame) -> list[str]:
+    """Like ``df.inputFiles()``, but in one call to the JVM rather than one per file."""
+    strings = df.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    return strings.join("\n", df._jdf.inputFiles()).splitlines()
+
+
 def make_folder(spark: SparkSession, uri: str) -> None:
     fs, path = _resolve(spark, uri)
     fs.mkdirs(path)

@@ -35,13 +35,18 @@ class PartitionedTable:
         if partitions is None:
             paths = [self.path] if filesystem.exists(self.spark, self.path) else []
         else:
-            paths = [self.folder(value) for value in self.partitions() & set(partitions)]
+            paths = [self.folder(value) for value in self._present(self.path, partitions)]
         reader = self.spark.read.schema(self.schema)
         return reader.option("basePath", self.path).parquet(*paths) if paths else self._no_rows()
 
     def partitions(self) -> set[str]:
         """Return the values that have a folder."""
-        return self._partitions_in(self.path)
+        prefix = f"{self.column}="
+        names = filesystem.child_names(self.spark, self.path)
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+
+    def folder(self, value: str) -> str:
+        return f"{self.path}/{self.column}={value}"
 
     def partitions_of(self, df: DataFrame) -> set[str]:
         """Return the partitions that the rows of ``df`` belong to."""
@@ -71,7 +76,7 @@ class PartitionedTable:
         if not partitions:
             return
         rebuilt = self._clustered(rebuild(self.read(partitions)))
-        if self.partitions().isdisjoint(partitions):
+        if not self._present(self.path, partitions):
             self._write(rebuilt, self.path, "dynamic")
             return
         self._write(rebuilt, self._pending, "static")
@@ -102,7 +107,7 @@ class PartitionedTable:
             return
         prepared = self.spark.read.schema(self.schema).parquet(self._pending)
         self._write(prepared, self.path, "dynamic")
-        for emptied in (todo & self.partitions()) - self._partitions_in(self._pending):
+        for emptied in self._present(self.path, todo - self._present(self._pending, todo)):
             self.overwrite_partition(emptied, self._no_rows())
         filesystem.write_note(self.spark, self._todo, "[]")
 
@@ -117,12 +122,6 @@ class PartitionedTable:
     def _no_rows(self) -> DataFrame:
         return literal_rows(self.spark, [], self.schema)
 
-    def folder(self, value: str) -> str:
-        return f"{self.path}/{self.column}={value}"
-
-    def _partitions_in(self, path: str) -> set[str]:
-        if not filesystem.exists(self.spark, path):
-            return set()
-        prefix = f"{self.column}="
-        names = filesystem.child_names(self.spark, path)
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+    def _present(self, root: str, partitions: Collection[str]) -> set[str]:
+        values = {f"{self.column}={value}": value for value in partitions}
+        return {values[name] for name in filesystem.existing_children(self.spark, root, values)}

@@ -137,4 +137,4 @@ def _event_job(
             changed.unpersist()
 
     writer = slices.writeStream.outputMode("update").foreachBatch(write_batch)
-    return StreamJob(writer, target, lambda: table.read().drop("period"))
+    return StreamJob(table.spark, writer, target, lambda: table.read().drop("period"))

@@ -25,7 +25,7 @@ def observations_ingest_stream(deliveries: DataFrame, target: str) -> StreamJob:
     """Parse the floats and append each row to a Parquet table, exactly once."""
     spark, path = deliveries.sparkSession, table_path(target)
     writer = parse_floats(deliveries).writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, target, lambda: spark.read.schema(INGESTED_OBSERVATIONS).parquet(path))
+    return StreamJob(spark, writer, target, lambda: spark.read.schema(INGESTED_OBSERVATIONS).parquet(path))
 
 
 def incremental_file_load(deliveries: DataFrame, target: str) -> StreamJob:
@@ -51,4 +51,4 @@ def incremental_file_load(deliveries: DataFrame, target: str) -> StreamJob:
             add_row_id(batch, start=first_free_id(load_no)).write.mode("overwrite").parquet(folder)
 
     writer = deliveries.writeStream.foreachBatch(write_batch)
-    return StreamJob(writer, target, lambda: staged.read().drop("load_no"))
+    return StreamJob(spark, writer, target, lambda: staged.read().drop("load_no"))

@@ -10,11 +10,12 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from domewatch.functions.times import DAY_S, as_instant, floor_time
+from domewatch.session import temporary_settings
 from domewatch.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -22,6 +23,8 @@ log = logging.getLogger(__name__)
 KEY_BUCKETS = 4
 
 _PROGRESS_POLL_S = 10
+# No result waits for the watermark, so a batch without new rows would have nothing to write.
+_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,7 @@ class Retention:
 class StreamJob:
     """A stream that is ready to start, and the way to ``read`` what it has written."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     target: str
     read: Callable[[], DataFrame]
@@ -65,7 +69,8 @@ class StreamJob:
         """
         trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
         writer = self.writer.option("checkpointLocation", f"{self.target}/checkpoint")
-        query = writer.trigger(**trigger).start()
+        with temporary_settings(self.spark, _STREAM_SETTINGS):
+            query = writer.trigger(**trigger).start()
         n_too_late, last_batch, ended = 0, -1, False
         try:
             while not ended:
@@ -90,7 +95,7 @@ def upserting_job(changes: DataFrame, target: str, keys: Sequence[str], partitio
     writer = changes.writeStream.outputMode("update").foreachBatch(
         lambda batch, _: table.upsert(batch, keys)
     )
-    return StreamJob(writer, target, lambda: table.read().drop(partition))
+    return StreamJob(table.spark, writer, target, lambda: table.read().drop(partition))
 
 
 def keyed_job(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domewatch.functions.times import floor_to, from_epoch_seconds
+from domewatch.functions.times import from_epoch_seconds
 from domewatch.operators import monitor, readings
 from domewatch.operators.readings import DEFAULT_INTERVAL_S
 from domewatch.operators.roster import listed_hosts
@@ -35,11 +35,9 @@ def usage_stream(
     period = retention.period(monitor.tick_time())
 
     def merge_cells(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
-        block = floor_to(F.col("tick_s"), monitor.MAX_PAUSE_S)
-        ticks = snapshot.groupBy("cluster_id", block).agg(F.collect_set("tick_s").alias("ticks"))
-        cells = monitor.fill_missing_hosts(snapshot, roster, ticks)
         newest = (
-            cells.select("*", monitor.tick_time(), period)
+            monitor.fill_missing_hosts(snapshot, roster, interval_s)
+            .select("*", monitor.tick_time(), period)
             .unionByName(stored, allowMissingColumns=True)
             .groupBy(*_CELL_KEY)
             .agg(F.bool_or("answered").alias("answered"), monitor.latest_reading().alias("reading"))
@@ -56,7 +54,7 @@ def usage_stream(
             listed.unpersist()
 
     writer = samples.writeStream.foreachBatch(write_batch)
-    return StreamJob(writer, target, lambda: table.read().drop("ts", "sample_id", "period"))
+    return StreamJob(table.spark, writer, target, lambda: table.read().drop("ts", "sample_id", "period"))
 
 
 def latest_status_stream(

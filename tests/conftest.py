@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from domewatch.schemas import TABLES
-from domewatch.session import DEFAULT_SETTINGS
+from domewatch.session import DEFAULT_SETTINGS, temporary_settings
 from tests.builders import write_table
 from tests.odd_tables import write_odd_tables
 
@@ -60,8 +60,5 @@ def uncoalesced(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with temporary_settings(spark, settings):
+        yield

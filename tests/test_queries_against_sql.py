@@ -77,7 +77,6 @@ EXACT = {
     streams.running_squares_stream: streams_sql.SERIES_SQUARES,
     streams.observations_ingest_stream: streams_sql.INGESTED_OBSERVATIONS,
     streams.incremental_file_load: streams_sql.ROWS_PER_FILE,
-    steps.range_source: steps_sql.SCALED_RANGE,
     steps.csv_scan: loads_sql.STAGED_WITHOUT_IDS,
     steps.csv_sink: steps_sql.TRIMMED_OBSERVATIONS,
     steps.parquet_scan: loads_sql.ALL_OBSERVATIONS,
