@@ -1,7 +1,8 @@
 """Hosts that depart from their cluster's normal CPU use, memory use or reply time.
 
 Everything is built from medians and quartiles, so neither a host's spikes nor the odd hosts
-themselves bend the picture of what is normal.
+themselves bend the picture of what is normal. Polls do not say which host is the master, so an idle
+master among busy workers is a finding too; leave its polls out to compare workers only.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,9 @@ from domewatch.operators.skew import spread_join
 from domewatch.schemas import HOST_KEY
 from domewatch.workspace import cut_lineage
 
-# Each metric's column, and the least spread assumed for it, below which differences are noise.
-METRICS = {"cpu": ("cpu_pct", 5.0), "mem": ("mem_pct", 5.0), "latency": ("latency_s", 0.1)}
+# Each metric's column, and the least spread assumed for it. A few hosts often agree closely by
+# chance; with these floors a finding takes at least some 25 points, or half a second.
+METRICS = {"cpu": ("cpu_pct", 7.5), "mem": ("mem_pct", 7.5), "latency": ("latency_s", 0.15)}
 
 # Iglewicz and Hoaglin's limit for robust z-scores.
 SCORE_LIMIT = 3.5

@@ -1,9 +1,13 @@
-"""A decision tree that tells a frame's category from its set-up."""
+"""A random forest that tells a frame's category from its set-up.
+
+Frames come in long runs of one set-up. A single tree stakes such a run on one threshold when its
+exposure was never seen in training; a forest does not.
+"""
 
 from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +23,7 @@ MEASURED_COLUMNS = ("exposition_time", "airmass")
 CODES_PER_COLUMN = 64
 # Measurements are rounded on a logarithmic scale, to about 12%.
 STEPS_PER_DECADE = 20
+N_TREES = 20
 MAX_DEPTH = 7
 MIN_LEAF_SHARE = 0.0005
 
@@ -31,11 +36,11 @@ Vocabulary = dict[str, list[str | None]]
 @dataclass(frozen=True)
 class CategoryModel:
     vocabulary: Vocabulary
-    tree: DecisionTreeClassificationModel
+    forest: RandomForestClassificationModel
 
     def predict(self, observations: DataFrame) -> DataFrame:
         """Add ``predicted``, always a category seen in training. This shuffles nothing."""
-        scored = self.tree.transform(_encoded(_with_steps(observations), self.vocabulary))
+        scored = self.forest.transform(_encoded(_with_steps(observations), self.vocabulary))
         predicted = F.lit(self.vocabulary["category"])[F.col("prediction").cast("int")]
         return scored.select(*observations.columns, predicted.alias("predicted"))
 
@@ -43,8 +48,8 @@ class CategoryModel:
 def train_category_model(observations: DataFrame) -> CategoryModel | None:
     """Learn from all frames that have a category; ``None`` if there are none.
 
-    Frames with the same set-up and category become one weighted example, so the tree's many passes
-    run over a table that hardly grows with the archive.
+    Frames with the same set-up and category become one weighted example, so the many passes of
+    training run over a table that hardly grows with the archive.
     """
     examples = cut_lineage(
         _with_steps(observations.where(F.col("category").isNotNull()))
@@ -54,7 +59,9 @@ def train_category_model(observations: DataFrame) -> CategoryModel | None:
     vocabulary = _vocabulary(examples)
     if not vocabulary:
         return None
-    learner = DecisionTreeClassifier(
+    learner = RandomForestClassifier(
+        numTrees=N_TREES,
+        featureSubsetStrategy="0.5",
         weightCol="weight",
         impurity="entropy",
         maxDepth=MAX_DEPTH,
