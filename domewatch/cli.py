@@ -139,9 +139,7 @@ def _stream_job(spark: SparkSession, args: Args) -> StreamJob:
 
 
 def _roster(spark: SparkSession, args: Args) -> DataFrame:
-    masters = read_table(spark, args.data_dir, "cluster_masters")
-    workers = read_table(spark, args.data_dir, "cluster_workers")
-    return monitoring.checked_roster(masters, workers, args.target)
+    return monitoring.read_roster(spark, args.data_dir, report_to=args.target)
 
 
 def _seconds_or_forever(text: str) -> int | None:
@@ -200,7 +198,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("sum-of-squares", run_sum_of_squares, "--stop --slices")
     add("usage-report", run_usage_report, "data_dir target --interval")
     add("status-lines", run_status_lines, "data_dir target --interval")
-    add("stream", run_stream, "stream inbox target --data-dir --interval --every --lateness --period")
+    stream_options = "--data-dir --interval --every --lateness --period"
+    add("stream", run_stream, f"stream inbox target {stream_options}")
     add("query", run_query, "query data_dir --output", epilog=queries)
     return parser
 

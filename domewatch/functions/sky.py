@@ -24,7 +24,8 @@ def _in_seconds(magnitude: Column, seconds_type: str) -> Column:
     """``A:M:S`` as a count of its smallest unit."""
     units = F.substring_index(magnitude, ":", 1).try_cast("long")
     minutes = F.substring_index(F.substring_index(magnitude, ":", 2), ":", -1).try_cast("long")
-    return units * 3600 + minutes * 60 + F.substring_index(magnitude, ":", -1).try_cast(seconds_type)
+    seconds = F.substring_index(magnitude, ":", -1).try_cast(seconds_type)
+    return units * 3600 + minutes * 60 + seconds
 
 
 def _whole_seconds(text: Column) -> Column:

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 
 def quarantine_lines(lines: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write accepted lines as rows to one dataset and rejected ones to another; return the latter."""
+    """Write the accepted lines as clean rows, and write and return the rejected ones."""
     accepted = deliveries.with_fields(lines.where(deliveries.is_accepted()).select("line_text"))
     log.info("%d lines accepted into %s", parquet_sink(accepted, clean_path), clean_path)
     return store(deliveries.rejected_lines(lines), quarantine_path)
@@ -60,7 +60,9 @@ def merge_deliveries(archive: PartitionedTable, lines: DataFrame, quarantine_pat
     archive.merge(touched, rebuild)
 
 
-def publish_by_month(observations: DataFrame, path: str, month: str | None = None) -> PartitionedTable:
+def publish_by_month(
+    observations: DataFrame, path: str, month: str | None = None
+) -> PartitionedTable:
     """Publish parsed observations in one folder per ``obs_month``.
 
     With ``month`` (``YYYY-MM``) only that folder is replaced, and the others stay as they are.

@@ -70,7 +70,7 @@ def stage_observations(spark: SparkSession, source: str, target: str, name: str)
 def publish_observations(spark: SparkSession, target: str, name: str) -> int:
     """Parse the staged floats and replace both published copies; return the number of rows read.
 
-    The staged data is only read, so running this again brings the copies in step under the same ids.
+    The staged data is only read, so a rerun brings the copies in step under the same ids.
     """
     outputs = Outputs(target, name)
     parsed = parse_floats(parquet_scan(spark, outputs.staged))

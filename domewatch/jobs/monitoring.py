@@ -2,28 +2,34 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domewatch.operators import fleet, monitor
 from domewatch.operators.readings import DEFAULT_INTERVAL_S
 from domewatch.operators.roster import host_roster, roster_errors
 from domewatch.sources.files import parquet_sink, store
+from domewatch.sources.tables import read_table
 from domewatch.workspace import cut_lineage
 
 log = logging.getLogger(__name__)
 
 
-def checked_roster(masters: DataFrame, workers: DataFrame, target: str) -> DataFrame:
-    """Return the roster, after reporting clusters without a worker list in ``roster_errors``.
+def read_roster(spark: SparkSession, data_dir: str, report_to: str | None = None) -> DataFrame:
+    """Build the roster from the stored host lists, reporting its errors if given a folder."""
+    masters = read_table(spark, data_dir, "cluster_masters")
+    workers = read_table(spark, data_dir, "cluster_workers")
+    if report_to is not None:
+        report_roster_errors(masters, workers, report_to)
+    return host_roster(masters, workers)
 
-    Such a cluster is an error, but it does not stop the others from being monitored.
-    """
+
+def report_roster_errors(masters: DataFrame, workers: DataFrame, target: str) -> None:
+    """Log the clusters without a worker list as errors, and write them to ``roster_errors``."""
     path = f"{target}/roster_errors"
     n_errors = parquet_sink(roster_errors(masters, workers), path)
     if n_errors:
-        log.error("%d clusters have no worker list and are not monitored; see %s", n_errors, path)
-    return host_roster(masters, workers)
+        log.error("Clusters not monitored for lack of a worker list: %d; see %s", n_errors, path)
 
 
 def store_status_lines(

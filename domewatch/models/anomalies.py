@@ -57,9 +57,10 @@ def usage_anomalies(samples: DataFrame, score_limit: float = SCORE_LIMIT) -> Dat
             normal["level"].alias(f"normal_{metric}"),
             score.alias(f"{metric}_score"),
         ]
-        findings.append(
-            F.when(score > score_limit, f"{metric}_high").when(score < -score_limit, f"{metric}_low")
-        )
+        findings += [
+            F.when(score > score_limit, f"{metric}_high"),
+            F.when(score < -score_limit, f"{metric}_low"),
+        ]
     return (
         spread_join(hosts, clusters, ["cluster_id"])
         .select(*HOST_KEY, "n_replies", *figures, F.concat_ws(",", *findings).alias("findings"))

@@ -198,8 +198,11 @@ def distinct_targets_estimate(observations: DataFrame) -> DataFrame:
             sketch("dataset_id").alias("datasets"),
         )
     )
-    return sketches.cube("instrument", "obs_year").agg(
-        F.sum("n_rows").alias("n_rows"),
+    totals = (
+        F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("targets")).alias("n_targets"),
         F.hll_sketch_estimate(F.hll_union_agg("datasets")).alias("n_datasets"),
     )
+    keys = ["instrument", "obs_year"]
+    grouped = sketches.groupingSets([keys, ["instrument"], ["obs_year"]], *keys).agg(*totals)
+    return grouped.unionByName(sketches.agg(*totals), allowMissingColumns=True)

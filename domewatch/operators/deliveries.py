@@ -59,7 +59,7 @@ def unmergeable_lines(lines: DataFrame) -> DataFrame:
 
 
 def latest_frames(lines: DataFrame) -> DataFrame:
-    """The last accepted delivery of each ``dataset_id``: its fields, ``file_no`` and ``line_no``."""
+    """Each frame's last accepted delivery: its fields, ``file_no`` and ``line_no``."""
     latest = (
         _accepted_with_id(lines)
         .where(F.col("dataset_id").isNotNull())

@@ -12,9 +12,11 @@ from domewatch.functions.times import (
     period_start,
     seconds_between,
 )
-from domewatch.operators.monitor import latest_reading, timely_readings
-from domewatch.operators.ordered import with_preceding
+from domewatch.operators.monitor import timely_readings
+from domewatch.operators.ordered import as_of_join, with_preceding
 from domewatch.operators.readings import DEFAULT_INTERVAL_S
+from domewatch.operators.roster import listed_hosts
+from domewatch.operators.skew import spread_join
 from domewatch.schemas import HOST_KEY
 
 # The text that marks a line as part of the main disk, and the word of it that holds the use.
@@ -45,7 +47,7 @@ def fullest_percent(device: str = MAIN_DISK) -> Column:
 
 
 def disk_usage(reports: DataFrame, device: str = MAIN_DISK) -> DataFrame:
-    """One row per line of ``df_text`` that names the disk: ``line_no``, ``device``, ``used_pct``."""
+    """One row per listed line that names the disk: ``line_no``, ``device``, ``used_pct``."""
     line = F.col("_line")
     return (
         reports.select("*", F.posexplode(F.split("df_text", "\n")).alias("line_no", "_line"))
@@ -163,28 +165,44 @@ def disk_fill_forecast(
 def load_before_cleanup(
     reports: DataFrame, samples: DataFrame, interval_s: int = DEFAULT_INTERVAL_S
 ) -> DataFrame:
-    """Attach to each listing taken before a cleanup its host's latest timely reading, however old.
-
-    This as-of join puts readings and listings on one timeline, so no pairs are formed.
-    """
+    """Attach to each listing before a cleanup its host's latest timely reading, however old."""
     listings = reports.where(F.col("phase") == "before").select(*HOST_KEY, "ts", "report_id")
-    instants = (
-        timely_readings(samples, interval_s)
-        .groupBy(*HOST_KEY, "ts")
-        .agg(latest_reading().alias("reading"))
-    )
-    timeline = with_preceding(
-        listings.distinct().unionByName(instants, allowMissingColumns=True),
-        "match",
-        F.col("reading"),
-        keys=HOST_KEY,
-        order=["ts", F.asc_nulls_first("report_id")],
-        block=period_start(F.col("ts"), HOUR_S),
-    )
-    return timeline.where(F.col("report_id").isNotNull()).select(
+    readings, shown = timely_readings(samples, interval_s), ["sample_id", "cpu_pct", "mem_pct"]
+    return as_of_join(listings.distinct(), readings, HOST_KEY, "ts", shown, HOUR_S).select(
         "report_id",
         "match.sample_id",
         seconds_between(F.col("match.ts"), F.col("ts")).alias("age_s"),
         "match.cpu_pct",
         "match.mem_pct",
     )
+
+
+def missed_cleanups(reports: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per listed worker: its cluster's cleanups that reached it wholly, partly or not at all.
+
+    A cleanup is complete on a worker that has a listing of both phases. Missed ones follow from
+    counts, so workers are never paired with cleanups.
+    """
+    phased = reports.where(F.col("phase").isin(*PHASES))
+    runs = phased.groupBy("cluster_id").agg(F.count_distinct("run_id").alias("n_runs"))
+    is_after, is_complete = F.col("phase") == "after", F.col("is_complete")
+    visits = (
+        phased.groupBy(*CLEANUP_KEY)
+        .agg(
+            (F.bool_or(is_after) & F.bool_or(~is_after)).alias("is_complete"),
+            F.max(F.when(is_after, F.col("ts"))).alias("ended_at"),
+        )
+        .groupBy(*HOST_KEY)
+        .agg(
+            F.count_if(is_complete).alias("n_complete"),
+            F.count_if(~is_complete).alias("n_partial"),
+            F.max(F.when(is_complete, F.col("ended_at"))).alias("last_cleaned_at"),
+        )
+    )
+    workers = listed_hosts(roster.where(F.col("role") == "worker"))
+    return (
+        spread_join(workers, runs, ["cluster_id"])
+        .join(visits, [*HOST_KEY], "left")
+        .fillna(0, ["n_complete", "n_partial"])
+        .withColumn("n_missed", F.col("n_runs") - F.col("n_complete") - F.col("n_partial"))
+    )

@@ -106,6 +106,25 @@ def high_load_episodes(
     )
 
 
+def idle_cluster_spells(
+    samples: DataFrame, roster: DataFrame, interval_s: int = DEFAULT_INTERVAL_S
+) -> DataFrame:
+    """Each unbroken stretch in which every readable worker of a cluster was in the idle CPU band.
+
+    Such a cluster costs money and does nothing. A tick without any readable worker ends a stretch.
+    """
+    workers = listed_hosts(roster.where(F.col("position") > 0))
+    idle = (
+        monitor.tick_snapshot(samples, interval_s)
+        .join(workers, [*HOST_KEY])
+        .groupBy("cluster_id", "tick_s")
+        .agg(F.max("cpu_pct").alias("busiest"))
+        .where(F.col("busiest") <= CPU_THRESHOLDS[0])
+    )
+    spells = _tick_runs(idle, ["cluster_id"], F.col("busiest"), interval_s)
+    return spells.withColumnRenamed("peak", "peak_cpu")
+
+
 def band_totals(
     samples: DataFrame, roster: DataFrame, interval_s: int = DEFAULT_INTERVAL_S
 ) -> DataFrame:
@@ -137,7 +156,7 @@ def band_totals(
 def cluster_minute_rollup(
     samples: DataFrame, roster: DataFrame, interval_s: int = DEFAULT_INTERVAL_S
 ) -> DataFrame:
-    """Per cluster and watched minute: cells, replies, and mean and peak use. Silence is not zero."""
+    """Per cluster and watched minute: cells, replies, and the mean and peak of the replies."""
     minute = floor_to(F.col("tick_s"), MINUTE_S).alias("minute_s")
     hosts = listed_hosts(roster)
     expected = (

@@ -43,17 +43,22 @@ def timely_readings(samples: DataFrame, interval_s: int = DEFAULT_INTERVAL_S) ->
 
 def latest_status(samples: DataFrame, interval_s: int = DEFAULT_INTERVAL_S) -> DataFrame:
     """Each host's newest timely reading with its bands. Works on streams too."""
-    newest = timely_readings(samples, interval_s).groupBy(*HOST_KEY).agg(latest_reading().alias("r"))
     return readings.with_bands(
-        newest.select(*HOST_KEY, "r.sample_id", "r.ts", "r.cpu_pct", "r.mem_pct")
+        timely_readings(samples, interval_s)
+        .groupBy(*HOST_KEY)
+        .agg(latest_reading().alias("newest"))
+        .select(*HOST_KEY, "newest.sample_id", "newest.ts", "newest.cpu_pct", "newest.mem_pct")
     )
 
 
 def tick_snapshot(samples: DataFrame, interval_s: int = DEFAULT_INTERVAL_S) -> DataFrame:
     """One reading per host and tick: the newest timely sample, even if it is unreadable."""
+    return _newest_per_tick(timely_readings(samples, interval_s), interval_s)
+
+
+def _newest_per_tick(measured: DataFrame, interval_s: int) -> DataFrame:
     return (
-        timely_readings(samples, interval_s)
-        .groupBy(*HOST_KEY, tick_of_sample(interval_s))
+        measured.groupBy(*HOST_KEY, tick_of_sample(interval_s))
         .agg(latest_reading().alias("reading"))
         .select(*HOST_KEY, "tick_s", "reading.*")
     )
@@ -119,7 +124,8 @@ def fill_missing_hosts(
     is carried forward into a silent tick, and hosts outside the roster do not appear.
     """
     if spans is None:
-        spans = snapshot.selectExpr("cluster_id", "tick_s AS first_s", "tick_s AS last_s").distinct()
+        ticks = snapshot.select("cluster_id", "tick_s").distinct()
+        spans = ticks.selectExpr("cluster_id", "tick_s AS first_s", "tick_s AS last_s")
     grid = expand_spans(roster, spans, interval_s).select(*HOST_KEY, "tick_s", "position")
     return grid.join(snapshot, [*HOST_KEY, "tick_s"], "left").withColumn(
         "answered", F.col("sample_id").isNotNull()
@@ -131,10 +137,22 @@ def usage_report(
 ) -> DataFrame:
     """Percentages and severity bands for every roster entry in every watched tick."""
     snapshot, spans = tick_snapshot(samples, interval_s), watched_spans(samples, interval_s)
-    cells = fill_missing_hosts(snapshot, roster, interval_s, spans).select(
-        "cluster_id", tick_time(), "position", "host", "answered", "cpu_pct", "mem_pct"
-    )
-    return readings.with_bands(cells)
+    return _banded_cells(fill_missing_hosts(snapshot, roster, interval_s, spans))
+
+
+def reply_report(
+    replies: DataFrame, roster: DataFrame, interval_s: int = DEFAULT_INTERVAL_S
+) -> DataFrame:
+    """The same report from hosts' short replies, where a missed deadline leaves an empty text."""
+    received = replies.where(F.col("reply_text").rlike(r"\S"))
+    parsed = readings.parse_usage(received, "reply_text").withColumnRenamed("reply_id", "sample_id")
+    snapshot, spans = _newest_per_tick(parsed, interval_s), watched_spans(replies, interval_s)
+    return _banded_cells(fill_missing_hosts(snapshot, roster, interval_s, spans))
+
+
+def _banded_cells(cells: DataFrame) -> DataFrame:
+    shown = ("position", "host", "answered", "cpu_pct", "mem_pct")
+    return readings.with_bands(cells.select("cluster_id", tick_time(), *shown))
 
 
 def status_line(report: DataFrame) -> DataFrame:
@@ -144,8 +162,8 @@ def status_line(report: DataFrame) -> DataFrame:
     """
     cell = F.coalesce("cell", F.lit(" " * readings.CELL_WIDTH)).alias("cell")
     in_order = F.sort_array(F.collect_list(F.struct("position", cell)))["cell"]
-    line = F.concat(F.lit("| "), F.array_join(in_order, " | "), F.lit(" |"))
-    return readings.format_usage(report).groupBy("cluster_id", "tick").agg(line.alias("status_line"))
+    line = F.concat(F.lit("| "), F.array_join(in_order, " | "), F.lit(" |")).alias("status_line")
+    return readings.format_usage(report).groupBy("cluster_id", "tick").agg(line)
 
 
 def latest_lines(lines: DataFrame) -> DataFrame:

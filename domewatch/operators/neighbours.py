@@ -129,7 +129,7 @@ def _in_touched_cells(sources: DataFrame, chord: float, edge: float) -> DataFram
 
 
 def _crowded_cells(placed: DataFrame, edge: float, targets_per_cell: int) -> DataFrame:
-    """The cells with too many targets: the ``box`` around those, and their occupied ``children``."""
+    """The cells with too many targets: the ``box`` around those, and the occupied ``children``."""
     point = F.col("point")
     sides = (
         F.struct(F.min(point[axis]).alias("low"), F.max(point[axis]).alias("high")).alias(axis)

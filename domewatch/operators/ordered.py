@@ -9,9 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from domewatch.functions.times import HOUR_S, period_start, seconds_between
+from domewatch.functions.times import MINUTE_S, period_start, seconds_between
 from domewatch.workspace import cut_lineage
 
+BLOCK_S = 10 * MINUTE_S
 STEPS_PER_BLOCK = 4096
 
 
@@ -33,7 +34,7 @@ def with_preceding(
 
     ``block`` must not decrease along ``order``, and ``aggregate`` must combine its own results, as
     ``max``, ``min`` and ``sum`` do. The greatest struct that starts with the order columns is the
-    previous row, so this also serves as ``lag`` and as the core of an as-of join.
+    previous row, so this also serves as ``lag``.
     """
     rows = df.withColumns({"_block": block, "_value": value, "_is_row": F.lit(True)})
     carried_in = (
@@ -51,6 +52,34 @@ def with_preceding(
     )
 
 
+def as_of_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    columns: Sequence[str],
+    block_s: int = BLOCK_S,
+) -> DataFrame:
+    """Add to each left row the latest right row of its key at or before its ``time``.
+
+    The new struct ``match`` holds that row's time and ``columns``, which also break ties in favour
+    of the greatest; it is null if there is no such row. Null keys match each other. Both sides are
+    put on one timeline, so no pairs are formed however far back the match lies. Copies of a left
+    row would share a block, so count them beforehand if there may be many.
+    """
+    probes = left.withColumn("_is_left", F.lit(True))
+    candidates = right.groupBy(*keys, time).agg(F.max(F.struct(time, *columns)).alias("_candidate"))
+    timeline = with_preceding(
+        cut_lineage(probes.unionByName(candidates, allowMissingColumns=True)),
+        "match",
+        F.col("_candidate"),
+        keys=keys,
+        order=[time, F.asc_nulls_first("_is_left")],
+        block=period_start(F.col(time), block_s),
+    )
+    return timeline.where("_is_left").select(*left.columns, "match")
+
+
 def consecutive_runs(
     df: DataFrame,
     keys: Sequence[str],
@@ -93,7 +122,7 @@ def consecutive_runs(
     return join_touching(pieces, F.when(is_complete, first))
 
 
-def time_gaps(df: DataFrame, keys: Sequence[str], time: str, block_s: int = HOUR_S) -> DataFrame:
+def time_gaps(df: DataFrame, keys: Sequence[str], time: str, block_s: int = BLOCK_S) -> DataFrame:
     """Per key: ``n_rows``, ``first_at``, ``last_at`` and ``longest_gap_s`` between neighbours.
 
     The gap is zero if all times are equal, and null for a single row.
@@ -130,7 +159,7 @@ def with_running_offset(df: DataFrame, name: str, size: str, order: Sequence[str
     """Add column ``name``: the sum of ``size`` over all rows that come earlier in ``order``.
 
     Range partitions serve as blocks, so nothing need be known about the order's values. Their
-    borders come from a sample; the checkpoint fixes them for both passes and for retried tasks.
+    borders come from a sample; storing the rows fixes them for both passes and for retried tasks.
     """
     ranged = cut_lineage(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     totals = dict(ranged.groupBy("_range").agg(F.sum(size)).collect())

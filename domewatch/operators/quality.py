@@ -6,13 +6,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domewatch.functions.text import is_blank
-from domewatch.functions.values import is_finite
+from domewatch.functions.text import is_blank, word
+from domewatch.functions.times import DAY_S, exact_epoch_seconds
+from domewatch.functions.values import is_finite, valid_number
+from domewatch.operators.columns import with_types
 from domewatch.operators.skew import spread_join
 from domewatch.schemas import NUMERIC_COLUMNS
 from domewatch.sources.tables import literal_rows
 from domewatch.workspace import cut_lineage
 
+MJD_OF_1970 = 40_587
+MJD_TOLERANCE_S = 2
+# Elevations are recorded in whole degrees, which alone moves the airmass by a few percent.
+AIRMASS_TOLERANCE = 0.1
+
 _CELL_SCHEMA = "column_name string, text string, n int"
 
 
@@ -79,6 +86,29 @@ def key_conflicts(df: DataFrame, key: str = "dataset_id") -> DataFrame:
     )
 
 
+def inconsistent_frames(observations: DataFrame) -> DataFrame:
+    """One row per frame and ``rule`` that its fields, each valid alone, break together.
+
+    The Julian day must agree with the start time, and the airmass with the mount's elevation.
+    """
+    start = F.col("observed_at")
+    days_apart = F.col("obs_mjd") - MJD_OF_1970 - exact_epoch_seconds(start).cast("double") / DAY_S
+    elevation = F.radians(valid_number(word(F.col("position"), 2)))
+    broken = {
+        "mjd_disagrees": F.abs(days_apart) * DAY_S > MJD_TOLERANCE_S,
+        "airmass_disagrees": F.abs(F.col("airmass") * F.sin(elevation) - 1) > AIRMASS_TOLERANCE,
+        "released_early": F.col("released_on") < start.cast("date"),
+        "template_starts_late": F.col("template_at") > start,
+        "filter_limits_swapped": F.col("filter_lambda_min") > F.col("filter_lambda_max"),
+    }
+    rules = F.array(*(F.when(condition, rule) for rule, condition in broken.items()))
+    return (
+        with_types(observations)
+        .select("dataset_id", "instrument", "observed_at", F.explode(rules).alias("rule"))
+        .dropna(subset=["rule"])
+    )
+
+
 def compare_outputs(outputs: Mapping[str, DataFrame]) -> DataFrame:
     """Per named output of a load: rows, distinct ids, ids it lacks, and non-null measurements.
 
@@ -126,4 +156,5 @@ def staged_per_file(staged: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy("file_no")
         .agg(F.count("*").alias("n_unique_oids"))
     )
-    return files.distinct().join(counts, "file_no", "left").join(unique, "file_no", "left").fillna(0)
+    figures = counts.join(unique, "file_no", "left")
+    return files.distinct().join(figures, "file_no", "left").fillna(0)

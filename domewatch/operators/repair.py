@@ -108,9 +108,9 @@ def rejoin_lines(damaged: DataFrame) -> DataFrame:
         lambda part: record(part["line_no"], F.lit(1), part["line_text"]),
     )
     first_complete = F.array_position(F.transform(parts, completes_record), True)
-    return groups.withColumn("n_taken", F.greatest(first_complete, F.lit(1)).cast("int")).select(
-        "file_no", F.inline(F.array_prepend(left_over, record(F.col("start"), taken, joined(taken))))
-    )
+    records = F.array_prepend(left_over, record(F.col("start"), taken, joined(taken)))
+    n_taken = F.greatest(first_complete, F.lit(1)).cast("int")
+    return groups.withColumn("n_taken", n_taken).select("file_no", F.inline(records))
 
 
 def _is_whole(joined: Column, first_line: Column) -> Column:

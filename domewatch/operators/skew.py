@@ -1,4 +1,4 @@
-"""A join for keys of which a few may hold a large share of all rows."""
+"""Spreading the work of a key, or of copies of one row, that holds a large share of all rows."""
 
 from collections.abc import Sequence
 
@@ -57,6 +57,18 @@ def spread_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def repeat_rows(df: DataFrame, count: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Repeat each row as often as its ``count`` column says, a large count in several tasks."""
+    starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(rows_per_task))
+    n_copies = F.least(F.col(count) - F.col("_start"), F.lit(rows_per_task)).cast("int")
+    chunks = df.withColumn("_start", F.explode(starts))
+    return (
+        chunks.repartition(shuffle_width(df), *chunks.columns)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), n_copies)))
+        .drop(count, "_start", "_copy")
+    )
+
+
 def _hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_task: int) -> list[Row]:
     """The hashes of the largest keys, each with the number of tasks that its rows would fill.
 

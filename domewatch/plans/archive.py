@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from domewatch.models import categories
-from domewatch.operators import accounting, communities, pointings, quality, seeing, target_names
+from domewatch.operators import (
+    accounting,
+    calibration,
+    communities,
+    pointings,
+    quality,
+    seeing,
+    target_names,
+)
 from domewatch.sources.tables import read_table
 
 
@@ -26,6 +34,16 @@ def dataset_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.key_conflicts(_observations(spark, data_dir), "dataset_id")
 
 
+def inconsistent_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames whose fields contradict each other, with the rule that they break."""
+    return quality.inconsistent_frames(_observations(spark, data_dir))
+
+
+def calibration_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest flat field of each science frame's instrument and filter, and its age."""
+    return calibration.calibration_matches(_observations(spark, data_dir))
+
+
 def program_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telescope time per observing program."""
     return accounting.program_totals(_observations(spark, data_dir))

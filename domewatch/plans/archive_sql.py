@@ -3,6 +3,7 @@
 Sky matches try every pair and groups are full transitive closures: plain, but for small data only.
 """
 
+from domewatch.plans.hosts_sql import WORD
 from domewatch.schemas import NUMERIC_COLUMNS, OBSERVATION_COLUMNS
 
 _DATE = r"(000[1-9]|00[1-9]\d|0[1-9]\d\d|[1-9]\d{3})-\d\d-\d\d"
@@ -13,7 +14,7 @@ _SEXAGESIMAL = r"\d\d?:[0-5]?\d:[0-5]?\d(\.\d+)?"
 
 def _cast(column: str, pattern: str, data_type: str) -> str:
     text = f"trim({column}, ' ')"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {data_type}) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), TRY_CAST({text} AS {data_type}), NULL)"
 
 
 def _number(column: str) -> str:
@@ -58,7 +59,9 @@ science AS (
 )"""
 
 _CELLS = """
-cells AS (SELECT * FROM observations UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*))))"""
+cells AS (
+    SELECT * FROM observations UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
+)"""
 
 _NAMES = """[
     trim(name, ' ') FOR name IN string_split(investigators, ';') IF trim(name, ' ') <> '']"""
@@ -72,7 +75,8 @@ def parsed_float(text: str, data_type: str = "FLOAT") -> str:
     bare = rf"regexp_replace({text}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
     return f"""TRY_CAST(CASE
         WHEN regexp_full_match({bare}, '{_NUMBER}[fFdD]?') THEN rtrim({bare}, 'fFdD')
-        WHEN regexp_full_match({bare}, '(?i)[+-]?inf(inity)?|nan') THEN {bare} END AS {data_type})"""
+        WHEN regexp_full_match({bare}, '(?i)[+-]?inf(inity)?|nan') THEN {bare}
+    END AS {data_type})"""
 
 
 FLOAT_PARSE_AUDIT = f"""
@@ -107,7 +111,8 @@ FROM counted GROUP BY column_name
 """
 
 _DIFFERING = ", ".join(
-    f"""CASE WHEN count(DISTINCT ["{name}"]) > 1 THEN '{name}' END""" for name in OBSERVATION_COLUMNS
+    f"""CASE WHEN count(DISTINCT ["{name}"]) > 1 THEN '{name}' END"""
+    for name in OBSERVATION_COLUMNS
 )
 
 DATASET_ID_CONFLICTS = f"""
@@ -116,6 +121,45 @@ SELECT dataset_id, count(*) AS n_rows, count(DISTINCT observations) AS n_version
 FROM observations WHERE dataset_id IS NOT NULL GROUP BY dataset_id HAVING count(*) > 1
 """
 
+INCONSISTENT_FRAMES = f"""
+WITH {TYPED},
+pointed AS (
+    SELECT *, regexp_extract_all(position, '{WORD}')[2] AS elevation_text,
+        {_number("elevation_text")} AS elevation
+    FROM typed
+),
+judged AS (
+    SELECT dataset_id, instrument, observed_at,
+        abs((obs_mjd_value - 40587) * 86400 - epoch(observed_at)) > 2 AS mjd_disagrees,
+        abs(airmass_value * sin(radians(elevation)) - 1) > 0.1 AS airmass_disagrees,
+        released_on < observed_at::DATE AS released_early,
+        template_at > observed_at AS template_starts_late,
+        filter_lambda_min_value > filter_lambda_max_value AS filter_limits_swapped
+    FROM pointed
+)
+SELECT dataset_id, instrument, observed_at, rule
+FROM judged
+UNPIVOT (is_broken FOR rule IN (COLUMNS(* EXCLUDE (dataset_id, instrument, observed_at))))
+WHERE is_broken
+"""
+
+CALIBRATION_MATCHES = f"""
+WITH {TYPED},
+frames AS (
+    SELECT *, row_number() OVER () AS frame_no FROM typed
+    WHERE category = 'SCIENCE' AND instrument IS NOT NULL AND observed_at IS NOT NULL
+),
+flats AS (
+    SELECT * FROM typed
+    WHERE category = 'CALIB' AND obs_type = 'FLAT,LAMP' AND dataset_id IS NOT NULL
+)
+SELECT f.dataset_id, f.instrument, f."filter", f.observed_at, c.dataset_id AS calibration_id,
+    (epoch_us(f.observed_at) - epoch_us(c.observed_at)) / 1e6 AS age_s
+FROM frames f LEFT JOIN flats c ON c.instrument = f.instrument
+    AND c."filter" IS NOT DISTINCT FROM f."filter" AND c.observed_at <= f.observed_at
+QUALIFY row_number() OVER (PARTITION BY frame_no ORDER BY c.observed_at DESC, c.dataset_id DESC) = 1
+"""
+
 PROGRAM_TOTALS = f"""
 WITH {TYPED}
 SELECT program_id, count(*) AS n_frames, count(DISTINCT obs_id) AS n_blocks,
@@ -205,7 +249,8 @@ reach(team, other) AS (
 ),
 first_names AS (SELECT team AS other, min(name) AS first_name FROM members GROUP BY team),
 named AS (
-    SELECT team, min(first_name) AS group_name FROM reach JOIN first_names USING (other) GROUP BY team
+    SELECT team, min(first_name) AS group_name
+    FROM reach JOIN first_names USING (other) GROUP BY team
 )
 SELECT *, count(*) OVER (PARTITION BY group_name) AS group_size
 FROM (SELECT DISTINCT name AS investigator, group_name FROM members JOIN named USING (team))

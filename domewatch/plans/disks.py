@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from domewatch.jobs.monitoring import read_roster
 from domewatch.operators import disks
 from domewatch.sources.tables import read_table
 
@@ -40,3 +41,8 @@ def load_before_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How busy each worker last was before it was cleaned."""
     samples = read_table(spark, data_dir, "usage_samples")
     return disks.load_before_cleanup(_reports(spark, data_dir), samples)
+
+
+def missed_cleanups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of its cluster's cleanups each listed worker got, half got or missed."""
+    return disks.missed_cleanups(_reports(spark, data_dir), read_roster(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of :mod:`domewatch.plans.disks` in DuckDB SQL."""
 
-from domewatch.plans.hosts_sql import READINGS, WORD
+from domewatch.plans.hosts_sql import READINGS, ROSTER, WORD
 
 DISK_LINES = f"""
 all_lines AS (
@@ -22,11 +22,10 @@ paired AS (
         before_pct - after_pct AS freed_pct
     FROM disk_lines WHERE phase IN ('before', 'after') GROUP BY run_id, cluster_id, host, device
 ),
-timed AS (
-    SELECT * FROM paired
-    JOIN (SELECT run_id, cluster_id, host, epoch_us(min(ts)) AS micros FROM disk_reports GROUP BY ALL)
-        USING (run_id, cluster_id, host)
-)"""
+started AS (
+    SELECT run_id, cluster_id, host, epoch_us(min(ts)) AS micros FROM disk_reports GROUP BY ALL
+),
+timed AS (SELECT * FROM paired JOIN started USING (run_id, cluster_id, host))"""
 
 DISK_CLEANUP_REPORT = f"""
 WITH listings AS (
@@ -81,3 +80,20 @@ FROM disk_reports d LEFT JOIN readings r
 WHERE phase = 'before'
 QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY r.ts DESC, sample_id DESC) = 1
 """
+
+MISSED_CLEANUPS = f"""
+WITH {ROSTER},
+phased AS (SELECT * FROM disk_reports WHERE phase IN ('before', 'after')),
+visits AS (
+    SELECT cluster_id, host, count(DISTINCT phase) AS n_phases,
+        max(ts) FILTER (phase = 'after') AS ended_at
+    FROM roster JOIN (SELECT DISTINCT cluster_id, run_id FROM phased) USING (cluster_id)
+    LEFT JOIN phased USING (cluster_id, run_id, host)
+    WHERE role = 'worker' GROUP BY cluster_id, host, run_id
+)
+SELECT cluster_id, host, count(*) AS n_runs,
+    count(*) FILTER (n_phases = 2) AS n_complete, count(*) FILTER (n_phases = 1) AS n_partial,
+    max(ended_at) FILTER (n_phases = 2) AS last_cleaned_at,
+    count(*) FILTER (n_phases = 0) AS n_missed
+FROM visits GROUP BY ALL
+"""

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from domewatch.jobs import monitoring
+from domewatch.jobs.monitoring import read_roster
 from domewatch.models import anomalies, profiles
-from domewatch.operators import fleet, monitor, readings, roster
+from domewatch.operators import fleet, monitor, readings
 from domewatch.sources.tables import read_table
 from domewatch.workspace import new_folder
 
@@ -15,19 +16,10 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "usage_samples")
 
 
-def _host_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    masters = read_table(spark, data_dir, "cluster_masters")
-    return masters, read_table(spark, data_dir, "cluster_workers")
-
-
-def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roster.host_roster(*_host_lists(spark, data_dir))
-
-
 def host_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's hosts in display order. Clusters without a worker list are reported."""
-    entries = monitoring.checked_roster(*_host_lists(spark, data_dir), new_folder(spark, "roster"))
-    return entries.select("cluster_id", "position", "host", "role")
+    roster = read_roster(spark, data_dir, report_to=new_folder(spark, "roster"))
+    return roster.select("cluster_id", "position", "host", "role")
 
 
 def memory_percent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,55 +52,66 @@ def parse_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentages and bands for every listed host in every five-second tick, blank when silent."""
-    entries = monitoring.checked_roster(*_host_lists(spark, data_dir), new_folder(spark, "report"))
-    return monitor.usage_report(_samples(spark, data_dir), entries)
+    roster = read_roster(spark, data_dir, report_to=new_folder(spark, "report"))
+    return monitor.usage_report(_samples(spark, data_dir), roster)
+
+
+def reply_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usage report for the polls of which only the hosts' short replies were kept."""
+    roster = read_roster(spark, data_dir, report_to=new_folder(spark, "report"))
+    return monitor.reply_report(read_table(spark, data_dir, "usage_replies"), roster)
 
 
 def usage_status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's printed line for each cluster and tick. The latest ones are also stored."""
     target = new_folder(spark, "status")
-    entries = monitoring.checked_roster(*_host_lists(spark, data_dir), target)
-    return monitoring.store_status_lines(_samples(spark, data_dir), entries, target)
+    roster = read_roster(spark, data_dir, report_to=target)
+    return monitoring.store_status_lines(_samples(spark, data_dir), roster, target)
 
 
 def sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the polls into clean and quarantined ones; returns the latter with their reasons."""
     rejected = monitoring.quarantine_samples(
-        _samples(spark, data_dir), _roster(spark, data_dir), new_folder(spark, "polls")
+        _samples(spark, data_dir), read_roster(spark, data_dir), new_folder(spark, "polls")
     )
     return rejected.select("sample_id", "cluster_id", "host", "reason")
 
 
 def host_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each listed host answered in time, answered late or stayed silent."""
-    return fleet.host_availability(_samples(spark, data_dir), _roster(spark, data_dir))
+    return fleet.host_availability(_samples(spark, data_dir), read_roster(spark, data_dir))
 
 
 def silent_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outage of a listed host."""
-    return fleet.silent_spells(_samples(spark, data_dir), _roster(spark, data_dir))
+    return fleet.silent_spells(_samples(spark, data_dir), read_roster(spark, data_dir))
 
 
 def band_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each machine type spends in each CPU and memory band, with subtotals."""
-    return fleet.band_totals(_samples(spark, data_dir), _roster(spark, data_dir))
+    return fleet.band_totals(_samples(spark, data_dir), read_roster(spark, data_dir))
 
 
 def high_load_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch that a listed host spent in the top CPU or memory band."""
-    return fleet.high_load_episodes(_samples(spark, data_dir), _roster(spark, data_dir))
+    return fleet.high_load_episodes(_samples(spark, data_dir), read_roster(spark, data_dir))
+
+
+def idle_cluster_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch in which a cluster ran with no work on any of its answering workers."""
+    return fleet.idle_cluster_spells(_samples(spark, data_dir), read_roster(spark, data_dir))
 
 
 def cluster_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored per-minute history of each cluster."""
     return monitoring.store_minute_history(
-        _samples(spark, data_dir), _roster(spark, data_dir), new_folder(spark, "history")
+        _samples(spark, data_dir), read_roster(spark, data_dir), new_folder(spark, "history")
     )
 
 
 def worker_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest worker against the typical one, in each tick of each cluster."""
-    return fleet.worker_imbalance(_samples(spark, data_dir), _roster(spark, data_dir))
+    return fleet.worker_imbalance(_samples(spark, data_dir), read_roster(spark, data_dir))
 
 
 def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ roster AS (
     ) WHERE host <> ''
 )"""
 
-REPORT = f"""{READINGS}, {ROSTER},
+_REPORT_OF_READINGS = f"""{ROSTER},
 sampled AS (
     SELECT *, lead(tick) OVER (PARTITION BY cluster_id ORDER BY tick) AS next_tick
     FROM (SELECT DISTINCT cluster_id, tick FROM readings)
@@ -73,6 +73,8 @@ report AS (
 ),
 cells AS (SELECT DISTINCT * EXCLUDE (position) FROM report)"""
 
+REPORT = f"{READINGS}, {_REPORT_OF_READINGS}"
+
 HOST_ROSTER = f"WITH {ROSTER} SELECT * FROM roster"
 
 MEMORY_PERCENT = f"""
@@ -105,6 +107,16 @@ FROM halves
 
 USAGE_REPORT = f"WITH {REPORT} SELECT * FROM report"
 
+REPLY_REPORT = f"""
+WITH readings AS (
+    SELECT reply_id AS sample_id, cluster_id, host, ts, cpu_pct, mem_pct,
+        time_bucket(INTERVAL 5 SECONDS, ts) AS tick,
+        CASE WHEN regexp_matches(reply_text, '{WORD}') THEN 0 END AS latency_s
+    FROM usage_replies JOIN ({PARSE_USAGE}) USING (reply_id)
+), {_REPORT_OF_READINGS}
+SELECT * FROM report
+"""
+
 USAGE_STATUS_LINES = f"""
 WITH {REPORT}
 SELECT cluster_id, tick,
@@ -147,7 +159,8 @@ GROUP BY cluster_id, host
 SILENT_SPELLS = f"""
 WITH {REPORT},
 numbered AS (
-    SELECT *, epoch(tick) - 5 * row_number() OVER (PARTITION BY cluster_id, host ORDER BY tick) AS run
+    SELECT *,
+        epoch(tick) - 5 * row_number() OVER (PARTITION BY cluster_id, host ORDER BY tick) AS run
     FROM cells WHERE NOT answered
 ),
 spells AS (
@@ -186,6 +199,18 @@ SELECT cluster_id, host, resource, min(tick) AS first_tick, max(tick) AS last_ti
 FROM numbered GROUP BY cluster_id, host, resource, run
 """
 
+IDLE_CLUSTER_SPELLS = f"""
+WITH {REPORT},
+idle AS (
+    SELECT cluster_id, tick, max(cpu_pct) AS busiest,
+        epoch(tick) - 5 * row_number() OVER (PARTITION BY cluster_id ORDER BY tick) AS run
+    FROM report WHERE position > 0 GROUP BY cluster_id, tick HAVING bool_and(cpu_band = 'idle')
+)
+SELECT cluster_id, min(tick) AS first_tick, max(tick) AS last_tick, count(*) AS n_ticks,
+    max(busiest) AS peak_cpu
+FROM idle GROUP BY cluster_id, run
+"""
+
 CLUSTER_MINUTE_ROLLUP = f"""
 WITH {REPORT}
 SELECT cluster_id, date_trunc('minute', tick) AS minute_start,

@@ -77,7 +77,7 @@ def csv_record_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consecutive_row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the delivered rows under gapless ids that are the same on every run; returns the ids."""
+    """Stage the delivered rows under gapless ids, the same on every run; returns the ids."""
     numbered = deliveries.with_fields(deliveries.number_lines(_lines(spark, data_dir)))
     return store(numbered, new_folder(spark, "numbered")).select("file_no", "line_no", "oid")
 

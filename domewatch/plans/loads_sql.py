@@ -17,8 +17,9 @@ FLOATS = ", ".join(f"{parsed_float(name)} AS {name}" for name in NUMERIC_COLUMNS
 
 def trimmed_texts(names) -> str:
     """SQL for what default CSV keeps of text columns."""
+    padding = r"^[\x00-\x20]+|[\x00-\x20]+$"
     return ", ".join(
-        rf"""nullif(regexp_replace("{name}", '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS "{name}" """
+        f"""nullif(regexp_replace("{name}", '{padding}', '', 'g'), '') AS "{name}" """
         for name in names
     )
 

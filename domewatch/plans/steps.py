@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from domewatch.jobs import load
-from domewatch.operators import columns, integers, monitor, readings, roster
+from domewatch.jobs.monitoring import read_roster
+from domewatch.operators import columns, integers, monitor, readings
 from domewatch.plans.loads import delivered_csv
 from domewatch.schemas import NUMERIC_COLUMNS, RAW_OBSERVATIONS
 from domewatch.sources import files
@@ -84,17 +85,12 @@ def fill_missing_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which poll stands behind each cell of the monitor's report; null for a silent host."""
     samples = read_table(spark, data_dir, "usage_samples")
     snapshot, spans = monitor.tick_snapshot(samples), monitor.watched_spans(samples)
-    cells = monitor.fill_missing_hosts(snapshot, _roster(spark, data_dir), spans=spans)
+    cells = monitor.fill_missing_hosts(snapshot, read_roster(spark, data_dir), spans=spans)
     return cells.select("cluster_id", monitor.tick_time(), "position", "host", "sample_id")
 
 
 def status_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line that the monitor last showed for each cluster."""
     samples = read_table(spark, data_dir, "usage_samples")
-    report = monitor.usage_report(samples, _roster(spark, data_dir))
+    report = monitor.usage_report(samples, read_roster(spark, data_dir))
     return monitor.latest_lines(monitor.status_line(report))
-
-
-def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    masters = read_table(spark, data_dir, "cluster_masters")
-    return roster.host_roster(masters, read_table(spark, data_dir, "cluster_workers"))

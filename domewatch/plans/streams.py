@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domewatch.functions.times import epoch_seconds
-from domewatch.jobs.monitoring import checked_roster
+from domewatch.jobs.monitoring import read_roster
 from domewatch.operators.quality import staged_per_file
 from domewatch.sources.tables import read_table
 from domewatch.streaming import alerts, deliveries, disks, integers, monitor
@@ -22,8 +22,7 @@ def usage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A banded snapshot of all of a cluster's hosts for each tick in which one of them answered."""
 
     def make_job(samples: DataFrame, target: str) -> StreamJob:
-        masters = read_table(spark, data_dir, "cluster_masters")
-        roster = checked_roster(masters, read_table(spark, data_dir, "cluster_workers"), target)
+        roster = read_roster(spark, data_dir, report_to=target)
         return monitor.usage_stream(samples, cut_lineage(roster), target)
 
     return _replay_by_time(read_table(spark, data_dir, "usage_samples"), "usage", make_job).read()
@@ -48,7 +47,7 @@ def band_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silence_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every silence of more than three intervals, including the one after each host's last reply."""
+    """Every silence of more than three intervals, also the one after each host's last reply."""
     samples = read_table(spark, data_dir, "usage_samples")
     job = _replay_by_time(samples, "silence-alerts", alerts.silence_alert_stream)
     alerts.raise_pending_alerts(spark, job.target)
@@ -76,7 +75,7 @@ def observations_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and unique ids per file after a load per wave of files, and one that finds nothing new."""
+    """Rows and unique ids per file after several loads, the last of which finds nothing new."""
     lines = read_table(spark, data_dir, "observation_lines")
     job = replay_files(lines, new_folder(spark, "incremental"), deliveries.incremental_file_load)
     job.run()

@@ -51,7 +51,8 @@ DISK_PAIRS = f"""
 WITH {DISK_LINES},
 listings AS (
     SELECT DISTINCT * FROM disk_reports
-    LEFT JOIN (SELECT report_id, max(used_pct) AS pct FROM disk_lines GROUP BY ALL) USING (report_id)
+    LEFT JOIN (SELECT report_id, max(used_pct) AS pct FROM disk_lines GROUP BY ALL)
+        USING (report_id)
 )
 SELECT b.report_id AS before_id, a.report_id AS after_id, b.run_id, b.cluster_id, b.host,
     b.pct AS before_pct, a.pct AS after_pct

@@ -18,7 +18,7 @@ def file_line() -> Column:
     """
     line = F.col("line_text")
     looks_blank = matches(line, r" *+[\x00-\x1f][\x00-\x20]*+")
-    return F.when(looks_blank, F.concat(F.lit('"'), line, F.lit('"'))).otherwise(line).alias("value")
+    return F.when(looks_blank, F.format_string('"%s"', line)).otherwise(line).alias("value")
 
 
 def land_lines(lines: DataFrame, path: str) -> str:

@@ -17,7 +17,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, inbox: str, schema: StructType, **options) -> DataFrame:
     """Stream the Parquet files that land anywhere under ``inbox``."""
-    return spark.readStream.schema(schema).options(**options).parquet(inbox, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(**options)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def range_source(

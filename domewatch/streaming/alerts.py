@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domewatch.functions.times import as_instant, seconds
+from domewatch.functions.times import seconds, to_event_time
 from domewatch.operators import readings
 from domewatch.operators.readings import CPU_THRESHOLDS, DEFAULT_INTERVAL_S
 from domewatch.schemas import HOST_KEY
@@ -78,7 +78,7 @@ def silence_alert_stream(
             retention.period(last_seen),
             (resumed_at > last_seen + seconds(patience_s)).alias("is_event"),
         )
-        due_us = F.unix_micros(as_instant(F.col("last.ts") + seconds(patience_s)))
+        due_us = F.unix_micros(to_event_time(F.col("last.ts") + seconds(patience_s)))
         not_yet_raised = F.col("is_changed") | (due_us >= F.lit(step.clock_before_us))
         overdue = step.newest.where((due_us < step.clock_us) & not_yet_raised)
         return returns.union(_open_alerts(overdue, retention).withColumn("is_event", F.lit(True)))
@@ -125,7 +125,7 @@ def _event_job(
     schema: str,
     keys: Sequence[str],
 ) -> StreamJob:
-    """Store the rows that ``judge`` marks with ``is_event``, and withdraw those it no longer does."""
+    """Store the rows that ``judge`` marks with ``is_event``, and withdraw the others."""
     table = PartitionedTable(slices.sparkSession, table_path(target), schema, "period")
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:

@@ -25,7 +25,8 @@ def observations_ingest_stream(deliveries: DataFrame, target: str) -> StreamJob:
     """Parse the floats and append each row to a Parquet table, exactly once."""
     spark, path = deliveries.sparkSession, table_path(target)
     writer = parse_floats(deliveries).writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, writer, target, lambda: spark.read.schema(INGESTED_OBSERVATIONS).parquet(path))
+    reader = spark.read.schema(INGESTED_OBSERVATIONS)
+    return StreamJob(spark, writer, target, lambda: reader.parquet(path))
 
 
 def incremental_file_load(deliveries: DataFrame, target: str) -> StreamJob:

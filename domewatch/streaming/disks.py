@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domewatch.functions.times import from_epoch_seconds, seconds
+from domewatch.functions.times import event_window, from_event_time, seconds
 from domewatch.operators.disks import CLEANUP_KEY, MAIN_DISK, PHASES, fullest_percent
 from domewatch.streaming.job import Retention, StreamJob, upserting_job
 
@@ -34,13 +34,12 @@ def disk_pairing_stream(
     measured = reports.where(F.col("phase").isin(*PHASES)).withColumn(
         "used_pct", fullest_percent(device)
     )
-    window = F.window("event_time", f"{2 * within_s} seconds", f"{within_s} seconds")
     pairs = (
         retention.watermarked(measured.drop("df_text"))
-        .groupBy(*CLEANUP_KEY, window)
+        .groupBy(*CLEANUP_KEY, event_window(2 * within_s, within_s))
         .agg(*map(listings_of, PHASES))
         .withColumn("before", F.explode("befores"))
-        .where(before["ts"] < from_epoch_seconds(F.unix_seconds("window.start") + within_s))
+        .where(before["ts"] < from_event_time(F.col("window.start")) + seconds(within_s))
         .withColumn("after", F.explode_outer(F.filter("afters", is_partner)))
         .select(
             before["report_id"].alias("before_id"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from domewatch.functions.times import DAY_S, as_instant, floor_time
+from domewatch.functions.times import DAY_S, floor_time, to_event_time
 from domewatch.session import temporary_settings
 from domewatch.sources.partitioned import PartitionedTable
 
@@ -42,7 +42,7 @@ class Retention:
 
     def watermarked(self, rows: DataFrame) -> DataFrame:
         """Add ``event_time`` from ``ts``, with the watermark on it."""
-        timed = rows.withColumn("event_time", as_instant(F.col("ts")))
+        timed = rows.withColumn("event_time", to_event_time(F.col("ts")))
         if self.lateness_s is None:
             return timed
         return timed.withWatermark("event_time", f"{self.lateness_s} seconds")
@@ -89,7 +89,9 @@ def table_path(target: str) -> str:
     return f"{target}/table"
 
 
-def upserting_job(changes: DataFrame, target: str, keys: Sequence[str], partition: str) -> StreamJob:
+def upserting_job(
+    changes: DataFrame, target: str, keys: Sequence[str], partition: str
+) -> StreamJob:
     """Keep the table equal to the result of an aggregation, by upserting the rows that change."""
     table = PartitionedTable(changes.sparkSession, table_path(target), changes.schema, partition)
     writer = changes.writeStream.outputMode("update").foreachBatch(

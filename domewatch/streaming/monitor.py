@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domewatch.functions.times import from_epoch_seconds
+from domewatch.functions.times import event_window, from_event_time
 from domewatch.operators import monitor, readings
 from domewatch.operators.readings import DEFAULT_INTERVAL_S
 from domewatch.operators.roster import listed_hosts
@@ -53,8 +53,10 @@ def usage_stream(
         finally:
             listed.unpersist()
 
-    writer = samples.writeStream.foreachBatch(write_batch)
-    return StreamJob(table.spark, writer, target, lambda: table.read().drop("ts", "sample_id", "period"))
+    def read() -> DataFrame:
+        return table.read().drop("ts", "sample_id", "period")
+
+    return StreamJob(table.spark, samples.writeStream.foreachBatch(write_batch), target, read)
 
 
 def latest_status_stream(
@@ -73,13 +75,12 @@ def sliding_load_stream(
     slide_s: int = 15,
 ) -> StreamJob:
     """Keep each cluster's mean CPU and peak memory use over sliding windows."""
-    window = F.window("event_time", f"{window_s} seconds", f"{slide_s} seconds")
-    start = from_epoch_seconds(F.unix_seconds("window.start"))
+    start = from_event_time(F.col("window.start"))
     windows = (
         retention.watermarked(monitor.timely_readings(samples, interval_s))
         .select("sample_id", "event_time", "cluster_id", "cpu_pct", "mem_pct")
         .dropDuplicates(["sample_id", "event_time"])
-        .groupBy("cluster_id", window)
+        .groupBy("cluster_id", event_window(window_s, slide_s))
         .agg(
             F.count("*").alias("n_samples"),
             F.avg("cpu_pct").alias("avg_cpu"),

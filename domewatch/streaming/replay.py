@@ -1,16 +1,18 @@
 """Backfilling a stream from stored history.
 
-The rows are handed to the stream unchanged, in waves of about equal size from oldest to newest. So
-no row is late whatever the table's order, and state is released as the replay goes on. The stream
-is stopped after each wave and resumed from its checkpoint for the next.
+The rows are handed to the stream unchanged, in waves from oldest to newest. So no row is late
+whatever the table's order, and state is released as the replay goes on. The stream is stopped after
+each wave and resumed from its checkpoint for the next.
 """
 
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from domewatch.operators.skew import ROWS_PER_TASK, shuffle_width
+from domewatch.session import temporary_settings
 from domewatch.sources import filesystem
 from domewatch.sources.landing import file_line
 from domewatch.sources.tables import stream_table
@@ -28,9 +30,12 @@ def replay_rows(rows: DataFrame, order: Column, folder: str, make_job: MakeJob)
 
     ``folder`` must be new; it takes the stream's input and is its target.
     """
-    spark = rows.sparkSession
-    _with_wave(rows, order).write.partitionBy("wave").parquet(f"{folder}/waiting")
-    return _feed(spark, folder, lambda inbox: stream_table(spark, inbox, rows.schema), make_job)
+    spark, n_rows = rows.sparkSession, rows.count()
+    ordered = rows.withColumn("_order", order)
+    in_waves = ordered.withColumn("wave", _wave(ordered, "_order", n_rows)).drop("_order")
+    in_waves.write.partitionBy("wave").parquet(f"{folder}/waiting")
+    filesystem.make_folder(spark, f"{folder}/inbox")
+    return _feed(stream_table(spark, f"{folder}/inbox", rows.schema), n_rows, folder, make_job)
 
 
 def replay_files(lines: DataFrame, folder: str, make_job: MakeJob) -> StreamJob:
@@ -38,41 +43,47 @@ def replay_files(lines: DataFrame, folder: str, make_job: MakeJob) -> StreamJob:
 
     Only a delivery too large for one task is written in parts, which still arrive together.
     """
-    spark = lines.sparkSession
-    files = _with_wave(lines, F.col("file_no")).hint("rebalance", "file_no")
-    in_order = files.sortWithinPartitions("wave", "file_no", "line_no")
-    writer = in_order.select("wave", "file_no", file_line()).write.partitionBy("wave", "file_no")
-    writer.text(f"{folder}/waiting")
-    return _feed(spark, folder, lambda inbox: read_deliveries(spark, inbox), make_job)
-
-
-def _with_wave(rows: DataFrame, order: Column) -> DataFrame:
-    n_waves = max(MIN_WAVES, math.ceil(rows.count() / ROWS_PER_WAVE))
-    levels = [index / n_waves for index in range(1, n_waves)]
-    borders = rows.select(order.alias("order")).approxQuantile("order", levels, 0.1 / n_waves)
-
-    def wave(first: int, last: int) -> Column:
+    spark, n_rows = lines.sparkSession, lines.count()
+    wave = _wave(lines.select("file_no").distinct(), "file_no", n_rows)
+    (
+        lines.hint("rebalance", "file_no")
+        .withColumn("wave", wave)
+        .sortWithinPartitions("wave", "file_no", "line_no")
+        .select("wave", "file_no", file_line())
+        .write.partitionBy("wave", "file_no")
+        .text(f"{folder}/waiting")
+    )
+    filesystem.make_folder(spark, f"{folder}/inbox")
+    return _feed(read_deliveries(spark, f"{folder}/inbox"), n_rows, folder, make_job)
+
+
+def _wave(df: DataFrame, column: str, n_rows: int) -> Column:
+    """A row's wave, by bisecting borders that give each wave an equal share of ``df``."""
+    n_waves = max(MIN_WAVES, math.ceil(n_rows / ROWS_PER_WAVE))
+    borders = df.approxQuantile(column, [n / n_waves for n in range(1, n_waves)], 0.01 / n_waves)
+
+    def between(first: int, last: int) -> Column:
         if first == last:
             return F.lit(first)
         middle = (first + last) // 2
-        is_later = F.col("wave") > borders[middle]
-        return F.when(is_later, wave(middle + 1, last)).otherwise(wave(first, middle))
+        is_later = F.col(column) > borders[middle]
+        return F.when(is_later, between(middle + 1, last)).otherwise(between(first, middle))
 
-    return rows.withColumn("wave", order).withColumn("wave", wave(0, len(borders)))
+    return between(0, len(borders))
 
 
-def _feed(
-    spark: SparkSession, folder: str, read: Callable[[str], DataFrame], make_job: MakeJob
-) -> StreamJob:
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    filesystem.make_folder(spark, inbox)
-    job = make_job(read(inbox), folder)
-    names = filesystem.child_names(spark, waiting)
+def _feed(stream: DataFrame, n_rows: int, folder: str, make_job: MakeJob) -> StreamJob:
+    spark, job = stream.sparkSession, make_job(stream, folder)
+    names = filesystem.child_names(spark, f"{folder}/waiting")
     waves = sorted(int(name.removeprefix("wave=")) for name in names if name.startswith("wave="))
-    for wave in waves:
-        filesystem.move(spark, f"{waiting}/wave={wave}", f"{inbox}/{wave}")
-        if job.run():
-            raise RuntimeError(f"The replay into {folder} is incomplete: rows were taken for late")
-    if not waves:
-        job.run()
+    # Spark never merges the partitions of a stream's state, so a short history asks for few.
+    useful = max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
+    width = {"spark.sql.shuffle.partitions": str(min(shuffle_width(stream), useful))}
+    with temporary_settings(spark, width):
+        for wave in waves:
+            filesystem.move(spark, f"{folder}/waiting/wave={wave}", f"{folder}/inbox/{wave}")
+            if job.run():
+                raise RuntimeError(f"The replay into {folder} lost rows that were taken for late")
+        if not waves:
+            job.run()
     return job

@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from domewatch.functions.times import event_window
 from domewatch.schemas import HOST_KEY
 from domewatch.sources import filesystem
 from domewatch.streaming.job import Retention
@@ -31,7 +32,7 @@ class Step:
     ``pairs`` holds the neighbours ``earlier`` and ``later`` of every sample in a changed slice; one
     of them is null at either end of a host's timeline. ``newest`` holds each host's ``last`` sample
     and whether its slice ``is_changed``. The clock is the latest poll seen, answered or not, in
-    microseconds since 1970.
+    microseconds of event time.
     """
 
     pairs: DataFrame
@@ -48,7 +49,7 @@ class _Version:
 
 
 class HostTimeline:
-    """The frontier alternates between two folders, so a repeated batch finds the one it began with."""
+    """The frontier alternates between two folders, so a repeated batch starts from the same."""
 
     def __init__(self, spark: SparkSession, path: str, retention: Retention):
         self.spark = spark
@@ -59,7 +60,7 @@ class HostTimeline:
         """The stream of changed slices. ``sample`` is a struct led by ``ts``, or null to skip."""
         return (
             self.retention.watermarked(polls.select(*HOST_KEY, "ts", sample.alias("sample")))
-            .groupBy(*HOST_KEY, F.window("event_time", f"{slice_s} seconds"))
+            .groupBy(*HOST_KEY, event_window(slice_s, slice_s))
             .agg(
                 F.sort_array(F.collect_set("sample")).alias("samples"),
                 F.max(F.unix_micros("event_time")).alias("polled_us"),

@@ -97,7 +97,8 @@ def sexagesimal(ra_deg: float, dec_deg: float) -> dict[str, str]:
     """A position as the two text columns of a frame."""
 
     def written(hundredths: int) -> str:
-        return f"{hundredths // 360000:02}:{hundredths // 6000 % 60:02}:{hundredths % 6000 / 100:05.2f}"
+        minutes, rest = divmod(hundredths, 6000)
+        return f"{minutes // 60:02}:{minutes % 60:02}:{rest / 100:05.2f}"
 
     return {
         "right_ascension": written(round(ra_deg * 24000) % 8_640_000),

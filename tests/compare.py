@@ -62,4 +62,4 @@ def groups_of(edges: Iterable[tuple]) -> list[list]:
         if first is not second:
             first |= second
             group.update(dict.fromkeys(second, first))
-    return sorted(sorted(nodes) for nodes in {id(nodes): nodes for nodes in group.values()}.values())
+    return sorted(sorted(nodes) for node, nodes in group.items() if node == min(nodes))

@@ -3,78 +3,85 @@
 import random
 from pathlib import Path
 
-from domewatch.schemas import OBSERVATION_COLUMNS
+from domewatch.schemas import NUMERIC_COLUMNS, OBSERVATION_COLUMNS
 from tests.builders import at, csv_line, df_text, frame, free_text, top_text, write_table
 
-NUMBERS = [
-    *"0 1 1.0 1.5 2.25 30 50 99.9 100 150 700 86400 86400.5 1e5 100001 3.0e+02 +.5 5. -1.00".split(),
-    *"N/A 1,5 NaN nan inf -Infinity +INF 1e39 1e999 1e-50 1.5f 2D 1_0 --1 . e5 16777217".split(),
-    *[" 1.25 ", "\t2", "3\n", "٣", "", "  ", None],
-]
-TIMES = [
-    *(f"2023-03-12 02:{minute:02}:{second}" for minute in (0, 9, 10, 59) for second in ("00", "45.5")),
-    *["2023-03-12T03:00:00.000001", "2023-03-12 11:59:59.999999", "2023-03-12 12:00:00"],
-    *[" 2024-02-29 23:59:59 ", "1969-12-31 23:59:59.25", "1500-01-01 00:00:00"],
-    *["2023-02-29 00:00:00", "2023-01-01 24:00:00", "2023-01-01 00:00:60", "2023-13-01 00:00:00"],
-    *["2023-01-01 00:00:00.1234567", "2023-01-01 00:00:00Z", "2023-01-01 00:00:00\n"],
-    *["0000-01-01 00:00:00", "2023-1-1 00:00:00", "2023-01-01", "", None],
-]
-TEXTS = [
-    *["a", "A", " a ", "é", "é", "\U0001f52d", "￮", "", " ", "\t", None],
-    *["a,b", 'say "hi"', "back\\", '\\"', "\\N", "\\\\N", "two\nlines", "cr\r\nlf", "#1", "007"],
-]
+
+def _texts(*choices: str) -> list[str | None]:
+    """The texts between the bars, then empty text and null."""
+    return [*"|".join(choices).split("|"), "", None]
+
+
+NUMBERS = _texts(
+    "0|1|1.0|1.5|2.25|30|50|99.9|100|150|700|86400|86400.5|1e5|100001|3.0e+02|+.5|5.|-1.00",
+    "N/A|1,5|NaN|nan|inf|-Infinity|+INF|1e39|1e999|1e-50|1.5f|2D|1_0|--1|.|e5|16777217",
+    " 1.25 |\t2|3\n|٣|  ",
+)
+TIMES = _texts(
+    *(f"2023-03-12 02:{m:02}:{s}" for m in (0, 9, 10, 59) for s in ("00", "45.5")),
+    "2023-03-12T03:00:00.000001|2023-03-12 11:59:59.999999|2023-03-12 12:00:00",
+    " 2024-02-29 23:59:59 |1969-12-31 23:59:59.25|1500-01-01 00:00:00",
+    "2023-02-29 00:00:00|2023-01-01 24:00:00|2023-01-01 00:00:60|2023-13-01 00:00:00",
+    "2023-01-01 00:00:00.1234567|2023-01-01 00:00:00Z|2023-01-01 00:00:00\n",
+    "0000-01-01 00:00:00|2023-1-1 00:00:00|2023-01-01",
+)
+TEXTS = _texts(
+    "a|A| a |é|é|\U0001f52d|￮| |\t",
+    'a,b|say "hi"|back\\|\\"|\\N|\\\\N|two\nlines|cr\r\nlf|#1|007',
+)
 CHOICES = {
     "object": TEXTS,
     "title": TEXTS,
-    "position": TEXTS,
-    "right_ascension": [
-        *["00:00:00.00", "23:59:59.9", "0:0:1", "00:04:00", " 00:40:00 ", "00:39:59.99999999999999999"],
-        *["12:00:00", "24:00:00.00", "+01:00:00", "01:60:00", "01:00:00.", "187.7", None],
-    ],
-    "declination": [
-        *["-30:00:00.0", "-30:00:00.1", "-30:00:50", "-00:30:00", "-00:00:00", "+00:00:10", "10:0:0"],
-        *["+90:00:00.0", "89:59:40", "-90:00:00", "90:00:00.1", "−12:04:33.1", "--1:00:00", None],
-    ],
+    "position": [*TEXTS, "180 60", "10 0", " 5\t42 "],
+    "right_ascension": _texts(
+        "00:00:00.00|23:59:59.9|0:0:1|00:04:00| 00:40:00 |00:39:59.99999999999999999",
+        "12:00:00|24:00:00.00|+01:00:00|01:60:00|01:00:00.|187.7",
+    ),
+    "declination": _texts(
+        "-30:00:00.0|-30:00:00.1|-30:00:50|-00:30:00|-00:00:00|+00:00:10|10:0:0",
+        "+90:00:00.0|89:59:40|-90:00:00|90:00:00.1|−12:04:33.1|--1:00:00",
+    ),
     "obs_timestamp": TIMES,
     "template_start": ["2023-03-12 02:05:00", "2023-03-12T02:05:00.0", "2023-03-11 00:00:00", "?"],
-    "release_date": ["2024-02-29", " 2023-01-31 ", "2023-02-29", "2023-1-1", "2023-01-01 x", None],
-    "program_id": ["P1", "P2", "p1", "P1 ", "", None],
-    "investigators": [
-        *["A, a; B, b", "B, b;A, a ;B, b", " ; C, c;; B, b", "D, d", "d, d; É, e", "É, e;\tF"],
-        *[";", "", None],
-    ],
-    "instrument": ["CAM", "CAM", "cam", "", None],
-    "category": ["SCIENCE", "SCIENCE", "SCIENCE", "science", "CALIB", None],
+    "release_date": _texts("2024-02-29| 2023-01-31 |2023-02-29|2023-1-1|2023-01-01 x"),
+    "program_id": _texts("P1|P2|p1|P1 "),
+    "investigators": _texts(
+        "A, a; B, b|B, b;A, a ;B, b| ; C, c;; B, b|D, d|d, d; É, e|É, e;\tF|;",
+    ),
+    "instrument": _texts("CAM|CAM|cam"),
+    "category": _texts("SCIENCE|SCIENCE|SCIENCE|SCIENCE|science|CALIB"),
+    "obs_type": ["OBJECT", "FLAT,LAMP", "FLAT,LAMP", None],
+    "filter": ["G", None],
     "dataset_id": [*(f"D{number}" for number in range(300)), "", None, None, None],
     "obs_id": ["01", "1", None],
     "template_id": ["t", "t", None],
-    **dict.fromkeys(
-        "exposition_time filter_lambda_min filter_lambda_max obs_mjd airmass seeing".split(), NUMBERS
-    ),
+    **dict.fromkeys(NUMERIC_COLUMNS, NUMBERS),
 }
 
-TOP_TEXTS = [
-    *map(top_text, "0.0 0.4 2 3.5 9.4 9.5 48.5 49.5 89.5 100.0 .5 7. 050".split()),
-    *map(top_text, "100.1 1.2.3 . 48.50000000000000000001 49.49999999999999999999".split()),
-    *[top_text("100.00000000000000000001"), "%Cpu(s): 1 us,\t5%% id\r\n", "%Cpu(s): 5 id"],
-    *["x, 20 id %Cpu(s):", "%Cpu(s): a, 1 id, 2 id, x id", "%Cpu(s): none\n%Cpu(s): a, 3 id"],
-    *["é, 1 id\nñ %Cpu(s):  , 4 idle\n, 9 id", "%cpu(s): a, 3 id", "%Cpu(s):,\n3 id", "", None],
-]
-FREE_TEXTS = [
-    *(free_text(100, used) for used in (20, 21, 29, 50, 75, 76, 80, 99, 1234)),
-    *[free_text(3, 2), free_text(0, 0), free_text("1Gi", 5), free_text(10, "-1"), free_text(1, 10**8)],
-    *[free_text(2**63 - 1, 2**62), free_text(1, 2**63 - 1), free_text(2**63, 1), free_text("٣", 1)],
-    *["x\r\n\t Mem:\t010 9\r\n", "x\nMem: 10\n5", "x\n\nMem: 10 5", "Mem: 10 5", "", None],
-]
-DF_TEXTS = [
-    *[df_text(0), df_text(35), df_text(100, 13), df_text(7, "-"), df_text(1000), df_text()],
-    *[df_text(50) + df_text(60), "  /dev/nvme0n1p1\n 1 2 3 4% /\n", "x /dev/nvme0 2 3 9%\r\n"],
-    *[df_text(8) + "/dev/nvme0n1p2 1\n/dev/nvme0n1p3", "/DEV/NVME0 1 2 3 4%", "", None],
-]
-REPLIES = [
-    *["CPU   7% MEM  45%\n", "CPU 100% MEM 1234%", "hi\nMEM\t21% CPU\n91% CPU 1%", "CPU  10% ME"],
-    *["CPU7% MEM 5", "CPU 99999999999% MEM 076%", "cpu 5% mem 5%", "CPU -1% MEM ٣%", "", None],
-]
+TOP_TEXTS = _texts(
+    *map(top_text, "0.0 0.4 2 3.5 9.4 9.5 48.5 49.5 89.5 100.0 .5 7. 050 100.1 1.2.3 .".split()),
+    *map(top_text, ["48.5" + "0" * 18 + "1", "49.4" + "9" * 19, "100." + "0" * 19 + "1"]),
+    "%Cpu(s): 1 us,\t5%% id\r\n|%Cpu(s): 5 id|x, 20 id %Cpu(s):|%Cpu(s): a, 1 id, 2 id, x id",
+    "%Cpu(s): none\n%Cpu(s): a, 3 id|é, 1 id\nñ %Cpu(s):  , 4 idle\n, 9 id",
+    "%cpu(s): a, 3 id|%Cpu(s):,\n3 id",
+)
+FREE_TEXTS = _texts(
+    *(free_text(100, used) for used in (20, 21, 29, 50, 75, 76, 80, 99, 1234, -1, 10**10)),
+    *(free_text(total, 2) for total in (3, 0, "1Gi", 2**63, "٣")),
+    free_text(2**63 - 1, 2**62),
+    free_text(1, 2**63 - 1),
+    "x\r\n\t Mem:\t010 9\r\n|x\nMem: 10\n5|x\n\nMem: 10 5|Mem: 10 5",
+)
+DF_TEXTS = _texts(
+    *(df_text(*uses) for uses in ([0], [35], [100, 13], [7, "-"], [1000], [])),
+    df_text(50) + df_text(60),
+    df_text(8) + "/dev/nvme0n1p2 1\n/dev/nvme0n1p3",
+    "  /dev/nvme0n1p1\n 1 2 3 4% /\n|x /dev/nvme0 2 3 9%\r\n|/DEV/NVME0 1 2 3 4%",
+)
+REPLIES = _texts(
+    "CPU   7% MEM  45%\n|CPU 100% MEM 1234%|hi\nMEM\t21% CPU\n91% CPU 1%|CPU  10% ME",
+    "CPU7% MEM 5|CPU 99999999999% MEM 076%|cpu 5% mem 5%|CPU -1% MEM ٣%|\n",
+)
 
 
 def write_odd_tables(folder: Path, seed: int = 0) -> None:
@@ -93,7 +100,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
             *[(2, 2, "b"), (2, 2**40, "m"), (4, 1, "a"), (5, 1, "  ")],
         ],
         "usage_samples": with_repeats([_sample(rng, number) for number in range(1500)]),
-        "usage_replies": with_repeats([(n, 1, "a", at(0), text) for n, text in enumerate(REPLIES)]),
+        "usage_replies": with_repeats([_reply(rng, number) for number in range(100)]),
         "disk_reports": with_repeats([_listing(rng, number) for number in range(300)]),
         "integer_values": [(number, *pair) for number, pair in enumerate(_integers(rng))],
     }
@@ -116,13 +123,13 @@ def _lines(rng: random.Random, frames: list[tuple]) -> list[tuple]:
     ]
     rng.shuffle(texts)
     line_numbers = rng.sample(range(1, 100_000), len(texts))
-    rows = [(rng.choice([-3, 0, 7, 2**40]), *pair) for pair in zip(line_numbers, texts, strict=True)]
-    return [*rows, (9, 1, " ")]
+    file_numbers = rng.choices([-3, 0, 7, 2**40], k=len(texts))
+    return [*zip(file_numbers, line_numbers, texts, strict=True), (9, 1, " ")]
 
 
 def _sample(rng: random.Random, sample_id: int) -> tuple:
-    # Watches lie exactly five minutes apart, just over that, and days apart.
-    seconds = rng.choice([0, 0, 60, 420, 785, 3 * 86_400]) + rng.randrange(26) * 2.5
+    # Watches lie exactly five minutes apart, just over that, days apart, and around 1970.
+    seconds = rng.choice([0, 0, 60, 420, 785, 3 * 86_400, -1_741_485_570]) + rng.randrange(26) * 2.5
     latency = rng.choice([*[0.2] * 8, 3.999, 4.0, 8.9, 9.0, -1.0, float("nan"), float("inf"), None])
     return (
         sample_id,
@@ -135,11 +142,17 @@ def _sample(rng: random.Random, sample_id: int) -> tuple:
     )
 
 
+def _reply(rng: random.Random, reply_id: int) -> tuple:
+    cluster, host = rng.choice([1, 3]), rng.choice("amA")
+    return (reply_id, cluster, host, at(rng.randrange(40)), rng.choice(REPLIES))
+
+
 def _listing(rng: random.Random, report_id: int) -> tuple:
     run = rng.randrange(12)
     seconds = run % 8 * 20_000 + rng.choice([0, 0, 0.5, 30, 60, 60.000001, 90, 120])
     phase = rng.choice(["before", "before", "after", "after", "After"])
-    return (report_id, run, rng.choice([1, 2]), rng.choice("ac"), phase, at(seconds), rng.choice(DF_TEXTS))
+    cluster, host = rng.choice([1, 2]), rng.choice("ac")
+    return (report_id, run, cluster, host, phase, at(seconds), rng.choice(DF_TEXTS))
 
 
 def _integers(rng: random.Random) -> list[tuple]:

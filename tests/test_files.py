@@ -50,7 +50,7 @@ def test_sink_refuses_to_overwrite_its_own_input(spark, tmp_path, target):
 
 
 def test_lossless_csv_returns_every_short_text(spark, tmp_path):
-    alphabet = ["a", "N", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "\0", "﻿"]
+    alphabet = ["a", "N", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff"]
     texts = [None, *("".join(p) for n in range(4) for p in itertools.product(alphabet, repeat=n))]
     rows = [*zip(texts, reversed(texts), texts, strict=True), (None, None, None), ("", "", "")]
     write_lossless_csv(literal_rows(spark, rows, THREE_TEXTS).repartition(20), str(tmp_path))
@@ -73,7 +73,8 @@ def test_new_folders_lie_in_the_shared_folder(spark):
 @pytest.fixture
 def stored(spark, tmp_path):
     table = PartitionedTable(spark, f"{tmp_path}/table", KEYED, "part")
-    table.overwrite(literal_rows(spark, [(1, "a", 1), (None, "b", 1), (3, "c", 2), (4, "d", 3)], KEYED))
+    rows = [(1, "a", 1), (None, "b", 1), (3, "c", 2), (4, "d", 3)]
+    table.overwrite(literal_rows(spark, rows, KEYED))
     return table
 
 

@@ -135,5 +135,5 @@ def test_vetting_keeps_very_long_fields_whole(spark, tmp_path):
     long = frame(title='a "quoted", part ' * 20_000)
     lines = numbered_lines(spark, [csv_line(long), csv_line(long) + ",", " "])
     rejected = archive.quarantine_lines(lines, f"{tmp_path}/clean", f"{tmp_path}/quarantine")
-    assert rejected.select("line_no", "reason", "n_fields").collect() == [(2, "too_many_fields", 33)]
+    assert rejected.drop("line_text").collect() == [(1, 2, "too_many_fields", 33)]
     assert parquet_scan(spark, f"{tmp_path}/clean").collect() == [long]

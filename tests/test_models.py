@@ -36,7 +36,8 @@ def assert_is_quantile(estimate, values, level, error):
 
 
 def test_seeing_quantiles_are_within_their_rank_error(spark, tables):
-    sql = f"WITH {TYPED} SELECT instrument, list(seeing_value) FROM typed WHERE seeing_value > 0 GROUP BY 1"
+    sql = f"""WITH {TYPED}
+        SELECT instrument, list(seeing_value) FROM typed WHERE seeing_value > 0 GROUP BY 1"""
     groups = dict(fetch(tables, sql))
     rows = archive.seeing_quantiles(spark, tables).collect()
     assert_same_rows([row[:2] for row in rows], [(key, len(v)) for key, v in groups.items()])
@@ -81,7 +82,8 @@ def test_category_model_beats_the_commonest_category_on_held_out_frames(spark, d
     ((n_rows, baseline),) = fetch(data_dir, sql)
     rows = archive.category_model(spark, data_dir).collect()
     assert len(rows) == n_rows
-    assert np.mean([row.predicted == row.category for row in rows if row.category]) > baseline + 0.03
+    accuracy = np.mean([row.predicted == row.category for row in rows if row.category])
+    assert accuracy > baseline + 0.03
 
 
 def test_unseen_inputs_get_a_trained_category_and_held_out_ones_do_not_leak(spark):
@@ -101,7 +103,8 @@ def test_unseen_inputs_get_a_trained_category_and_held_out_ones_do_not_leak(spar
 @pytest.mark.parametrize("n_categories", [0, 1, 150])
 def test_any_number_of_training_categories(spark, n_categories):
     categories = [f"C{n}" for n in range(n_categories)]
-    frames = [frame(category=name, filter=name) for name in categories] + [frame(obs_timestamp=LATER)]
+    frames = [frame(category=name, filter=name) for name in categories]
+    frames.append(frame(obs_timestamp=LATER))
     (row,) = predict_categories(table(spark, "observations", frames)).collect()
     assert row.predicted in (categories or [None])
 

@@ -59,18 +59,21 @@ def test_parsing_a_cell_returns_its_numbers(spark):
     assert parsed.select("cpu_pct", "mem_pct").collect() == pairs
 
 
-def test_cluster_without_workers_is_reported_and_stops_no_other(spark, tmp_path, caplog, host_lists):
-    entries = monitoring.checked_roster(*host_lists, str(tmp_path)).select("position", "host")
+def test_missing_worker_list_is_reported_and_stops_nothing(spark, tmp_path, caplog, host_lists):
+    monitoring.report_roster_errors(*host_lists, str(tmp_path))
+    entries = host_roster(*host_lists).select("position", "host")
     assert_same_rows(entries.collect(), [(0, "m"), (1, "a"), (3, "b")])
-    assert spark.read.parquet(f"{tmp_path}/roster_errors").collect() == [(2, "alone", "no worker list")]
+    errors = spark.read.parquet(f"{tmp_path}/roster_errors")
+    assert errors.collect() == [(2, "alone", "no worker list")]
     assert [record.levelno for record in caplog.records] == [logging.ERROR]
 
 
 def test_status_lines_show_silence_and_the_latest_is_replaced(spark, tmp_path, roster):
     blank = " " * 17
     polls = [sample(1, 0, 7, 45, "m"), sample(2, 1, 100, 9, "b"), sample(3, 10, 1, None, "a")]
-    monitoring.store_status_lines(table(spark, "usage_samples", polls[:1]), roster, str(tmp_path))
-    lines = monitoring.store_status_lines(table(spark, "usage_samples", polls), roster, str(tmp_path))
+    for so_far in (polls[:1], polls):
+        samples = table(spark, "usage_samples", so_far)
+        lines = monitoring.store_status_lines(samples, roster, str(tmp_path))
     silent = f"| {blank} | {blank} | {blank} |"
     assert lines.orderBy("tick").collect() == [
         (1, at(0), f"| CPU   7% MEM  45% | {blank} | CPU 100% MEM   9% |"),
@@ -83,7 +86,7 @@ def test_status_lines_show_silence_and_the_latest_is_replaced(spark, tmp_path, r
 @pytest.mark.parametrize("interval_s", [1, 7, 60, 600])
 def test_pauses_of_up_to_five_minutes_are_filled_at_any_interval(spark, roster, interval_s):
     times = [0, 3, 290, 590, 899, 1205, 1206, 4000]
-    polls = table(spark, "usage_samples", [sample(n, t, host="unlisted") for n, t in enumerate(times)])
+    polls = table(spark, "usage_samples", [sample(t, t, host="unlisted") for t in times])
     offset = int((at(0) - at(0).replace(1970, 1, 1, 0, 0)).total_seconds())
     sampled = sorted({(t + offset) // interval_s * interval_s - offset for t in times})
     ticks = set(sampled).union(
@@ -94,7 +97,8 @@ def test_pauses_of_up_to_five_minutes_are_filled_at_any_interval(spark, roster,
 
 
 def test_spell_is_recovered_only_if_a_reply_ends_it(spark, roster):
-    polls = [sample(1, 0), sample(2, 5, latency=4.0), sample(3, 15, cpu=None), sample(4, 20, host="m")]
+    polls = [sample(1, 0), sample(2, 5, latency=4.0), sample(3, 15, cpu=None)]
+    polls.append(sample(4, 20, host="m"))
     spells = fleet.silent_spells(table(spark, "usage_samples", polls), roster).where("host = 'a'")
     assert_same_rows(
         spells.collect(), [(1, "a", at(5), at(10), 2, True), (1, "a", at(20), at(20), 1, False)]
@@ -104,12 +108,14 @@ def test_spell_is_recovered_only_if_a_reply_ends_it(spark, roster):
 def test_each_sample_is_either_clean_or_quarantined_with_its_texts(spark, tmp_path, roster):
     good, bad = sample(1, 0, 30, 40), sample(2, 0, None, 40)
     polls = table(spark, "usage_samples", [good, bad] * 2)
-    assert monitoring.quarantine_samples(polls, roster, str(tmp_path)).collect() == [(*bad, "bad_cpu")]
+    quarantined = monitoring.quarantine_samples(polls, roster, str(tmp_path))
+    assert quarantined.collect() == [(*bad, "bad_cpu")]
     assert spark.read.parquet(f"{tmp_path}/clean_samples").collect() == [(*good[:5], 30, 40)]
 
 
 def test_cleanup_message_shows_the_latest_listings_as_written(spark):
-    reports = [listing(1, "before", 0, 99), listing(2, "before", 1, 80, "-"), listing(3, "after", 2)]
+    reports = [listing(1, "before", 0, 99), listing(2, "before", 1, 80, "-")]
+    reports.append(listing(3, "after", 2))
     row = disks.cleanup_report(table(spark, "disk_reports", reports)).first()
     assert row.message == "Cleaning up a: from 80%\n-% to "
 

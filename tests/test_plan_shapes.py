@@ -16,6 +16,7 @@ ROWS_FROM_EMPTY_TABLES = {
     "load_reconciliation": 3,
     "python_reduce": 2,
     "sum_of_squares": 2,
+    "distinct_targets_estimate": 1,
     "reduce_sum": 1,
     "row_count": 1,
 }

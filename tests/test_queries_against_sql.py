@@ -36,6 +36,8 @@ EXACT = {
     archive.float_parse_audit: archive_sql.FLOAT_PARSE_AUDIT,
     archive.column_profile: archive_sql.COLUMN_PROFILE,
     archive.dataset_id_conflicts: archive_sql.DATASET_ID_CONFLICTS,
+    archive.inconsistent_frames: archive_sql.INCONSISTENT_FRAMES,
+    archive.calibration_matches: archive_sql.CALIBRATION_MATCHES,
     archive.program_totals: archive_sql.PROGRAM_TOTALS,
     archive.instrument_nights: archive_sql.INSTRUMENT_NIGHTS,
     archive.template_runs: archive_sql.TEMPLATE_RUNS,
@@ -54,12 +56,14 @@ EXACT = {
     hosts.tick_snapshot: hosts_sql.TICK_SNAPSHOT,
     hosts.parse_usage: hosts_sql.PARSE_USAGE,
     hosts.usage_report: hosts_sql.USAGE_REPORT,
+    hosts.reply_report: hosts_sql.REPLY_REPORT,
     hosts.usage_status_lines: hosts_sql.USAGE_STATUS_LINES,
     hosts.sample_quarantine: hosts_sql.SAMPLE_QUARANTINE,
     hosts.host_availability: hosts_sql.HOST_AVAILABILITY,
     hosts.silent_spells: hosts_sql.SILENT_SPELLS,
     hosts.band_totals: hosts_sql.BAND_TOTALS,
     hosts.high_load_episodes: hosts_sql.HIGH_LOAD_EPISODES,
+    hosts.idle_cluster_spells: hosts_sql.IDLE_CLUSTER_SPELLS,
     hosts.cluster_minute_rollup: hosts_sql.CLUSTER_MINUTE_ROLLUP,
     hosts.worker_imbalance: hosts_sql.WORKER_IMBALANCE,
     disks.disk_cleanup_report: disks_sql.DISK_CLEANUP_REPORT,
@@ -68,6 +72,7 @@ EXACT = {
     disks.disk_regrowth: disks_sql.DISK_REGROWTH,
     disks.disk_fill_forecast: disks_sql.DISK_FILL_FORECAST,
     disks.load_before_cleanup: disks_sql.LOAD_BEFORE_CLEANUP,
+    disks.missed_cleanups: disks_sql.MISSED_CLEANUPS,
     streams.usage_stream: streams_sql.ANSWERED_TICKS,
     streams.latest_status_stream: streams_sql.LATEST_STATUS,
     streams.sliding_load_stream: streams_sql.SLIDING_LOAD,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from domewatch.operators import ordered
 from domewatch.operators.components import connected_components
-from domewatch.operators.skew import spread_join
+from domewatch.operators.skew import repeat_rows, spread_join
 from domewatch.sources.tables import literal_rows
 from tests.compare import assert_same_rows, groups_of
 
@@ -34,6 +34,12 @@ def test_spread_join_splits_identical_rows_and_null_keys(spark, uncoalesced, fac
     assert loads.agg(F.max("count")).first()[0] <= 100
 
 
+def test_rows_are_repeated_exactly_across_chunks(spark):
+    counts = {"a": 1, "b": 10, "c": 11, None: 95}
+    repeated = repeat_rows(literal_rows(spark, counts.items(), "key string, n long"), "n", 10)
+    assert dict(repeated.groupBy("key").count().collect()) == counts
+
+
 @pytest.mark.parametrize(("aggregate", "fold"), [(F.max, max), (F.sum, sum)])
 def test_preceding_aggregate_crosses_blocks(spark, aggregate, fold):
     rng = random.Random(2)
@@ -66,7 +72,7 @@ def test_runs_are_whole_whatever_the_block_size(spark, steps_per_block):
     rows = [(key, step, rng.randrange(99)) for key in "ab" for step in range(-60, 60)]
     rows = [row for row in rows if rng.random() < 0.75]
     expected = []
-    for _, run in itertools.groupby(enumerate(rows), lambda pair: (pair[1][0], pair[1][1] - pair[0])):
+    for _, run in itertools.groupby(enumerate(rows), lambda at: (at[1][0], at[1][1] - at[0])):
         keys, steps, values = zip(*(row for _, row in run), strict=True)
         expected.append((keys[0], steps[0], steps[-1], len(steps), max(values)))
     df = literal_rows(spark, rows, "key string, step long, value int")

@@ -18,7 +18,7 @@ ARCSEC = 1 / 3600
 def scattered_positions():
     """Tight and loose clumps at the seam, on both poles and elsewhere, and a long chain."""
     rng = random.Random(5)
-    spots = [(0.0, -30.0, 15), (0.0, 0.0, 150), (200.0, 45.0, 60), (200.06, 45.0, 25), (77.0, 5.0, 500)]
+    spots = [(0, -30, 15), (0, 0, 150), (200, 45, 60), (200.06, 45, 25), (77, 5, 500)]
     degrees = [
         (ra + rng.uniform(-size, size) * ARCSEC, dec + rng.uniform(-size, size) * ARCSEC)
         for ra, dec, size in spots
@@ -52,14 +52,15 @@ def test_repeat_pointings_equal_trying_all_pairs(spark, targets_per_cell):
     found = pointings.repeat_pointings(
         table(spark, "observations", frames), targets_per_cell=targets_per_cell
     )
-    expected = [(*visit, len(set(programs[row])) - 1) for visit, row in zip(visits, near, strict=True)]
+    expected = [(*visit, len(set(programs[near[n]])) - 1) for n, visit in enumerate(visits)]
     assert_same_rows(found.collect(), expected)
 
 
 @pytest.mark.parametrize("targets_per_cell", [6, 1000])
 def test_sky_fields_equal_trying_all_pairs(spark, targets_per_cell):
     positions = scattered_positions()
-    fields = groups_of((positions[a], positions[b]) for a, b in np.argwhere(within_arcminute(positions)))
+    links = np.argwhere(within_arcminute(positions))
+    fields = groups_of((positions[a], positions[b]) for a, b in links)
     frames = [frame(right_ascension=ra, declination=dec) for ra, dec in positions]
     found = pointings.sky_fields(
         table(spark, "observations", frames), targets_per_cell=targets_per_cell
@@ -72,7 +73,8 @@ def test_cone_around_a_pole(spark):
     spots = {"near": (10.0, 89.0), "across": (190.0, 89.5), "outside": (190.0, 88.0)}
     frames = [frame(object=name, **sexagesimal(*spot)) for name, spot in spots.items()]
     found = pointings.cone_search(table(spark, "observations", frames), 10.0, 89.0, 2.0)
-    assert_same_rows(found.select("object", "separation_deg").collect(), [("near", 0.0), ("across", 1.5)])
+    separations = found.select("object", "separation_deg").collect()
+    assert_same_rows(separations, [("near", 0.0), ("across", 1.5)])
 
 
 def test_names_merge_by_likeness_and_nearness_together(spark):
@@ -95,9 +97,11 @@ def test_names_merge_by_likeness_and_nearness_together(spark):
     for name, ra, north, n_frames, _ in sightings:
         place = {"declination": "--"} if ra is None else sexagesimal(ra, 5 + north * ARCSEC)
         frames += [frame(object=name, **place)] * n_frames
-    frames += [frame(object=kind, obs_type=kind, **sexagesimal(10.0, 5.0)) for kind in ("BIAS", "DARK")]
+    for kind in ("BIAS", "DARK"):
+        frames.append(frame(object=kind, obs_type=kind, **sexagesimal(10.0, 5.0)))
 
-    resolved = {row.object: row for row in resolve_target_names(table(spark, "observations", frames)).collect()}
+    rows = resolve_target_names(table(spark, "observations", frames)).collect()
+    resolved = {row.object: row for row in rows}
     expected = {name: target for name, *_, target in sightings} | {"BIAS": "BIAS", "DARK": "DARK"}
     assert {name: row.target_name for name, row in resolved.items()} == expected
     assert resolved["abc-12"] == ("abc-12", "Abc 12", 10.0, 5.0, 1, 5, 16)

@@ -6,11 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from domewatch.operators.roster import host_roster
+from domewatch.jobs.monitoring import read_roster
 from domewatch.plans import streams_sql
 from domewatch.schemas import TABLES
 from domewatch.sources.partitioned import PartitionedTable
-from domewatch.sources.tables import read_table, stream_table
+from domewatch.sources.tables import stream_table
 from domewatch.streaming import alerts, deliveries, disks, integers, monitor
 from domewatch.streaming.job import Retention
 from tests.builders import at, csv_line, frame, listing, sample, write_table
@@ -54,8 +54,7 @@ def test_any_order_and_a_stop_before_the_commit_change_nothing(
 ):
     name, sql, arguments = STREAMS[stream]
     if stream is monitor.usage_stream:
-        lists = (read_table(spark, odd_dir, f"cluster_{role}") for role in ("masters", "workers"))
-        arguments = {"roster": host_roster(*lists)}
+        arguments = {"roster": read_roster(spark, odd_dir)}
     feed = Feed(spark, tmp_path, stream, **arguments)
     rows = [tuple(row.values()) for row in pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist()]
     random.Random(8).shuffle(rows)
@@ -67,9 +66,10 @@ def test_any_order_and_a_stop_before_the_commit_change_nothing(
 
     feed.send(*rows[0::3])
     feed.put(rows[1::3])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    with monkeypatch.context() as patch:
         patch.setattr(PartitionedTable, "merge", merge_then_stop)
-        feed.job.run()
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            feed.job.run()
     feed.send(*rows[2::3])
     if stream is alerts.silence_alert_stream:
         alerts.raise_pending_alerts(spark, feed.job.target, **arguments)
