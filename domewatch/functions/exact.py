@@ -1,8 +1,11 @@
 """Exact arithmetic on 64-bit integers whose results outgrow 64 bits."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LONG_ROOT = math.isqrt(2**63 - 1)
 _HALF_BITS = 32
 _HALF = 1 << _HALF_BITS
 
@@ -17,9 +20,13 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 
 
 def square(x: Column) -> Column:
-    """``x`` squared. The square of any 64-bit integer fits 38 digits."""
-    digits = x.cast("decimal(19,0)")
-    return digits * digits
+    """``x`` squared. The square of any 64-bit integer fits 38 digits.
+
+    Where it also fits a long it is computed as one, which is much faster.
+    """
+    small, digits = x.cast("long"), x.cast("decimal(19,0)")
+    fits_long = small.between(-_LONG_ROOT, _LONG_ROOT)
+    return F.when(fits_long, widen(small * small)).otherwise(digits * digits)
 
 
 def exact_sum(x: Column) -> Column:

@@ -7,6 +7,8 @@ Only sources whose rim cuts the box, and whose label is still unsettled, go on t
 """
 
 import math
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +17,11 @@ from domewatch.functions.sky import chord_length
 from domewatch.operators.skew import shuffle_width, spread_join
 from domewatch.workspace import cut_lineage
 
-TARGETS_PER_CELL = 64
+TARGETS_PER_CELL = 256
 
 _AXES = ("x", "y", "z")
+_CELL_KEY = ("scope", "cell")
+_LEVEL_KEY = ("level", *_CELL_KEY)
 _TOP_CELL_RADII = 8
 # A power of two, so that finer cells nest exactly in coarser ones.
 _SPLIT = 4
@@ -41,50 +45,28 @@ def labels_in_reach(
     """
     chord = chord_length(radius_arcsec)
     edge = _TOP_CELL_RADII * chord
-    cell_key = ["scope", "cell"]
-    point, source, box = F.col("point"), F.col("source"), F.col("box")
-    reached = summary.alias("reached")
-
-    def compare(few_targets: DataFrame, candidates: DataFrame) -> DataFrame:
-        pairs = spread_join(candidates, few_targets.select(*cell_key, "point"), cell_key)
-        return (
-            pairs.where(_squared_length(point[a] - source[a] for a in _AXES) <= chord**2)
-            .select("scope", "point", "label")
-            .distinct()
-            .groupBy("scope", "point")
-            .agg(reached)
-        )
-
     candidates = _in_touched_cells(sources.withColumnRenamed("point", "source"), chord, edge)
-    settled = []
+    compared, settled = [], []
     while True:
-        placed = targets.withColumn("cell", _cell(point, edge))
-        crowded = _crowded_cells(placed, edge, targets_per_cell)
+        placed = targets.withColumn("cell", _cell(F.col("point"), edge))
+        crowded = cut_lineage(_crowded_cells(placed, edge, targets_per_cell))
         if edge < _FINEST_EDGE or crowded.isEmpty():
+            compared.append((placed, candidates))
             break
-        crowded = cut_lineage(crowded)
-        placed = cut_lineage(spread_join(placed, crowded.drop("children"), cell_key, "left"))
-        candidates = spread_join(candidates, crowded, cell_key, "left")
-        nearest, farthest = _squared_box_distances(source, box)
-        covering = cut_lineage(
-            candidates.where(farthest <= chord**2).select(*cell_key, "label").distinct()
-        )
-        targets = placed.where(box.isNotNull()).select(*cell_key, "point")
-        settled += [
-            compare(placed.where(box.isNull()), candidates.where(box.isNull())),
-            spread_join(targets, covering.groupBy(*cell_key).agg(reached), cell_key).drop("cell"),
-        ]
-        cutting = candidates.where((nearest <= chord**2) & (farthest > chord**2))
-        candidates = cut_lineage(
-            spread_join(cutting, covering, [*cell_key, "label"], "left_anti")
-            .repartition(shuffle_width(cutting), "label", "source")
-            .select("scope", "label", "source", F.explode("children").alias("cell"))
-        )
+        marked = spread_join(placed, crowded.drop("children"), _CELL_KEY, "left")
+        compared.append((marked.where("box IS NULL").drop("box"), candidates))
+        targets = cut_lineage(marked.where("box IS NOT NULL").drop("box"))
+        covering, candidates = _judge_boxes(candidates, crowded, chord)
+        settled.append((targets, covering))
         edge /= _SPLIT
-    result = compare(placed, candidates)
-    for part in settled:
-        result = result.unionByName(part)
-    return result
+
+    reached = summary.alias("reached")
+    result = _compare(*_all_levels(compared), chord).groupBy("scope", "point").agg(reached)
+    if not settled:
+        return result
+    members, covering = _all_levels(settled)
+    shared = spread_join(members, covering.groupBy(*_LEVEL_KEY).agg(reached), _LEVEL_KEY)
+    return result.union(shared.select(result.columns))
 
 
 def with_clique(points: DataFrame, radius_arcsec: float) -> DataFrame:
@@ -147,7 +129,50 @@ def _crowded_cells(placed: DataFrame, edge: float, targets_per_cell: int) -> Dat
     )
 
 
-def _squared_length(offsets) -> Column:
+def _judge_boxes(
+    candidates: DataFrame, crowded: DataFrame, chord: float
+) -> tuple[DataFrame, DataFrame]:
+    """The labels that cover a crowded cell, and the candidates that go on to its children."""
+    nearest, farthest = _squared_box_distances(F.col("source"), F.col("box"))
+    near = cut_lineage(
+        spread_join(candidates, crowded, _CELL_KEY)
+        .where(nearest <= chord**2)
+        .withColumn("covers", farthest <= chord**2)
+        .drop("box")
+    )
+    label_key = (*_CELL_KEY, "label")
+    covering = near.where("covers").select(*label_key).distinct()
+    undecided = (
+        spread_join(near.where("NOT covers"), covering, label_key, "left_anti")
+        .repartition(shuffle_width(near), "label", "source")
+        .select("scope", "source", "label", F.explode("children").alias("cell"))
+    )
+    return covering, cut_lineage(undecided)
+
+
+def _all_levels(levels: list[tuple[DataFrame, DataFrame]]) -> list[DataFrame]:
+    """Unite each side of the pairs, numbering the ``level`` that a row's cell belongs to."""
+    return [
+        reduce(
+            DataFrame.unionByName,
+            (df.withColumn("level", F.lit(level)) for level, df in enumerate(side)),
+        )
+        for side in zip(*levels, strict=True)
+    ]
+
+
+def _compare(few_targets: DataFrame, candidates: DataFrame, chord: float) -> DataFrame:
+    """The distinct labels in reach of each target, for cells that hold few targets."""
+    offsets = (F.col(f"point.{axis}") - F.col(f"source.{axis}") for axis in _AXES)
+    return (
+        spread_join(candidates, few_targets, _LEVEL_KEY)
+        .where(_squared_length(offsets) <= chord**2)
+        .select("scope", "point", "label")
+        .distinct()
+    )
+
+
+def _squared_length(offsets: Iterable[Column]) -> Column:
     return sum(offset * offset for offset in offsets)
 
 

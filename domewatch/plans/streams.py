@@ -1,5 +1,8 @@
 """The streams, backfilled from the stored tables. Each query returns the table its stream wrote."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,30 +11,32 @@ from domewatch.jobs.monitoring import read_roster
 from domewatch.operators.quality import staged_per_file
 from domewatch.sources.tables import read_table
 from domewatch.streaming import alerts, deliveries, disks, integers, monitor
-from domewatch.streaming.job import StreamJob
-from domewatch.streaming.replay import MakeJob, replay_files, replay_rows
+from domewatch.streaming.job import Retention, StreamJob
+from domewatch.streaming.replay import backfill_retention, replay_files, replay_rows
 from domewatch.workspace import cut_lineage, new_folder
 
 
-def _replay_by_time(rows: DataFrame, label: str, make_job: MakeJob) -> StreamJob:
+def _replay_by_time(rows: DataFrame, label: str, stream: Callable[..., StreamJob]) -> StreamJob:
     folder = new_folder(rows.sparkSession, label)
+    make_job = partial(stream, retention=backfill_retention(rows))
     return replay_rows(rows, epoch_seconds(F.col("ts")), folder, make_job)
 
 
 def usage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A banded snapshot of all of a cluster's hosts for each tick in which one of them answered."""
 
-    def make_job(samples: DataFrame, target: str) -> StreamJob:
-        roster = read_roster(spark, data_dir, report_to=target)
-        return monitor.usage_stream(samples, cut_lineage(roster), target)
+    def stream(samples: DataFrame, target: str, retention: Retention) -> StreamJob:
+        roster = cut_lineage(read_roster(spark, data_dir, report_to=target))
+        return monitor.usage_stream(samples, roster, target, retention=retention)
 
-    return _replay_by_time(read_table(spark, data_dir, "usage_samples"), "usage", make_job).read()
+    return _replay_by_time(read_table(spark, data_dir, "usage_samples"), "usage", stream).read()
 
 
 def latest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each host's newest timely reading."""
+    """Each host's newest timely reading, from polls that arrive out of time order."""
     samples = read_table(spark, data_dir, "usage_samples")
-    return _replay_by_time(samples, "latest-status", monitor.latest_status_stream).read()
+    folder = new_folder(spark, "latest-status")
+    return replay_rows(samples, F.col("sample_id"), folder, monitor.latest_status_stream).read()
 
 
 def sliding_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:

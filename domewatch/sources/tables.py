@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from domewatch.schemas import TABLES
 
+# By default Spark skips a file that was last modified a week before the newest one it has seen.
+INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``data_dir/name.parquet`` with its declared schema, which saves a pass over footers."""
@@ -17,8 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, inbox: str, schema: StructType, **options) -> DataFrame:
     """Stream the Parquet files that land anywhere under ``inbox``."""
-    reader = spark.readStream.schema(schema).options(**options)
-    return reader.parquet(inbox, recursiveFileLookup=True)
+    return spark.readStream.schema(schema).options(**INBOX_OPTIONS | options).parquet(inbox)
 
 
 def range_source(

@@ -12,13 +12,14 @@ from domewatch.sources import filesystem
 from domewatch.sources.files import CSV_READ_OPTIONS
 from domewatch.sources.landing import file_number
 from domewatch.sources.partitioned import PartitionedTable
+from domewatch.sources.tables import INBOX_OPTIONS
 from domewatch.streaming.job import StreamJob, table_path
 
 
 def read_deliveries(spark: SparkSession, inbox: str, **options) -> DataFrame:
     """Stream the CSV files under ``inbox`` as the 32 text columns and ``file_no``."""
-    reader = spark.readStream.schema(RAW_OBSERVATIONS).options(**CSV_READ_OPTIONS | options)
-    return reader.csv(inbox, recursiveFileLookup=True).select("*", file_number())
+    reader = spark.readStream.options(**INBOX_OPTIONS | CSV_READ_OPTIONS | options)
+    return reader.csv(inbox, schema=RAW_OBSERVATIONS).select("*", file_number())
 
 
 def observations_ingest_stream(deliveries: DataFrame, target: str) -> StreamJob:

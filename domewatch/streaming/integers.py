@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from domewatch.operators.integers import series_squares
-from domewatch.streaming.job import StreamJob, keyed_job
+from domewatch.streaming.job import KEY_BUCKETS, StreamJob, keyed_job
 
 
-def running_squares_stream(values: DataFrame, target: str) -> StreamJob:
+def running_squares_stream(values: DataFrame, target: str, buckets: int = KEY_BUCKETS) -> StreamJob:
     """Keep each series' count and exact sum of squares. The state is one small row per series."""
-    return keyed_job(series_squares(values), target, ["series_id"])
+    return keyed_job(series_squares(values), target, ["series_id"], buckets)

@@ -34,7 +34,7 @@ class Retention:
     ``lateness_s`` is how far a row may lag behind the newest one seen. State older than that is
     released; ``None`` keeps it forever and accepts any order. ``period_s`` is the span of one
     folder of the result table. A batch rewrites the folders it touches, so a large fleet wants an
-    hour or less.
+    hour or less. It must stay the same for the life of the table.
     """
 
     lateness_s: int | None = DAY_S
@@ -100,9 +100,11 @@ def upserting_job(
     return StreamJob(table.spark, writer, target, lambda: table.read().drop(partition))
 
 
-def keyed_job(
-    changes: DataFrame, target: str, keys: Sequence[str], buckets: int = KEY_BUCKETS
-) -> StreamJob:
-    """Like :func:`upserting_job` for a table of one row per key, in folders by the key's hash."""
+def keyed_job(changes: DataFrame, target: str, keys: Sequence[str], buckets: int) -> StreamJob:
+    """Like :func:`upserting_job` for a table of one row per key, in folders by the key's hash.
+
+    A few ``buckets`` suit a table in which most keys change with every batch. Many spare the rest
+    of the table where only some do. The number must stay the same for the life of the table.
+    """
     bucketed = changes.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     return upserting_job(bucketed, target, keys, "bucket")

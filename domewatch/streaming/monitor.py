@@ -9,7 +9,14 @@ from domewatch.operators.readings import DEFAULT_INTERVAL_S
 from domewatch.operators.roster import listed_hosts
 from domewatch.schemas import HOST_KEY
 from domewatch.sources.partitioned import PartitionedTable
-from domewatch.streaming.job import Retention, StreamJob, keyed_job, table_path, upserting_job
+from domewatch.streaming.job import (
+    KEY_BUCKETS,
+    Retention,
+    StreamJob,
+    keyed_job,
+    table_path,
+    upserting_job,
+)
 
 _CELL_KEY = ("period", "cluster_id", "tick", "position", "host")
 _CELL_SCHEMA = """
@@ -60,10 +67,13 @@ def usage_stream(
 
 
 def latest_status_stream(
-    samples: DataFrame, target: str, interval_s: int = DEFAULT_INTERVAL_S
+    samples: DataFrame,
+    target: str,
+    interval_s: int = DEFAULT_INTERVAL_S,
+    buckets: int = KEY_BUCKETS,
 ) -> StreamJob:
     """Keep each host's newest timely reading. The state is one small row per host."""
-    return keyed_job(monitor.latest_status(samples, interval_s), target, HOST_KEY)
+    return keyed_job(monitor.latest_status(samples, interval_s), target, HOST_KEY, buckets)
 
 
 def sliding_load_stream(

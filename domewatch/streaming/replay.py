@@ -11,13 +11,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from domewatch.functions.times import DAY_S, HOUR_S, MINUTE_S, seconds_between
 from domewatch.operators.skew import ROWS_PER_TASK, shuffle_width
 from domewatch.session import temporary_settings
 from domewatch.sources import filesystem
 from domewatch.sources.landing import file_line
 from domewatch.sources.tables import stream_table
 from domewatch.streaming.deliveries import read_deliveries
-from domewatch.streaming.job import StreamJob
+from domewatch.streaming.job import Retention, StreamJob
 
 MIN_WAVES = 3
 ROWS_PER_WAVE = 500_000_000
@@ -57,6 +58,16 @@ def replay_files(lines: DataFrame, folder: str, make_job: MakeJob) -> StreamJob:
     return _feed(read_deliveries(spark, f"{folder}/inbox"), n_rows, folder, make_job)
 
 
+def backfill_retention(rows: DataFrame) -> Retention:
+    """Settings for replaying ``rows`` by ``ts``.
+
+    Folders are no longer than a wave, so that a wave rewrites little of what earlier ones wrote.
+    """
+    n_rows, span_s = rows.agg(F.count("*"), seconds_between(F.min("ts"), F.max("ts"))).first()
+    wave_s = span_s * ROWS_PER_WAVE / n_rows if n_rows > ROWS_PER_WAVE else DAY_S
+    return Retention(period_s=next((s for s in (DAY_S, HOUR_S) if s <= wave_s), 10 * MINUTE_S))
+
+
 def _wave(df: DataFrame, column: str, n_rows: int) -> Column:
     """A row's wave, by bisecting borders that give each wave an equal share of ``df``."""
     n_waves = max(MIN_WAVES, math.ceil(n_rows / ROWS_PER_WAVE))

@@ -44,7 +44,7 @@ def test_range_is_split_into_the_given_slices(spark):
 
 
 def test_extreme_values_square_and_add_exactly(spark):
-    values = [LEAST, GREATEST, GREATEST, GREATEST, 2**53 + 1]
+    values = [LEAST, GREATEST, GREATEST, GREATEST, 2**53 + 1, 3_037_000_499, -3_037_000_500]
     df = series(spark, [*values, None])
     squares = [row.square for row in integers.map_square(df).orderBy("value_id").collect()]
     assert squares == [*(x * x for x in values), None]

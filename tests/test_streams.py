@@ -1,5 +1,6 @@
 """Streams under disorder, repeats, late rows and stops."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -129,9 +130,12 @@ def test_files_are_loaded_once_even_if_a_commit_is_lost(spark, tmp_path, stream)
     inbox.mkdir()
     job = stream(deliveries.read_deliveries(spark, str(inbox)), str(tmp_path))
 
-    def load(**files):
+    def load(modified=None, **files):
         for name, n_rows in files.items():
-            (inbox / f"{name}.csv").write_text(f"{csv_line(frame())}\n" * n_rows + " \n")
+            path = inbox / f"{name}.csv"
+            path.write_text(f"{csv_line(frame())}\n" * n_rows + " \n")
+            if modified:
+                os.utime(path, (modified.timestamp(), modified.timestamp()))
         job.run()
         return job.read().collect()
 
@@ -141,7 +145,7 @@ def test_files_are_loaded_once_even_if_a_commit_is_lost(spark, tmp_path, stream)
     # As if the run had stopped after writing its rows and before recording that.
     for record in ("2", ".2.crc"):
         (tmp_path / "checkpoint" / "commits" / record).unlink()
-    after = load(night_005=1)
+    after = load(night_005=1, modified=at(0))
     assert sorted(row.file_no for row in after) == [1, 1, 2, 4, 4, 5]
     assert set(before) < set(after)
     assert_same_rows(load(), after)
