@@ -89,6 +89,12 @@ def watched_spans(
     )
 
 
+def single_ticks(snapshot: DataFrame) -> DataFrame:
+    """A span of one tick for each tick in which the snapshot has a reading of the cluster."""
+    ticks = snapshot.select("cluster_id", "tick_s").distinct()
+    return ticks.selectExpr("cluster_id", "tick_s AS first_s", "tick_s AS last_s")
+
+
 def ticks_of_span(interval_s: int) -> Column:
     """Generator: every tick from ``first_s`` to ``last_s``."""
     return F.explode(F.sequence("first_s", "last_s", F.lit(interval_s)))
@@ -123,9 +129,7 @@ def fill_missing_hosts(
     The ticks are those of ``spans``, or else those in which the snapshot has the cluster. Nothing
     is carried forward into a silent tick, and hosts outside the roster do not appear.
     """
-    if spans is None:
-        ticks = snapshot.select("cluster_id", "tick_s").distinct()
-        spans = ticks.selectExpr("cluster_id", "tick_s AS first_s", "tick_s AS last_s")
+    spans = single_ticks(snapshot) if spans is None else spans
     grid = expand_spans(roster, spans, interval_s).select(*HOST_KEY, "tick_s", "position")
     return grid.join(snapshot, [*HOST_KEY, "tick_s"], "left").withColumn(
         "answered", F.col("sample_id").isNotNull()

@@ -46,6 +46,7 @@ def with_preceding(
     within_block = _earlier_rows([*keys, "_block"], ["_is_row", *order])
     return (
         rows.unionByName(carried_in, allowMissingColumns=True)
+        .repartition(*keys, "_block")
         .withColumn(name, aggregate("_value").over(within_block))
         .where("_is_row")
         .drop("_block", "_value", "_is_row")

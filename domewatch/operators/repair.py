@@ -16,6 +16,7 @@ from domewatch.functions.values import DATE_PATTERN, TIME_PATTERN
 from domewatch.operators.deliveries import LINES_PER_BLOCK, is_accepted, with_fields
 from domewatch.operators.ordered import with_preceding
 from domewatch.schemas import OBSERVATION_COLUMNS
+from domewatch.workspace import cut_lineage
 
 # Lines further than this from the start of a record are reported on their own.
 MAX_RECORD_LINES = 200
@@ -58,7 +59,7 @@ def repair_records(lines: DataFrame) -> DataFrame:
     )
     text = F.col("damaged_text")
     is_comment = text.startswith("#") & ~text.rlike(_STARTS_LIKE_FRAME)
-    records = rejoin_lines(lines.where(~is_accepted())).where(
+    records = rejoin_lines(cut_lineage(lines.where(~is_accepted()))).where(
         ~is_blank(text) & ~is_comment & (text != csv_text.HEADER_LINE)
     )
     return _bind_fields(_realign(_split_fields(records))).unionByName(

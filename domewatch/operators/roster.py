@@ -26,10 +26,13 @@ def host_roster(masters: DataFrame, workers: DataFrame) -> DataFrame:
     with_list = masters.join(_listed_clusters(workers), "cluster_id", "left_semi")
     # Both sides are bare scans, so adaptive execution can split a very long worker list.
     with_master = workers.join(masters.drop("host"), "cluster_id")
+    # Left alone, Spark 4.1 takes the union to be partitioned by cluster like its two sides. That
+    # keeps a large cluster in one task, and splits later groups once the sides are coalesced.
     return (
         entries(with_list, F.lit(0), "master")
         .union(entries(with_master, F.col("line_no"), "worker"))
         .where(F.col("host") != "")
+        .repartition(*HOST_KEY)
     )
 
 

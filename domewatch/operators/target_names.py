@@ -3,7 +3,7 @@
 Observers spell a target in several ways, know it under aliases, and reuse a name for different
 things, so neither text nor position decides alone. Two sightings are of the same target if
 
-- their names are alike and they lie within a few arcminutes, as dithers and mosaics do; or
+- their names are alike and they lie within half a degree, as dithers and mosaics do; or
 - they are the main pointings of their names and coincide within seconds of arc, as aliases do.
 
 Chains of such links are followed. A frame without a usable position joins the place where its name
@@ -21,7 +21,7 @@ from domewatch.operators.components import connected_components
 from domewatch.operators.skew import spread_join
 from domewatch.workspace import cut_lineage
 
-LIKE_NAME_RADIUS_ARCSEC = 300.0
+LIKE_NAME_RADIUS_ARCSEC = 1800.0
 ALIAS_RADIUS_ARCSEC = 2.0
 
 # Words that observers append to a name without meaning another target.
@@ -63,9 +63,10 @@ def resolve_target_names(
 ) -> DataFrame:
     """One row per ``object`` as written and physical target it stands for, with its ``n_frames``.
 
-    A target is its ``target_name``, the spelling with the most frames, at ``ra_deg`` and
-    ``dec_deg``, its most observed position (null for names never seen on the sky).
-    ``n_spellings`` and ``target_frames`` total the target's rows. Blank names are left out.
+    ``target_name`` is the target's commonest spelling, if possible one without a generic suffix.
+    ``ra_deg`` and ``dec_deg`` are its most observed position, which tells namesakes apart and is
+    null for names never seen on the sky. ``n_spellings`` and ``target_frames`` total the target's
+    rows. Blank names are left out.
     """
     sightings = cut_lineage(_sightings(observations, like_name_radius_arcsec))
     links = _links(sightings, like_name_radius_arcsec, alias_radius_arcsec)
@@ -79,8 +80,9 @@ def resolve_target_names(
             busiest.alias("position"),
         )
     )
+    preference = F.struct(F.lower("object").rlike(_GENERIC_SUFFIX), -F.col("n_frames"), "object")
     targets = spellings.groupBy("component").agg(
-        F.trim(F.min_by("object", F.struct(-F.col("n_frames"), "object"))).alias("target_name"),
+        F.trim(F.min_by("object", preference)).alias("target_name"),
         F.max_by("position", "weight").alias("main"),
         F.count("*").alias("n_spellings"),
         F.sum("n_frames").alias("target_frames"),

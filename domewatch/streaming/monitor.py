@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from domewatch.functions.times import event_window, from_event_time
 from domewatch.operators import monitor, readings
 from domewatch.operators.readings import DEFAULT_INTERVAL_S
-from domewatch.operators.roster import listed_hosts
 from domewatch.schemas import HOST_KEY
 from domewatch.sources.partitioned import PartitionedTable
 from domewatch.streaming.job import (
@@ -40,25 +39,27 @@ def usage_stream(
     """
     table = PartitionedTable(samples.sparkSession, table_path(target), _CELL_SCHEMA, "period")
     period = retention.period(monitor.tick_time())
+    entries = roster.select(*HOST_KEY, "position")
 
-    def merge_cells(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
+    def merge_cells(answered: DataFrame, stored: DataFrame) -> DataFrame:
+        blanks = monitor.expand_spans(entries, monitor.single_ticks(answered), interval_s)
         newest = (
-            monitor.fill_missing_hosts(snapshot, roster, interval_s)
+            answered.unionByName(blanks, allowMissingColumns=True)
             .select("*", monitor.tick_time(), period)
             .unionByName(stored, allowMissingColumns=True)
             .groupBy(*_CELL_KEY)
-            .agg(F.bool_or("answered").alias("answered"), monitor.latest_reading().alias("reading"))
+            .agg(monitor.latest_reading().alias("reading"))
         )
-        return readings.with_bands(newest.select(*_CELL_KEY, "answered", "reading.*"))
+        is_answered = F.col("reading.sample_id").isNotNull().alias("answered")
+        return readings.with_bands(newest.select(*_CELL_KEY, is_answered, "reading.*"))
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        snapshot = monitor.tick_snapshot(batch, interval_s)
-        listed = snapshot.join(listed_hosts(roster), [*HOST_KEY], "left_semi").persist()
+        answered = monitor.tick_snapshot(batch, interval_s).join(entries, [*HOST_KEY]).persist()
         try:
-            touched = table.partitions_of(listed.select(period))
-            table.merge(touched, lambda stored: merge_cells(listed, stored))
+            touched = table.partitions_of(answered.select(period))
+            table.merge(touched, lambda stored: merge_cells(answered, stored))
         finally:
-            listed.unpersist()
+            answered.unpersist()
 
     def read() -> DataFrame:
         return table.read().drop("ts", "sample_id", "period")

@@ -3,6 +3,7 @@
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from domewatch.jobs import monitoring
 from domewatch.operators import disks, fleet, monitor, readings
@@ -68,6 +69,24 @@ def test_missing_worker_list_is_reported_and_stops_nothing(spark, tmp_path, capl
     assert [record.levelno for record in caplog.records] == [logging.ERROR]
 
 
+def test_silent_hosts_get_blank_cells_and_nothing_carries_forward(spark, roster):
+    polls = table(spark, "usage_samples", [sample(1, 0, cpu=30), sample(2, 60, host="unlisted")])
+    cells = monitor.fill_missing_hosts(monitor.tick_snapshot(polls), roster)
+    rows = cells.select(monitor.tick_time(), "host", "cpu_pct").collect()
+    shown = {(row.tick, row.host): row.cpu_pct for row in rows}
+    assert shown == {(at(t), host): None for t in (0, 60) for host in "mab"} | {(at(0), "a"): 30}
+
+
+def test_large_roster_is_expanded_in_several_tasks(spark):
+    masters = table(spark, "cluster_masters", [(1, "m", None)])
+    workers = table(spark, "cluster_workers", [(1, n, f"w{n}") for n in range(1, 2000)])
+    spans = monitor.watched_spans(table(spark, "usage_samples", [sample(1, 0), sample(2, 10)]))
+    grid = monitor.expand_spans(host_roster(masters, workers), spans, 5)
+    loads = [row["count"] for row in grid.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 3 * 2000
+    assert max(loads) < sum(loads) / 4
+
+
 def test_status_lines_show_silence_and_the_latest_is_replaced(spark, tmp_path, roster):
     blank = " " * 17
     polls = [sample(1, 0, 7, 45, "m"), sample(2, 1, 100, 9, "b"), sample(3, 10, 1, None, "a")]

@@ -18,6 +18,7 @@ from domewatch.plans import (
     streams,
     streams_sql,
 )
+from domewatch.session import temporary_settings
 from tests.compare import assert_matches_sql
 
 EXACT = {
@@ -106,8 +107,11 @@ WITH_OPEN_IDS = {
 
 
 @pytest.fixture(params=["data_dir", "odd_dir"])
-def tables(request):
-    return request.getfixturevalue(request.param)
+def tables(request, spark):
+    """The odd tables are joined by shuffling, which gives the plans that large tables get."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"} if request.param == "odd_dir" else {}
+    with temporary_settings(spark, settings):
+        yield request.getfixturevalue(request.param)
 
 
 @pytest.mark.parametrize("query", EXACT, ids=lambda query: query.__name__)

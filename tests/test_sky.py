@@ -81,14 +81,15 @@ def test_names_merge_by_likeness_and_nearness_together(spark):
     # (name as written, right ascension, offset to the north in arcseconds, frames, resolved name)
     sightings = [
         ("Abc 12", 10.0, 0, 9, "Abc 12"),
-        ("abc_012", 10.0, 100, 2, "Abc 12"),
-        (" ABC12 field", 10.0, 350, 1, "Abc 12"),
+        ("abc_012", 10.0, 1000, 2, "Abc 12"),
+        (" ABC12 field", 10.0, 2500, 1, "Abc 12"),
         ("Lantern", 10.0, 1, 3, "Abc 12"),
         ("abc-12", None, 0, 1, "Abc 12"),
         ("Abc 13", 10.0, 30, 2, "Abc 13"),
         ("Abd 12", 10.0, 60, 2, "Abd 12"),
         ("ABC 12", 200.0, 0, 4, "ABC 12"),
         ("Marigold A", 50.0, 0, 3, "Marigold A"),
+        ("Marigold A field", 50.0, 600, 5, "Marigold A"),
         ("Marigild A", 50.0, 20, 1, "Marigold A"),
         ("Marigold B", 50.0, 10, 2, "Marigold B"),
         ("???", None, 0, 1, "???"),
@@ -118,4 +119,4 @@ def test_resolution_of_the_archive_accounts_for_every_named_frame(spark, data_di
 
     assert all(catalogue_name(row.object) == catalogue_name(row.target_name) for row in resolved)
     n_targets = len({catalogue_name(row.object) for row in resolved})
-    assert len({row.target_name for row in resolved}) == n_targets < len(resolved)
+    assert len({row[1:4] for row in resolved}) == n_targets < len(resolved)
