@@ -14,7 +14,7 @@ from domewatch.operators.monitor import usage_report
 from domewatch.operators.readings import DEFAULT_INTERVAL_S
 from domewatch.schemas import TABLES
 from domewatch.session import build_session
-from domewatch.sources.files import parquet_sink
+from domewatch.sources.files import parquet_scan, parquet_sink
 from domewatch.sources.tables import read_table, stream_table
 from domewatch.streaming import alerts, deliveries, disks, integers, monitor
 from domewatch.streaming.job import Retention, StreamJob
@@ -87,9 +87,10 @@ def run_usage_report(spark: SparkSession, args: Args) -> None:
 
 
 def run_status_lines(spark: SparkSession, args: Args) -> None:
-    """Write the monitor's line for every cluster and tick, and each cluster's latest one."""
+    """Write the monitor's line for every cluster and tick, and show the latest ones."""
     samples = read_table(spark, args.data_dir, "usage_samples")
     monitoring.store_status_lines(samples, _roster(spark, args), args.target, args.interval)
+    parquet_scan(spark, f"{args.target}/latest_lines").orderBy("cluster_id").show(truncate=False)
 
 
 def run_query(spark: SparkSession, args: Args) -> None:

@@ -109,13 +109,11 @@ def expand_spans(entries: DataFrame, spans: DataFrame, interval_s: int) -> DataF
     shard = F.xxhash64(F.floor(F.col("position") / ENTRIES_PER_DEAL))
     sharded = entries.withColumn("_shard", F.pmod(shard, F.lit(MAX_SHARDS)))
     shard_key = ["cluster_id", "_shard"]
-    return (
-        spans.join(sharded.select(*shard_key).distinct(), "cluster_id")
-        .repartition(shuffle_width(spans), *shard_key)
-        .join(sharded, shard_key)
-        .withColumn("tick_s", ticks_of_span(interval_s))
-        .drop("_shard")
-    )
+    copied = spans.join(sharded.select(*shard_key).distinct(), "cluster_id")
+    # Both sides are spread, since Spark may choose to broadcast either.
+    left, right = (side.repartition(shuffle_width(spans), *shard_key) for side in (copied, sharded))
+    pairs = left.join(right, shard_key).drop("_shard")
+    return pairs.withColumn("tick_s", ticks_of_span(interval_s))
 
 
 def fill_missing_hosts(

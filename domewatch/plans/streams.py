@@ -16,9 +16,14 @@ from domewatch.streaming.replay import backfill_retention, replay_files, replay_
 from domewatch.workspace import cut_lineage, new_folder
 
 
-def _replay_by_time(rows: DataFrame, label: str, stream: Callable[..., StreamJob]) -> StreamJob:
+def _replay_by_time(
+    rows: DataFrame,
+    label: str,
+    stream: Callable[..., StreamJob],
+    retention: Retention | None = None,
+) -> StreamJob:
     folder = new_folder(rows.sparkSession, label)
-    make_job = partial(stream, retention=backfill_retention(rows))
+    make_job = partial(stream, retention=retention or backfill_retention(rows))
     return replay_rows(rows, epoch_seconds(F.col("ts")), folder, make_job)
 
 
@@ -54,8 +59,9 @@ def band_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def silence_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of more than three intervals, also the one after each host's last reply."""
     samples = read_table(spark, data_dir, "usage_samples")
-    job = _replay_by_time(samples, "silence-alerts", alerts.silence_alert_stream)
-    alerts.raise_pending_alerts(spark, job.target)
+    retention = backfill_retention(samples)
+    job = _replay_by_time(samples, "silence-alerts", alerts.silence_alert_stream, retention)
+    alerts.raise_pending_alerts(spark, job.target, retention)
     return job.read()
 
 

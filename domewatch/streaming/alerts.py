@@ -5,6 +5,7 @@ amends it.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,13 @@ from domewatch.operators import readings
 from domewatch.operators.readings import CPU_THRESHOLDS, DEFAULT_INTERVAL_S
 from domewatch.schemas import HOST_KEY
 from domewatch.sources.partitioned import PartitionedTable
-from domewatch.streaming.job import Retention, StreamJob, table_path
+from domewatch.streaming.job import (
+    DEFAULT_RETENTION,
+    Retention,
+    StreamJob,
+    pin_settings,
+    table_path,
+)
 from domewatch.streaming.timeline import HostTimeline, Step
 
 SILENT_INTERVALS = 3
@@ -33,7 +40,7 @@ def band_change_stream(
     samples: DataFrame,
     target: str,
     interval_s: int = DEFAULT_INTERVAL_S,
-    retention: Retention = Retention(),
+    retention: Retention = DEFAULT_RETENTION,
 ) -> StreamJob:
     """Keep a row for each timely, readable sample whose CPU band differs from the one before it."""
 
@@ -60,7 +67,7 @@ def silence_alert_stream(
     samples: DataFrame,
     target: str,
     interval_s: int = DEFAULT_INTERVAL_S,
-    retention: Retention = Retention(),
+    retention: Retention = DEFAULT_RETENTION,
 ) -> StreamJob:
     """Keep an alert for each time a host gave no timely reply for more than three intervals.
 
@@ -89,7 +96,7 @@ def silence_alert_stream(
 
 
 def raise_pending_alerts(
-    spark: SparkSession, target: str, retention: Retention = Retention()
+    spark: SparkSession, target: str, retention: Retention = DEFAULT_RETENTION
 ) -> None:
     """Let time run on past the last poll of a stopped :func:`silence_alert_stream`.
 
@@ -114,6 +121,7 @@ def _open_alerts(newest: DataFrame, retention: Retention) -> DataFrame:
 
 
 def _timeline(spark: SparkSession, target: str, retention: Retention) -> HostTimeline:
+    pin_settings(spark, target, **asdict(retention))
     return HostTimeline(spark, f"{target}/frontier", retention)
 
 

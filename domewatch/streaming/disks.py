@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from domewatch.functions.times import event_window, from_event_time, seconds
 from domewatch.operators.disks import CLEANUP_KEY, MAIN_DISK, PHASES, fullest_percent
-from domewatch.streaming.job import Retention, StreamJob, upserting_job
+from domewatch.streaming.job import (
+    DEFAULT_RETENTION,
+    Retention,
+    StreamJob,
+    pin_settings,
+    upserting_job,
+)
 
 
 def disk_pairing_stream(
     reports: DataFrame,
     target: str,
-    retention: Retention = Retention(),
+    retention: Retention = DEFAULT_RETENTION,
     within_s: int = 60,
     device: str = MAIN_DISK,
 ) -> StreamJob:
@@ -22,6 +28,7 @@ def disk_pairing_stream(
     the watermark had passed. The state is the distinct listings of one cleanup in windows twice
     ``within_s`` long: all partners of a listing lie in the window whose first half holds it.
     """
+    pin_settings(reports.sparkSession, target, within_s=within_s, period_s=retention.period_s)
     listing = F.struct("report_id", "ts", "used_pct")
     before = F.col("before")
 

@@ -6,6 +6,7 @@ so the table never waits for a watermark. Every write is idempotent, which makes
 Spark repeats after a stop harmless.
 """
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from domewatch.functions.times import DAY_S, floor_time, to_event_time
+from domewatch.functions.times import DAY_S, HOUR_S, floor_time, to_event_time
 from domewatch.session import temporary_settings
+from domewatch.sources import filesystem
 from domewatch.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -33,12 +35,12 @@ class Retention:
 
     ``lateness_s`` is how far a row may lag behind the newest one seen. State older than that is
     released; ``None`` keeps it forever and accepts any order. ``period_s`` is the span of one
-    folder of the result table. A batch rewrites the folders it touches, so a large fleet wants an
-    hour or less. It must stay the same for the life of the table.
+    folder of the result table. A batch rewrites the folders it touches, so the larger the fleet,
+    the shorter it should be.
     """
 
     lateness_s: int | None = DAY_S
-    period_s: int = DAY_S
+    period_s: int = HOUR_S
 
     def watermarked(self, rows: DataFrame) -> DataFrame:
         """Add ``event_time`` from ``ts``, with the watermark on it."""
@@ -48,10 +50,13 @@ class Retention:
         return timed.withWatermark("event_time", f"{self.lateness_s} seconds")
 
     def period(self, ts: Column) -> Column:
-        """The folder that a row of this time goes to, such as ``20250304T000000``."""
+        """The folder that a row of this time goes to, such as ``20250304T130000``."""
         return F.translate(floor_time(ts, self.period_s).cast("string"), " -:", "T").alias("period")
 
 
+DEFAULT_RETENTION = Retention()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start, and the way to ``read`` what it has written."""
@@ -89,6 +94,19 @@ def table_path(target: str) -> str:
     return f"{target}/table"
 
 
+def pin_settings(spark: SparkSession, target: str, **settings: int | str | None) -> None:
+    """Record the settings that shape a stream's table on first use, and refuse others later.
+
+    Under other settings a row would be looked for in the wrong folder, and be stored twice.
+    """
+    path = f"{target}/_SETTINGS"
+    pinned = filesystem.read_note(spark, path)
+    if pinned is None:
+        filesystem.write_note(spark, path, json.dumps(settings))
+    elif json.loads(pinned) != settings:
+        raise ValueError(f"The stream in {target} was started with {pinned}, not with {settings}")
+
+
 def upserting_job(
     changes: DataFrame, target: str, keys: Sequence[str], partition: str
 ) -> StreamJob:
@@ -104,7 +122,8 @@ def keyed_job(changes: DataFrame, target: str, keys: Sequence[str], buckets: int
     """Like :func:`upserting_job` for a table of one row per key, in folders by the key's hash.
 
     A few ``buckets`` suit a table in which most keys change with every batch. Many spare the rest
-    of the table where only some do. The number must stay the same for the life of the table.
+    of the table where only some do.
     """
+    pin_settings(changes.sparkSession, target, buckets=buckets)
     bucketed = changes.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     return upserting_job(bucketed, target, keys, "bucket")

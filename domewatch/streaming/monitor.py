@@ -9,10 +9,12 @@ from domewatch.operators.readings import DEFAULT_INTERVAL_S
 from domewatch.schemas import HOST_KEY
 from domewatch.sources.partitioned import PartitionedTable
 from domewatch.streaming.job import (
+    DEFAULT_RETENTION,
     KEY_BUCKETS,
     Retention,
     StreamJob,
     keyed_job,
+    pin_settings,
     table_path,
     upserting_job,
 )
@@ -30,13 +32,14 @@ def usage_stream(
     roster: DataFrame,
     target: str,
     interval_s: int = DEFAULT_INTERVAL_S,
-    retention: Retention = Retention(),
+    retention: Retention = DEFAULT_RETENTION,
 ) -> StreamJob:
     """Keep a banded cell for every roster entry in each tick in which a listed host answered.
 
     A stored cell remembers which sample it shows, and gives way only to a newer one. The table is
     thus all the state there is, and a sample may arrive however late.
     """
+    pin_settings(samples.sparkSession, target, interval_s=interval_s, period_s=retention.period_s)
     table = PartitionedTable(samples.sparkSession, table_path(target), _CELL_SCHEMA, "period")
     period = retention.period(monitor.tick_time())
     entries = roster.select(*HOST_KEY, "position")
@@ -81,11 +84,13 @@ def sliding_load_stream(
     samples: DataFrame,
     target: str,
     interval_s: int = DEFAULT_INTERVAL_S,
-    retention: Retention = Retention(),
+    retention: Retention = DEFAULT_RETENTION,
     window_s: int = 60,
     slide_s: int = 15,
 ) -> StreamJob:
     """Keep each cluster's mean CPU and peak memory use over sliding windows."""
+    shape = {"window_s": window_s, "slide_s": slide_s, "period_s": retention.period_s}
+    pin_settings(samples.sparkSession, target, **shape)
     start = from_event_time(F.col("window.start"))
     windows = (
         retention.watermarked(monitor.timely_readings(samples, interval_s))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -18,8 +19,9 @@ _SPARK_TYPES = {
 def connect(data_dir: str):
     """A DuckDB connection with a view for each table."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in TABLES:
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection
 
 

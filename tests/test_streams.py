@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from domewatch.jobs.monitoring import read_roster
-from domewatch.plans import streams_sql
+from domewatch.plans import streams, streams_sql
 from domewatch.schemas import TABLES
 from domewatch.sources.partitioned import PartitionedTable
 from domewatch.sources.tables import stream_table
-from domewatch.streaming import alerts, deliveries, disks, integers, monitor
+from domewatch.streaming import alerts, deliveries, disks, integers, monitor, replay
 from domewatch.streaming.job import Retention
 from tests.builders import at, csv_line, frame, listing, sample, write_table
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -122,6 +122,24 @@ def test_rows_beyond_the_allowed_lateness_are_reported(spark, tmp_path):
     assert feed.job.run() == 1
 
 
+def test_stream_refuses_to_resume_with_another_table_layout(spark, tmp_path):
+    feed = Feed(spark, tmp_path, monitor.sliding_load_stream)
+    polls = stream_table(spark, str(feed.inbox), TABLES["usage_samples"])
+    with pytest.raises(ValueError, match="was started with"):
+        monitor.sliding_load_stream(polls, feed.job.target, retention=Retention(period_s=60))
+
+
+def test_long_backfill_takes_more_waves_and_shorter_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_WAVE", 10)
+    polls = [sample(n, 500 * (n // 2) + n % 2, host="ab"[n % 3 == 0]) for n in range(40)]
+    write_table(tmp_path / "usage_samples.parquet", "usage_samples", reversed(polls))
+    monkeypatch.setattr(streams, "new_folder", lambda *_: f"{tmp_path}/replay")
+    found = streams.silence_alert_stream(spark, str(tmp_path))
+    assert_matches_sql(found, streams_sql.SILENCE_ALERTS, str(tmp_path))
+    assert len(list(tmp_path.glob("replay/checkpoint/commits/[0-9]"))) == 4
+    assert len(list(tmp_path.glob("replay/table/period=*"))) > 10
+
+
 @pytest.mark.parametrize(
     "stream", [deliveries.incremental_file_load, deliveries.observations_ingest_stream]
 )
