@@ -8,6 +8,7 @@ from domewatch.functions.digest import row_digest
 from domewatch.functions.exact import quotient
 from domewatch.functions.times import DAY_S, HOUR_S, MINUTE_S, seconds, seconds_between
 from domewatch.operators.ordered import time_gaps, top_per_key, with_preceding
+from domewatch.operators.skew import shuffle_width
 from domewatch.schemas import OBSERVATION_COLUMNS
 from domewatch.workspace import cut_lineage
 
@@ -146,7 +147,8 @@ def wavelength_coverage(observations: DataFrame, bin_nm: int = 50) -> DataFrame:
         .agg(F.count("*").alias("n_frames"), F.sum(exposure()).alias("exposure_s"))
     )
     return (
-        ranges.withColumn("bin", F.explode(F.sequence("first_bin", "last_bin")))
+        ranges.repartition(shuffle_width(ranges), "first_bin", "last_bin", "instrument")
+        .withColumn("bin", F.explode(F.sequence("first_bin", "last_bin")))
         .groupBy("instrument", (F.col("bin") * bin_nm).cast("int").alias("bin_from_nm"))
         .agg(F.sum("n_frames").alias("n_frames"), F.sum("exposure_s").alias("exposure_s"))
     )

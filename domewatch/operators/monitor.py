@@ -106,14 +106,17 @@ def expand_spans(entries: DataFrame, spans: DataFrame, interval_s: int) -> DataF
     A large cluster's roster is dealt into shards that are expanded in parallel. Its spans are
     copied once per shard, and those of a small cluster not at all.
     """
-    shard = F.xxhash64(F.floor(F.col("position") / ENTRIES_PER_DEAL))
-    sharded = entries.withColumn("_shard", F.pmod(shard, F.lit(MAX_SHARDS)))
-    shard_key = ["cluster_id", "_shard"]
-    copied = spans.join(sharded.select(*shard_key).distinct(), "cluster_id")
+    shard = F.pmod(F.xxhash64(F.floor(F.col("position") / ENTRIES_PER_DEAL)), F.lit(MAX_SHARDS))
+    width, shard_key = shuffle_width(spans), ["cluster_id", "_shard"]
     # Both sides are spread, since Spark may choose to broadcast either.
-    left, right = (side.repartition(shuffle_width(spans), *shard_key) for side in (copied, sharded))
-    pairs = left.join(right, shard_key).drop("_shard")
-    return pairs.withColumn("tick_s", ticks_of_span(interval_s))
+    sharded = entries.withColumn("_shard", shard).repartition(width, *shard_key)
+    return (
+        spans.join(sharded.select(*shard_key).distinct(), "cluster_id")
+        .repartition(width, *shard_key)
+        .join(sharded, shard_key)
+        .withColumn("tick_s", ticks_of_span(interval_s))
+        .drop("_shard")
+    )
 
 
 def fill_missing_hosts(
