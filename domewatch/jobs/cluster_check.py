@@ -9,6 +9,7 @@ from domewatch.sources.tables import range_source
 
 log = logging.getLogger(__name__)
 
+# The standard check: the integers below one million, in four tasks.
 DEFAULT_STOP = 1_000_000
 DEFAULT_SLICES = 4
 

@@ -58,8 +58,8 @@ def quarantine_samples(
     Every sample lands in exactly one of them, once: with its percentages if it is usable,
     otherwise with its raw texts and the reason.
     """
-    judged = cut_lineage(monitor.judge_samples(samples, roster, interval_s))
+    vetted = cut_lineage(monitor.vet_samples(samples, roster, interval_s))
     usable = F.col("reason").isNull()
-    clean = judged.where(usable).drop("free_text", "top_text", "reason")
+    clean = vetted.where(usable).drop("free_text", "top_text", "reason")
     log.info("%d samples are usable", parquet_sink(clean, f"{target}/clean_samples"))
-    return store(judged.where(~usable).drop("cpu_pct", "mem_pct"), f"{target}/quarantined_samples")
+    return store(vetted.where(~usable).drop("cpu_pct", "mem_pct"), f"{target}/quarantined_samples")

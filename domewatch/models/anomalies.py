@@ -23,7 +23,7 @@ SCORE_LIMIT = 3.5
 MIN_HOSTS = 3
 MIN_READINGS = 5
 
-_ACCURACY = 1_000
+_ACCURACY = 10_000
 _QUARTILE_IN_SIGMAS = 0.6745
 
 

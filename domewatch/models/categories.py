@@ -4,6 +4,7 @@ Frames come in long runs of one set-up. A single tree stakes such a run on one t
 exposure was never seen in training; a forest does not.
 """
 
+import math
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ STEPS_PER_DECADE = 20
 N_TREES = 20
 MAX_DEPTH = 7
 MIN_LEAF_SHARE = 0.0005
+EXAMPLES_PER_TASK = 20_000
 
 _UNMEASURED = -10_000.0
 _FEATURES = [f"_{name}" for name in (*SETUP_COLUMNS, *MEASURED_COLUMNS)]
@@ -70,7 +72,8 @@ def train_category_model(observations: DataFrame) -> CategoryModel | None:
         seed=0,
     )
     label = _code("category", vocabulary["category"], "label")
-    return CategoryModel(vocabulary, learner.fit(_encoded(examples, vocabulary).select("*", label)))
+    labelled = _encoded(_in_fixed_order(examples), vocabulary).select("*", label)
+    return CategoryModel(vocabulary, learner.fit(labelled))
 
 
 def predict_categories(observations: DataFrame, train_before: str = "2024-01-01") -> DataFrame:
@@ -92,6 +95,12 @@ def _with_steps(observations: DataFrame) -> DataFrame:
     return observations.withColumns({f"_{name}": step(name) for name in MEASURED_COLUMNS})
 
 
+def _in_fixed_order(examples: DataFrame) -> DataFrame:
+    """The forest draws examples by their place, so fixing that makes training repeatable."""
+    n_tasks = math.ceil(examples.count() / EXAMPLES_PER_TASK)
+    return examples.repartition(n_tasks, *examples.columns).sortWithinPartitions(*examples.columns)
+
+
 def _vocabulary(examples: DataFrame) -> Vocabulary:
     """The at most :data:`CODES_PER_COLUMN` commonest values of each text column, null included."""
     counts = (

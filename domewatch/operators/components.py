@@ -76,7 +76,7 @@ def _local_stars(edges: DataFrame, seed: int, edges_per_batch: int) -> DataFrame
                 root = root[root]
         return pa.record_batch({"node": nodes.take(in_order), "root": nodes.take(in_order[root])})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
         for batch in batches:
             for offset in range(0, batch.num_rows, edges_per_batch):
@@ -92,4 +92,4 @@ def _local_stars(edges: DataFrame, seed: int, edges_per_batch: int) -> DataFrame
     ranked = edges.select(
         "a", "b", _rank("a", seed).alias("rank_a"), _rank("b", seed).alias("rank_b")
     )
-    return ranked.mapInArrow(contract, f"node {node_type}, root {node_type}")
+    return ranked.mapInArrow(to_stars, f"node {node_type}, root {node_type}")

@@ -177,7 +177,7 @@ def latest_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("cluster_id").agg(newest).select("cluster_id", "newest.*")
 
 
-def judge_samples(
+def vet_samples(
     samples: DataFrame, roster: DataFrame, interval_s: int = DEFAULT_INTERVAL_S
 ) -> DataFrame:
     """Each sample once, with its percentages and the first ``reason`` why it is unusable, if any.

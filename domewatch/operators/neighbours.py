@@ -1,7 +1,7 @@
 """Exact neighbour search on the sky that never forms all pairs of a crowded spot.
 
 Positions are unit vectors in column ``point``, binned into cubic cells. A source is compared with
-individual targets only in cells that hold few of them. A crowded cell is judged whole by the box
+individual targets only in cells that hold few of them. A crowded cell is decided whole by the box
 around its targets: if one source reaches all of the box, its label is settled for the entire cell.
 Only sources whose rim cuts the box, and whose label is still unsettled, go on to finer cells.
 """
@@ -56,7 +56,7 @@ def labels_in_reach(
         marked = spread_join(placed, crowded.drop("children"), _CELL_KEY, "left")
         compared.append((marked.where("box IS NULL").drop("box"), candidates))
         targets = cut_lineage(marked.where("box IS NOT NULL").drop("box"))
-        covering, candidates = _judge_boxes(candidates, crowded, chord)
+        covering, candidates = _reach_into_boxes(candidates, crowded, chord)
         settled.append((targets, covering))
         edge /= _SPLIT
 
@@ -129,7 +129,7 @@ def _crowded_cells(placed: DataFrame, edge: float, targets_per_cell: int) -> Dat
     )
 
 
-def _judge_boxes(
+def _reach_into_boxes(
     candidates: DataFrame, crowded: DataFrame, chord: float
 ) -> tuple[DataFrame, DataFrame]:
     """The labels that cover a crowded cell, and the candidates that go on to its children."""

@@ -128,7 +128,7 @@ pointed AS (
         {_number("elevation_text")} AS elevation
     FROM typed
 ),
-judged AS (
+vetted AS (
     SELECT dataset_id, instrument, observed_at,
         abs((obs_mjd_value - 40587) * 86400 - epoch(observed_at)) > 2 AS mjd_disagrees,
         abs(airmass_value * sin(radians(elevation)) - 1) > 0.1 AS airmass_disagrees,
@@ -138,7 +138,7 @@ judged AS (
     FROM pointed
 )
 SELECT dataset_id, instrument, observed_at, rule
-FROM judged
+FROM vetted
 UNPIVOT (is_broken FOR rule IN (COLUMNS(* EXCLUDE (dataset_id, instrument, observed_at))))
 WHERE is_broken
 """

@@ -127,7 +127,7 @@ FROM report GROUP BY ALL
 
 SAMPLE_QUARANTINE = f"""
 WITH {READINGS}, {ROSTER},
-judged AS (
+vetted AS (
     SELECT DISTINCT sample_id, cluster_id, host, CASE
         WHEN cluster_id NOT IN (SELECT cluster_id FROM roster) THEN 'no_roster'
         WHEN position IS NULL THEN 'unlisted_host'
@@ -138,7 +138,7 @@ judged AS (
     END AS reason
     FROM readings LEFT JOIN roster USING (cluster_id, host)
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM vetted WHERE reason IS NOT NULL
 """
 
 HOST_AVAILABILITY = f"""

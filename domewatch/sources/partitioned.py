@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,8 @@ class PartitionedTable:
     folders aside, notes which folders those are, and only then overwrites them. After a stop
     either the table is untouched or the complete copy is there for :meth:`recover` to install.
 
-    Partition values must be non-null and usable as folder names: dates, numbers or plain words.
+    ``column`` comes last in ``schema``. Its values must be non-null and usable as folder names:
+    dates, numbers or plain words.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, column: str):
@@ -31,13 +32,19 @@ class PartitionedTable:
         self._todo = f"{self._pending}/_TO_INSTALL"
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """Read the table, or only the given partitions without listing the files of the others."""
-        if partitions is None:
-            paths = [self.path] if filesystem.exists(self.spark, self.path) else []
-        else:
-            paths = [self.folder(value) for value in self._present(self.path, partitions)]
-        reader = self.spark.read.schema(self.schema)
-        return reader.option("basePath", self.path).parquet(*paths) if paths else self._no_rows()
+        """Read the table, or only the given partitions without listing the files of the others.
+
+        Folders that a stopped merge was replacing are read from its complete copy.
+        """
+        unfinished = self._unfinished()
+        if partitions is None and not unfinished:
+            found = filesystem.exists(self.spark, self.path)
+            return self._reader(self.path).parquet(self.path) if found else self._no_rows()
+        wanted = self.partitions() | unfinished if partitions is None else set(partitions)
+        rows = self._read_folders(self.path, wanted - unfinished)
+        if unfinished:
+            rows = rows.union(self._read_folders(self._pending, wanted & unfinished))
+        return rows
 
     def partitions(self) -> set[str]:
         """Return the values that have a folder."""
@@ -65,9 +72,7 @@ class PartitionedTable:
         refuse_own_input(rows, self.folder(value))
         rows.hint("rebalance").write.mode("overwrite").parquet(self.folder(value))
 
-    def merge(
-        self, partitions: Collection[str], rebuild: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, partitions: Collection[str], rebuild: Callable[[DataFrame], DataFrame]) -> None:
         """Replace ``partitions`` with ``rebuild`` of their stored rows.
 
         ``rebuild`` must be idempotent, since a merge that was stopped is run again.
@@ -102,15 +107,24 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Install the folders of a merge that was prepared but not completed, if there is one."""
-        todo = set(json.loads(filesystem.read_note(self.spark, self._todo) or "[]"))
+        todo = self._unfinished()
         if not todo:
             return
-        prepared = self.spark.read.schema(self.schema).parquet(self._pending)
-        self._write(prepared, self.path, "dynamic")
+        self._write(self._reader(self._pending).parquet(self._pending), self.path, "dynamic")
         for emptied in self._present(self.path, todo - self._present(self._pending, todo)):
             self.overwrite_partition(emptied, self._no_rows())
         filesystem.write_note(self.spark, self._todo, "[]")
 
+    def _unfinished(self) -> set[str]:
+        return set(json.loads(filesystem.read_note(self.spark, self._todo) or "[]"))
+
+    def _reader(self, root: str) -> DataFrameReader:
+        return self.spark.read.schema(self.schema).option("basePath", root)
+
+    def _read_folders(self, root: str, partitions: Collection[str]) -> DataFrame:
+        paths = [f"{root}/{self.column}={value}" for value in self._present(root, partitions)]
+        return self._reader(root).parquet(*paths) if paths else self._no_rows()
+
     def _clustered(self, df: DataFrame) -> DataFrame:
         """Gather each partition into few files, while a large one is still split over tasks."""
         return df.hint("rebalance", self.column)

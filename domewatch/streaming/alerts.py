@@ -44,7 +44,7 @@ def band_change_stream(
 ) -> StreamJob:
     """Keep a row for each timely, readable sample whose CPU band differs from the one before it."""
 
-    def judge(step: Step) -> DataFrame:
+    def classify(step: Step) -> DataFrame:
         from_band = readings.band(F.col("earlier.cpu_pct"), CPU_THRESHOLDS)
         to_band = readings.band(F.col("later.cpu_pct"), CPU_THRESHOLDS)
         return step.pairs.dropna(subset=["earlier", "later"]).select(
@@ -60,7 +60,7 @@ def band_change_stream(
     counts = readings.is_timely(interval_s) & F.col("cpu_pct").isNotNull()
     sample = F.when(counts, F.struct("ts", "sample_id", "cpu_pct"))
     slices = timeline.slices(readings.cpu_percent(samples), sample)
-    return _event_job(slices, timeline, judge, target, _CHANGE_SCHEMA, ["sample_id"])
+    return _event_job(slices, timeline, classify, target, _CHANGE_SCHEMA, ["sample_id"])
 
 
 def silence_alert_stream(
@@ -76,7 +76,7 @@ def silence_alert_stream(
     """
     patience_s = SILENT_INTERVALS * interval_s
 
-    def judge(step: Step) -> DataFrame:
+    def classify(step: Step) -> DataFrame:
         last_seen, resumed_at = F.col("earlier.ts"), F.col("later.ts")
         returns = step.pairs.dropna(subset=["earlier", "later"]).select(
             *HOST_KEY,
@@ -92,7 +92,7 @@ def silence_alert_stream(
 
     timeline = _timeline(samples.sparkSession, target, retention)
     slices = timeline.slices(samples, F.when(readings.is_timely(interval_s), F.struct("ts")))
-    return _event_job(slices, timeline, judge, target, _ALERT_SCHEMA, _ALERT_KEY)
+    return _event_job(slices, timeline, classify, target, _ALERT_SCHEMA, _ALERT_KEY)
 
 
 def raise_pending_alerts(
@@ -128,19 +128,19 @@ def _timeline(spark: SparkSession, target: str, retention: Retention) -> HostTim
 def _event_job(
     slices: DataFrame,
     timeline: HostTimeline,
-    judge: Callable[[Step], DataFrame],
+    classify: Callable[[Step], DataFrame],
     target: str,
     schema: str,
     keys: Sequence[str],
 ) -> StreamJob:
-    """Store the rows that ``judge`` marks with ``is_event``, and withdraw the others."""
+    """Store the rows that ``classify`` marks with ``is_event``, and withdraw the others."""
     table = PartitionedTable(slices.sparkSession, table_path(target), schema, "period")
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         changed.persist()
         try:
             if step := timeline.advance(changed, batch_id):
-                table.upsert(judge(step), keys, keep=F.col("is_event"))
+                table.upsert(classify(step), keys, keep=F.col("is_event"))
         finally:
             changed.unpersist()
 

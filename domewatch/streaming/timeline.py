@@ -118,7 +118,7 @@ class HostTimeline:
         )
         if before is None or self.retention.lateness_s is None:
             return linked
-        # Spark judges the next batch by the clock of the previous one, cut to milliseconds.
+        # Spark admits the next batch by the clock of the previous one, cut to milliseconds.
         closed_until_us = before.clock_us - (self.retention.lateness_s + 1) * _MICROS
         return linked.where(F.col("next").isNull() | (F.col("next.slice_end_us") > closed_until_us))
 

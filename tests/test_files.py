@@ -1,4 +1,5 @@
 import itertools
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,13 @@ def test_new_folders_lie_in_the_shared_folder(spark):
     assert first.startswith(workspace.shared_folder(spark))
 
 
+def test_cluster_without_a_shared_folder_is_an_error():
+    session = Mock(**{"conf.get.return_value": None})
+    session.sparkContext = Mock(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(session)
+
+
 @pytest.fixture
 def stored(spark, tmp_path):
     table = PartitionedTable(spark, f"{tmp_path}/table", KEYED, "part")
@@ -105,5 +113,6 @@ def test_merge_that_stopped_with_a_folder_cleared_is_completed_by_a_rerun(stored
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(PartitionedTable, "_write", stop_while_installing)
         change(stored)
-    change(stored)
     assert_same_rows(stored.read().collect(), CHANGED)
+    change(stored)
+    assert_same_rows(stored.spark.read.parquet(stored.path).collect(), CHANGED)

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from domewatch.models.anomalies import usage_anomalies
 from domewatch.models.categories import predict_categories
@@ -13,6 +14,7 @@ from domewatch.models.profiles import host_load_profiles
 from domewatch.plans import archive, hosts
 from domewatch.plans.archive_sql import TYPED
 from domewatch.plans.hosts_sql import READINGS
+from domewatch.sources.tables import read_table
 from tests.builders import frame, sample, table
 from tests.compare import assert_same_rows, connect
 
@@ -86,6 +88,17 @@ def test_category_model_beats_the_commonest_category_on_held_out_frames(spark, d
     assert accuracy > baseline + 0.03
 
 
+def test_predictions_depend_neither_on_row_order_nor_on_held_out_categories(spark, data_dir):
+    frames = read_table(spark, data_dir, "observations")
+    is_held_out = F.trim("obs_timestamp").startswith("2024")
+    relabelled = frames.withColumn("category", F.when(is_held_out, "x").otherwise(frames.category))
+    first, second = (
+        predict_categories(rows).select("dataset_id", "predicted").collect()
+        for rows in (frames, relabelled.repartition(5))
+    )
+    assert_same_rows(first, second)
+
+
 def test_unseen_inputs_get_a_trained_category_and_held_out_ones_do_not_leak(spark):
     training = [frame(category="short", exposition_time="1"), frame(category="long")] * 5
     odd = {"instrument": "new", "filter": None, "exposition_time": "N/A", "airmass": "-inf"}

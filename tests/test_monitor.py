@@ -30,7 +30,7 @@ def test_deadline_is_one_second_short_of_the_interval_but_at_least_one():
         readings.reply_deadline(0)
 
 
-def test_cpu_rounds_half_to_even_and_is_null_when_unreadable(spark):
+def test_cpu_ties_go_to_even_and_it_is_null_when_unreadable(spark):
     by_idle = {"100.0": 0, "49.5": 50, "48.5": 52, "9.5": 90, "100.5": None, "1.2.3": None}
     by_idle |= {"48.5" + "0" * 50: 52, "48.5" + "0" * 50 + "1": 51}
     expected = [(top_text(idle), busy) for idle, busy in by_idle.items()] + [("%Cpu(s): ?", None)]
