@@ -3,23 +3,30 @@
 The patterns are possessive, so Java matches them without recursion however long a field is.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from domewatch.functions.text import matches
 from domewatch.schemas import OBSERVATION_COLUMNS, RAW_OBSERVATIONS
 
+# Surplus fields are dropped, but the parser aborts on a line with more than this many.
+CSV_READ_OPTIONS = {"maxColumns": "250000"}
+
 N_FIELDS = len(OBSERVATION_COLUMNS)
 HEADER_LINE = ",".join(OBSERVATION_COLUMNS)
 
 INSIDE_QUOTES = r'(?:[^"\\]++|\\(?s:.))*+'
 _QUOTED = f'"{INSIDE_QUOTES}"'
 PROPER_FIELD = f'(?>{_QUOTED}|[^,"]*+)'
+_NOT_EMPTY = r'(?!(?:"")?(?:,|\z))'
 
 
-def is_full_record(line: Column) -> Column:
-    """Whether the line is exactly as many properly quoted fields as the layout has."""
-    return matches(line, f"{PROPER_FIELD}(?:,{PROPER_FIELD}){{{N_FIELDS - 1}}}+")
+def is_full_record(line: Column, filled: Collection[str] = ()) -> Column:
+    """Whether the line is one properly quoted field per column, with text in the ``filled``."""
+    fields = (_NOT_EMPTY * (name in filled) + PROPER_FIELD for name in OBSERVATION_COLUMNS)
+    return matches(line, ",".join(fields))
 
 
 def field_count(line: Column) -> Column:
@@ -28,6 +35,6 @@ def field_count(line: Column) -> Column:
     return F.when(matches(line, f"{PROPER_FIELD}(?:,{PROPER_FIELD})*+"), separators + 1)
 
 
-def parse_record(line: Column, max_fields: int = 250_000) -> Column:
+def parse_record(line: Column) -> Column:
     """Bind a line to the observation columns just as reading it from a CSV file does."""
-    return F.from_csv(line, RAW_OBSERVATIONS.simpleString(), {"maxColumns": str(max_fields)})
+    return F.from_csv(line, RAW_OBSERVATIONS.simpleString(), CSV_READ_OPTIONS)

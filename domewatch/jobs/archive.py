@@ -15,6 +15,9 @@ from domewatch.workspace import cut_lineage
 
 log = logging.getLogger(__name__)
 
+MAX_BROADCAST_BYTES = 128 << 20
+ROW_OVERHEAD_BYTES = 64
+
 
 def quarantine_lines(lines: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write the accepted lines as clean rows, and write and return the rejected ones."""
@@ -39,9 +42,10 @@ def merge_deliveries(archive: PartitionedTable, lines: DataFrame, quarantine_pat
     """Let the last delivery of each frame replace all of its stored rows, or add it if it is new.
 
     Only the months that gain or lose a row are rewritten; finding them reads one column of the
-    archive. Lines that cannot be merged are written to ``quarantine_path``.
+    archive. If the delivered ids are few enough to broadcast, no stored row is shuffled. Lines that
+    cannot be merged are written to ``quarantine_path``.
     """
-    n_set_aside = parquet_sink(deliveries.unmergeable_lines(lines), quarantine_path)
+    n_set_aside = parquet_sink(deliveries.rejected_lines(lines, require_id=True), quarantine_path)
     log.info("%d lines cannot be merged; see %s", n_set_aside, quarantine_path)
 
     archive.recover()
@@ -52,10 +56,16 @@ def merge_deliveries(archive: PartitionedTable, lines: DataFrame, quarantine_pat
     touched = archive.partitions_of(replaced.union(winners.select(replaced.columns)))
     known = replaced.select("dataset_id", F.lit("replaced").alias("origin")).distinct()
     incoming = winners.join(known, "dataset_id", "left").fillna("inserted", ["origin"])
+    id_bytes = ids.agg(F.sum(F.octet_length("dataset_id") + ROW_OVERHEAD_BYTES)).first()[0]
 
     def rebuild(stored: DataFrame) -> DataFrame:
-        untouched = spread_join(stored, ids, ["dataset_id"], "left_anti")
-        return incoming.select(stored.columns).unionByName(untouched)
+        if id_bytes <= MAX_BROADCAST_BYTES:
+            untouched = stored.join(F.broadcast(ids), "dataset_id", "left_anti")
+            merged = untouched.unionByName(archive.clustered(incoming))
+        else:
+            untouched = spread_join(stored, ids, ["dataset_id"], "left_anti")
+            merged = archive.clustered(untouched.unionByName(incoming))
+        return merged.select(stored.columns)
 
     archive.merge(touched, rebuild)
 

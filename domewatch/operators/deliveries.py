@@ -14,10 +14,11 @@ from domewatch.workspace import cut_lineage
 LINES_PER_BLOCK = 16_384
 
 
-def is_accepted() -> Column:
+def is_accepted(require_id: bool = False) -> Column:
     """Whether a plain load reads the line as the one full record that was meant."""
     line = F.col("line_text")
-    return csv_text.is_full_record(line) & (line != csv_text.HEADER_LINE)
+    filled = ["dataset_id"] if require_id else []
+    return csv_text.is_full_record(line, filled) & (line != csv_text.HEADER_LINE)
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
@@ -31,47 +32,35 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.select(record.alias("record"), *others).select("record.*", *others)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that a plain load would silently distort, with ``reason`` and ``n_fields``."""
+def rejected_lines(lines: DataFrame, require_id: bool = False) -> DataFrame:
+    """The lines that a plain load would silently distort, with ``reason`` and ``n_fields``.
+
+    With ``require_id``, also the sound lines that name no frame and so cannot be merged.
+    """
     n_fields = F.col("n_fields")
     reason = (
         F.when(n_fields.isNull(), "bad_quoting")
         .when(n_fields < csv_text.N_FIELDS, "too_few_fields")
         .when(n_fields > csv_text.N_FIELDS, "too_many_fields")
-        .otherwise("header")
+        .when(F.col("line_text") == csv_text.HEADER_LINE, "header")
+        .otherwise("no_dataset_id")
     )
     return (
         non_blank(lines)
-        .where(~is_accepted())
+        .where(~is_accepted(require_id))
         .withColumn("n_fields", csv_text.field_count(F.col("line_text")))
         .select("file_no", "line_no", reason.alias("reason"), "n_fields", "line_text")
     )
 
 
-def unmergeable_lines(lines: DataFrame) -> DataFrame:
-    """The rejected lines, and the accepted ones that name no frame."""
-    nameless = _accepted_with_id(lines).where(F.col("dataset_id").isNull())
-    return rejected_lines(lines).union(
-        nameless.select(
-            "file_no", "line_no", F.lit("no_dataset_id"), F.lit(csv_text.N_FIELDS), "line_text"
-        )
-    )
-
-
 def latest_frames(lines: DataFrame) -> DataFrame:
-    """Each frame's last accepted delivery: its fields, ``file_no`` and ``line_no``."""
+    """The fields of each frame's last accepted line, by ``file_no`` and then ``line_no``."""
     latest = (
-        _accepted_with_id(lines)
-        .where(F.col("dataset_id").isNotNull())
-        .groupBy("dataset_id")
+        lines.where(is_accepted(require_id=True))
+        .groupBy(csv_text.parse_record(F.col("line_text"))["dataset_id"])
         .agg(F.max(F.struct("file_no", "line_no", "line_text")).alias("line"))
     )
-    return with_fields(latest.select("line.*"))
-
-
-def _accepted_with_id(lines: DataFrame) -> DataFrame:
-    dataset_id = csv_text.parse_record(F.col("line_text"))["dataset_id"]
-    return lines.where(is_accepted()).withColumn("dataset_id", dataset_id)
+    return with_fields(latest.select("line.line_text"))
 
 
 def delivery_changes(archive: DataFrame, lines: DataFrame) -> DataFrame:
@@ -81,12 +70,12 @@ def delivery_changes(archive: DataFrame, lines: DataFrame) -> DataFrame:
     """
     digest = row_digest(OBSERVATION_COLUMNS, empty_is_null=True)
     delivered = cut_lineage(
-        with_fields(lines.where(is_accepted()))
+        with_fields(lines.where(is_accepted(require_id=True)))
         .withColumn("digest", digest)
         .groupBy("dataset_id")
         .agg(F.max(F.struct("file_no", "line_no", "digest")).alias("latest"))
         .select("dataset_id", "latest.*")
-    ).where(F.col("dataset_id").isNotNull())
+    )
     stored = archive.select("dataset_id", digest.alias("stored_digest"))
     found = (
         spread_join(stored, delivered.select("dataset_id", "digest"), ["dataset_id"])

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from domewatch.functions.csv_text import CSV_READ_OPTIONS
 from domewatch.sources import filesystem
 
-# Surplus fields are dropped, but the parser aborts on a line with more than this many.
-CSV_READ_OPTIONS = {"maxColumns": "250000"}
-
 
 def csv_scan(
     spark: SparkSession, path: str, schema: StructType | str, header: bool = False, **options

@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from domewatch.session import temporary_settings
 from domewatch.sources import filesystem
 from domewatch.sources.files import refuse_own_input
 from domewatch.sources.tables import literal_rows
 
+# Spark packs files into tasks largest first, which would leave one task all the big ones to copy.
+_ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "128m"}
+
 
 class PartitionedTable:
     """A Parquet dataset with one folder per value of ``column``, for one writer at a time.
@@ -60,11 +64,15 @@ class PartitionedTable:
         values = df.select(F.col(self.column).cast("string")).distinct()
         return {row[0] for row in values.collect()}
 
+    def clustered(self, df: DataFrame) -> DataFrame:
+        """Gather each partition into few files, while a large one is still split over tasks."""
+        return df.hint("rebalance", self.column)
+
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table, superseding any merge that was stopped."""
         refuse_own_input(df, self.path)
         self.recover()
-        self._write(self._clustered(df), self.path, "static")
+        self._write(self.clustered(df), self.path, "static")
 
     def overwrite_partition(self, value: str, df: DataFrame) -> None:
         """Replace one folder with the rows of ``df`` that belong in it, even if there are none."""
@@ -75,12 +83,13 @@ class PartitionedTable:
     def merge(self, partitions: Collection[str], rebuild: Callable[[DataFrame], DataFrame]) -> None:
         """Replace ``partitions`` with ``rebuild`` of their stored rows.
 
-        ``rebuild`` must be idempotent, since a merge that was stopped is run again.
+        ``rebuild`` must be idempotent, since a merge that was stopped is run again. Rows that
+        it shuffles should come back :meth:`clustered`.
         """
         self.recover()
         if not partitions:
             return
-        rebuilt = self._clustered(rebuild(self.read(partitions)))
+        rebuilt = rebuild(self.read(partitions))
         if not self._present(self.path, partitions):
             self._write(rebuilt, self.path, "dynamic")
             return
@@ -98,7 +107,8 @@ class PartitionedTable:
         def rebuild(stored: DataFrame) -> DataFrame:
             same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
             kept = changes if keep is None else changes.where(keep)
-            return stored.join(changes, same_key, "left_anti").union(kept.select(stored.columns))
+            untouched = stored.join(changes, same_key, "left_anti")
+            return self.clustered(untouched.union(kept.select(stored.columns)))
 
         try:
             self.merge(self.partitions_of(changes), rebuild)
@@ -110,7 +120,8 @@ class PartitionedTable:
         todo = self._unfinished()
         if not todo:
             return
-        self._write(self._reader(self._pending).parquet(self._pending), self.path, "dynamic")
+        with temporary_settings(self.spark, _ONE_FILE_PER_TASK):
+            self._write(self._reader(self._pending).parquet(self._pending), self.path, "dynamic")
         for emptied in self._present(self.path, todo - self._present(self._pending, todo)):
             self.overwrite_partition(emptied, self._no_rows())
         filesystem.write_note(self.spark, self._todo, "[]")
@@ -125,10 +136,6 @@ class PartitionedTable:
         paths = [f"{root}/{self.column}={value}" for value in self._present(root, partitions)]
         return self._reader(root).parquet(*paths) if paths else self._no_rows()
 
-    def _clustered(self, df: DataFrame) -> DataFrame:
-        """Gather each partition into few files, while a large one is still split over tasks."""
-        return df.hint("rebalance", self.column)
-
     def _write(self, df: DataFrame, path: str, overwrite_mode: str) -> None:
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(self.column).parquet(path)

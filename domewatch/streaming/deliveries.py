@@ -6,10 +6,10 @@ The stream's checkpoint is the lasting record of which files have been loaded.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from domewatch.functions.csv_text import CSV_READ_OPTIONS
 from domewatch.operators.columns import add_row_id, parse_floats
 from domewatch.schemas import INGESTED_OBSERVATIONS, RAW_OBSERVATIONS, STAGED_DELIVERIES
 from domewatch.sources import filesystem
-from domewatch.sources.files import CSV_READ_OPTIONS
 from domewatch.sources.landing import file_number
 from domewatch.sources.partitioned import PartitionedTable
 from domewatch.sources.tables import INBOX_OPTIONS

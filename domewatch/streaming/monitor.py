@@ -54,7 +54,8 @@ def usage_stream(
             .agg(monitor.latest_reading().alias("reading"))
         )
         is_answered = F.col("reading.sample_id").isNotNull().alias("answered")
-        return readings.with_bands(newest.select(*_CELL_KEY, is_answered, "reading.*"))
+        cells = readings.with_bands(newest.select(*_CELL_KEY, is_answered, "reading.*"))
+        return table.clustered(cells)
 
     def write_batch(batch: DataFrame, _: int) -> None:
         answered = monitor.tick_snapshot(batch, interval_s).join(entries, [*HOST_KEY]).persist()

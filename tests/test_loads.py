@@ -96,7 +96,12 @@ def test_moving_text_between_columns_is_a_change(spark):
     assert deliveries.delivery_changes(stored, lines).first().change_kind == "changed"
 
 
-def test_merge_moves_frames_between_months_and_can_be_repeated(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [0, archive.MAX_BROADCAST_BYTES])
+def test_merge_moves_frames_between_months_and_can_be_repeated(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(archive, "MAX_BROADCAST_BYTES", broadcast_bytes)
+
     def dated(dataset_id, month, **more):
         return frame(dataset_id=dataset_id, obs_timestamp=f"2023-{month}-01 00:00:00", **more)
 
@@ -104,6 +109,7 @@ def test_merge_moves_frames_between_months_and_can_be_repeated(spark, tmp_path):
     stored = table(spark, "observations", [dated("moved", "01"), dated("moved", "01"), *kept])
     moved, new = dated("moved", "02", seeing=None), dated("new", "04")
     texts = [*map(csv_line, [dated("moved", "05"), moved, new, dated(None, "06")]), "cut,short"]
+    texts.append(csv_line(frame()).replace("CAM.1", '""'))
     merged = archive.create_archive(stored, f"{tmp_path}/archive")
     march = sorted((tmp_path / "archive" / "obs_month=2023-03").iterdir())
 
@@ -115,7 +121,9 @@ def test_merge_moves_frames_between_months_and_can_be_repeated(spark, tmp_path):
         )
     assert sorted((tmp_path / "archive" / "obs_month=2023-03").iterdir()) == march
     set_aside = parquet_scan(spark, f"{tmp_path}/quarantine").select("line_no", "reason")
-    assert_same_rows(set_aside.collect(), [(4, "no_dataset_id"), (5, "too_few_fields")])
+    assert_same_rows(
+        set_aside.collect(), [(4, "no_dataset_id"), (5, "too_few_fields"), (6, "no_dataset_id")]
+    )
 
 
 def test_publishing_one_month_leaves_the_others(spark, tmp_path):
