@@ -46,12 +46,13 @@ def cone_search(
     separation = sky.separation_degrees(
         F.col("ra_deg"), F.col("dec_deg"), F.lit(ra_deg), F.lit(dec_deg)
     )
-    # The band of declination rules out most frames before any trigonometry.
-    in_band = F.abs(F.col("dec_deg") - dec_deg) <= radius_deg
+    # The band of declination rules out most frames before any trigonometry. The generator keeps
+    # Spark from pushing the second filter down, where it would parse each coordinate many times.
     return (
         with_degrees(observations)
-        .withColumn("separation_deg", separation)
-        .where(F.when(in_band, F.col("separation_deg") <= radius_deg))
+        .where(F.abs(F.col("dec_deg") - dec_deg) <= radius_deg)
+        .withColumn("separation_deg", F.explode(F.array(separation)))
+        .where(F.col("separation_deg") <= radius_deg)
     )
 
 

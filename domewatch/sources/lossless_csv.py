@@ -1,8 +1,8 @@
 r"""A CSV dialect from which every text reads back exactly as it was written.
 
-Padding is kept and null is written as ``\N``. Spark takes that mark for null even between quotes,
-so a text made of backslashes and a final ``N`` gains one backslash on the way out and loses it on
-the way in.
+Padding is kept and null is written as ``\NULL``. Spark takes that mark for null even between
+quotes, so where a text itself holds the mark, it gains one more backslash on the way out and loses
+it on the way in.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +11,16 @@ from pyspark.sql.types import StructType
 
 from domewatch.sources.files import csv_scan, csv_sink
 
-_DIALECT = {"nullValue": r"\N", "lineSep": "\n"}
+NULL_MARK = r"\NULL"
+
+_ESCAPED_MARK = "\\" + NULL_MARK
+_DIALECT = {"nullValue": NULL_MARK, "lineSep": "\n"}
 
 
 def write_lossless_csv(df: DataFrame, path: str) -> int:
     """Replace ``path`` with headerless CSV files and return the number of rows written."""
     return csv_sink(
-        _replace_in_texts(df, r"\A(\\++N)\z", r"\\$1"),
+        _replace_in_texts(df, NULL_MARK, _ESCAPED_MARK),
         path,
         quoteAll=True,
         ignoreLeadingWhiteSpace=False,
@@ -29,16 +32,10 @@ def write_lossless_csv(df: DataFrame, path: str) -> int:
 def read_lossless_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_lossless_csv` wrote. Records span lines, so files are not split."""
     records = csv_scan(spark, path, schema, multiLine=True, **_DIALECT)
-    return _replace_in_texts(records, r"\A\\(\\++N)\z", "$1")
+    return _replace_in_texts(records, _ESCAPED_MARK, NULL_MARK)
 
 
-def _replace_in_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+def _replace_in_texts(df: DataFrame, old: str, new: str) -> DataFrame:
+    search, replacement = F.lit(old), F.lit(new)
     texts = [name for name, kind in df.dtypes if kind == "string"]
-    return df.withColumns(
-        {
-            name: F.when(
-                df[name].endswith(r"\N"), F.regexp_replace(name, pattern, replacement)
-            ).otherwise(df[name])
-            for name in texts
-        }
-    )
+    return df.withColumns({name: F.replace(name, search, replacement) for name in texts})

@@ -27,7 +27,7 @@ TIMES = _texts(
 )
 TEXTS = _texts(
     "a|A| a |é|é|\U0001f52d|￮| |\t",
-    'a,b|say "hi"|back\\|\\"|\\N|\\\\N|two\nlines|cr\r\nlf|#1|007',
+    'a,b|say "hi"|back\\|\\"|\\NULL|\\\\NULL|two\nlines|cr\r\nlf|#1|007',
 )
 CHOICES = {
     "object": TEXTS,

@@ -51,7 +51,7 @@ def test_sink_refuses_to_overwrite_its_own_input(spark, tmp_path, target):
 
 
 def test_lossless_csv_returns_every_short_text(spark, tmp_path):
-    alphabet = ["a", "N", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff"]
+    alphabet = ["a", "NULL", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff"]
     texts = [None, *("".join(p) for n in range(4) for p in itertools.product(alphabet, repeat=n))]
     rows = [*zip(texts, reversed(texts), texts, strict=True), (None, None, None), ("", "", "")]
     write_lossless_csv(literal_rows(spark, rows, THREE_TEXTS).repartition(20), str(tmp_path))
