@@ -7,6 +7,7 @@ from domewatch.functions import values
 from domewatch.functions.digest import row_digest
 from domewatch.functions.exact import quotient
 from domewatch.functions.times import DAY_S, HOUR_S, MINUTE_S, seconds, seconds_between
+from domewatch.operators.columns import compute_once
 from domewatch.operators.ordered import time_gaps, top_per_key, with_preceding
 from domewatch.operators.skew import shuffle_width
 from domewatch.schemas import OBSERVATION_COLUMNS
@@ -58,12 +59,10 @@ def instrument_nights(observations: DataFrame) -> DataFrame:
     night = F.col("shifted").cast("date")
     start, longest = F.col("start_s"), F.col("longest_s")
     starts = cut_lineage(
-        observations.select(
-            "instrument",
-            shifted.alias("shifted"),
-            values.valid_number(F.col("exposition_time")).alias("exposure_s"),
+        compute_once(
+            observations, shifted=shifted, exposure_s=values.valid_number(F.col("exposition_time"))
         )
-        .dropna()
+        .dropna(subset=["instrument", "shifted"])
         .where(F.col("exposure_s").between(0, DAY_S))
         .groupBy(
             "instrument",
@@ -97,12 +96,11 @@ def instrument_nights(observations: DataFrame) -> DataFrame:
 def template_runs(observations: DataFrame) -> DataFrame:
     """Per executed step of an observing block: its frames, set-up delay and longest pause."""
     run_key = ["obs_id", "template_id", "template_at"]
-    frames = observations.select(
-        "obs_id",
-        "template_id",
-        values.valid_time(F.col("template_start")).alias("template_at"),
-        values.valid_time(F.col("obs_timestamp")).alias("observed_at"),
-    ).dropna()
+    frames = compute_once(
+        observations,
+        template_at=values.valid_time(F.col("template_start")),
+        observed_at=values.valid_time(F.col("obs_timestamp")),
+    ).dropna(subset=[*run_key, "observed_at"])
     return time_gaps(frames, run_key, "observed_at").select(
         *run_key,
         F.col("n_rows").alias("n_frames"),
@@ -131,11 +129,10 @@ def wavelength_coverage(observations: DataFrame, bin_nm: int = 50) -> DataFrame:
     """
     low, high = F.col("low"), F.col("high")
     ranges = (
-        observations.withColumns(
-            {
-                "low": values.valid_number(F.col("filter_lambda_min")),
-                "high": values.valid_number(F.col("filter_lambda_max")),
-            }
+        compute_once(
+            observations,
+            low=values.valid_number(F.col("filter_lambda_min")),
+            high=values.valid_number(F.col("filter_lambda_max")),
         )
         .where(F.col("instrument").isNotNull())
         .where((low > 0) & (low < high) & (high <= MAX_WAVELENGTH_NM))
@@ -191,7 +188,7 @@ def distinct_targets_estimate(observations: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), SKETCH_BITS)
 
     sketches = (
-        observations.withColumn("obs_year", F.year(values.valid_time(F.col("obs_timestamp"))))
+        compute_once(observations, obs_year=F.year(values.valid_time(F.col("obs_timestamp"))))
         .dropna(subset=["instrument", "obs_year"])
         .groupBy("instrument", "obs_year")
         .agg(

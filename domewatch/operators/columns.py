@@ -2,13 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domewatch.functions import sky, values
 from domewatch.schemas import NUMERIC_COLUMNS
 
 
+def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace columns so that later filters use their values instead of their expressions.
+
+    Spark pushes a filter through a projection by copying the expression into it for every mention,
+    which repeats costly parsing. It does not push one through a generator.
+    """
+    kept = [name for name in df.columns if name not in columns]
+    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return df.select(*kept, F.inline(F.array(computed)))
+
+
 def add_row_id(df: DataFrame, name: str = "oid", start: int = 0) -> DataFrame:
     """Append a unique id of at least ``start`` without a shuffle.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from domewatch.functions import sky
 from domewatch.operators import neighbours
 from domewatch.operators.accounting import exposure, science_frames
-from domewatch.operators.columns import with_degrees
+from domewatch.operators.columns import compute_once, with_degrees
 from domewatch.operators.components import connected_components
 from domewatch.operators.neighbours import TARGETS_PER_CELL
 from domewatch.operators.skew import spread_join
@@ -46,14 +46,10 @@ def cone_search(
     separation = sky.separation_degrees(
         F.col("ra_deg"), F.col("dec_deg"), F.lit(ra_deg), F.lit(dec_deg)
     )
-    # The band of declination rules out most frames before any trigonometry. The generator keeps
-    # Spark from pushing the second filter down, where it would parse each coordinate many times.
-    return (
-        with_degrees(observations)
-        .where(F.abs(F.col("dec_deg") - dec_deg) <= radius_deg)
-        .withColumn("separation_deg", F.explode(F.array(separation)))
-        .where(F.col("separation_deg") <= radius_deg)
-    )
+    # The band of declination rules out most frames before any trigonometry.
+    in_band = with_degrees(observations).where(F.abs(F.col("dec_deg") - dec_deg) <= radius_deg)
+    measured = compute_once(in_band, separation_deg=separation)
+    return measured.where(F.col("separation_deg") <= radius_deg)
 
 
 def _distinct_points(observations: DataFrame, *columns: str) -> DataFrame:

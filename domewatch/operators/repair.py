@@ -13,6 +13,7 @@ from domewatch.functions.csv_text import INSIDE_QUOTES, N_FIELDS, PROPER_FIELD
 from domewatch.functions.sky import RA_PATTERN
 from domewatch.functions.text import is_blank, matches
 from domewatch.functions.values import DATE_PATTERN, TIME_PATTERN
+from domewatch.operators.columns import compute_once
 from domewatch.operators.deliveries import LINES_PER_BLOCK, is_accepted, with_fields
 from domewatch.operators.ordered import with_preceding
 from domewatch.schemas import OBSERVATION_COLUMNS
@@ -148,7 +149,6 @@ def _realign(records: DataFrame) -> DataFrame:
     null takes the place of each, and ``has_holes`` is set.
     """
     fields, shift = F.col("fields"), F.col("shift")
-    carried = [name for name in records.columns if name != "fields"]
     records = records.withColumns({"realigned": F.lit(False), "has_holes": F.lit(False)})
     n_aligned = 0
     for slack_name, landmark_name, shape in _LANDMARKS:
@@ -160,18 +160,13 @@ def _realign(records: DataFrame) -> DataFrame:
             F.slice(fields, slack + shift + 2, F.size(fields)),
         )
         holes = F.array_repeat(F.lit(""), landmark - n_aligned)
-        step = F.struct(
-            F.when(shift > 0, commas_restored)
+        records = compute_once(
+            records.withColumn("shift", _landmark_shift(landmark, shape, n_aligned)),
+            fields=F.when(shift > 0, commas_restored)
             .when(shift < 0, F.concat(F.slice(fields, 1, n_aligned), holes, rest))
-            .otherwise(fields)
-            .alias("fields"),
-            (F.col("realigned") | (shift != 0)).alias("realigned"),
-            (F.col("has_holes") | (shift < 0)).alias("has_holes"),
-        )
-        # Each step uses the one before many times. A filter on the result would be pushed through
-        # plain projections by expanding them all, but it stops at a generator.
-        records = records.withColumn("shift", _landmark_shift(landmark, shape, n_aligned)).select(
-            *carried, F.inline(F.array(step))
+            .otherwise(fields),
+            realigned=F.col("realigned") | (shift != 0),
+            has_holes=F.col("has_holes") | (shift < 0),
         )
         n_aligned = landmark + 1
     return records

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domewatch.functions.values import valid_number
+from domewatch.operators.columns import compute_once
 
 # A quantile's rank is off by at most the inverse of this, as a share of the values.
 QUANTILE_ACCURACY = 1_000
@@ -11,7 +12,7 @@ MIN_DISTINCT_AIRMASSES = 3
 
 
 def _measured(observations: DataFrame) -> DataFrame:
-    typed = observations.withColumn("seeing", valid_number(F.col("seeing")))
+    typed = compute_once(observations, seeing=valid_number(F.col("seeing")))
     return typed.where(F.col("seeing") > 0)
 
 
@@ -38,8 +39,7 @@ def seeing_airmass_fit(observations: DataFrame) -> DataFrame:
     residual_variance = F.greatest(F.var_pop(y) - slope * F.covar_pop(y, x), F.lit(0.0))
     is_determined = F.count_distinct("airmass") >= MIN_DISTINCT_AIRMASSES
     return (
-        _measured(observations)
-        .withColumn("airmass", valid_number(F.col("airmass")))
+        compute_once(_measured(observations), airmass=valid_number(F.col("airmass")))
         .where(F.col("instrument").isNotNull() & (F.col("airmass") >= 1))
         .withColumns({"log_airmass": F.ln("airmass"), "log_seeing": F.ln("seeing")})
         .groupBy("instrument")

@@ -60,5 +60,11 @@ def test_raw_text_is_parsed_once(spark, small_dir, plan, query):
     assert plan(query(spark, small_dir)).count("regexp_extract(") == 3
 
 
+def test_filters_neither_repeat_parsing_nor_widen_the_scan(spark, small_dir, plan):
+    text = plan(archive.template_runs(spark, small_dir))
+    assert text.count("RLIKE(") == 2
+    assert re.search(r"ReadSchema: struct<(.*)>", text)[1].count(":string") == 4
+
+
 def test_top_targets_are_cut_before_the_shuffle(spark, small_dir, plan):
     assert "row_number(), 10, Partial" in plan(archive.top_targets(spark, small_dir))
