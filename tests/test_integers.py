@@ -48,7 +48,7 @@ def test_extreme_values_square_and_add_exactly(spark):
     df = series(spark, [*values, None])
     squares = [row.square for row in integers.map_square(df).orderBy("value_id").collect()]
     assert squares == [*(x * x for x in values), None]
-    assert integers.reduce_sum(df).first() == (6, 5, sum(values))
+    assert integers.reduce_sum(df).first() == (len(values) + 1, len(values), sum(values))
 
 
 def test_moments_equal_rational_arithmetic(spark):
