@@ -1,12 +1,11 @@
 """Spreading the work of a key, or of copies of one row, that holds a large share of all rows."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from domewatch.sources.tables import literal_rows
-
 ROWS_PER_TASK = 250_000
 MAX_HOT_KEYS = 10_000
 
@@ -44,7 +43,7 @@ def spread_join(
     if not hot:
         return facts.join(lookup, [*keys], how)
 
-    hot_keys = F.broadcast(literal_rows(facts.sparkSession, hot, "_hot_key long, _n_salts long"))
+    hot_keys = _as_broadcast(hot, facts)
     key_hash = F.xxhash64(*(F.col(key).cast(dict(facts.dtypes)[key]) for key in keys))
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
@@ -57,6 +56,18 @@ def spread_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def rows_sharing_key(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Keep the rows whose ``key``, a non-null 64-bit integer, is also that of another row.
+
+    This takes one shuffle. Hot keys are known to be shared, so their rows are not brought together.
+    """
+    hot_keys = _as_broadcast(_hot_keys(df, [key], rows_per_task), df)
+    marked = df.join(hot_keys, F.xxhash64(key) == F.col("_hot_key"), "left")
+    salted = marked.select(*df.columns, (F.spark_partition_id() % F.col("_n_salts")).alias("_salt"))
+    counted = salted.withColumn("_n_rows", F.count("*").over(Window.partitionBy(key, "_salt")))
+    return counted.where("_n_rows > 1 OR _salt IS NOT NULL").select(df.columns)
+
+
 def repeat_rows(df: DataFrame, count: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Repeat each row as often as its ``count`` column says, a large count in several tasks."""
     starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(rows_per_task))
@@ -85,3 +96,11 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_task: int) -> list
         .orderBy(F.desc("n_tasks"))
         .take(MAX_HOT_KEYS)
     )
+
+
+def _as_broadcast(hot: Sequence[Row], like: DataFrame) -> DataFrame:
+    """The result of :func:`_hot_keys` as a table, handed to the JVM as a single literal."""
+    text = F.lit(json.dumps([row.asDict() for row in hot]))
+    rows = F.inline(F.from_json(text, "array<struct<key: long, n_tasks: long>>"))
+    table = like.sparkSession.range(0, 1, numPartitions=1).select(rows)
+    return F.broadcast(table.toDF("_hot_key", "_n_salts"))

@@ -50,6 +50,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def remove(spark: SparkSession, uri: str) -> None:
+    """Remove a scratch folder. This is only for folders that the same run has made."""
+    fs, path = _resolve(spark, uri)
+    fs.delete(path, True)
+
+
 def write_note(spark: SparkSession, uri: str, text: str) -> None:
     """Store one short line of text."""
     fs, path = _resolve(spark, uri)

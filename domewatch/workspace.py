@@ -3,11 +3,21 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from domewatch.session import temporary_settings
+from domewatch.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is stored nothing is recomputed from the shuffles behind it, so their files can go.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder the cluster names for intermediate data.
@@ -36,6 +46,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Unlike ``checkpoint()``, the copy can be read column by column, and Spark knows its true size
     rather than an estimate that multiplies with every join of an iteration.
     """
-    path = new_folder(df.sparkSession, "step")
-    df.write.parquet(path)
+    return _stored(df, new_folder(df.sparkSession, "step"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like :func:`cut_lineage` whose tables last only for the block.
+
+    They are kept in a new folder of their own, and nothing but that folder is removed.
+    """
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda df: _stored(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        filesystem.remove(spark, folder)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    with temporary_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
