@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from domewatch.catalog import named_queries
 from domewatch.jobs import archive, cluster_check, load, monitoring
+from domewatch.jobs.history import FrameHistory
 from domewatch.operators.monitor import usage_report
 from domewatch.operators.readings import DEFAULT_INTERVAL_S
 from domewatch.schemas import TABLES
@@ -17,7 +18,7 @@ from domewatch.session import build_session
 from domewatch.sources.files import parquet_scan, parquet_sink
 from domewatch.sources.tables import read_table, stream_table
 from domewatch.streaming import alerts, deliveries, disks, integers, monitor
-from domewatch.streaming.job import Retention, StreamJob
+from domewatch.streaming.job import PERIOD_S, StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,7 @@ Args = argparse.Namespace
 
 STREAMS = (
     "usage",
+    "status-lines",
     "latest-status",
     "sliding-load",
     "band-changes",
@@ -53,19 +55,37 @@ def run_publish(spark: SparkSession, args: Args) -> None:
 
 def run_reconcile(spark: SparkSession, args: Args) -> None:
     """Check that the three outputs of a load account for its source, and fail if not."""
-    n_source = load.read_source(spark, args.source).count()
+    n_source = load.count_source(spark, args.source)
     load.reconcile(spark, load.Outputs(args.target, args.name), n_source).show()
 
 
 def run_create_archive(spark: SparkSession, args: Args) -> None:
     """Store the observations table as an archive that deliveries can be merged into."""
-    archive.create_archive(read_table(spark, args.data_dir, "observations"), args.target)
+    archive.Archive(spark, args.target).create(read_table(spark, args.data_dir, "observations"))
 
 
 def run_merge(spark: SparkSession, args: Args) -> None:
     """Merge the observation_lines table into the archive at the target."""
     lines = read_table(spark, args.data_dir, "observation_lines")
-    archive.merge_deliveries(archive.archive_table(spark, args.target), lines, args.quarantine)
+    archive.Archive(spark, args.target).merge_deliveries(lines, args.quarantine)
+
+
+def run_compact_archive(spark: SparkSession, args: Args) -> None:
+    """Rewrite the archive's months without the rows that merges have superseded."""
+    archive.Archive(spark, args.target).compact()
+
+
+def run_add_history(spark: SparkSession, args: Args) -> None:
+    """Add the observation_lines table to the history of frames, starting it from observations."""
+    history = FrameHistory(spark, args.target)
+    history.start(read_table(spark, args.data_dir, "observations"))
+    history.add_deliveries(read_table(spark, args.data_dir, "observation_lines"))
+
+
+def run_archive_as_of(spark: SparkSession, args: Args) -> None:
+    """Write the frames as they stood after a delivery, from their history."""
+    frames = FrameHistory(spark, args.history).as_of(args.file_no)
+    log.info("%d rows written to %s", parquet_sink(frames, args.target), args.target)
 
 
 def run_publish_months(spark: SparkSession, args: Args) -> None:
@@ -104,32 +124,46 @@ def run_query(spark: SparkSession, args: Args) -> None:
 
 def run_stream(spark: SparkSession, args: Args) -> None:
     """Run a stream over the files that land in a folder, resuming where it last stopped."""
-    if _stream_job(spark, args).run(args.every):
-        raise SystemExit("Some rows were later than --lateness allows and are not in the result")
+    job = _stream_job(spark, args)
+    job.run(args.every)
+    if args.compact:
+        job.compact()
+    if args.output:
+        log.info("%d rows written to %s", parquet_sink(job.read(), args.output), args.output)
+
+
+def run_raise_alerts(spark: SparkSession, args: Args) -> None:
+    """Raise the last alerts of a stopped silence-alerts stream, once polling itself has ended."""
+    alerts.raise_pending_alerts(spark, args.target)
 
 
 def _stream_job(spark: SparkSession, args: Args) -> StreamJob:
-    target, interval, retention = args.target, args.interval, Retention(args.lateness, args.period)
+    target, interval, period = args.target, args.interval, args.period
 
     def arriving(table: str = "usage_samples") -> DataFrame:
         return stream_table(spark, args.inbox, TABLES[table])
 
+    def roster() -> DataFrame:
+        if not args.data_dir:
+            raise SystemExit(f"The {args.stream} stream needs --data-dir for its host lists")
+        return _roster(spark, args).persist()
+
     match args.stream:
         case "usage":
-            if not args.data_dir:
-                raise SystemExit("The usage stream needs --data-dir for its host lists")
-            roster = _roster(spark, args)
-            return monitor.usage_stream(arriving(), roster, target, interval, retention)
+            return monitor.usage_stream(arriving(), roster(), target, interval, period)
+        case "status-lines":
+            replies = arriving("usage_replies")
+            return monitor.status_line_stream(replies, roster(), target, interval, period)
         case "latest-status":
             return monitor.latest_status_stream(arriving(), target, interval)
         case "sliding-load":
-            return monitor.sliding_load_stream(arriving(), target, interval, retention)
+            return monitor.sliding_load_stream(arriving(), target, interval, period)
         case "band-changes":
-            return alerts.band_change_stream(arriving(), target, interval, retention)
+            return alerts.band_change_stream(arriving(), target, interval, period)
         case "silence-alerts":
-            return alerts.silence_alert_stream(arriving(), target, interval, retention)
+            return alerts.silence_alert_stream(arriving(), target, interval, period)
         case "disk-pairs":
-            return disks.disk_pairing_stream(arriving("disk_reports"), target, retention)
+            return disks.disk_pairing_stream(arriving("disk_reports"), target, period)
         case "running-squares":
             return integers.running_squares_stream(arriving("integer_values"), target)
         case "ingest":
@@ -144,32 +178,26 @@ def _roster(spark: SparkSession, args: Args) -> DataFrame:
     return monitoring.read_roster(spark, args.data_dir, report_to=args.target)
 
 
-def _seconds_or_forever(text: str) -> int | None:
-    return None if text == "forever" else int(text)
-
-
 _ARGUMENTS = {
     "source": {"help": "URI of the headerless CSV: a file, a folder or a pattern"},
     "target": {"help": "URI of the folder to write to"},
     "name": {"help": "name of the dataset, from which its outputs are named"},
     "data_dir": {"help": "URI of the folder that holds the tables as NAME.parquet"},
     "quarantine": {"help": "URI for the lines that cannot be merged"},
+    "history": {"help": "URI of the history of frames"},
+    "file_no": {"type": int, "help": "number of the last delivery that counts"},
     "inbox": {"help": "URI of the folder in which new files land"},
     "stream": {"choices": STREAMS},
     "query": {"choices": list(named_queries()), "metavar": "query", "help": "one of those below"},
-    "--data-dir": {"help": "URI of the folder with the host lists, for the usage stream"},
+    "--data-dir": {"help": "URI of the folder with the host lists, for usage and status-lines"},
     "--output": {"help": "URI to write the whole result to, as Parquet"},
     "--month": {"help": "replace only this month, given as YYYY-MM"},
     "--stop": {"type": int, "default": cluster_check.DEFAULT_STOP, "help": "end of the range"},
     "--slices": {"type": int, "default": cluster_check.DEFAULT_SLICES, "help": "number of tasks"},
     "--interval": {"type": int, "default": DEFAULT_INTERVAL_S, "help": "seconds between polls"},
     "--every": {"type": int, "help": "keep running, with a batch every so many seconds"},
-    "--lateness": {
-        "type": _seconds_or_forever,
-        "default": Retention.lateness_s,
-        "help": "seconds by which a row may be late, or 'forever'",
-    },
-    "--period": {"type": int, "default": Retention.period_s, "help": "seconds per result folder"},
+    "--period": {"type": int, "default": PERIOD_S, "help": "seconds per result folder"},
+    "--compact": {"action": "store_true", "help": "afterwards, leave one stored row per key"},
 }
 
 
@@ -196,12 +224,16 @@ def build_parser() -> argparse.ArgumentParser:
     add("reconcile", run_reconcile, "source target name")
     add("create-archive", run_create_archive, "data_dir target")
     add("merge", run_merge, "data_dir target quarantine")
+    add("compact-archive", run_compact_archive, "target")
+    add("add-history", run_add_history, "data_dir target")
+    add("archive-as-of", run_archive_as_of, "history file_no target")
     add("publish-months", run_publish_months, "data_dir target --month")
     add("sum-of-squares", run_sum_of_squares, "--stop --slices")
     add("usage-report", run_usage_report, "data_dir target --interval")
     add("status-lines", run_status_lines, "data_dir target --interval")
-    stream_options = "--data-dir --interval --every --lateness --period"
+    stream_options = "--data-dir --interval --every --period --compact --output"
     add("stream", run_stream, f"stream inbox target {stream_options}")
+    add("raise-alerts", run_raise_alerts, "target")
     add("query", run_query, "query data_dir --output", epilog=queries)
     return parser
 

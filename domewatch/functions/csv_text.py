@@ -7,12 +7,13 @@ from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from domewatch.functions.text import matches
 from domewatch.schemas import OBSERVATION_COLUMNS, RAW_OBSERVATIONS
 
-# Surplus fields are dropped, but the parser aborts on a line with more than this many.
-CSV_READ_OPTIONS = {"maxColumns": "250000"}
+# Spark's parser aborts on a line with more fields than this, even if they are to be dropped.
+_PARSER_MAX_FIELDS = 20_480
 
 N_FIELDS = len(OBSERVATION_COLUMNS)
 HEADER_LINE = ",".join(OBSERVATION_COLUMNS)
@@ -20,6 +21,7 @@ HEADER_LINE = ",".join(OBSERVATION_COLUMNS)
 INSIDE_QUOTES = r'(?:[^"\\]++|\\(?s:.))*+'
 _QUOTED = f'"{INSIDE_QUOTES}"'
 PROPER_FIELD = f'(?>{_QUOTED}|[^,"]*+)'
+_ANY_FIELD = f'(?>{_QUOTED}|(?!"))[^,]*+'
 _NOT_EMPTY = r'(?!(?:"")?(?:,|\z))'
 
 
@@ -35,6 +37,9 @@ def field_count(line: Column) -> Column:
     return F.when(matches(line, f"{PROPER_FIELD}(?:,{PROPER_FIELD})*+"), separators + 1)
 
 
-def parse_record(line: Column) -> Column:
-    """Bind a line to the observation columns just as reading it from a CSV file does."""
-    return F.from_csv(line, RAW_OBSERVATIONS.simpleString(), CSV_READ_OPTIONS)
+def parse_record(line: Column, schema: StructType | str = RAW_OBSERVATIONS) -> Column:
+    """Bind a line's fields to the columns of ``schema``, however many surplus fields it has."""
+    layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    wanted = F.regexp_replace(line, rf"(?s)\A((?:{_ANY_FIELD},){{{len(layout)}}}).*", "$1")
+    narrow = F.when(F.octet_length(line) < _PARSER_MAX_FIELDS, line).otherwise(wanted)
+    return F.from_csv(narrow, layout.toDDL())

@@ -11,10 +11,6 @@ MINUTE_S = 60
 HOUR_S = 3_600
 DAY_S = 86_400
 
-# A watermark starts at 1970, and would drop the rows of a host whose clock was never set. Event
-# time therefore runs exactly 2,000 years ahead, which also shows in a stream's progress reports.
-EVENT_TIME_SHIFT_S = 730_485 * DAY_S
-
 _YEAR_ONE_TO_EPOCH_S = 62_135_596_800
 
 
@@ -60,19 +56,3 @@ def floor_time(ts: Column, width_s: int) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, with their fraction."""
     return (end - start).cast("decimal(18,6)").cast("double")
-
-
-def to_event_time(ts: Column) -> Column:
-    """A clock time as the instant that streams go by, :data:`EVENT_TIME_SHIFT_S` later."""
-    return F.timestamp_seconds(exact_epoch_seconds(ts + seconds(EVENT_TIME_SHIFT_S)))
-
-
-def from_event_time(instant: Column) -> Column:
-    """The clock time of an event time, to the second."""
-    return from_epoch_seconds(F.unix_seconds(instant) - EVENT_TIME_SHIFT_S)
-
-
-def event_window(length_s: int, slide_s: int) -> Column:
-    """Windows over ``event_time`` whose clock times start at multiples of ``slide_s``."""
-    spans = (length_s, slide_s, EVENT_TIME_SHIFT_S % slide_s)
-    return F.window("event_time", *(f"{span} seconds" for span in spans))

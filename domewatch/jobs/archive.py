@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domewatch.operators import deliveries
@@ -11,7 +11,7 @@ from domewatch.operators.skew import spread_join
 from domewatch.schemas import ARCHIVED_OBSERVATIONS, MONTHLY_OBSERVATIONS
 from domewatch.sources.files import parquet_sink, store
 from domewatch.sources.partitioned import PartitionedTable
-from domewatch.workspace import cut_lineage
+from domewatch.workspace import scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -26,48 +26,77 @@ def quarantine_lines(lines: DataFrame, clean_path: str, quarantine_path: str) ->
     return store(deliveries.rejected_lines(lines), quarantine_path)
 
 
-def archive_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The raw archive, by month. ``origin`` says how each row came to be in it."""
-    return PartitionedTable(spark, path, ARCHIVED_OBSERVATIONS, "obs_month")
+class Archive:
+    """The raw archive at ``path``, by month. ``origin`` says how each row came to be in it.
 
-
-def create_archive(observations: DataFrame, path: str) -> PartitionedTable:
-    """Replace the archive at ``path`` with ``observations``."""
-    archive = archive_table(observations.sparkSession, path)
-    archive.overwrite(with_month(observations.withColumn("origin", F.lit("kept"))))
-    return archive
-
-
-def merge_deliveries(archive: PartitionedTable, lines: DataFrame, quarantine_path: str) -> None:
-    """Let the last delivery of each frame replace all of its stored rows, or add it if it is new.
-
-    Only the months that gain or lose a row are rewritten; finding them reads one column of the
-    archive. If the delivered ids are few enough to broadcast, no stored row is shuffled. Lines that
-    cannot be merged are written to ``quarantine_path``.
+    A merge only appends its frames, under a ``merge_no`` above all stored ones. The rows that they
+    supersede are hidden when the archive is read, until :meth:`compact` rewrites their months.
     """
-    n_set_aside = parquet_sink(deliveries.rejected_lines(lines, require_id=True), quarantine_path)
-    log.info("%d lines cannot be merged; see %s", n_set_aside, quarantine_path)
-
-    archive.recover()
-    winners = cut_lineage(with_month(deliveries.latest_frames(lines)))
-    ids = winners.select("dataset_id")
-    locations = archive.read().select("dataset_id", "obs_month")
-    replaced = cut_lineage(spread_join(locations, ids, ["dataset_id"], "left_semi").distinct())
-    touched = archive.partitions_of(replaced.union(winners.select(replaced.columns)))
-    known = replaced.select("dataset_id", F.lit("replaced").alias("origin")).distinct()
-    incoming = winners.join(known, "dataset_id", "left").fillna("inserted", ["origin"])
-    id_bytes = ids.agg(F.sum(F.octet_length("dataset_id") + ROW_OVERHEAD_BYTES)).first()[0]
-
-    def rebuild(stored: DataFrame) -> DataFrame:
-        if id_bytes <= MAX_BROADCAST_BYTES:
-            untouched = stored.join(F.broadcast(ids), "dataset_id", "left_anti")
-            merged = untouched.unionByName(archive.clustered(incoming))
-        else:
-            untouched = spread_join(stored, ids, ["dataset_id"], "left_anti")
-            merged = archive.clustered(untouched.unionByName(incoming))
-        return merged.select(stored.columns)
-
-    archive.merge(touched, rebuild)
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = PartitionedTable(spark, path, ARCHIVED_OBSERVATIONS, "obs_month")
+
+    def create(self, observations: DataFrame) -> None:
+        """Replace the archive with ``observations``."""
+        marks = {"origin": F.lit("kept"), "merge_no": _merge_no(0)}
+        self._table.overwrite(with_month(observations.withColumns(marks)))
+
+    def read(self) -> DataFrame:
+        return _current(self._table.read()).drop("merge_no")
+
+    def merge_deliveries(self, lines: DataFrame, quarantine_path: str) -> None:
+        """Let the last delivery of each frame replace all of its stored rows, or add it if it is new.
+
+        No stored file is rewritten, and three narrow columns are all that is read of them. A frame
+        that the archive was not created with stays ``inserted``, so merging the same lines again,
+        as after a stop, changes nothing. Lines that cannot be merged go to ``quarantine_path``.
+        """
+        n_rejected = parquet_sink(deliveries.rejected_lines(lines, require_id=True), quarantine_path)
+        log.info("%d lines cannot be merged; see %s", n_rejected, quarantine_path)
+
+        self._table.recover()
+        stored = self._table.read()
+        last_merge = stored.where("merge_no > 0").agg(F.max("merge_no")).first()[0] or 0
+        with scratch_tables(lines.sparkSession) as keep:
+            winners = keep(with_month(deliveries.latest_frames(lines)))
+            original = stored.where(F.col("origin") != "inserted").select("dataset_id")
+            replaced = _join_by_id(original, winners.select("dataset_id"), "left_semi").distinct()
+            origins = replaced.withColumn("origin", F.lit("replaced"))
+            merged = winners.join(origins, "dataset_id", "left").fillna("inserted", ["origin"])
+            numbered = merged.withColumn("merge_no", _merge_no(last_merge + 1))
+            self._table.append(numbered.select(stored.columns))
+
+    def compact(self) -> None:
+        """Rewrite the months that hold merged or superseded rows, leaving only current ones."""
+        stored = self._table.read()
+        affected = _join_by_id(stored.select("dataset_id", "obs_month"), _last_merges(stored), "inner")
+        self._table.merge(
+            self._table.partitions_of(affected),
+            lambda rows: self._table.clustered(_current(rows).withColumn("merge_no", _merge_no(0))),
+        )
+
+
+def _merge_no(number: int) -> Column:
+    return F.lit(number).cast("long")
+
+
+def _last_merges(stored: DataFrame) -> DataFrame:
+    """Each merged frame's ``last_merge``. Files without merged rows are skipped by their footers."""
+    merged = stored.where("merge_no > 0").groupBy("dataset_id")
+    return merged.agg(F.max("merge_no").alias("last_merge"))
+
+
+def _current(stored: DataFrame) -> DataFrame:
+    marked = _join_by_id(stored, _last_merges(stored), "left")
+    return marked.where(F.col("merge_no") == F.zeroifnull("last_merge")).select(stored.columns)
+
+
+def _join_by_id(rows: DataFrame, frames: DataFrame, how: str) -> DataFrame:
+    """Join with one row per ``dataset_id``. If those are few enough, ``rows`` are not shuffled."""
+    n_bytes = frames.agg(F.sum(F.octet_length("dataset_id") + ROW_OVERHEAD_BYTES)).first()[0] or 0
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(frames), "dataset_id", how)
+    return spread_join(rows, frames, ["dataset_id"], how)
 
 
 def publish_by_month(

@@ -14,7 +14,7 @@ from domewatch.operators.columns import add_row_id, parse_floats
 from domewatch.operators.quality import compare_outputs
 from domewatch.schemas import PUBLISHED_OBSERVATIONS, RAW_OBSERVATIONS
 from domewatch.sources import filesystem
-from domewatch.sources.files import csv_scan, csv_sink, parquet_scan, parquet_sink
+from domewatch.sources.files import csv_scan, csv_sink, filled_lines, parquet_scan, parquet_sink
 from domewatch.sources.tables import literal_rows
 
 log = logging.getLogger(__name__)
@@ -49,6 +49,11 @@ def read_source(spark: SparkSession, source: str) -> DataFrame:
     return csv_scan(spark, source, RAW_OBSERVATIONS)
 
 
+def count_source(spark: SparkSession, source: str) -> int:
+    """Count the lines that should become rows. No CSV parser takes part, so none can hide a loss."""
+    return filled_lines(spark.read.text(source)).count()
+
+
 def read_published_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a published CSV copy, in which a quoted field may hold line breaks."""
     return csv_scan(spark, path, PUBLISHED_OBSERVATIONS, multiLine=True, lineSep="\n")

@@ -1,8 +1,8 @@
 """Hosts that depart from their cluster's normal CPU use, memory use or reply time.
 
 Everything is built from medians and quartiles, so neither a host's spikes nor the odd hosts
-themselves bend the picture of what is normal. Polls do not say which host is the master, so an idle
-master among busy workers is a finding too; leave its polls out to compare workers only.
+themselves bend the picture of what is normal. A master is expected to be quieter than its workers,
+so it is flagged only for high values.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,9 @@ _ACCURACY = 10_000
 _QUARTILE_IN_SIGMAS = 0.6745
 
 
-def usage_anomalies(samples: DataFrame, score_limit: float = SCORE_LIMIT) -> DataFrame:
+def usage_anomalies(
+    samples: DataFrame, masters: DataFrame, score_limit: float = SCORE_LIMIT
+) -> DataFrame:
     """Score every host that ever replied, late replies included, against its cluster.
 
     For each metric a row has the host's median (``typical_*``), the median of those over the
@@ -36,7 +38,7 @@ def usage_anomalies(samples: DataFrame, score_limit: float = SCORE_LIMIT) -> Dat
 
     A host needs :data:`MIN_READINGS` for a median, and a cluster :data:`MIN_HOSTS` such hosts for
     scores: of two hosts neither can be called the odd one. ``findings`` names the scores beyond
-    ``score_limit``, such as ``cpu_high,latency_high``.
+    ``score_limit``, such as ``cpu_high,latency_high``. ``is_anomaly`` is null without any score.
     """
     columns = [column for column, _ in METRICS.values()]
     hosts = cut_lineage(
@@ -59,12 +61,17 @@ def usage_anomalies(samples: DataFrame, score_limit: float = SCORE_LIMIT) -> Dat
         ]
         findings += [
             F.when(score > score_limit, f"{metric}_high"),
-            F.when(score < -score_limit, f"{metric}_low"),
+            F.when((score < -score_limit) & ~F.col("is_master"), f"{metric}_low"),
         ]
+    marks = masters.select("cluster_id", F.trim("host").alias("host"), F.lit(True).alias("is_master"))
+    is_scored = F.coalesce(*(f"{metric}_score" for metric in METRICS)).isNotNull()
     return (
         spread_join(hosts, clusters, ["cluster_id"])
-        .select(*HOST_KEY, "n_replies", *figures, F.concat_ws(",", *findings).alias("findings"))
-        .withColumn("is_anomaly", F.col("findings") != "")
+        .join(marks, [*HOST_KEY], "left")
+        .fillna(False, ["is_master"])
+        .withColumn("findings", F.concat_ws(",", *findings))
+        .select(*HOST_KEY, "is_master", "n_replies", *figures, "findings")
+        .withColumn("is_anomaly", F.when(is_scored, F.col("findings") != ""))
     )
 
 

@@ -1,79 +1,58 @@
-"""A random forest that tells a frame's category from its set-up.
+"""Back-off count tables that tell a frame's category from its set-up.
 
-Frames come in long runs of one set-up. A single tree stakes such a run on one threshold when its
-exposure was never seen in training; a forest does not.
+A set-up is described from the most telling detail to the least. Each beginning of that description
+is a context, whose rule is its commonest training category. A frame gets the rule of its longest
+well-attested context. Rules are rows of a table, so any number of values and categories fit.
 """
 
-import math
-from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domewatch.functions.values import valid_number, valid_time
-from domewatch.operators.ordered import top_per_key
+from domewatch.operators.skew import spread_join
 from domewatch.workspace import cut_lineage
 
-SETUP_COLUMNS = ("instrument", "obs_type", "obs_nature", "filter", "grism", "grating", "slit")
-MEASURED_COLUMNS = ("exposition_time", "airmass")
+# A rule about more than the obs_type needs this many frames of its category.
+MIN_FRAMES = 3
 
-# The commonest values of a column get a code each, and all rarer ones share the last code.
-CODES_PER_COLUMN = 64
-# Measurements are rounded on a logarithmic scale, to about 12%.
-STEPS_PER_DECADE = 20
-N_TREES = 20
-MAX_DEPTH = 7
-MIN_LEAF_SHARE = 0.0005
-EXAMPLES_PER_TASK = 20_000
-
-_UNMEASURED = -10_000.0
-_FEATURES = [f"_{name}" for name in (*SETUP_COLUMNS, *MEASURED_COLUMNS)]
-
-Vocabulary = dict[str, list[str | None]]
+_DETAILS = ("filter", "grism", "grating", "slit")
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    vocabulary: Vocabulary
-    forest: RandomForestClassificationModel
+    rules: DataFrame
+    """The ``predicted`` category of each ``context``."""
 
     def predict(self, observations: DataFrame) -> DataFrame:
-        """Add ``predicted``, always a category seen in training. This shuffles nothing."""
-        scored = self.forest.transform(_encoded(_with_steps(observations), self.vocabulary))
-        predicted = F.lit(self.vocabulary["category"])[F.col("prediction").cast("int")]
-        return scored.select(*observations.columns, predicted.alias("predicted"))
-
-
-def train_category_model(observations: DataFrame) -> CategoryModel | None:
-    """Learn from all frames that have a category; ``None`` if there are none.
-
-    Frames with the same set-up and category become one weighted example, so the many passes of
-    training run over a table that hardly grows with the archive.
-    """
-    examples = cut_lineage(
-        _with_steps(observations.where(F.col("category").isNotNull()))
-        .groupBy("category", *SETUP_COLUMNS, *(f"_{name}" for name in MEASURED_COLUMNS))
-        .agg(F.count("*").alias("weight"))
-    )
-    vocabulary = _vocabulary(examples)
-    if not vocabulary:
-        return None
-    learner = RandomForestClassifier(
-        numTrees=N_TREES,
-        featureSubsetStrategy="0.5",
-        weightCol="weight",
-        impurity="entropy",
-        maxDepth=MAX_DEPTH,
-        maxBins=2 * CODES_PER_COLUMN,
-        minWeightFractionPerNode=MIN_LEAF_SHARE,
-        seed=0,
+        """Add ``predicted``: a category seen in training, or null if none was."""
+        described = observations.withColumn("_setup", _setup())
+        contexts = described.select("_setup").distinct().select("_setup", _contexts())
+        predictions = (
+            spread_join(contexts, self.rules, ["context"])
+            .groupBy("_setup")
+            .agg(F.max_by("predicted", F.size("context")).alias("predicted"))
+        )
+        predicted = spread_join(described, predictions, ["_setup"], "left")
+        return predicted.select(*observations.columns, "predicted")
+
+
+def train_category_model(observations: DataFrame) -> CategoryModel:
+    """Count all frames that have a category. Of equally common categories the first wins."""
+    commonest = F.min_by("category", F.struct(-F.col("n_frames"), "category"))
+    rules = (
+        observations.where(F.col("category").isNotNull())
+        .groupBy(_setup().alias("_setup"), "category")
+        .count()
+        .select(_contexts(), "category", "count")
+        .groupBy("context", "category")
+        .agg(F.sum("count").alias("n_frames"))
+        .groupBy("context")
+        .agg(commonest.alias("predicted"), F.max("n_frames").alias("support"))
+        .where((F.size("context") <= 1) | (F.col("support") >= MIN_FRAMES))
     )
-    label = _code("category", vocabulary["category"], "label")
-    labelled = _encoded(_in_fixed_order(examples), vocabulary).select("*", label)
-    return CategoryModel(vocabulary, learner.fit(labelled))
+    return CategoryModel(cut_lineage(rules.drop("support")))
 
 
 def predict_categories(observations: DataFrame, train_before: str = "2024-01-01") -> DataFrame:
@@ -81,54 +60,25 @@ def predict_categories(observations: DataFrame, train_before: str = "2024-01-01"
     is_early = valid_time(F.col("obs_timestamp")) < F.lit(train_before).cast("timestamp_ntz")
     is_training = F.coalesce(F.col("category").isNotNull() & is_early, F.lit(False))
     model = train_category_model(observations.where(is_training))
-    others = observations.where(~is_training)
-    if model is None:
-        return others.withColumn("predicted", F.lit(None).cast("string"))
-    return model.predict(others)
-
-
-def _with_steps(observations: DataFrame) -> DataFrame:
-    def step(name: str) -> Column:
-        rounded = F.rint(F.log10(valid_number(F.col(name))) * STEPS_PER_DECADE)
-        return F.coalesce(rounded, F.lit(_UNMEASURED))
-
-    return observations.withColumns({f"_{name}": step(name) for name in MEASURED_COLUMNS})
-
-
-def _in_fixed_order(examples: DataFrame) -> DataFrame:
-    """The forest draws examples by their place, so fixing that makes training repeatable."""
-    n_tasks = math.ceil(examples.count() / EXAMPLES_PER_TASK)
-    return examples.repartition(n_tasks, *examples.columns).sortWithinPartitions(*examples.columns)
-
-
-def _vocabulary(examples: DataFrame) -> Vocabulary:
-    """The at most :data:`CODES_PER_COLUMN` commonest values of each text column, null included."""
-    counts = (
-        examples.unpivot("weight", ["category", *SETUP_COLUMNS], "name", "value")
-        .groupBy("name", "value")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    commonest = top_per_key(counts, ["name"], [F.desc("weight"), "value"], CODES_PER_COLUMN)
-    vocabulary = defaultdict(list)
-    for row in sorted(commonest.collect(), key=lambda row: row["place"]):
-        vocabulary[row["name"]].append(row["value"])
-    return dict(vocabulary)
-
-
-def _code(name: str, values: list[str | None], alias: str) -> Column:
-    """The value's place in ``values``, marked for MLlib as having no order."""
-    last = len(values) - 1
-    place = F.array_position(F.lit(values).cast("array<string>"), F.col(name)) - 1
-    code = (
-        F.when(F.col(name).isNull(), values.index(None) if None in values else last)
-        .when(place < 0, last)
-        .otherwise(place)
+    return model.predict(observations.where(~is_training))
+
+
+def _setup() -> Column:
+    """The exposure comes three times, in ever finer steps of its logarithm."""
+    decades = F.log10(valid_number(F.col("exposition_time")))
+    details = (
+        F.col("obs_type"),
+        F.floor((decades + 1) / 2),
+        valid_number(F.col("airmass")) >= 1,
+        F.floor(decades * 2),
+        F.col("obs_nature"),
+        F.col("instrument"),
+        F.floor(decades * 10),
+        *map(F.col, _DETAILS),
     )
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(values)}}
-    return code.cast("double").alias(alias, metadata=nominal)
+    return F.array(*(detail.cast("string") for detail in details))
 
 
-def _encoded(df: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    codes = (_code(name, vocabulary[name], f"_{name}") for name in SETUP_COLUMNS)
-    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    return assembler.transform(df.select("*", *codes))
+def _contexts() -> Column:
+    lengths = F.sequence(F.lit(0), F.size("_setup"))
+    return F.explode(F.transform(lengths, lambda n: F.slice("_setup", 1, n))).alias("context")

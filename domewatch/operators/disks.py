@@ -181,7 +181,7 @@ def missed_cleanups(reports: DataFrame, roster: DataFrame) -> DataFrame:
     """Per listed worker: its cluster's cleanups that reached it wholly, partly or not at all.
 
     A cleanup is complete on a worker that has a listing of both phases. Missed ones follow from
-    counts, so workers are never paired with cleanups.
+    counts, so workers are never paired with cleanups. A cluster that was never cleaned has zeros.
     """
     phased = reports.where(F.col("phase").isin(*PHASES))
     runs = phased.groupBy("cluster_id").agg(F.count_distinct("run_id").alias("n_runs"))
@@ -201,8 +201,8 @@ def missed_cleanups(reports: DataFrame, roster: DataFrame) -> DataFrame:
     )
     workers = listed_hosts(roster.where(F.col("role") == "worker"))
     return (
-        spread_join(workers, runs, ["cluster_id"])
+        spread_join(workers, runs, ["cluster_id"], "left")
         .join(visits, [*HOST_KEY], "left")
-        .fillna(0, ["n_complete", "n_partial"])
+        .fillna(0, ["n_runs", "n_complete", "n_partial"])
         .withColumn("n_missed", F.col("n_runs") - F.col("n_complete") - F.col("n_partial"))
     )

@@ -20,6 +20,7 @@ MAX_PAUSE_S = 300
 
 ENTRIES_PER_DEAL = 16
 MAX_SHARDS = 4096
+MAX_BROADCAST_CLUSTERS = 1_000_000
 
 
 def tick_of_sample(interval_s: int) -> Column:
@@ -53,10 +54,17 @@ def latest_status(samples: DataFrame, interval_s: int = DEFAULT_INTERVAL_S) -> D
 
 def tick_snapshot(samples: DataFrame, interval_s: int = DEFAULT_INTERVAL_S) -> DataFrame:
     """One reading per host and tick: the newest timely sample, even if it is unreadable."""
-    return _newest_per_tick(timely_readings(samples, interval_s), interval_s)
+    return newest_per_tick(timely_readings(samples, interval_s), interval_s)
 
 
-def _newest_per_tick(measured: DataFrame, interval_s: int) -> DataFrame:
+def reply_snapshot(replies: DataFrame, interval_s: int = DEFAULT_INTERVAL_S) -> DataFrame:
+    """The same from hosts' short replies, where a missed deadline leaves an empty text."""
+    received = replies.where(F.col("reply_text").rlike(r"\S"))
+    parsed = readings.parse_usage(received, "reply_text").withColumnRenamed("reply_id", "sample_id")
+    return newest_per_tick(parsed, interval_s)
+
+
+def newest_per_tick(measured: DataFrame, interval_s: int) -> DataFrame:
     return (
         measured.groupBy(*HOST_KEY, tick_of_sample(interval_s))
         .agg(latest_reading().alias("reading"))
@@ -148,10 +156,8 @@ def usage_report(
 def reply_report(
     replies: DataFrame, roster: DataFrame, interval_s: int = DEFAULT_INTERVAL_S
 ) -> DataFrame:
-    """The same report from hosts' short replies, where a missed deadline leaves an empty text."""
-    received = replies.where(F.col("reply_text").rlike(r"\S"))
-    parsed = readings.parse_usage(received, "reply_text").withColumnRenamed("reply_id", "sample_id")
-    snapshot, spans = _newest_per_tick(parsed, interval_s), watched_spans(replies, interval_s)
+    """The same report from hosts' short replies."""
+    snapshot, spans = reply_snapshot(replies, interval_s), watched_spans(replies, interval_s)
     return _banded_cells(fill_missing_hosts(snapshot, roster, interval_s, spans))
 
 
@@ -171,6 +177,23 @@ def status_line(report: DataFrame) -> DataFrame:
     return readings.format_usage(report).groupBy("cluster_id", "tick").agg(line)
 
 
+def current_lines(
+    samples: DataFrame, roster: DataFrame, interval_s: int = DEFAULT_INTERVAL_S
+) -> DataFrame:
+    """The status line of each cluster's last tick, which is found from two columns.
+
+    Unless the clusters are too many to broadcast, the texts of no other tick are parsed.
+    """
+    ticks = samples.select("cluster_id", tick_of_sample(interval_s))
+    last = cut_lineage(ticks.groupBy("cluster_id").agg(F.max("tick_s").alias("tick_s")))
+    if last.count() <= MAX_BROADCAST_CLUSTERS:
+        ticked = samples.select("*", tick_of_sample(interval_s))
+        samples = ticked.join(F.broadcast(last), last.columns, "left_semi").drop("tick_s")
+    snapshot = tick_snapshot(samples, interval_s)
+    cells = fill_missing_hosts(snapshot, roster, interval_s, single_ticks(last))
+    return status_line(cells.select("*", tick_time()))
+
+
 def latest_lines(lines: DataFrame) -> DataFrame:
     """The newest status line of each cluster."""
     newest = F.max(F.struct("tick", "status_line")).alias("newest")

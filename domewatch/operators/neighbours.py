@@ -1,4 +1,4 @@
-"""Exact neighbour search on the sky that never forms all pairs of a crowded spot.
+"""Exact neighbour search on the sky that never shuffles all pairs of a crowded spot.
 
 Positions are unit vectors in column ``point``, binned into cubic cells. A source is compared with
 individual targets only in cells that hold few of them. A crowded cell is decided whole by the box
@@ -18,6 +18,7 @@ from domewatch.operators.skew import shuffle_width, spread_join
 from domewatch.workspace import cut_lineage
 
 TARGETS_PER_CELL = 256
+SOURCES_PER_LIST = 1024
 
 _AXES = ("x", "y", "z")
 _CELL_KEY = ("scope", "cell")
@@ -162,14 +163,31 @@ def _all_levels(levels: list[tuple[DataFrame, DataFrame]]) -> list[DataFrame]:
 
 
 def _compare(few_targets: DataFrame, candidates: DataFrame, chord: float) -> DataFrame:
-    """The distinct labels in reach of each target, for cells that hold few targets."""
-    offsets = (F.col(f"point.{axis}") - F.col(f"source.{axis}") for axis in _AXES)
-    return (
-        spread_join(candidates, few_targets, _LEVEL_KEY)
-        .where(_squared_length(offsets) <= chord**2)
-        .select("scope", "point", "label")
-        .distinct()
+    """The distinct labels in reach of each target, for cells that hold few targets.
+
+    A target meets all sources of a label as one list. So no label comes twice, and the result can be
+    aggregated before any shuffle. Only labels with too many sources for a list need a ``distinct``.
+    """
+
+    def is_near(source: Column) -> Column:
+        return _squared_length(F.col("point")[a] - source[a] for a in _AXES) <= chord**2
+
+    label_key, result = [*_LEVEL_KEY, "label"], ["scope", "point", "label"]
+    sizes = candidates.groupBy(label_key).count()
+    long = cut_lineage(sizes.where(F.col("count") > SOURCES_PER_LIST).drop("count"))
+    has_long = not long.isEmpty()
+    listed = spread_join(candidates, long, label_key, "left_anti") if has_long else candidates
+    lists = listed.groupBy(label_key).agg(F.collect_list("source").alias("sources"))
+    any_near = F.when(F.size("sources") == 1, is_near(F.col("sources")[0])).otherwise(
+        F.exists("sources", is_near)
     )
+    spread = cut_lineage(lists.repartition(shuffle_width(lists), *label_key))
+    reached = spread_join(spread, few_targets, _LEVEL_KEY).where(any_near).select(result)
+    if not has_long:
+        return reached
+    others = spread_join(candidates, long, label_key, "left_semi")
+    pairs = spread_join(others, few_targets, _LEVEL_KEY).where(is_near(F.col("source")))
+    return reached.union(pairs.select(result).distinct())
 
 
 def _squared_length(offsets: Iterable[Column]) -> Column:

@@ -4,7 +4,7 @@ Each operator cuts a key's rows into blocks of the order. Rows are sorted only w
 what passes along the key is a summary of one or two rows per block.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,20 +36,39 @@ def with_preceding(
     ``max``, ``min`` and ``sum`` do. The greatest struct that starts with the order columns is the
     previous row, so this also serves as ``lag``.
     """
-    rows = df.withColumns({"_block": block, "_value": value, "_is_row": F.lit(True)})
+    return with_all_preceding(
+        df, {name: value}, keys=keys, order=order, block=block, aggregate=aggregate
+    )
+
+
+def with_all_preceding(
+    df: DataFrame,
+    values: Mapping[str, Column],
+    *,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    block: Column,
+    aggregate: Callable[[str], Column] = F.max,
+) -> DataFrame:
+    """:func:`with_preceding` for several named ``values`` at the cost of one."""
+    inputs = {name: f"_value_{number}" for number, name in enumerate(values)}
+    rows = df.withColumns(
+        {"_block": block, "_is_row": F.lit(True), **{inputs[name]: values[name] for name in values}}
+    )
+    earlier_blocks = _earlier_rows(keys, ["_block"])
     carried_in = (
         rows.groupBy(*keys, "_block")
-        .agg(aggregate("_value").alias("_value"))
-        .withColumn("_value", aggregate("_value").over(_earlier_rows(keys, ["_block"])))
+        .agg(*(aggregate(value).alias(value) for value in inputs.values()))
+        .withColumns({value: aggregate(value).over(earlier_blocks) for value in inputs.values()})
         .withColumn("_is_row", F.lit(False))
     )
     within_block = _earlier_rows([*keys, "_block"], ["_is_row", *order])
     return (
         rows.unionByName(carried_in, allowMissingColumns=True)
         .repartition(*keys, "_block")
-        .withColumn(name, aggregate("_value").over(within_block))
+        .withColumns({name: aggregate(value).over(within_block) for name, value in inputs.items()})
         .where("_is_row")
-        .drop("_block", "_value", "_is_row")
+        .drop("_block", "_is_row", *inputs.values())
     )
 
 

@@ -89,17 +89,22 @@ def key_conflicts(df: DataFrame, key: str = "dataset_id") -> DataFrame:
 def inconsistent_frames(observations: DataFrame) -> DataFrame:
     """One row per frame and ``rule`` that its fields, each valid alone, break together.
 
-    The Julian day must agree with the start time, and the airmass with the mount's elevation.
+    The Julian day must agree with the start time, and the airmass with the mount's elevation. A
+    negative number marks a value as unmeasured, and contradicts nothing.
     """
     start = F.col("observed_at")
-    days_apart = F.col("obs_mjd") - MJD_OF_1970 - exact_epoch_seconds(start).cast("double") / DAY_S
+    mjd, airmass, shortest, longest = (
+        F.when(F.col(name) >= 0, F.col(name))
+        for name in ("obs_mjd", "airmass", "filter_lambda_min", "filter_lambda_max")
+    )
+    days_apart = mjd - MJD_OF_1970 - exact_epoch_seconds(start).cast("double") / DAY_S
     elevation = F.radians(valid_number(word(F.col("position"), 2)))
     broken = {
         "mjd_disagrees": F.abs(days_apart) * DAY_S > MJD_TOLERANCE_S,
-        "airmass_disagrees": F.abs(F.col("airmass") * F.sin(elevation) - 1) > AIRMASS_TOLERANCE,
+        "airmass_disagrees": F.abs(airmass * F.sin(elevation) - 1) > AIRMASS_TOLERANCE,
         "released_early": F.col("released_on") < start.cast("date"),
         "template_starts_late": F.col("template_at") > start,
-        "filter_limits_swapped": F.col("filter_lambda_min") > F.col("filter_lambda_max"),
+        "filter_limits_swapped": shortest > longest,
     }
     rules = F.array(*(F.when(condition, rule) for rule, condition in broken.items()))
     return (

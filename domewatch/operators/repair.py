@@ -15,13 +15,11 @@ from domewatch.functions.text import is_blank, matches
 from domewatch.functions.values import DATE_PATTERN, TIME_PATTERN
 from domewatch.operators.columns import compute_once
 from domewatch.operators.deliveries import LINES_PER_BLOCK, is_accepted, with_fields
-from domewatch.operators.ordered import with_preceding
+from domewatch.operators.ordered import with_all_preceding
+from domewatch.operators.skew import spread_join
 from domewatch.schemas import OBSERVATION_COLUMNS
 from domewatch.workspace import cut_lineage
 
-# Lines further than this from the start of a record are reported on their own.
-MAX_RECORD_LINES = 200
-
 # (column that takes up a shift, landmark column after it, shape of the landmark). A team's
 # pieces start with an initial, so its landmark is the first field that does not.
 _LANDMARKS = (
@@ -36,6 +34,7 @@ _LANDMARKS = (
 # Inside quotes, only a quote before a comma or the end of the text closes the field.
 _LENIENT_INSIDE = r'(?:[^"\\]++|\\.?|""|"(?!,|\z))*+'
 _LENIENT_FIELD = rf'(?s),("{_LENIENT_INSIDE}"?|[^,]*+)'
+_LEAVES_FIELD_OPEN = f'(?s)(?:(?>"{_LENIENT_INSIDE}"|(?!")[^,]*+),)*+"{_LENIENT_INSIDE}'
 _ENDS_IN_OPEN_QUOTE = f'(?:{PROPER_FIELD},)*+"{INSIDE_QUOTES}'
 _STARTS_LIKE_FRAME = (
     rf"\A{PROPER_FIELD},(?: *{RA_PATTERN} *,|(?:{PROPER_FIELD},){{2}} *{DATE_PATTERN}[ T])"
@@ -73,56 +72,94 @@ def rejoin_lines(damaged: DataFrame) -> DataFrame:
 
     A line that starts a record takes the fewest directly following lines that make it a full one,
     and none if there are no such lines. So a line that was cut never swallows its neighbour.
+
+    Each line is read on its own. Only the state of the quotes and the count of fields pass along the
+    lines, so a record may have any number of them, and no other lines are ever gathered.
     """
-    line, number = F.col("line_text"), F.col("line_no")
-    opens_quote = matches(line, _ENDS_IN_OPEN_QUOTE) & ~line.startswith('",')
-    is_header = line == csv_text.HEADER_LINE
-    own_start = F.when(opens_quote | line.rlike(_STARTS_LIKE_FRAME) | is_header, number)
-    marked = with_preceding(
-        damaged.withColumn("own_start", own_start),
-        "earlier_start",
-        F.col("own_start"),
-        keys=["file_no"],
-        order=["line_no"],
-        block=F.floor(number / LINES_PER_BLOCK),
+    number = F.col("line_no")
+    lines = cut_lineage(_in_context(cut_lineage(_both_readings(damaged))))
+    placed = spread_join(lines, _record_ends(lines), ["file_no", "start"], "left")
+    starts = placed.where(number <= F.col("end")).select("file_no", "line_no", "start")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    return (
+        damaged.join(starts, ["file_no", "line_no"], "left")
+        .groupBy("file_no", F.coalesce("start", number).alias("start"))
+        .agg(
+            F.count("*").cast("int").alias("n_lines"),
+            F.array_join(in_order, "\n").alias("damaged_text"),
+        )
+        .withColumnRenamed("start", "line_no")
     )
-    start = F.coalesce("own_start", "earlier_start")
-    groups = marked.groupBy(
-        "file_no", F.when(number - start < MAX_RECORD_LINES, start).otherwise(number).alias("start")
-    ).agg(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("parts"))
 
-    parts, taken = F.col("parts"), F.col("n_taken")
 
-    def joined(count: Column) -> Column:
-        return F.array_join(F.slice(parts["line_text"], 1, count), "\n")
+def _along_lines(*keys: str) -> dict:
+    return {"keys": keys, "order": ["line_no"], "block": F.floor(F.col("line_no") / LINES_PER_BLOCK)}
 
-    def completes_record(part: Column, index: Column) -> Column:
-        is_adjacent = part["line_no"] == F.col("start") + index
-        return is_adjacent & (index > 0) & _is_whole(joined(index + 1), parts[0]["line_text"])
 
-    def record(line_no: Column, n_lines: Column, text: Column) -> Column:
+def _both_readings(damaged: DataFrame) -> DataFrame:
+    """What each line adds to a record if it begins ``inside`` quotes, and if ``outside``."""
+    line = F.col("line_text")
+    opens_quote = matches(line, _ENDS_IN_OPEN_QUOTE) & ~line.startswith('",')
+    is_start = opens_quote | line.rlike(_STARTS_LIKE_FRAME) | (line == csv_text.HEADER_LINE)
+
+    def reading(field_so_far: str) -> Column:
+        text = F.when(F.col("is_start"), line).otherwise(F.concat(F.lit(field_so_far), line))
+        ends_open = matches(text, _ENDS_IN_OPEN_QUOTE)
         return F.struct(
-            line_no.alias("line_no"), n_lines.alias("n_lines"), text.alias("damaged_text")
+            (F.size(_raw_fields(text)) - 1).alias("n_commas"),
+            ends_open.alias("ends_open"),
+            (~ends_open & csv_text.field_count(text).isNull()).alias("is_misquoted"),
+            matches(F.concat(text, F.lit("\n")), _LEAVES_FIELD_OPEN).alias("leaves_open"),
+        )
+
+    return damaged.withColumn("is_start", is_start).select(
+        "file_no", "line_no", "is_start", reading('"').alias("inside"), reading("x").alias("outside")
+    )
+
+
+def _in_context(readings: DataFrame) -> DataFrame:
+    """Each line's ``start``, that ``first`` line's reading, and the ``own`` reading that applies.
+
+    A line either hands on the state of the quotes as it found it, or sets it. So a line begins in
+    the state that was last set.
+    """
+    inside, outside = F.col("inside"), F.col("outside")
+    hands_on = inside["leaves_open"] & ~outside["leaves_open"]
+    own_start = F.when(F.col("is_start"), F.struct("line_no", outside))
+    carried = {"begun": own_start, "set": F.when(~hands_on, F.struct("line_no", inside))}
+    start = F.coalesce(own_start, "begun")
+    return (
+        with_all_preceding(readings, carried, **_along_lines("file_no"))
+        .where(start.isNotNull())
+        .select(
+            "file_no",
+            "line_no",
+            start["line_no"].alias("start"),
+            start["outside"].alias("first"),
+            F.when(F.col("set.inside.leaves_open"), inside).otherwise(outside).alias("own"),
         )
+    )
 
-    left_over = F.transform(
-        F.slice(parts, taken + 1, MAX_RECORD_LINES),
-        lambda part: record(part["line_no"], F.lit(1), part["line_text"]),
+
+def _record_ends(lines: DataFrame) -> DataFrame:
+    """The ``end`` of each record of several lines. Surplus fields pass only if quotes prove a join."""
+    amounts = {
+        "n_lines": F.lit(1),
+        "n_commas": F.col("own.n_commas"),
+        "n_misquoted": F.col("own.is_misquoted").cast("int"),
+    }
+    n_lines, n_commas, n_misquoted = (F.col(name) + own for name, own in amounts.items())
+    has_all_fields = n_commas + 1 == N_FIELDS
+    is_whole = F.when(
+        F.col("first.ends_open"),
+        ~F.col("own.ends_open") & (has_all_fields | (n_commas >= N_FIELDS) & (n_misquoted == 0)),
+    ).otherwise(has_all_fields & (F.col("first.n_commas") + 1 < N_FIELDS))
+    return (
+        with_all_preceding(lines, amounts, aggregate=F.sum, **_along_lines("file_no", "start"))
+        .where(is_whole & (n_lines == F.col("line_no") - F.col("start") + 1))
+        .groupBy("file_no", "start")
+        .agg(F.min("line_no").alias("end"))
     )
-    first_complete = F.array_position(F.transform(parts, completes_record), True)
-    records = F.array_prepend(left_over, record(F.col("start"), taken, joined(taken)))
-    n_taken = F.greatest(first_complete, F.lit(1)).cast("int")
-    return groups.withColumn("n_taken", n_taken).select("file_no", F.inline(records))
-
-
-def _is_whole(joined: Column, first_line: Column) -> Column:
-    """Whether joined lines are one record. Surplus fields pass only if a quote proves the join."""
-    has_all_fields = F.size(_raw_fields(joined)) == N_FIELDS
-    return F.when(
-        matches(first_line, _ENDS_IN_OPEN_QUOTE),
-        (csv_text.field_count(joined) > N_FIELDS)
-        | (has_all_fields & ~matches(joined, _ENDS_IN_OPEN_QUOTE)),
-    ).otherwise(has_all_fields & (F.size(_raw_fields(first_line)) < N_FIELDS))
 
 
 def _raw_fields(text: Column) -> Column:

@@ -130,11 +130,14 @@ pointed AS (
 ),
 vetted AS (
     SELECT dataset_id, instrument, observed_at,
-        abs((obs_mjd_value - 40587) * 86400 - epoch(observed_at)) > 2 AS mjd_disagrees,
-        abs(airmass_value * sin(radians(elevation)) - 1) > 0.1 AS airmass_disagrees,
+        obs_mjd_value >= 0 AND abs((obs_mjd_value - 40587) * 86400 - epoch(observed_at)) > 2
+            AS mjd_disagrees,
+        airmass_value >= 0 AND abs(airmass_value * sin(radians(elevation)) - 1) > 0.1
+            AS airmass_disagrees,
         released_on < observed_at::DATE AS released_early,
         template_at > observed_at AS template_starts_late,
-        filter_lambda_min_value > filter_lambda_max_value AS filter_limits_swapped
+        filter_lambda_min_value > filter_lambda_max_value AND filter_lambda_max_value >= 0
+            AS filter_limits_swapped
     FROM pointed
 )
 SELECT dataset_id, instrument, observed_at, rule

@@ -85,15 +85,15 @@ MISSED_CLEANUPS = f"""
 WITH {ROSTER},
 phased AS (SELECT * FROM disk_reports WHERE phase IN ('before', 'after')),
 visits AS (
-    SELECT cluster_id, host, count(DISTINCT phase) AS n_phases,
+    SELECT cluster_id, host, run_id, count(DISTINCT phase) AS n_phases,
         max(ts) FILTER (phase = 'after') AS ended_at
-    FROM roster JOIN (SELECT DISTINCT cluster_id, run_id FROM phased) USING (cluster_id)
+    FROM roster LEFT JOIN (SELECT DISTINCT cluster_id, run_id FROM phased) USING (cluster_id)
     LEFT JOIN phased USING (cluster_id, run_id, host)
     WHERE role = 'worker' GROUP BY cluster_id, host, run_id
 )
-SELECT cluster_id, host, count(*) AS n_runs,
+SELECT cluster_id, host, count(run_id) AS n_runs,
     count(*) FILTER (n_phases = 2) AS n_complete, count(*) FILTER (n_phases = 1) AS n_partial,
     max(ended_at) FILTER (n_phases = 2) AS last_cleaned_at,
-    count(*) FILTER (n_phases = 0) AS n_missed
+    count(run_id) FILTER (n_phases = 0) AS n_missed
 FROM visits GROUP BY ALL
 """

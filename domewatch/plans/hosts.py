@@ -126,4 +126,5 @@ def host_load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host scored against its cluster's normal pattern, and flagged if it departs from it."""
-    return anomalies.usage_anomalies(_samples(spark, data_dir))
+    masters = read_table(spark, data_dir, "cluster_masters")
+    return anomalies.usage_anomalies(_samples(spark, data_dir), masters)

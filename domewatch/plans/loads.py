@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from domewatch.functions.values import UNKNOWN_MONTH
 from domewatch.jobs import archive, load
+from domewatch.jobs.history import FrameHistory
 from domewatch.operators import columns, deliveries, repair
 from domewatch.schemas import NUMERIC_COLUMNS, RAW_OBSERVATIONS
 from domewatch.sources.files import parquet_scan, store
@@ -90,9 +91,20 @@ def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive and merge the deliveries into it; returns the merged archive."""
     folder = new_folder(spark, "merge")
-    table = archive.create_archive(_observations(spark, data_dir), f"{folder}/archive")
-    archive.merge_deliveries(table, _lines(spark, data_dir), f"{folder}/quarantine")
-    return table.read().drop("obs_month")
+    stored = archive.Archive(spark, f"{folder}/archive")
+    stored.create(_observations(spark, data_dir))
+    stored.merge_deliveries(_lines(spark, data_dir), f"{folder}/quarantine")
+    return stored.read().drop("obs_month")
+
+
+def frame_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each frame, after adding the earlier and then the later deliveries."""
+    history, lines = FrameHistory(spark, new_folder(spark, "history")), _lines(spark, data_dir)
+    history.start(_observations(spark, data_dir))
+    middle = lines.agg(F.percentile_approx("file_no", 0.5)).first()[0] or 0
+    history.add_deliveries(lines.where(F.col("file_no") <= middle))
+    history.add_deliveries(lines.where(F.col("file_no") > middle))
+    return history.read()
 
 
 def csv_lossless_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,6 +111,34 @@ UNION ALL
 SELECT {COLUMNS}, 'inserted' FROM winners ANTI JOIN observations USING (dataset_id)
 """
 
+_EMPTY_AS_NULL = ", ".join(f"""nullif("{name}", '') AS "{name}" """ for name in OBSERVATION_COLUMNS)
+
+FRAME_HISTORY = f"""
+WITH {DELIVERED},
+originals AS (SELECT DISTINCT {_EMPTY_AS_NULL} FROM observations WHERE dataset_id <> ''),
+sole AS (
+    SELECT dataset_id, [{COLUMNS}] AS original FROM originals
+    QUALIFY count(*) OVER (PARTITION BY dataset_id) = 1
+),
+changes AS (
+    SELECT {COLUMNS}, file_no, line_no FROM delivered LEFT JOIN sole USING (dataset_id)
+    WHERE reason IS NULL AND dataset_id IS NOT NULL
+    QUALIFY [{COLUMNS}] IS DISTINCT FROM coalesce(
+        lag([{COLUMNS}]) OVER (PARTITION BY dataset_id ORDER BY file_no, line_no), original)
+),
+versions AS (
+    SELECT *, 0::BIGINT AS version_no, NULL::BIGINT AS from_file_no, NULL::BIGINT AS from_line_no
+    FROM originals
+    UNION ALL
+    SELECT {COLUMNS}, row_number() OVER (PARTITION BY dataset_id ORDER BY file_no, line_no),
+        file_no, line_no
+    FROM changes
+)
+SELECT v.*, n.from_file_no AS to_file_no, n.from_line_no AS to_line_no
+FROM versions v
+LEFT JOIN versions n ON n.dataset_id = v.dataset_id AND n.version_no = v.version_no + 1
+"""
+
 ALL_OBSERVATIONS = "SELECT * FROM observations"
 
 TYPED_OBSERVATIONS = f"""

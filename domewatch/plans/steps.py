@@ -92,5 +92,4 @@ def fill_missing_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line that the monitor last showed for each cluster."""
     samples = read_table(spark, data_dir, "usage_samples")
-    report = monitor.usage_report(samples, read_roster(spark, data_dir))
-    return monitor.latest_lines(monitor.status_line(report))
+    return monitor.current_lines(samples, read_roster(spark, data_dir))

@@ -11,30 +11,36 @@ from domewatch.jobs.monitoring import read_roster
 from domewatch.operators.quality import staged_per_file
 from domewatch.sources.tables import read_table
 from domewatch.streaming import alerts, deliveries, disks, integers, monitor
-from domewatch.streaming.job import Retention, StreamJob
-from domewatch.streaming.replay import backfill_retention, replay_files, replay_rows
+from domewatch.streaming.job import StreamJob
+from domewatch.streaming.replay import backfill_period_s, replay_files, replay_rows
 from domewatch.workspace import cut_lineage, new_folder
 
 
-def _replay_by_time(
-    rows: DataFrame,
-    label: str,
-    stream: Callable[..., StreamJob],
-    retention: Retention | None = None,
-) -> StreamJob:
+def _replay_by_time(rows: DataFrame, label: str, stream: Callable[..., StreamJob]) -> StreamJob:
     folder = new_folder(rows.sparkSession, label)
-    make_job = partial(stream, retention=retention or backfill_retention(rows))
+    make_job = partial(stream, period_s=backfill_period_s(rows))
     return replay_rows(rows, epoch_seconds(F.col("ts")), folder, make_job)
 
 
+def _with_roster(stream: Callable[..., StreamJob], data_dir: str) -> Callable[..., StreamJob]:
+    def make_job(polls: DataFrame, target: str, period_s: int) -> StreamJob:
+        roster = cut_lineage(read_roster(polls.sparkSession, data_dir, report_to=target))
+        return stream(polls, roster, target, period_s=period_s)
+
+    return make_job
+
+
 def usage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A banded snapshot of all of a cluster's hosts for each tick in which one of them answered."""
+    samples = read_table(spark, data_dir, "usage_samples")
+    return _replay_by_time(samples, "usage", _with_roster(monitor.usage_stream, data_dir)).read()
 
-    def stream(samples: DataFrame, target: str, retention: Retention) -> StreamJob:
-        roster = cut_lineage(read_roster(spark, data_dir, report_to=target))
-        return monitor.usage_stream(samples, roster, target, retention=retention)
 
-    return _replay_by_time(read_table(spark, data_dir, "usage_samples"), "usage", stream).read()
+def status_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor's line for each cluster and tick with a reply, and which one is current."""
+    replies = read_table(spark, data_dir, "usage_replies")
+    stream = _with_roster(monitor.status_line_stream, data_dir)
+    return _replay_by_time(replies, "status-lines", stream).read()
 
 
 def latest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +65,8 @@ def band_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def silence_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of more than three intervals, also the one after each host's last reply."""
     samples = read_table(spark, data_dir, "usage_samples")
-    retention = backfill_retention(samples)
-    job = _replay_by_time(samples, "silence-alerts", alerts.silence_alert_stream, retention)
-    alerts.raise_pending_alerts(spark, job.target, retention)
+    job = _replay_by_time(samples, "silence-alerts", alerts.silence_alert_stream)
+    alerts.raise_pending_alerts(spark, job.target)
     return job.read()
 
 

@@ -1,7 +1,7 @@
 """The final tables of :mod:`domewatch.plans.streams` as batch statements in DuckDB SQL."""
 
 from domewatch.plans.disks_sql import DISK_LINES
-from domewatch.plans.hosts_sql import CPU_BAND, MEM_BAND, READINGS, REPORT
+from domewatch.plans.hosts_sql import CELL, CPU_BAND, MEM_BAND, READINGS, REPLY_REPORT, REPORT
 from domewatch.plans.integers_sql import SERIES_MOMENTS
 from domewatch.plans.loads_sql import COLUMNS, DELIVERED
 
@@ -9,6 +9,17 @@ ANSWERED_TICKS = f"""
 WITH {REPORT} SELECT * FROM report QUALIFY bool_or(answered) OVER (PARTITION BY cluster_id, tick)
 """
 
+REPLY_LINES = f"""
+SELECT cluster_id, tick,
+    '| ' || string_agg(coalesce({CELL}, repeat(' ', 17)), ' | ' ORDER BY position) || ' |'
+        AS status_line,
+    tick = max(tick) OVER (PARTITION BY cluster_id) AS is_current
+FROM ({REPLY_REPORT})
+SEMI JOIN (SELECT cluster_id, time_bucket(INTERVAL 5 SECONDS, ts) AS tick FROM usage_replies)
+    USING (cluster_id, tick)
+GROUP BY cluster_id, tick
+"""
+
 LATEST_STATUS = f"""
 WITH {READINGS}
 SELECT cluster_id, host, sample_id, ts, cpu_pct, mem_pct,

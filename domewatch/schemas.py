@@ -1,6 +1,7 @@
 """Declared layouts of the input tables and of the observation datasets."""
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DoubleType,
     FloatType,
@@ -74,8 +75,16 @@ RAW_OBSERVATIONS = _layout(**_RAW)
 PUBLISHED_OBSERVATIONS = _layout(**_PARSED, oid=_LONG)
 MONTHLY_OBSERVATIONS = _layout(**_PARSED, obs_month=_TEXT)
 INGESTED_OBSERVATIONS = _layout(**_PARSED, file_no=_LONG)
-ARCHIVED_OBSERVATIONS = _layout(**_RAW, origin=_TEXT, obs_month=_TEXT)
+ARCHIVED_OBSERVATIONS = _layout(**_RAW, origin=_TEXT, merge_no=_LONG, obs_month=_TEXT)
 STAGED_DELIVERIES = _layout(**_RAW, file_no=_LONG, oid=_LONG, load_no=_LONG)
+FRAME_VERSIONS = _layout(
+    **_RAW,
+    version_no=_LONG,
+    from_file_no=_LONG,
+    from_line_no=_LONG,
+    digest=BinaryType(),
+    run_no=_LONG,
+)
 
 TABLES = {
     "observations": RAW_OBSERVATIONS,

@@ -1,20 +1,37 @@
 """CSV and Parquet datasets. Paths go to Spark as they are, so object stores work like disks."""
 
-from urllib.parse import unquote, urlsplit
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from domewatch.functions.csv_text import CSV_READ_OPTIONS
+from domewatch.functions.csv_text import parse_record
+from domewatch.functions.text import is_blank
 from domewatch.sources import filesystem
 
 
 def csv_scan(
     spark: SparkSession, path: str, schema: StructType | str, header: bool = False, **options
 ) -> DataFrame:
-    """Read CSV by position: short lines are padded with nulls and surplus fields dropped."""
-    return spark.read.options(**CSV_READ_OPTIONS | options).csv(path, schema=schema, header=header)
+    """Read CSV by position: short lines are padded with nulls and surplus fields dropped.
+
+    Plain headerless CSV gives a row for every line that is not blank. A header or ``options`` call
+    for Spark's own reader, which also skips lines of tabs and fails on very wide ones.
+    """
+    if header or options:
+        return spark.read.options(**options).csv(path, schema=schema, header=header)
+    return bind_lines(spark.read.text(path), schema)
+
+
+def filled_lines(lines: DataFrame) -> DataFrame:
+    """The lines of a text file, in column ``value``, that are neither empty nor all spaces."""
+    return lines.where(~is_blank(F.col("value")))
+
+
+def bind_lines(lines: DataFrame, schema: StructType | str) -> DataFrame:
+    """Replace each of the :func:`filled_lines` by its CSV fields, which come first."""
+    others = [name for name in lines.columns if name != "value"]
+    record = parse_record(F.col("value"), schema).alias("_record")
+    return filled_lines(lines).select(record, *others).select("_record.*", *others)
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -40,16 +57,10 @@ def store(df: DataFrame, path: str) -> DataFrame:
 
 def refuse_own_input(df: DataFrame, path: str) -> None:
     """Raise if ``df`` reads from ``path``: Spark would clear the target before reading it."""
-    target = _location(filesystem.qualified(df.sparkSession, path))
-    if any(_location(file).startswith(target) for file in filesystem.input_files(df)):
+    if filesystem.reads_from(df, path):
         raise ValueError(f"Cannot overwrite {path}: the data being written is read from it")
 
 
-def _location(uri: str) -> str:
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"
-
-
 def _overwrite(df: DataFrame, path: str, file_format: str, options: dict) -> int:
     refuse_own_input(df, path)
     written = Observation()

@@ -1,6 +1,7 @@
 """The few folder operations that DataFrames lack, done through Hadoop so that any URI works."""
 
 from collections.abc import Iterable
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,15 +29,31 @@ def existing_children(spark: SparkSession, uri: str, names: Iterable[str]) -> se
 
 
 def child_names(spark: SparkSession, uri: str) -> set[str]:
-    """Return the names directly inside a folder."""
+    """Return the names directly inside a folder; none if there is no such folder."""
     fs, path = _resolve(spark, uri)
+    if not fs.exists(path):
+        return set()
     return {status.getPath().getName() for status in fs.listStatus(path)}
 
 
-def input_files(df: DataFrame) -> list[str]:
-    """Like ``df.inputFiles()``, but in one call to the JVM rather than one per file."""
-    strings = df.sparkSession._jvm.org.apache.hadoop.util.StringUtils
-    return strings.join("\n", df._jdf.inputFiles()).splitlines()
+def size(spark: SparkSession, uri: str) -> tuple[int, int]:
+    """Return the number of files under a folder, and their bytes."""
+    fs, path = _resolve(spark, uri)
+    summary = fs.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
+def reads_from(df: DataFrame, uri: str) -> bool:
+    """Whether ``df`` reads the file ``uri``, or any file under it. The names stay in the JVM."""
+    spark = df.sparkSession
+    util = spark._jvm.java.util
+    files = util.TreeSet(util.Arrays.asList(df._jdf.inputFiles()))
+    scheme, host, path, *_ = urlsplit(qualified(spark, uri).rstrip("/"))
+    spellings = [f"{scheme}://{host}{path}"] + [f"{scheme}:{path}"] * (not host)
+    return any(
+        files.contains(target) or (files.ceiling(f"{target}/") or "").startswith(f"{target}/")
+        for target in spellings
+    )
 
 
 def make_folder(spark: SparkSession, uri: str) -> None:

@@ -3,27 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domewatch.functions.text import matches
-
 # A delivery's number is the name of its folder, or else the last number in its file name.
 _FILE_NUMBER_IN_FOLDER = r"/file_no=(-?\d+)/[^/]+\z"
 _FILE_NUMBER_IN_NAME = r"(\d+)[^\d/]*\z"
 
 
-def file_line() -> Column:
-    """``line_text`` as it stands in a file.
-
-    A line of only tabs or other control characters is a record of one field. It is put in quotes,
-    because CSV readers would take it for blank.
-    """
-    line = F.col("line_text")
-    looks_blank = matches(line, r" *+[\x00-\x1f][\x00-\x20]*+")
-    return F.when(looks_blank, F.format_string('"%s"', line)).otherwise(line).alias("value")
-
-
 def land_lines(lines: DataFrame, path: str) -> str:
     """Write all lines into the new folder ``path`` as one headerless CSV dataset, and return it."""
-    lines.select(file_line()).write.text(path)
+    lines.select("line_text").write.text(path)
     return path
 
 

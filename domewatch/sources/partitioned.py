@@ -1,9 +1,9 @@
 """Plain partitioned Parquet that is updated a few folders at a time."""
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,7 @@ from domewatch.sources.tables import literal_rows
 
 # Spark packs files into tasks largest first, which would leave one task all the big ones to copy.
 _ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "128m"}
+_SMALL_FILE_BYTES = 16 << 20
 
 
 class PartitionedTable:
@@ -56,6 +57,15 @@ class PartitionedTable:
         names = filesystem.child_names(self.spark, self.path)
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
+    def fragmented(self, min_files: int) -> set[str]:
+        """Return the values whose folders hold at least ``min_files`` files, small on average."""
+        sizes = {value: filesystem.size(self.spark, self.folder(value)) for value in self.partitions()}
+        return {
+            value
+            for value, (n_files, n_bytes) in sizes.items()
+            if n_files >= min_files and n_bytes < n_files * _SMALL_FILE_BYTES
+        }
+
     def folder(self, value: str) -> str:
         return f"{self.path}/{self.column}={value}"
 
@@ -74,6 +84,11 @@ class PartitionedTable:
         self.recover()
         self._write(self.clustered(df), self.path, "static")
 
+    def append(self, df: DataFrame) -> None:
+        """Add rows in new files. A stop may leave some of them added."""
+        self.recover()
+        self.clustered(df).write.mode("append").partitionBy(self.column).parquet(self.path)
+
     def overwrite_partition(self, value: str, df: DataFrame) -> None:
         """Replace one folder with the rows of ``df`` that belong in it, even if there are none."""
         rows = df.where(F.col(self.column).cast("string") == value).drop(self.column)
@@ -89,32 +104,10 @@ class PartitionedTable:
         self.recover()
         if not partitions:
             return
-        rebuilt = rebuild(self.read(partitions))
-        if not self._present(self.path, partitions):
-            self._write(rebuilt, self.path, "dynamic")
-            return
-        self._write(rebuilt, self._pending, "static")
+        self._write(rebuild(self.read(partitions)), self._pending, "static")
         filesystem.write_note(self.spark, self._todo, json.dumps(sorted(partitions)))
         self.recover()
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
-        """Replace the stored rows that share their ``keys`` with a row of ``changes``.
-
-        A change for which ``keep`` is not true only deletes. A key must stay in one partition.
-        """
-        changes = changes.repartition(*keys).persist()
-
-        def rebuild(stored: DataFrame) -> DataFrame:
-            same_key = [stored[key].eqNullSafe(changes[key]) for key in keys]
-            kept = changes if keep is None else changes.where(keep)
-            untouched = stored.join(changes, same_key, "left_anti")
-            return self.clustered(untouched.union(kept.select(stored.columns)))
-
-        try:
-            self.merge(self.partitions_of(changes), rebuild)
-        finally:
-            changes.unpersist()
-
     def recover(self) -> None:
         """Install the folders of a merge that was prepared but not completed, if there is one."""
         todo = self._unfinished()

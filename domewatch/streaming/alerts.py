@@ -4,145 +4,161 @@ An event is written as soon as it is seen. A late sample that falls between two
 amends it.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domewatch.functions.times import seconds, to_event_time
+from domewatch.functions.times import seconds
 from domewatch.operators import readings
 from domewatch.operators.readings import CPU_THRESHOLDS, DEFAULT_INTERVAL_S
 from domewatch.schemas import HOST_KEY
-from domewatch.sources.partitioned import PartitionedTable
+from domewatch.sources import filesystem
+from domewatch.sources.change_log import ChangeLog
 from domewatch.streaming.job import (
-    DEFAULT_RETENTION,
-    Retention,
+    PERIOD_S,
     StreamJob,
+    batch_number,
+    logging_job,
+    period,
     pin_settings,
+    pinned_settings,
     table_path,
 )
-from domewatch.streaming.timeline import HostTimeline, Step
+from domewatch.streaming.timeline import HostTimeline
 
 SILENT_INTERVALS = 3
 
-_CHANGE_SCHEMA = """
+_BOOKKEEPING = ("is_live", "batch_no", "period")
+_CHANGES = """
     sample_id bigint, cluster_id bigint, host string, ts timestamp_ntz, from_band string,
-    to_band string, cpu_pct int, period string
+    to_band string, cpu_pct int, is_live boolean, batch_no bigint, period string
 """
-_ALERT_KEY = (*HOST_KEY, "last_seen")
-_ALERT_SCHEMA = """
-    cluster_id bigint, host string, last_seen timestamp_ntz, resumed_at timestamp_ntz, period string
+_ALERTS = """
+    cluster_id bigint, host string, last_seen timestamp_ntz, resumed_at timestamp_ntz,
+    is_live boolean, batch_no bigint, period string
 """
 
 
 def band_change_stream(
-    samples: DataFrame,
-    target: str,
-    interval_s: int = DEFAULT_INTERVAL_S,
-    retention: Retention = DEFAULT_RETENTION,
+    samples: DataFrame, target: str, interval_s: int = DEFAULT_INTERVAL_S, period_s: int = PERIOD_S
 ) -> StreamJob:
     """Keep a row for each timely, readable sample whose CPU band differs from the one before it."""
-
-    def classify(step: Step) -> DataFrame:
-        from_band = readings.band(F.col("earlier.cpu_pct"), CPU_THRESHOLDS)
-        to_band = readings.band(F.col("later.cpu_pct"), CPU_THRESHOLDS)
-        return step.pairs.dropna(subset=["earlier", "later"]).select(
-            *HOST_KEY,
-            "later.*",
-            from_band.alias("from_band"),
-            to_band.alias("to_band"),
-            retention.period(F.col("later.ts")),
-            (from_band != to_band).alias("is_event"),
-        )
-
-    timeline = _timeline(samples.sparkSession, target, retention)
-    counts = readings.is_timely(interval_s) & F.col("cpu_pct").isNotNull()
-    sample = F.when(counts, F.struct("ts", "sample_id", "cpu_pct"))
-    slices = timeline.slices(readings.cpu_percent(samples), sample)
-    return _event_job(slices, timeline, classify, target, _CHANGE_SCHEMA, ["sample_id"])
+    spark = samples.sparkSession
+    pin_settings(spark, target, interval_s=interval_s, period_s=period_s)
+    timeline = HostTimeline(spark, target, "ts timestamp_ntz, sample_id long, cpu_pct int", period_s)
+    changes = ChangeLog(spark, table_path(target), _CHANGES, ["sample_id"], ["batch_no"])
+    from_band = readings.band(F.col("earlier.cpu_pct"), CPU_THRESHOLDS)
+    to_band = readings.band(F.col("later.cpu_pct"), CPU_THRESHOLDS)
+
+    def write_batch(batch: DataFrame, batch_no: int) -> None:
+        with timeline.adding(batch) as pairs:
+            changes.append(
+                pairs.where((from_band != to_band) | F.col("is_late")).select(
+                    *HOST_KEY,
+                    "later.*",
+                    from_band.alias("from_band"),
+                    to_band.alias("to_band"),
+                    (from_band != to_band).alias("is_live"),
+                    batch_number(batch_no),
+                    period(F.col("later.ts"), period_s),
+                )
+            )
+
+    measured = readings.cpu_percent(readings.deadline_filter(samples, interval_s))
+    sample = F.struct("ts", "sample_id", "cpu_pct").alias("sample")
+    return logging_job(
+        measured.where(F.col("cpu_pct").isNotNull()).select(*HOST_KEY, sample),
+        target,
+        write_batch,
+        lambda: changes.read().drop(*_BOOKKEEPING),
+        [changes, *timeline.logs],
+    )
 
 
 def silence_alert_stream(
-    samples: DataFrame,
-    target: str,
-    interval_s: int = DEFAULT_INTERVAL_S,
-    retention: Retention = DEFAULT_RETENTION,
+    samples: DataFrame, target: str, interval_s: int = DEFAULT_INTERVAL_S, period_s: int = PERIOD_S
 ) -> StreamJob:
     """Keep an alert for each time a host gave no timely reply for more than three intervals.
 
-    The alert is raised, with ``resumed_at`` null, once any poll shows that so much time has passed.
-    It is completed when the host returns. The job's own clock plays no part.
+    The alert is raised, with ``resumed_at`` null, once a batch has a poll that is so much later. It
+    is completed when the host returns, or withdrawn if that was in time after all. Each batch goes
+    by its own latest poll, so one with a wrong date misleads no other batch. The job's own clock
+    plays no part.
     """
-    patience_s = SILENT_INTERVALS * interval_s
-
-    def classify(step: Step) -> DataFrame:
-        last_seen, resumed_at = F.col("earlier.ts"), F.col("later.ts")
-        returns = step.pairs.dropna(subset=["earlier", "later"]).select(
-            *HOST_KEY,
-            last_seen.alias("last_seen"),
-            resumed_at.alias("resumed_at"),
-            retention.period(last_seen),
-            (resumed_at > last_seen + seconds(patience_s)).alias("is_event"),
+    spark, clock_note = samples.sparkSession, f"{target}/_LAST_POLL"
+    pin_settings(spark, target, interval_s=interval_s, period_s=period_s)
+    timeline, alerts = _alert_tables(spark, target, period_s)
+    patience = seconds(SILENT_INTERVALS * interval_s)
+    is_silence = F.col("later.ts") > F.col("earlier.ts") + patience
+
+    def newly_overdue(seen: DataFrame, clock: str | None) -> DataFrame:
+        """The hosts that are overdue now, less those that the batch before found to be."""
+        clocks = (filesystem.read_note(spark, clock_note), clock)
+        before, now = (F.lit(text).cast("timestamp_ntz") for text in clocks)
+        stored = timeline.newest.versions.read().select(*HOST_KEY, "sample", F.lit(False))
+        due = F.col("sample.ts") + patience
+        return (
+            seen.select(*HOST_KEY, "sample", F.lit(True).alias("is_new"))
+            .union(stored)
+            .groupBy(*HOST_KEY)
+            .agg(F.max("sample").alias("sample"), F.bool_or("is_new").alias("is_new"))
+            .where((due < now) & (F.col("is_new") | before.isNull() | (due >= before)))
         )
-        due_us = F.unix_micros(to_event_time(F.col("last.ts") + seconds(patience_s)))
-        not_yet_raised = F.col("is_changed") | (due_us >= F.lit(step.clock_before_us))
-        overdue = step.newest.where((due_us < step.clock_us) & not_yet_raised)
-        return returns.union(_open_alerts(overdue, retention).withColumn("is_event", F.lit(True)))
 
-    timeline = _timeline(samples.sparkSession, target, retention)
-    slices = timeline.slices(samples, F.when(readings.is_timely(interval_s), F.struct("ts")))
-    return _event_job(slices, timeline, classify, target, _ALERT_SCHEMA, _ALERT_KEY)
+    def write_batch(polls: DataFrame, batch_no: int) -> None:
+        clock = polls.agg(F.max("sample.ts").cast("string")).first()[0]
+        if clock is None:
+            return
+        seen = polls.where("is_timely")
+        with timeline.adding(seen) as pairs:
+            may_be_stored = F.col("is_late") | ~F.col("is_earlier_new")
+            ended = pairs.where(is_silence | may_be_stored).select(
+                *HOST_KEY,
+                F.col("earlier.ts").alias("last_seen"),
+                F.col("later.ts").alias("resumed_at"),
+                is_silence.alias("is_live"),
+                batch_number(batch_no),
+                period(F.col("earlier.ts"), period_s),
+            )
+            alerts.append(ended.union(_open_alerts(newly_overdue(seen, clock), period_s)))
+        filesystem.write_note(spark, clock_note, clock)
+
+    is_timely = readings.is_timely(interval_s).alias("is_timely")
+    return logging_job(
+        samples.select(*HOST_KEY, F.struct("ts").alias("sample"), is_timely),
+        target,
+        write_batch,
+        lambda: alerts.read().drop(*_BOOKKEEPING),
+        [alerts, *timeline.logs],
+    )
 
 
-def raise_pending_alerts(
-    spark: SparkSession, target: str, retention: Retention = DEFAULT_RETENTION
-) -> None:
+def raise_pending_alerts(spark: SparkSession, target: str) -> None:
     """Let time run on past the last poll of a stopped :func:`silence_alert_stream`.
 
     When polling itself has ended, nothing arrives to show that the hosts seen last have fallen
     silent too. This raises their alerts. The stream can still be resumed afterwards.
     """
-    newest = _timeline(spark, target, retention).newest()
-    if newest is not None:
-        table = PartitionedTable(spark, table_path(target), _ALERT_SCHEMA, "period")
-        open_alerts = table.read().where(F.col("resumed_at").isNull())
-        pending = _open_alerts(newest, retention).join(open_alerts, [*_ALERT_KEY], "left_anti")
-        table.upsert(pending, _ALERT_KEY)
+    settings = pinned_settings(spark, target)
+    if settings is None:
+        raise ValueError(f"No stream was ever started in {target}")
+    timeline, alerts = _alert_tables(spark, target, settings["period_s"])
+    alerts.append(_open_alerts(timeline.newest.read(), settings["period_s"]))
+
+
+def _alert_tables(spark: SparkSession, target: str, period_s: int) -> tuple[HostTimeline, ChangeLog]:
+    return (
+        HostTimeline(spark, target, "ts timestamp_ntz", period_s),
+        ChangeLog(spark, table_path(target), _ALERTS, [*HOST_KEY, "last_seen"], ["batch_no"]),
+    )
 
 
-def _open_alerts(newest: DataFrame, retention: Retention) -> DataFrame:
+def _open_alerts(newest: DataFrame, period_s: int) -> DataFrame:
+    """Their version is below that of any batch, so the host's return always supersedes them."""
     return newest.select(
         *HOST_KEY,
-        F.col("last.ts").alias("last_seen"),
+        F.col("sample.ts").alias("last_seen"),
         F.lit(None).cast("timestamp_ntz").alias("resumed_at"),
-        retention.period(F.col("last.ts")),
+        F.lit(True).alias("is_live"),
+        batch_number(-1),
+        period(F.col("sample.ts"), period_s),
     )
-
-
-def _timeline(spark: SparkSession, target: str, retention: Retention) -> HostTimeline:
-    pin_settings(spark, target, **asdict(retention))
-    return HostTimeline(spark, f"{target}/frontier", retention)
-
-
-def _event_job(
-    slices: DataFrame,
-    timeline: HostTimeline,
-    classify: Callable[[Step], DataFrame],
-    target: str,
-    schema: str,
-    keys: Sequence[str],
-) -> StreamJob:
-    """Store the rows that ``classify`` marks with ``is_event``, and withdraw the others."""
-    table = PartitionedTable(slices.sparkSession, table_path(target), schema, "period")
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        try:
-            if step := timeline.advance(changed, batch_id):
-                table.upsert(classify(step), keys, keep=F.col("is_event"))
-        finally:
-            changed.unpersist()
-
-    writer = slices.writeStream.outputMode("update").foreachBatch(write_batch)
-    return StreamJob(table.spark, writer, target, lambda: table.read().drop("period"))

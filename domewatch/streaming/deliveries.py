@@ -6,10 +6,10 @@ The stream's checkpoint is the lasting record of which files have been loaded.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domewatch.functions.csv_text import CSV_READ_OPTIONS
 from domewatch.operators.columns import add_row_id, parse_floats
 from domewatch.schemas import INGESTED_OBSERVATIONS, RAW_OBSERVATIONS, STAGED_DELIVERIES
 from domewatch.sources import filesystem
+from domewatch.sources.files import bind_lines
 from domewatch.sources.landing import file_number
 from domewatch.sources.partitioned import PartitionedTable
 from domewatch.sources.tables import INBOX_OPTIONS
@@ -18,8 +18,8 @@ from domewatch.streaming.job import StreamJob, table_path
 
 def read_deliveries(spark: SparkSession, inbox: str, **options) -> DataFrame:
     """Stream the CSV files under ``inbox`` as the 32 text columns and ``file_no``."""
-    reader = spark.readStream.options(**INBOX_OPTIONS | CSV_READ_OPTIONS | options)
-    return reader.csv(inbox, schema=RAW_OBSERVATIONS).select("*", file_number())
+    lines = spark.readStream.options(**INBOX_OPTIONS | options).text(inbox)
+    return bind_lines(lines.select("value", file_number()), RAW_OBSERVATIONS)
 
 
 def observations_ingest_stream(deliveries: DataFrame, target: str) -> StreamJob:

@@ -1,60 +1,101 @@
 """Pairing the disk listings around a cleanup as they arrive."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domewatch.functions.times import event_window, from_event_time, seconds
+from domewatch.functions.times import period_start, seconds
 from domewatch.operators.disks import CLEANUP_KEY, MAIN_DISK, PHASES, fullest_percent
+from domewatch.operators.skew import spread_join
+from domewatch.sources.change_log import ChangeLog
 from domewatch.streaming.job import (
-    DEFAULT_RETENTION,
-    Retention,
+    PERIOD_S,
     StreamJob,
+    batch_number,
+    cached,
+    logging_job,
+    period,
     pin_settings,
-    upserting_job,
+    table_path,
 )
 
+_CLEANUP = "run_id bigint, cluster_id bigint, host string"
+_LISTINGS = f"report_id bigint, {_CLEANUP}, phase string, ts timestamp_ntz, pct int, period string"
+_PAIRS = f"""
+    before_id bigint, after_id bigint, {_CLEANUP}, before_pct int, after_pct int,
+    is_live boolean, batch_no bigint, period string
+"""
+
 
 def disk_pairing_stream(
     reports: DataFrame,
     target: str,
-    retention: Retention = DEFAULT_RETENTION,
+    period_s: int = PERIOD_S,
     within_s: int = 60,
     device: str = MAIN_DISK,
 ) -> StreamJob:
     """Pair each ``before`` listing with its cleanup's ``after`` listings of the next ``within_s``.
 
     A listing is stored as unpaired at once, which exposes a cleanup that has not reported back, and
-    that row is replaced when partners arrive. An outer stream join would instead stay quiet until
-    the watermark had passed. The state is the distinct listings of one cleanup in windows twice
-    ``within_s`` long: all partners of a listing lie in the window whose first half holds it.
+    that row is withdrawn when a partner arrives. An outer stream join would instead stay quiet until
+    a watermark had passed, and lose whatever came later. A batch is joined with the stored listings
+    of the periods around it, and writes only the pairs that it completes.
     """
-    pin_settings(reports.sparkSession, target, within_s=within_s, period_s=retention.period_s)
-    listing = F.struct("report_id", "ts", "used_pct")
-    before = F.col("before")
-
-    def listings_of(phase: str) -> Column:
-        return F.collect_set(F.when(F.col("phase") == phase, listing)).alias(f"{phase}s")
+    if not 0 < within_s <= period_s:
+        raise ValueError("within_s must be positive, and at most period_s")
+    spark = reports.sparkSession
+    pin_settings(spark, target, within_s=within_s, period_s=period_s, device=device)
+    listings = ChangeLog(spark, f"{target}/listings", _LISTINGS, ["report_id"])
+    pairs = ChangeLog(spark, table_path(target), _PAIRS, ["before_id", "after_id"], ["batch_no"])
+    nearby = (period(F.col("ts") + seconds(n * within_s), period_s) for n in (-1, 0, 1))
+    nearby_periods = F.explode(F.array(*nearby)).alias("period")
 
-    def is_partner(after: Column) -> Column:
-        return after["ts"].between(before["ts"], before["ts"] + seconds(within_s))
+    def write_batch(new: DataFrame, batch_no: int) -> None:
+        listings.append(new)
+        stored = listings.versions.read(listings.versions.partitions_of(new.select(nearby_periods)))
+        cleanups = new.select(*CLEANUP_KEY).distinct()
+        known = listings.current(stored.join(cleanups, cleanups.columns, "left_semi"))
+        new = listings.current(new)
+        completed = _pairs(new, known, within_s).union(_pairs(known, new, within_s)).distinct()
+        with cached(completed):
+            changes = completed.withColumn("is_live", F.lit(True)).unionByName(
+                _unpaired_or_not(new, completed), allowMissingColumns=True
+            )
+            folder = period(F.col("before_ts"), period_s)
+            pairs.append(changes.select("*", batch_number(batch_no), folder))
 
-    measured = reports.where(F.col("phase").isin(*PHASES)).withColumn(
-        "used_pct", fullest_percent(device)
+    measured = reports.where(F.col("phase").isin(*PHASES)).withColumns(
+        {"pct": fullest_percent(device), "period": period(F.col("ts"), period_s)}
+    )
+    return logging_job(
+        measured.drop("df_text"),
+        target,
+        write_batch,
+        lambda: pairs.read().drop("is_live", "batch_no", "period"),
+        [listings, pairs],
     )
-    pairs = (
-        retention.watermarked(measured.drop("df_text"))
-        .groupBy(*CLEANUP_KEY, event_window(2 * within_s, within_s))
-        .agg(*map(listings_of, PHASES))
-        .withColumn("before", F.explode("befores"))
-        .where(before["ts"] < from_event_time(F.col("window.start")) + seconds(within_s))
-        .withColumn("after", F.explode_outer(F.filter("afters", is_partner)))
-        .select(
-            before["report_id"].alias("before_id"),
-            F.col("after.report_id").alias("after_id"),
-            *CLEANUP_KEY,
-            before["used_pct"].alias("before_pct"),
-            F.col("after.used_pct").alias("after_pct"),
-            retention.period(before["ts"]),
-        )
+
+
+def _of_phase(listings: DataFrame, phase: str) -> DataFrame:
+    own = listings.where(F.col("phase") == phase).select(*CLEANUP_KEY, "report_id", "ts", "pct")
+    return own.toDF(*CLEANUP_KEY, f"{phase}_id", f"{phase}_ts", f"{phase}_pct")
+
+
+def _pairs(befores: DataFrame, afters: DataFrame, within_s: int) -> DataFrame:
+    """A partner lies in the same span of ``within_s`` as the listing before, or in the next."""
+    start, end = F.col("before_ts"), F.col("after_ts")
+    span = period_start(start, within_s)
+    left = _of_phase(befores, "before").withColumn("span", F.explode(F.array(span, span + within_s)))
+    right = _of_phase(afters, "after").withColumn("span", period_start(end, within_s))
+    joined = spread_join(left, right, [*CLEANUP_KEY, "span"])
+    return joined.where(end.between(start, start + seconds(within_s))).drop("span")
+
+
+def _unpaired_or_not(new: DataFrame, completed: DataFrame) -> DataFrame:
+    """The rows without a partner: live for new listings that have none, withdrawn for the paired."""
+    befores = _of_phase(new, "before")
+    return (
+        befores.withColumn("is_live", F.lit(True))
+        .union(completed.select(*befores.columns, F.lit(False)))
+        .groupBy(befores.columns)
+        .agg(F.bool_and("is_live").alias("is_live"))
     )
-    return upserting_job(pairs, target, ["before_id"], "period")

@@ -1,60 +1,35 @@
 """What the streams have in common: their folder layout, their sink and how they are run.
 
 A stream owns one ``target`` folder, with its result in ``table`` and its progress in
-``checkpoint``. Results are written as soon as they are known and corrected when late rows arrive,
-so the table never waits for a watermark. Every write is idempotent, which makes the batch that
-Spark repeats after a stop harmless.
+``checkpoint``. Results are written as soon as they are known and corrected when late rows arrive.
+There is no watermark, so a row counts however late it is. A batch appends only what it changes to a
+:class:`~domewatch.sources.change_log.ChangeLog`, where repeating it after a stop is harmless.
 """
 
 import json
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from domewatch.functions.times import DAY_S, HOUR_S, floor_time, to_event_time
+from domewatch.functions.times import HOUR_S, floor_time
 from domewatch.session import temporary_settings
 from domewatch.sources import filesystem
-from domewatch.sources.partitioned import PartitionedTable
-
-log = logging.getLogger(__name__)
+from domewatch.sources.change_log import ChangeLog
 
+# The span of time in one folder. A batch may read the folders that it touches, so the larger the
+# fleet, the shorter it should be.
+PERIOD_S = HOUR_S
 KEY_BUCKETS = 4
 
-_PROGRESS_POLL_S = 10
-# No result waits for the watermark, so a batch without new rows would have nothing to write.
-_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
-
-@dataclass(frozen=True)
-class Retention:
-    """How a stream over event time trades memory and rewriting against late data.
-
-    ``lateness_s`` is how far a row may lag behind the newest one seen. State older than that is
-    released; ``None`` keeps it forever and accepts any order. ``period_s`` is the span of one
-    folder of the result table. A batch rewrites the folders it touches, so the larger the fleet,
-    the shorter it should be.
-    """
-
-    lateness_s: int | None = DAY_S
-    period_s: int = HOUR_S
+# Every so many batches, the folders that have gathered half as many small files are compacted.
+BATCHES_PER_COMPACTION = 200
 
-    def watermarked(self, rows: DataFrame) -> DataFrame:
-        """Add ``event_time`` from ``ts``, with the watermark on it."""
-        timed = rows.withColumn("event_time", to_event_time(F.col("ts")))
-        if self.lateness_s is None:
-            return timed
-        return timed.withWatermark("event_time", f"{self.lateness_s} seconds")
-
-    def period(self, ts: Column) -> Column:
-        """The folder that a row of this time goes to, such as ``20250304T130000``."""
-        return F.translate(floor_time(ts, self.period_s).cast("string"), " -:", "T").alias("period")
-
-
-DEFAULT_RETENTION = Retention()
+# No result waits for time to pass, so a batch without new rows would have nothing to write.
+_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -65,9 +40,10 @@ class StreamJob:
     writer: DataStreamWriter
     target: str
     read: Callable[[], DataFrame]
+    logs: Sequence[ChangeLog] = ()
 
-    def run(self, every_s: int | None = None) -> int:
-        """Resume from the checkpoint, and return how many updates came too late to be applied.
+    def run(self, every_s: int | None = None) -> None:
+        """Resume from the checkpoint.
 
         With ``every_s`` the stream runs a batch that often until it is stopped. Without, it works
         off what has arrived and ends.
@@ -76,54 +52,91 @@ class StreamJob:
         writer = self.writer.option("checkpointLocation", f"{self.target}/checkpoint")
         with temporary_settings(self.spark, _STREAM_SETTINGS):
             query = writer.trigger(**trigger).start()
-        n_too_late, last_batch, ended = 0, -1, False
         try:
-            while not ended:
-                ended = query.awaitTermination(_PROGRESS_POLL_S)
-                for batch in query.recentProgress:
-                    n_dropped = sum(op.numRowsDroppedByWatermark for op in batch.stateOperators)
-                    if n_dropped and batch.batchId > last_batch:
-                        log.error("%d updates for %s came too late", n_dropped, self.target)
-                        n_too_late, last_batch = n_too_late + n_dropped, batch.batchId
+            query.awaitTermination()
         finally:
             query.stop()
-        return n_too_late
+
+    def compact(self) -> None:
+        """Leave one row per key in the stopped stream's tables, for any Parquet reader to use."""
+        for log in self.logs:
+            log.compact()
 
 
 def table_path(target: str) -> str:
     return f"{target}/table"
 
 
-def pin_settings(spark: SparkSession, target: str, **settings: int | str | None) -> None:
+def period(ts: Column, period_s: int) -> Column:
+    """The folder that a row of this time goes to, such as ``20250304T130000``."""
+    return F.translate(floor_time(ts, period_s).cast("string"), " -:", "T").alias("period")
+
+
+def bucket(keys: Sequence[str]) -> Column:
+    """The folder of a row in a table that has no time."""
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).alias("bucket")
+
+
+def batch_number(batch_no: int) -> Column:
+    return F.lit(batch_no).cast("long").alias("batch_no")
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
+def pin_settings(spark: SparkSession, target: str, **settings: int | str) -> None:
     """Record the settings that shape a stream's table on first use, and refuse others later.
 
-    Under other settings a row would be looked for in the wrong folder, and be stored twice.
+    Under other settings the table would mix two rules, or hold a row in two folders.
     """
-    path = f"{target}/_SETTINGS"
-    pinned = filesystem.read_note(spark, path)
+    pinned = pinned_settings(spark, target)
     if pinned is None:
-        filesystem.write_note(spark, path, json.dumps(settings))
-    elif json.loads(pinned) != settings:
+        filesystem.write_note(spark, f"{target}/_SETTINGS", json.dumps(settings))
+    elif pinned != settings:
         raise ValueError(f"The stream in {target} was started with {pinned}, not with {settings}")
 
 
-def upserting_job(
-    changes: DataFrame, target: str, keys: Sequence[str], partition: str
+def pinned_settings(spark: SparkSession, target: str) -> dict[str, int | str] | None:
+    return json.loads(filesystem.read_note(spark, f"{target}/_SETTINGS") or "null")
+
+
+def logging_job(
+    rows: DataFrame,
+    target: str,
+    write_batch: Callable[[DataFrame, int], None],
+    read: Callable[[], DataFrame],
+    logs: Sequence[ChangeLog],
 ) -> StreamJob:
-    """Keep the table equal to the result of an aggregation, by upserting the rows that change."""
-    table = PartitionedTable(changes.sparkSession, table_path(target), changes.schema, partition)
-    writer = changes.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _: table.upsert(batch, keys)
-    )
-    return StreamJob(table.spark, writer, target, lambda: table.read().drop(partition))
+    """Hand each batch of ``rows``, cached, to ``write_batch``, which appends to ``logs``."""
 
+    def write_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
+            write_batch(batch, batch_no)
+        if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+            for log in logs:
+                log.compact(log.versions.fragmented(BATCHES_PER_COMPACTION // 2))
 
-def keyed_job(changes: DataFrame, target: str, keys: Sequence[str], buckets: int) -> StreamJob:
-    """Like :func:`upserting_job` for a table of one row per key, in folders by the key's hash.
+    writer = rows.writeStream.outputMode("update").foreachBatch(write_and_tidy)
+    return StreamJob(rows.sparkSession, writer, target, read, logs)
 
-    A few ``buckets`` suit a table in which most keys change with every batch. Many spare the rest
-    of the table where only some do.
-    """
-    pin_settings(changes.sparkSession, target, buckets=buckets)
-    bucketed = changes.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-    return upserting_job(bucketed, target, keys, "bucket")
+
+def keyed_job(changes: DataFrame, target: str, keys: Sequence[str]) -> StreamJob:
+    """Keep the table equal to the result of a streaming aggregation by ``keys``."""
+
+    def versions(rows: DataFrame, batch_no: int) -> DataFrame:
+        return rows.select("*", batch_number(batch_no), bucket(keys))
+
+    schema = versions(changes, 0).schema.toNullable()
+    log = ChangeLog(changes.sparkSession, table_path(target), schema, keys, ["batch_no"])
+    return logging_job(
+        changes,
+        target,
+        lambda batch, batch_no: log.append(versions(batch, batch_no)),
+        lambda: log.read().select(changes.columns),
+        [log],
+    )

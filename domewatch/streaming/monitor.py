@@ -1,29 +1,37 @@
-"""The host monitor as continuous jobs over a stream of polls."""
+"""The host monitor as continuous jobs over a stream of polls or of short replies."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domewatch.functions.times import event_window, from_event_time
+from domewatch.functions.times import floor_to, from_epoch_seconds, period_start
 from domewatch.operators import monitor, readings
 from domewatch.operators.readings import DEFAULT_INTERVAL_S
 from domewatch.schemas import HOST_KEY
-from domewatch.sources.partitioned import PartitionedTable
+from domewatch.sources.change_log import ChangeLog
 from domewatch.streaming.job import (
-    DEFAULT_RETENTION,
-    KEY_BUCKETS,
-    Retention,
+    PERIOD_S,
     StreamJob,
+    batch_number,
+    bucket,
+    cached,
     keyed_job,
+    logging_job,
+    period,
     pin_settings,
     table_path,
-    upserting_job,
 )
 
-_CELL_KEY = ("period", "cluster_id", "tick", "position", "host")
-_CELL_SCHEMA = """
-    cluster_id bigint, tick timestamp_ntz, position bigint, host string, answered boolean,
-    ts timestamp_ntz, sample_id bigint, cpu_pct int, mem_pct int, cpu_band string, mem_band string,
-    period string
+_NEWEST_SAMPLE = ("ts", "sample_id")
+_READING = "ts timestamp_ntz, sample_id bigint, cpu_pct int, mem_pct int, period string"
+_CELLS = f"cluster_id bigint, tick timestamp_ntz, position bigint, host string, {_READING}"
+_REPLIES = f"cluster_id bigint, host string, tick_s bigint, {_READING}"
+_LINE = "cluster_id bigint, tick timestamp_ntz, status_line string, batch_no bigint"
+_LOADS = "cluster_id bigint, slice_s bigint, sample_id bigint, cpu_pct int, mem_pct int, period string"
+_WINDOWS = """
+    cluster_id bigint, window_start timestamp_ntz, n_samples bigint, avg_cpu double, max_mem int,
+    batch_no bigint, period string
 """
 
 
@@ -32,84 +40,155 @@ def usage_stream(
     roster: DataFrame,
     target: str,
     interval_s: int = DEFAULT_INTERVAL_S,
-    retention: Retention = DEFAULT_RETENTION,
+    period_s: int = PERIOD_S,
 ) -> StreamJob:
     """Keep a banded cell for every roster entry in each tick in which a listed host answered.
 
-    A stored cell remembers which sample it shows, and gives way only to a newer one. The table is
-    thus all the state there is, and a sample may arrive however late.
+    A batch writes the cells of its own ticks as it alone sees them. Of a cell's versions the one
+    with the newest sample counts, and a blank one least, so a batch need read nothing.
     """
-    pin_settings(samples.sparkSession, target, interval_s=interval_s, period_s=retention.period_s)
-    table = PartitionedTable(samples.sparkSession, table_path(target), _CELL_SCHEMA, "period")
-    period = retention.period(monitor.tick_time())
+    spark = samples.sparkSession
+    pin_settings(spark, target, interval_s=interval_s, period_s=period_s)
+    cell_key = ("cluster_id", "tick", "position", "host")
+    cells = ChangeLog(spark, table_path(target), _CELLS, cell_key, _NEWEST_SAMPLE)
     entries = roster.select(*HOST_KEY, "position")
 
-    def merge_cells(answered: DataFrame, stored: DataFrame) -> DataFrame:
-        blanks = monitor.expand_spans(entries, monitor.single_ticks(answered), interval_s)
-        newest = (
-            answered.unionByName(blanks, allowMissingColumns=True)
-            .select("*", monitor.tick_time(), period)
-            .unionByName(stored, allowMissingColumns=True)
-            .groupBy(*_CELL_KEY)
-            .agg(monitor.latest_reading().alias("reading"))
-        )
-        is_answered = F.col("reading.sample_id").isNotNull().alias("answered")
-        cells = readings.with_bands(newest.select(*_CELL_KEY, is_answered, "reading.*"))
-        return table.clustered(cells)
-
-    def write_batch(batch: DataFrame, _: int) -> None:
-        answered = monitor.tick_snapshot(batch, interval_s).join(entries, [*HOST_KEY]).persist()
-        try:
-            touched = table.partitions_of(answered.select(period))
-            table.merge(touched, lambda stored: merge_cells(answered, stored))
-        finally:
-            answered.unpersist()
+    def write_batch(measured: DataFrame, _: int) -> None:
+        listed = measured.join(entries, [*HOST_KEY], "left_semi")
+        snapshot = monitor.newest_per_tick(listed, interval_s)
+        filled = monitor.fill_missing_hosts(snapshot, entries, interval_s)
+        cells.append(filled.select("*", monitor.tick_time(), period(monitor.tick_time(), period_s)))
 
     def read() -> DataFrame:
-        return table.read().drop("ts", "sample_id", "period")
+        is_answered = F.col("sample_id").isNotNull().alias("answered")
+        return readings.with_bands(cells.read().select(*cell_key, is_answered, "cpu_pct", "mem_pct"))
 
-    return StreamJob(table.spark, samples.writeStream.foreachBatch(write_batch), target, read)
+    timely = monitor.timely_readings(samples, interval_s)
+    return logging_job(timely, target, write_batch, read, [cells])
 
 
-def latest_status_stream(
-    samples: DataFrame,
+def status_line_stream(
+    replies: DataFrame,
+    roster: DataFrame,
     target: str,
     interval_s: int = DEFAULT_INTERVAL_S,
-    buckets: int = KEY_BUCKETS,
+    period_s: int = PERIOD_S,
+) -> StreamJob:
+    """Keep a status line for each cluster and tick with any reply, even an empty or unlisted one.
+
+    ``current`` holds each cluster's line of the greatest tick, which is marked ``is_current`` when
+    the table is read. A late reply mends the line of its own tick, and displaces no newer one.
+    """
+    spark, tick_key = replies.sparkSession, ["cluster_id", "tick_s"]
+    pin_settings(spark, target, interval_s=interval_s, period_s=period_s)
+    shown = ChangeLog(spark, f"{target}/replies", _REPLIES, [*HOST_KEY, "tick_s"], _NEWEST_SAMPLE)
+    lines = ChangeLog(
+        spark, table_path(target), f"{_LINE}, period string", ["cluster_id", "tick"], ["batch_no"]
+    )
+    current = ChangeLog(
+        spark, f"{target}/current", f"{_LINE}, bucket bigint", ["cluster_id"], ["tick", "batch_no"]
+    )
+    folder = period(monitor.tick_time(), period_s)
+
+    def write_batch(batch: DataFrame, batch_no: int) -> None:
+        shown.append(monitor.reply_snapshot(batch, interval_s).select("*", folder))
+        ticks = batch.select("cluster_id", monitor.tick_of_sample(interval_s)).distinct()
+        stored = _between(shown, ticks, "tick_s", period_s).join(ticks, tick_key, "left_semi")
+        spans = monitor.single_ticks(ticks)
+        cells = monitor.fill_missing_hosts(shown.current(stored), roster, interval_s, spans)
+        rebuilt = monitor.status_line(cells.select("*", monitor.tick_time()))
+        with cached(rebuilt.select("*", batch_number(batch_no))) as changed:
+            lines.append(changed.select("*", period(F.col("tick"), period_s)))
+            current.append(current.current(changed.select("*", bucket(["cluster_id"]))))
+
+    def read() -> DataFrame:
+        line = ["cluster_id", "tick", "status_line"]
+        marks = current.read().select(*line, F.lit(True).alias("is_current"))
+        return lines.read().select(line).join(marks, line, "left").fillna(False)
+
+    return logging_job(replies, target, write_batch, read, [shown, lines, current])
+
+
+def latest_status_stream(
+    samples: DataFrame, target: str, interval_s: int = DEFAULT_INTERVAL_S
 ) -> StreamJob:
     """Keep each host's newest timely reading. The state is one small row per host."""
-    return keyed_job(monitor.latest_status(samples, interval_s), target, HOST_KEY, buckets)
+    pin_settings(samples.sparkSession, target, interval_s=interval_s)
+    return keyed_job(monitor.latest_status(samples, interval_s), target, HOST_KEY)
 
 
 def sliding_load_stream(
     samples: DataFrame,
     target: str,
     interval_s: int = DEFAULT_INTERVAL_S,
-    retention: Retention = DEFAULT_RETENTION,
+    period_s: int = PERIOD_S,
     window_s: int = 60,
     slide_s: int = 15,
 ) -> StreamJob:
-    """Keep each cluster's mean CPU and peak memory use over sliding windows."""
-    shape = {"window_s": window_s, "slide_s": slide_s, "period_s": retention.period_s}
-    pin_settings(samples.sparkSession, target, **shape)
-    start = from_event_time(F.col("window.start"))
-    windows = (
-        retention.watermarked(monitor.timely_readings(samples, interval_s))
-        .select("sample_id", "event_time", "cluster_id", "cpu_pct", "mem_pct")
-        .dropDuplicates(["sample_id", "event_time"])
-        .groupBy("cluster_id", event_window(window_s, slide_s))
+    """Keep each cluster's mean CPU and peak memory use over sliding windows.
+
+    The percentages are stored by slice, the longest span that no window's border cuts. A batch
+    computes the windows that it touches afresh, from the stored readings of their slices.
+    """
+    if not 0 < slide_s <= window_s:
+        raise ValueError("slide_s must be positive, and at most window_s")
+    spark, slice_key = samples.sparkSession, ["cluster_id", "slice_s"]
+    shape = {"window_s": window_s, "slide_s": slide_s}
+    pin_settings(spark, target, interval_s=interval_s, period_s=period_s, **shape)
+    loads = ChangeLog(spark, f"{target}/readings", _LOADS, [*slice_key, "sample_id"])
+    window_key = ["cluster_id", "window_start"]
+    windows = ChangeLog(spark, table_path(target), _WINDOWS, window_key, ["batch_no"])
+    slice_s, start = math.gcd(window_s, slide_s), F.col("start_s")
+
+    def every(first: Column, last: Column, step_s: int) -> Column:
+        return F.explode(F.sequence(first, last, F.lit(step_s)))
+
+    def write_batch(batch: DataFrame, batch_no: int) -> None:
+        loads.append(batch.select("*", period(from_epoch_seconds(F.col("slice_s")), period_s)))
+        first_start = floor_to(F.col("slice_s") - window_s, slide_s) + slide_s
+        wanted = (
+            batch.select("cluster_id", every(first_start, F.col("slice_s"), slide_s).alias("start_s"))
+            .distinct()
+            .withColumn("slice_s", every(start, start + window_s - slice_s, slice_s))
+        )
+        stored = _between(loads, wanted, "slice_s", period_s).join(wanted, slice_key, "left_semi")
+        totals = _window_totals(loads.current(stored), wanted)
+        folder = period(F.col("window_start"), period_s)
+        windows.append(totals.select("*", batch_number(batch_no), folder))
+
+    sliced = monitor.timely_readings(samples, interval_s).select(
+        "cluster_id", period_start(F.col("ts"), slice_s).alias("slice_s"), *loads.schema.names[2:-1]
+    )
+    return logging_job(
+        sliced,
+        target,
+        write_batch,
+        lambda: windows.read().drop("batch_no", "period"),
+        [loads, windows],
+    )
+
+
+def _between(log: ChangeLog, wanted: DataFrame, time_s: str, period_s: int) -> DataFrame:
+    """The stored versions in the folders and the span of ``wanted``. Other files are skipped."""
+    folder = period(from_epoch_seconds(F.col(time_s)), period_s)
+    folders, first, last = wanted.agg(F.collect_set(folder), F.min(time_s), F.max(time_s)).first()
+    return log.versions.read(folders).where(F.col(time_s).between(first, last))
+
+
+def _window_totals(loads: DataFrame, slices_of_windows: DataFrame) -> DataFrame:
+    return (
+        loads.groupBy("cluster_id", "slice_s")
         .agg(
             F.count("*").alias("n_samples"),
-            F.avg("cpu_pct").alias("avg_cpu"),
+            F.count("cpu_pct").alias("n_cpu"),
+            F.sum("cpu_pct").alias("total_cpu"),
             F.max("mem_pct").alias("max_mem"),
         )
-        .select(
-            "cluster_id",
-            start.alias("window_start"),
-            "n_samples",
-            "avg_cpu",
-            "max_mem",
-            retention.period(start),
+        .join(slices_of_windows, ["cluster_id", "slice_s"])
+        .groupBy("cluster_id", from_epoch_seconds(F.col("start_s")).alias("window_start"))
+        .agg(
+            F.sum("n_samples").alias("n_samples"),
+            F.try_divide(F.sum("total_cpu"), F.sum("n_cpu")).alias("avg_cpu"),
+            F.max("max_mem").alias("max_mem"),
         )
     )
-    return upserting_job(windows, target, ["cluster_id", "window_start"], "period")

@@ -1,8 +1,8 @@
 """Backfilling a stream from stored history.
 
-The rows are handed to the stream unchanged, in waves from oldest to newest. So no row is late
-whatever the table's order, and state is released as the replay goes on. The stream is stopped after
-each wave and resumed from its checkpoint for the next.
+The rows are handed to the stream unchanged, in waves. Any order gives the same result, but from
+oldest to newest no wave has to look back far. The stream is stopped after each wave and resumed
+from its checkpoint for the next.
 """
 
 import math
@@ -15,10 +15,9 @@ from domewatch.functions.times import DAY_S, HOUR_S, MINUTE_S, seconds_between
 from domewatch.operators.skew import ROWS_PER_TASK, shuffle_width
 from domewatch.session import temporary_settings
 from domewatch.sources import filesystem
-from domewatch.sources.landing import file_line
 from domewatch.sources.tables import stream_table
 from domewatch.streaming.deliveries import read_deliveries
-from domewatch.streaming.job import Retention, StreamJob
+from domewatch.streaming.job import StreamJob
 
 MIN_WAVES = 3
 ROWS_PER_WAVE = 500_000_000
@@ -50,7 +49,7 @@ def replay_files(lines: DataFrame, folder: str, make_job: MakeJob) -> StreamJob:
         lines.hint("rebalance", "file_no")
         .withColumn("wave", wave)
         .sortWithinPartitions("wave", "file_no", "line_no")
-        .select("wave", "file_no", file_line())
+        .select("wave", "file_no", "line_text")
         .write.partitionBy("wave", "file_no")
         .text(f"{folder}/waiting")
     )
@@ -58,14 +57,14 @@ def replay_files(lines: DataFrame, folder: str, make_job: MakeJob) -> StreamJob:
     return _feed(read_deliveries(spark, f"{folder}/inbox"), n_rows, folder, make_job)
 
 
-def backfill_retention(rows: DataFrame) -> Retention:
-    """Settings for replaying ``rows`` by ``ts``.
+def backfill_period_s(rows: DataFrame) -> int:
+    """The span of a folder for replaying ``rows`` by ``ts``.
 
-    Folders are no longer than a wave, so that a wave rewrites little of what earlier ones wrote.
+    Folders are no longer than a wave, so that a wave reads little of what earlier ones wrote.
     """
     n_rows, span_s = rows.agg(F.count("*"), seconds_between(F.min("ts"), F.max("ts"))).first()
     wave_s = span_s * ROWS_PER_WAVE / n_rows if n_rows > ROWS_PER_WAVE else DAY_S
-    return Retention(period_s=next((s for s in (DAY_S, HOUR_S) if s <= wave_s), 10 * MINUTE_S))
+    return next((span for span in (DAY_S, HOUR_S) if span <= wave_s), 10 * MINUTE_S)
 
 
 def _wave(df: DataFrame, column: str, n_rows: int) -> Column:
@@ -93,8 +92,7 @@ def _feed(stream: DataFrame, n_rows: int, folder: str, make_job: MakeJob) -> Str
     with temporary_settings(spark, width):
         for wave in waves:
             filesystem.move(spark, f"{folder}/waiting/wave={wave}", f"{folder}/inbox/{wave}")
-            if job.run():
-                raise RuntimeError(f"The replay into {folder} lost rows that were taken for late")
+            job.run()
         if not waves:
             job.run()
     return job

@@ -1,145 +1,107 @@
-"""Which of a host's samples are neighbours in time, kept right as samples arrive out of order.
+"""Which of a host's samples are neighbours in time, kept right as samples arrive in any order.
 
-Holding a host's samples under one state key would send a busy host to one task. Instead Spark's
-state holds them per host and slice of time. Only each slice's first and last sample go on to the
-*frontier*, a small table that links the slices of a host. It keeps the slices that can still change
-and the one before them, so a neighbour is found however long ago it was, at a cost that does not
-grow with history.
+Samples that follow all that is known of their host need only its newest stored sample. Where some
+are late, the host's stored samples of the same periods are read too, with its first and last sample
+of every other period. So a neighbour is found however far off it is, and no state is held in memory.
 """
 
-import json
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domewatch.functions.times import event_window
+from domewatch.functions.times import MINUTE_S, period_start
+from domewatch.operators.ordered import with_preceding
 from domewatch.schemas import HOST_KEY
-from domewatch.sources import filesystem
-from domewatch.streaming.job import Retention
+from domewatch.sources.change_log import ChangeLog
+from domewatch.streaming.job import bucket, cached, period
 
-SLICE_S = 300
-
-_SLICE_KEY = (*HOST_KEY, "slice_end_us")
-_SLOTS = ("a", "b")
-_MICROS = 1_000_000
-
-
-@dataclass(frozen=True)
-class Step:
-    """What one batch changed.
-
-    ``pairs`` holds the neighbours ``earlier`` and ``later`` of every sample in a changed slice; one
-    of them is null at either end of a host's timeline. ``newest`` holds each host's ``last`` sample
-    and whether its slice ``is_changed``. The clock is the latest poll seen, answered or not, in
-    microseconds of event time.
-    """
-
-    pairs: DataFrame
-    newest: DataFrame
-    clock_before_us: int | None
-    clock_us: int
-
-
-@dataclass(frozen=True, order=True)
-class _Version:
-    batch_id: int
-    slot: str
-    clock_us: int
+_HOST = list(HOST_KEY)
 
 
 class HostTimeline:
-    """The frontier alternates between two folders, so a repeated batch starts from the same."""
-
-    def __init__(self, spark: SparkSession, path: str, retention: Retention):
-        self.spark = spark
-        self.path = path
-        self.retention = retention
+    """The stored samples of all hosts. A ``sample`` is a struct of ``fields``, led by ``ts``."""
 
-    def slices(self, polls: DataFrame, sample: Column, slice_s: int = SLICE_S) -> DataFrame:
-        """The stream of changed slices. ``sample`` is a struct led by ``ts``, or null to skip."""
-        return (
-            self.retention.watermarked(polls.select(*HOST_KEY, "ts", sample.alias("sample")))
-            .groupBy(*HOST_KEY, event_window(slice_s, slice_s))
-            .agg(
-                F.sort_array(F.collect_set("sample")).alias("samples"),
-                F.max(F.unix_micros("event_time")).alias("polled_us"),
-            )
-            .withColumn("slice_end_us", F.unix_micros("window.end"))
-            .drop("window")
+    def __init__(self, spark: SparkSession, target: str, fields: str, period_s: int):
+        host, sample = "cluster_id bigint, host string", f"struct<{fields}>"
+        self._period = period(F.col("sample.ts"), period_s)
+        self._samples = ChangeLog(
+            spark, f"{target}/samples", f"{host}, sample {sample}, period string", [*_HOST, "sample"]
         )
-
-    def advance(self, changed: DataFrame, batch_id: int) -> Step | None:
-        """Link a persisted batch of :meth:`slices` into the frontier; ``None`` if it is empty."""
-        clock_us = changed.agg(F.max("polled_us")).first()[0]
-        if clock_us is None:
-            return None
-        filled = changed.where(F.size("samples") > 0)
-        edges = filled.select(
-            *_SLICE_KEY,
-            F.array_min("samples").alias("first"),
-            F.array_max("samples").alias("last"),
-            F.lit(True).alias("is_changed"),
+        self._ends = _PeriodEnds(
+            spark, f"{target}/ends", f"{host}, first {sample}, last {sample}, period string", _HOST
         )
-        before = max((v for v in self._versions() if v.batch_id < batch_id), default=None)
-        if before:
-            stored = self.spark.read.schema(edges.schema).parquet(f"{self.path}/{before.slot}")
-            edges = edges.union(stored.withColumn("is_changed", F.lit(False)))
-            clock_us = max(clock_us, before.clock_us)
-        slot = next(slot for slot in _SLOTS if not before or slot != before.slot)
-        frontier = self._store(self._linked(edges, before), _Version(batch_id, slot, clock_us))
-        return Step(
-            _neighbours(filled.join(frontier.where("is_changed"), [*_SLICE_KEY])),
-            _newest(frontier),
-            before.clock_us if before else None,
-            clock_us,
+        self.newest = ChangeLog(
+            spark, f"{target}/newest", f"{host}, sample {sample}, bucket bigint", _HOST, ["sample"]
         )
-
-    def newest(self) -> DataFrame | None:
-        """Each host's ``last`` sample so far; ``None`` before the first batch."""
-        version = max(self._versions(), default=None)
-        return _newest(self.spark.read.parquet(f"{self.path}/{version.slot}")) if version else None
-
-    def _linked(self, edges: DataFrame, before: _Version | None) -> DataFrame:
-        in_time = Window.partitionBy(*HOST_KEY).orderBy("slice_end_us")
-        linked = (
-            edges.groupBy(*_SLICE_KEY)
-            .agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.bool_or("is_changed").alias("is_changed"),
-            )
-            .withColumns(
-                {
-                    "previous_last": F.lag("last").over(in_time),
-                    "next": F.lead(F.struct("first", "is_changed", "slice_end_us")).over(in_time),
-                }
+        self.logs = [self._samples, self._ends, self.newest]
+
+    @contextmanager
+    def adding(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """Give the neighbours ``earlier`` and ``later`` that a batch of samples brings about.
+
+        ``is_late`` says that the host's stored samples may have new neighbours, and
+        ``is_earlier_new`` that the earlier sample is of this batch. The batch is stored when the
+        block ends. Repeated after a stop, it merely counts as late.
+        """
+        new = batch.select(*_HOST, "sample")
+        with cached(self._hosts_of(new)) as hosts:
+            late = hosts.where("is_late").select(_HOST)
+            known = hosts.select(*_HOST, "sample").dropna()
+            if not late.isEmpty():
+                known = known.union(self._around(new.join(late, _HOST, "left_semi"), late))
+            marked = new.withColumn("is_new", F.lit(True)).unionByName(
+                known.withColumn("is_new", F.lit(False))
             )
+            context = marked.groupBy(*_HOST, "sample").agg(F.bool_or("is_new").alias("is_new"))
+            with cached(context):
+                yield _neighbours(context).join(hosts.drop("sample"), _HOST)
+        dated = new.select("*", self._period)
+        self._samples.append(self._samples.current(dated))
+        ends = dated.withColumns({"first": F.col("sample"), "last": F.col("sample")})
+        self._ends.append(self._ends.current(ends))
+        self.newest.append(self.newest.current(new.select("*", bucket(_HOST))))
+
+    def _hosts_of(self, new: DataFrame) -> DataFrame:
+        """The batch's hosts: their newest stored ``sample``, and whether the batch ``is_late``."""
+        is_late = F.coalesce(F.col("earliest") <= F.col("sample"), F.lit(False))
+        return (
+            new.groupBy(_HOST)
+            .agg(F.min("sample").alias("earliest"))
+            .join(self.newest.read(), _HOST, "left")
+            .select(*_HOST, "sample", is_late.alias("is_late"))
         )
-        if before is None or self.retention.lateness_s is None:
-            return linked
-        # Spark admits the next batch by the clock of the previous one, cut to milliseconds.
-        closed_until_us = before.clock_us - (self.retention.lateness_s + 1) * _MICROS
-        return linked.where(F.col("next").isNull() | (F.col("next.slice_end_us") > closed_until_us))
-
-    def _store(self, frontier: DataFrame, version: _Version) -> DataFrame:
-        folder = f"{self.path}/{version.slot}"
-        frontier.write.mode("overwrite").parquet(folder)
-        filesystem.write_note(self.spark, f"{folder}/_VERSION", json.dumps(asdict(version)))
-        return self.spark.read.schema(frontier.schema).parquet(folder)
-
-    def _versions(self) -> list[_Version]:
-        notes = (filesystem.read_note(self.spark, f"{self.path}/{s}/_VERSION") for s in _SLOTS)
-        return [_Version(**json.loads(note)) for note in notes if note]
-
-
-def _newest(frontier: DataFrame) -> DataFrame:
-    return frontier.where(F.col("next").isNull()).select(*HOST_KEY, "last", "is_changed")
-
 
-def _neighbours(slices: DataFrame) -> DataFrame:
-    """The pairs in and around each slice. Of two changed slices the later reports their border."""
-    earlier = F.concat(F.array("previous_last"), "samples").alias("earlier")
-    later = F.concat("samples", F.array("next.first")).alias("later")
-    n_pairs = F.size("samples") + F.when(F.col("next.is_changed"), 0).otherwise(1)
-    return slices.select(*HOST_KEY, F.inline(F.slice(F.arrays_zip(earlier, later), 1, n_pairs)))
+    def _around(self, samples: DataFrame, hosts: DataFrame) -> DataFrame:
+        """The stored samples among which the given ones, of ``hosts``, have their neighbours."""
+        periods = samples.select(*_HOST, self._period).distinct()
+        stored = self._samples.versions.read(self._samples.versions.partitions_of(periods))
+        nearby = stored.join(periods, periods.columns, "left_semi").select(*_HOST, "sample")
+        ends = self._ends.current(self._ends.versions.read().join(hosts, _HOST, "left_semi"))
+        return nearby.union(ends.select(*_HOST, F.explode(F.array("first", "last"))))
+
+
+class _PeriodEnds(ChangeLog):
+    """Each host's ``first`` and ``last`` sample of a period. Versions combine rather than compete."""
+
+    def current(self, versions: DataFrame) -> DataFrame:
+        ends = F.min("first").alias("first"), F.max("last").alias("last")
+        return versions.groupBy(*_HOST, "period").agg(*ends).select(self.schema.names)
+
+
+def _neighbours(context: DataFrame) -> DataFrame:
+    linked = with_preceding(
+        context,
+        "before",
+        F.struct("sample", "is_new"),
+        keys=_HOST,
+        order=["sample"],
+        block=period_start(F.col("sample.ts"), MINUTE_S),
+    )
+    return linked.where("before IS NOT NULL AND (is_new OR before.is_new)").select(
+        *_HOST,
+        F.col("before.sample").alias("earlier"),
+        F.col("sample").alias("later"),
+        F.col("before.is_new").alias("is_earlier_new"),
+    )

@@ -4,7 +4,8 @@ import pytest
 
 from domewatch import cli
 from domewatch.catalog import named_queries
-from tests.builders import csv_line, frame
+from tests.builders import at, csv_line, frame, sample, write_table
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -37,10 +38,30 @@ def test_usage_report_takes_the_interval(spark, run, tmp_path, small_dir):
 def test_stream_works_off_its_inbox(spark, run, tmp_path, small_dir):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{small_dir}/disk_reports.parquet", tmp_path / "inbox")
-    run("stream", "disk-pairs", tmp_path / "inbox", tmp_path, "--lateness", "forever")
+    run("stream", "disk-pairs", tmp_path / "inbox", tmp_path, "--compact")
     assert not spark.read.parquet(f"{tmp_path}/table").isEmpty()
 
 
+def test_last_alerts_are_raised_on_command(spark, run, tmp_path):
+    write_table(tmp_path / "inbox" / "polls.parquet", "usage_samples", [sample(1, 0)])
+    stream = ("stream", "silence-alerts", tmp_path / "inbox", tmp_path, "--period", 60)
+    run(*stream)
+    run("raise-alerts", tmp_path)
+    run(*stream, "--output", tmp_path / "alerts")
+    assert spark.read.parquet(f"{tmp_path}/alerts").collect() == [(1, "a", at(0), None)]
+
+
+def test_history_ends_where_the_merged_archive_stands(spark, run, tmp_path, small_dir):
+    run("create-archive", small_dir, tmp_path / "archive")
+    run("merge", small_dir, tmp_path / "archive", tmp_path / "quarantine")
+    run("compact-archive", tmp_path / "archive")
+    run("add-history", small_dir, tmp_path / "history")
+    run("archive-as-of", tmp_path / "history", 2**62, tmp_path / "latest")
+    latest = spark.read.parquet(f"{tmp_path}/latest")
+    merged = spark.read.parquet(f"{tmp_path}/archive").select(latest.columns).replace("", None)
+    assert_same_rows(latest.collect(), merged.dropna(subset="dataset_id").distinct().collect())
+
+
 def test_query_writes_its_result(spark, run, tmp_path, small_dir):
     run("query", "column_profile", small_dir, "--output", tmp_path)
     assert spark.read.parquet(str(tmp_path)).count() == 32

@@ -2,10 +2,10 @@ import itertools
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from domewatch import workspace
 from domewatch.sources import filesystem
+from domewatch.sources.change_log import ChangeLog
 from domewatch.sources.files import csv_scan, csv_sink, parquet_scan, parquet_sink
 from domewatch.sources.lossless_csv import read_lossless_csv, write_lossless_csv
 from domewatch.sources.partitioned import PartitionedTable
@@ -71,6 +71,14 @@ def test_new_folders_lie_in_the_shared_folder(spark):
     assert first.startswith(workspace.shared_folder(spark))
 
 
+def test_scratch_tables_go_with_their_block_and_take_nothing_along(spark):
+    with workspace.scratch_tables(spark) as store:
+        scratch = store(spark.range(3))
+        files, lasting = scratch.inputFiles(), workspace.cut_lineage(scratch)
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert lasting.count() == 3
+
+
 def test_cluster_without_a_shared_folder_is_an_error():
     session = Mock(**{"conf.get.return_value": None})
     session.sparkContext = Mock(master="yarn", getCheckpointDir=lambda: None)
@@ -87,20 +95,33 @@ def stored(spark, tmp_path):
 
 
 def change(table):
-    rows = [(None, "B", 1), (3, None, 2), (5, "E", 4)]
-    table.upsert(literal_rows(table.spark, rows, KEYED), ["key"], keep=F.col("value").isNotNull())
+    rows = literal_rows(table.spark, [(None, "B", 1), (5, "E", 4)], KEYED)
+    table.merge({"1", "2", "4"}, lambda stored: stored.where("key = 1").union(rows))
 
 
 CHANGED = [(1, "a", 1), (None, "B", 1), (4, "d", 3), (5, "E", 4)]
 
 
-def test_upsert_updates_inserts_and_empties_only_the_touched_folders(spark, tmp_path, stored):
+def test_merge_updates_inserts_and_empties_only_the_touched_folders(spark, tmp_path, stored):
     untouched = sorted((tmp_path / "table" / "part=3").iterdir())
     change(stored)
     assert_same_rows(spark.read.parquet(stored.path).collect(), CHANGED)
     assert sorted((tmp_path / "table" / "part=3").iterdir()) == untouched
 
 
+def test_change_log_gives_the_greatest_versions_before_and_after_compaction(spark, tmp_path):
+    schema = "key int, value string, is_live boolean, version int, part int"
+    log = ChangeLog(spark, str(tmp_path / "log"), schema, ["key"], ["version"])
+    assert log.read().isEmpty()
+    newer = [(None, "B", True, 2, 1), (3, "c", False, 2, 2)]
+    older = [(1, "a", True, 1, 1), (None, "b", True, 1, 1), (3, "c", True, 1, 2)]
+    for rows in (newer, older, newer):
+        log.append(literal_rows(spark, rows, schema))
+    assert_same_rows(log.read().collect(), [older[0], newer[0]])
+    log.compact()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "log")).collect(), [older[0], newer[0]])
+
+
 def test_merge_that_stopped_with_a_folder_cleared_is_completed_by_a_rerun(stored, monkeypatch):
     write = PartitionedTable._write
 

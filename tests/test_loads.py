@@ -1,14 +1,18 @@
 import logging
 import math
+import shutil
 
 import pytest
 
 from domewatch.jobs import archive, load
+from domewatch.jobs.history import FrameHistory
 from domewatch.operators import deliveries
 from domewatch.operators.columns import parse_floats
 from domewatch.schemas import OBSERVATION_COLUMNS
 from domewatch.sources.files import parquet_scan, parquet_sink
+from domewatch.sources.partitioned import PartitionedTable
 from domewatch.sources.tables import literal_rows
+from domewatch.streaming.deliveries import observations_ingest_stream, read_deliveries
 from tests.builders import csv_line, frame, numbered_lines, table
 from tests.compare import assert_same_rows
 
@@ -96,36 +100,126 @@ def test_moving_text_between_columns_is_a_change(spark):
     assert deliveries.delivery_changes(stored, lines).first().change_kind == "changed"
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, archive.MAX_BROADCAST_BYTES])
-def test_merge_moves_frames_between_months_and_can_be_repeated(
+def dated(dataset_id, month, **more):
+    return frame(dataset_id=dataset_id, obs_timestamp=f"2023-{month}-01 00:00:00", **more)
+
+
+def archived(rows):
+    return rows.select(*OBSERVATION_COLUMNS, "origin").collect()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, archive.MAX_BROADCAST_BYTES])
+def test_merge_moves_frames_between_months_rewrites_nothing_and_can_be_repeated(
     spark, tmp_path, monkeypatch, broadcast_bytes
 ):
     monkeypatch.setattr(archive, "MAX_BROADCAST_BYTES", broadcast_bytes)
-
-    def dated(dataset_id, month, **more):
-        return frame(dataset_id=dataset_id, obs_timestamp=f"2023-{month}-01 00:00:00", **more)
-
     kept = [dated("kept", "03"), dated("kept", "03"), dated(None, "02")]
     stored = table(spark, "observations", [dated("moved", "01"), dated("moved", "01"), *kept])
     moved, new = dated("moved", "02", seeing=None), dated("new", "04")
     texts = [*map(csv_line, [dated("moved", "05"), moved, new, dated(None, "06")]), "cut,short"]
     texts.append(csv_line(frame()).replace("CAM.1", '""'))
-    merged = archive.create_archive(stored, f"{tmp_path}/archive")
-    march = sorted((tmp_path / "archive" / "obs_month=2023-03").iterdir())
-
-    for origin_of_new in ("inserted", "replaced"):
-        archive.merge_deliveries(merged, numbered_lines(spark, texts), f"{tmp_path}/quarantine")
-        assert_same_rows(
-            merged.read().select(*OBSERVATION_COLUMNS, "origin").collect(),
-            [(*moved, "replaced"), (*new, origin_of_new), *((*row, "kept") for row in kept)],
-        )
-    assert sorted((tmp_path / "archive" / "obs_month=2023-03").iterdir()) == march
+    expected = [(*moved, "replaced"), (*new, "inserted"), *((*row, "kept") for row in kept)]
+    folder = tmp_path / "archive"
+    merged = archive.Archive(spark, str(folder))
+    merged.create(stored)
+    files, march = set(folder.glob("*/part-*")), set(folder.glob("*2023-03/*"))
+
+    for lines in (texts[:1], texts, texts):
+        merged.merge_deliveries(numbered_lines(spark, lines), f"{tmp_path}/quarantine")
+    assert_same_rows(archived(merged.read()), expected)
+    assert files < set(folder.glob("*/part-*"))
+
+    merged.compact()
+    assert_same_rows(archived(spark.read.parquet(str(folder))), expected)
+    assert set(folder.glob("*2023-03/*")) == march
+    merged.merge_deliveries(numbered_lines(spark, texts), f"{tmp_path}/quarantine")
+    assert_same_rows(archived(merged.read()), expected)
     set_aside = parquet_scan(spark, f"{tmp_path}/quarantine").select("line_no", "reason")
     assert_same_rows(
         set_aside.collect(), [(4, "no_dataset_id"), (5, "too_few_fields"), (6, "no_dataset_id")]
     )
 
 
+def test_merge_that_stopped_halfway_is_completed_with_the_right_origins(spark, tmp_path, monkeypatch):
+    merged = archive.Archive(spark, f"{tmp_path}/archive")
+    merged.create(table(spark, "observations", [dated("old", "01")]))
+    incoming = [dated("new", "01"), dated("newer", "02"), dated("old", "02")]
+    lines, append = numbered_lines(spark, map(csv_line, incoming)), PartitionedTable.append
+
+    def append_january_and_stop(self, rows):
+        append(self, rows.where("obs_month = '2023-01'"))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "append", append_january_and_stop)
+        merged.merge_deliveries(lines, f"{tmp_path}/quarantine")
+    merged.merge_deliveries(lines, f"{tmp_path}/quarantine")
+    origins = zip(incoming, ["inserted", "inserted", "replaced"], strict=True)
+    assert_same_rows(archived(merged.read()), [(*row, origin) for row, origin in origins])
+
+
+def test_history_keeps_every_version_across_runs_reruns_and_stops(spark, tmp_path):
+    def version(dataset_id, title):
+        return frame(dataset_id=dataset_id, title=title)
+
+    stored = [version("a", ""), version("a", None), version("b", "x"), version("b", "y")]
+    files = {
+        1: [version("a", None), version("b", "x"), version("c", "1"), version(None, "1")],
+        2: [version("a", "1"), version("a", "1"), version("b", "x")],
+        3: [version("a", None), version("c", "1")],
+    }
+    history = FrameHistory(spark, str(tmp_path))
+    for file_no in (1, 2, 2, 3, 1):
+        history.start(table(spark, "observations", [*stored, version("", "no id")]))
+        history.add_deliveries(numbered_lines(spark, map(csv_line, files[file_no]), file_no))
+        if len(list(tmp_path.iterdir())) == 3:
+            # As if the next run had stopped with a part of its rows written.
+            unmarked = shutil.ignore_patterns("*_SUCCESS*")
+            shutil.copytree(tmp_path / "run_no=2", tmp_path / "run_no=3", ignore=unmarked)
+
+    found = history.read()
+    assert_same_rows(
+        found.select("dataset_id", "title", *found.columns[-5:]).collect(),
+        [
+            ("a", None, 0, None, None, 2, 1),
+            ("a", "1", 1, 2, 1, 3, 1),
+            ("a", None, 2, 3, 1, None, None),
+            ("b", "x", 0, None, None, 1, 2),
+            ("b", "y", 0, None, None, 1, 2),
+            ("b", "x", 1, 1, 2, None, None),
+            ("c", "1", 1, 1, 3, None, None),
+        ],
+    )
+    assert_same_rows(history.as_of(0).collect(), stored[1:])
+    assert_same_rows(history.as_of(2).collect(), [*files[2][1:], version("c", "1")])
+
+
+def test_awkward_lines_load_alike_in_batch_and_as_a_stream(spark, tmp_path):
+    # Damaged lines, made up for the test, with their first three fields.
+    lines = {
+        'k1,"5 inch"""': ("k1", '5 inch""', None),
+        'k2,"a""b",c': ("k2", '"a""b"', "c"),
+        'k3,"': ("k3", '"', None),
+        'k4,"open, to the end': ("k4", "open, to the end", None),
+        "\t": ("\t", None, None),
+        'k5,"x,y"' + ",z" * 300_000: ("k5", "x,y", "z"),
+    }
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.csv").write_text("\r\n".join([*lines, "", "  "]))
+    source = str(tmp_path / "in")
+    outputs = load.load_observations(spark, source, str(tmp_path), "n")
+    stream = observations_ingest_stream(read_deliveries(spark, source), f"{tmp_path}/stream")
+    stream.run()
+    for rows in (parquet_scan(spark, outputs.staged), stream.read()):
+        assert_same_rows([row[:3] for row in rows.collect()], lines.values())
+
+    load.reconcile(spark, outputs, load.count_source(spark, source))
+    load.stage_rows(load.read_source(spark, source).where("object != '\t'"), outputs.target, "n")
+    load.publish_observations(spark, outputs.target, "n")
+    with pytest.raises(load.ReconciliationError, match="n_source=6, n_rows=5"):
+        load.reconcile(spark, outputs, load.count_source(spark, source))
+
+
 def test_publishing_one_month_leaves_the_others(spark, tmp_path):
     def frames(title):
         times = ["2023-01-05 00:00:00", "2023-02-05 00:00:00", "soon"]

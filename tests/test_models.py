@@ -122,6 +122,20 @@ def test_any_number_of_training_categories(spark, n_categories):
     assert row.predicted in (categories or [None])
 
 
+def test_each_of_200_kinds_of_frame_keeps_its_own_category(spark):
+    kinds = [{"obs_type": f"T{n}", "category": "SCIENCE" if n % 3 else f"C{n}"} for n in range(200)]
+    frames = [frame(**kind) for kind in kinds] * 10
+    frames += [frame(obs_timestamp=LATER, filter="new", **kind) for kind in kinds]
+    rows = predict_categories(table(spark, "observations", frames)).collect()
+    assert [row.predicted == row.category for row in rows] == [True] * 200
+
+
+def test_true_majority_wins_among_101_categories(spark):
+    frames = [frame()] * 200 + [frame(category=f"C{n}") for n in range(100)] * 10
+    rows = predict_categories(table(spark, "observations", [*frames, frame(category=None)]))
+    assert rows.first().predicted == "SCIENCE"
+
+
 def clustering_cost(rows):
     """Check that the profiles are a settled clustering, and return its squared error."""
     points = np.array([(row.avg_cpu, row.avg_mem) for row in rows])
@@ -195,11 +209,16 @@ def test_planted_anomalies_are_found_and_nothing_else(spark):
         *polls(1, "barely seen", cpu=90, count=2),
         *(row for host in "ab" for row in polls(2, host, cpu=90)),
         *polls(2, "idle", cpu=5),
+        *polls(2, "c", cpu=90),
+        *polls(2, "master", cpu=5),
         *polls(3, "a", cpu=5),
         *polls(3, "b", cpu=90),
     ]
-    rows = usage_anomalies(table(spark, "usage_samples", samples)).collect()
-    assert len(rows) == 13
+    masters = table(spark, "cluster_masters", [(1, "hot", None), (2, " master", None)])
+    rows = usage_anomalies(table(spark, "usage_samples", samples), masters).collect()
+    assert len(rows) == 15
+    unscored = {(row.cluster_id, row.host) for row in rows if row.is_anomaly is None}
+    assert unscored == {(1, "barely seen"), (3, "a"), (3, "b")}
     assert {row.host: row.findings for row in rows if row.is_anomaly} == {
         "hot": "cpu_high",
         "swapping": "mem_high,latency_high",

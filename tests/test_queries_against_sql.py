@@ -31,6 +31,7 @@ EXACT = {
     loads.consecutive_row_numbers: loads_sql.CONSECUTIVE_ROW_NUMBERS,
     loads.delivery_changes: loads_sql.DELIVERY_CHANGES,
     loads.upsert_observations: loads_sql.UPSERT_OBSERVATIONS,
+    loads.frame_history: loads_sql.FRAME_HISTORY,
     loads.csv_lossless_export: loads_sql.ALL_OBSERVATIONS,
     loads.typed_observations: loads_sql.TYPED_OBSERVATIONS,
     loads.partitioned_publish: loads_sql.PARTITIONED_PUBLISH,
@@ -75,6 +76,7 @@ EXACT = {
     disks.load_before_cleanup: disks_sql.LOAD_BEFORE_CLEANUP,
     disks.missed_cleanups: disks_sql.MISSED_CLEANUPS,
     streams.usage_stream: streams_sql.ANSWERED_TICKS,
+    streams.status_line_stream: streams_sql.REPLY_LINES,
     streams.latest_status_stream: streams_sql.LATEST_STATUS,
     streams.sliding_load_stream: streams_sql.SLIDING_LOAD,
     streams.band_change_stream: streams_sql.BAND_CHANGES,

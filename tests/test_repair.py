@@ -16,6 +16,9 @@ BROKEN = frame(investigators="Ames, A.;\nBell, B.", title="one, two\n\n# three\n
 
 DAMAGE = {
     "line breaks in two fields": (BROKEN, lambda text: text, "rejoined"),
+    "201 lines": (frame(investigators="Ames, A.;\n" * 200), lambda text: text, "rejoined"),
+    "5,000 lines": (frame(title='a "b", c\n' * 4_999), lambda text: text, "rejoined"),
+    "break and surplus": (BROKEN, lambda text: text + ",spare", "rejoined,trimmed"),
     "wrapped line": (frame(), lambda text: text.replace("cam_1", "cam\n_1"), "rejoined"),
     "doubled quotes": (QUOTES, lambda text: text.replace('\\"', '""'), "requoted"),
     "bare quotes": (frame(title='a "b" c'), lambda text: text.replace('\\"', '"'), "requoted"),

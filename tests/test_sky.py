@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from domewatch.operators import pointings
+from domewatch.operators import neighbours, pointings
 from domewatch.operators.target_names import resolve_target_names
 from domewatch.plans import archive
 from domewatch.sources.tables import read_table
@@ -42,7 +42,8 @@ def within_arcminute(positions):
 
 
 @pytest.mark.parametrize("targets_per_cell", [6, 1000])
-def test_repeat_pointings_equal_trying_all_pairs(spark, targets_per_cell):
+def test_repeat_pointings_equal_trying_all_pairs(spark, monkeypatch, targets_per_cell):
+    monkeypatch.setattr(neighbours, "SOURCES_PER_LIST", 3)
     rng = random.Random(6)
     positions = scattered_positions()
     visits = sorted({(f"P{rng.randrange(40)}", *spot) for spot in positions + positions[::3]})

@@ -10,24 +10,28 @@ from pyspark.errors import StreamingQueryException
 from domewatch.jobs.monitoring import read_roster
 from domewatch.plans import streams, streams_sql
 from domewatch.schemas import TABLES
-from domewatch.sources.partitioned import PartitionedTable
-from domewatch.sources.tables import stream_table
-from domewatch.streaming import alerts, deliveries, disks, integers, monitor, replay
-from domewatch.streaming.job import Retention
+from domewatch.sources.change_log import ChangeLog
+from domewatch.sources.tables import literal_rows, stream_table
+from domewatch.streaming import alerts, deliveries, disks, integers, job, monitor, replay
 from tests.builders import at, csv_line, frame, listing, sample, write_table
 from tests.compare import assert_matches_sql, assert_same_rows
 
-ANY_ORDER = {"retention": Retention(lateness_s=None, period_s=3600)}
+DAY = 86_400
+ROSTER = "cluster_id long, position long, host string"
 
 STREAMS = {
-    monitor.usage_stream: ("usage_samples", streams_sql.ANSWERED_TICKS, {}),
-    monitor.latest_status_stream: ("usage_samples", streams_sql.LATEST_STATUS, {}),
-    monitor.sliding_load_stream: ("usage_samples", streams_sql.SLIDING_LOAD, ANY_ORDER),
-    alerts.band_change_stream: ("usage_samples", streams_sql.BAND_CHANGES, ANY_ORDER),
-    alerts.silence_alert_stream: ("usage_samples", streams_sql.SILENCE_ALERTS, ANY_ORDER),
-    disks.disk_pairing_stream: ("disk_reports", streams_sql.DISK_PAIRS, ANY_ORDER),
-    integers.running_squares_stream: ("integer_values", streams_sql.SERIES_SQUARES, {}),
+    monitor.usage_stream: ("usage_samples", streams_sql.ANSWERED_TICKS),
+    monitor.status_line_stream: ("usage_replies", streams_sql.REPLY_LINES),
+    monitor.latest_status_stream: ("usage_samples", streams_sql.LATEST_STATUS),
+    monitor.sliding_load_stream: ("usage_samples", streams_sql.SLIDING_LOAD),
+    alerts.band_change_stream: ("usage_samples", streams_sql.BAND_CHANGES),
+    alerts.silence_alert_stream: ("usage_samples", streams_sql.SILENCE_ALERTS),
+    disks.disk_pairing_stream: ("disk_reports", streams_sql.DISK_PAIRS),
+    integers.running_squares_stream: ("integer_values", streams_sql.SERIES_SQUARES),
 }
+WITH_ROSTER = (monitor.usage_stream, monitor.status_line_stream)
+
+each_stream = pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
 
 
 class Feed:
@@ -35,76 +39,96 @@ class Feed:
 
     def __init__(self, spark, folder, stream, **arguments):
         self.name = STREAMS[stream][0]
-        self.inbox = folder / "inbox"
+        self.inbox, self.target = folder / "inbox", folder / "target"
         self.inbox.mkdir()
+        if stream in WITH_ROSTER and "roster" not in arguments:
+            entries = [(1, 0, "a"), (1, 1, "b")]
+            arguments["roster"] = literal_rows(spark, entries, ROSTER)
         rows = stream_table(spark, str(self.inbox), TABLES[self.name])
-        self.job = stream(rows, target=str(folder), **arguments)
+        self.job = stream(rows, target=str(self.target), **arguments)
 
     def put(self, rows):
         write_table(self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet", self.name, rows)
 
     def send(self, *rows):
         self.put(rows)
-        assert self.job.run() == 0
+        self.job.run()
         return self.job.read().collect()
 
+    def files(self):
+        return set(self.target.rglob("part-*.parquet"))
+
 
-@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
-def test_any_order_and_a_stop_before_the_commit_change_nothing(
-    spark, tmp_path, monkeypatch, odd_dir, stream
-):
-    name, sql, arguments = STREAMS[stream]
-    if stream is monitor.usage_stream:
-        arguments = {"roster": read_roster(spark, odd_dir)}
+@each_stream
+def test_any_order_stops_and_compaction_change_nothing(spark, tmp_path, monkeypatch, odd_dir, stream):
+    name, sql = STREAMS[stream]
+    arguments = {"roster": read_roster(spark, odd_dir)} if stream in WITH_ROSTER else {}
     feed = Feed(spark, tmp_path, stream, **arguments)
     rows = [tuple(row.values()) for row in pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist()]
     random.Random(8).shuffle(rows)
-    merge = PartitionedTable.merge
+    append = ChangeLog.append
 
-    def merge_then_stop(*arguments):
-        merge(*arguments)
-        raise InterruptedError
+    def stop_after_the_last_table(log, changes):
+        append(log, changes)
+        if log is feed.job.logs[-1]:
+            raise InterruptedError
 
     feed.send(*rows[0::3])
     feed.put(rows[1::3])
     with monkeypatch.context() as patch:
-        patch.setattr(PartitionedTable, "merge", merge_then_stop)
+        patch.setattr(ChangeLog, "append", stop_after_the_last_table)
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
             feed.job.run()
+    feed.job.compact()
     feed.send(*rows[2::3])
     if stream is alerts.silence_alert_stream:
-        alerts.raise_pending_alerts(spark, feed.job.target, **arguments)
+        alerts.raise_pending_alerts(spark, feed.job.target)
     assert_matches_sql(feed.job.read(), sql, odd_dir)
 
 
-def test_late_sample_withdraws_and_amends_band_changes(spark, tmp_path):
+@each_stream
+def test_a_small_batch_writes_a_few_rows_and_rewrites_none(spark, tmp_path, stream):
+    def row(n, host):
+        return {
+            "usage_samples": sample(n, 5 * n, cpu=95 * (n % 2), host=host),
+            "usage_replies": (n, 1, host, at(5 * n), "CPU   1% MEM   2%"),
+            "disk_reports": listing(n, "before", 5 * n, 50, run=n, host=host),
+            "integer_values": (n, n % 500, n),
+        }[feed.name]
+
+    feed = Feed(spark, tmp_path, stream)
+    assert len(feed.send(*(row(n, "a" if n % 3 else f"h{n}") for n in range(100, 700)))) > 200
+    before = feed.files()
+    feed.send(row(700, "a"))
+    assert before < feed.files()
+    assert sum(pq.read_metadata(path).num_rows for path in feed.files() - before) <= 5
+
+
+def test_late_sample_withdraws_and_amends_band_changes_however_far_apart(spark, tmp_path):
     feed = Feed(spark, tmp_path, alerts.band_change_stream)
-    assert feed.send(sample(1, 0, cpu=5), sample(2, 900, cpu=95)) == [
-        (2, 1, "a", at(900), "idle", "high", 95)
+    assert feed.send(sample(1, 0, cpu=5), sample(2, 9 * DAY, cpu=95)) == [
+        (2, 1, "a", at(9 * DAY), "idle", "high", 95)
     ]
-    assert feed.send(sample(3, 450, cpu=99)) == [(3, 1, "a", at(450), "idle", "high", 99)]
+    assert feed.send(sample(3, 4 * DAY, cpu=99)) == [(3, 1, "a", at(4 * DAY), "idle", "high", 99)]
 
 
-def test_neighbour_is_found_long_after_its_state_was_released(spark, tmp_path):
-    feed = Feed(spark, tmp_path, alerts.band_change_stream, retention=Retention(lateness_s=600))
-    feed.send(sample(0, 0, cpu=95, host="quiet"))
-    for hour in range(4):
-        times = range(3600 * hour, 3600 * (hour + 1), 300)
-        assert feed.send(*(sample(1 + seconds, seconds) for seconds in times)) == []
-    changes = feed.send(sample(-1, 14_400, cpu=5, host="quiet"))
-    assert changes == [(-1, 1, "quiet", at(14_400), "high", "idle", 5)]
-    sizes = [spark.read.parquet(str(slot)).count() for slot in (tmp_path / "frontier").iterdir()]
-    assert min(sizes) <= 6
+def test_poll_from_the_future_costs_no_other_row(spark, tmp_path):
+    feed = Feed(spark, tmp_path, alerts.band_change_stream)
+    feed.send(sample(1, 0), sample(2, 3 * DAY, cluster=2))
+    feed.send(sample(3, 5))
+    assert feed.send(sample(4, 10, cpu=95)) == [(4, 1, "a", at(10), "idle", "high", 95)]
 
 
 def test_alert_is_raised_by_event_time_and_completed_on_return(spark, tmp_path):
     feed = Feed(spark, tmp_path, alerts.silence_alert_stream)
     assert feed.send(sample(1, 0), sample(2, 15), sample(3, 30, latency=None)) == []
     assert feed.send(sample(4, 30.001, latency=4.0)) == [(1, "a", at(15), None)]
-    assert feed.send(sample(5, 40)) == [(1, "a", at(15), at(40))]
-    assert feed.send(sample(6, 27)) == []
+    future = sample(7, 3 * DAY, latency=None)
+    misled = feed.send(sample(5, 40), future)
+    assert_same_rows(misled, [(1, "a", at(15), at(40)), (1, "a", at(40), None)])
+    assert feed.send(sample(6, 27), sample(8, 45)) == []
     alerts.raise_pending_alerts(spark, feed.job.target)
-    assert feed.job.read().collect() == [(1, "a", at(40), None)]
+    assert feed.job.read().collect() == [(1, "a", at(45), None)]
 
 
 def test_unpaired_listing_shows_at_once_and_gives_way_to_its_pairs(spark, tmp_path):
@@ -114,19 +138,39 @@ def test_unpaired_listing_shows_at_once_and_gives_way_to_its_pairs(spark, tmp_pa
     assert_same_rows(feed.send(*afters), [(1, 3, 1, 1, "a", 80, 3), (1, 4, 1, 1, "a", 80, 4)])
 
 
-def test_rows_beyond_the_allowed_lateness_are_reported(spark, tmp_path):
-    feed = Feed(spark, tmp_path, monitor.sliding_load_stream, retention=Retention(lateness_s=60))
-    feed.send(sample(1, 10_000))
-    feed.send(sample(2, 10_001))
-    feed.put([sample(3, 0)])
-    assert feed.job.run() == 1
+def test_late_reply_mends_its_own_line_and_displaces_no_newer_one(spark, tmp_path):
+    cell, blank = "CPU   7% MEM 100%", " " * 17
+    feed = Feed(spark, tmp_path, monitor.status_line_stream, interval_s=10)
+    feed.send((1, 1, "a", at(9), f"{cell}\n"), (2, 1, "unlisted", at(DAY), None))
+    assert sorted(feed.send((3, 1, "b", at(0), cell))) == [
+        (1, at(0), f"| {cell} | {cell} |", False),
+        (1, at(DAY), f"| {blank} | {blank} |", True),
+    ]
+
+
+def test_fragmented_folders_are_compacted_as_the_stream_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(job, "BATCHES_PER_COMPACTION", 4)
+    feed = Feed(spark, tmp_path, integers.running_squares_stream)
+    for n in range(1, 5):
+        feed.send((n, None, n))
+    stored = spark.read.parquet(f"{feed.target}/table")
+    assert stored.select("series_id", "n_values", "sum_squares").collect() == [(None, 4, 30)]
 
 
-def test_stream_refuses_to_resume_with_another_table_layout(spark, tmp_path):
-    feed = Feed(spark, tmp_path, monitor.sliding_load_stream)
+@pytest.mark.parametrize(
+    "stream",
+    [
+        monitor.latest_status_stream,
+        monitor.sliding_load_stream,
+        alerts.band_change_stream,
+        alerts.silence_alert_stream,
+    ],
+)
+def test_stream_refuses_to_resume_with_another_interval(spark, tmp_path, stream):
+    feed = Feed(spark, tmp_path, stream)
     polls = stream_table(spark, str(feed.inbox), TABLES["usage_samples"])
     with pytest.raises(ValueError, match="was started with"):
-        monitor.sliding_load_stream(polls, feed.job.target, retention=Retention(period_s=60))
+        stream(polls, feed.job.target, interval_s=10)
 
 
 def test_long_backfill_takes_more_waves_and_shorter_folders(spark, tmp_path, monkeypatch):
@@ -146,7 +190,7 @@ def test_long_backfill_takes_more_waves_and_shorter_folders(spark, tmp_path, mon
 def test_files_are_loaded_once_even_if_a_commit_is_lost(spark, tmp_path, stream):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    job = stream(deliveries.read_deliveries(spark, str(inbox)), str(tmp_path))
+    loader = stream(deliveries.read_deliveries(spark, str(inbox)), str(tmp_path))
 
     def load(modified=None, **files):
         for name, n_rows in files.items():
@@ -154,8 +198,8 @@ def test_files_are_loaded_once_even_if_a_commit_is_lost(spark, tmp_path, stream)
             path.write_text(f"{csv_line(frame())}\n" * n_rows + " \n")
             if modified:
                 os.utime(path, (modified.timestamp(), modified.timestamp()))
-        job.run()
-        return job.read().collect()
+        loader.run()
+        return loader.read().collect()
 
     load(night_001=2, night_002=1)
     load(night_003=0)
