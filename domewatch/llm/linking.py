@@ -4,9 +4,9 @@ No list of pairs is ever formed. A bucket is dealt into tiles of bounded size, a
 items of a tile in memory, and it returns only enough links to connect them.
 
 1. Each tile of a bucket also holds the bucket's first item. That connects a crowd of near copies
-   in linear work, however large it is.
-2. In buckets that still hold several groups, the items outside the largest group meet all others,
-   block against block. So no similar pair stays unconnected.
+   in linear work, however large it is, and settles every bucket that fits in one tile.
+2. In larger buckets that still hold several groups, the items outside the largest group meet all
+   others, block against block. So no similar pair stays unconnected.
 """
 
 import math
@@ -37,13 +37,18 @@ def linked_groups(
     ``seats`` has a row ``(bucket, id, size)`` for each bucket of an item, and ``items`` one row
     ``(id, payload)`` per item. The sizes in a block add up to about ``block_size``.
     """
+    n_blocks = F.ceil(F.sum("size") / block_size).alias("n_blocks")
     with scratch_tables(seats.sparkSession) as store:
-        first_links = store(_links(_star_tiles(seats, block_size), items, comparison))
+        buckets = store(seats.groupBy("bucket").agg(F.min("id").alias("pivot"), n_blocks))
+        tiles = _star_tiles(spread_join(seats, buckets, ["bucket"]))
+        first_links = store(_links(tiles, items, comparison))
         groups = _groups(first_links)
-        mixed = store(_mixed_buckets(_labelled(seats, groups), block_size))
-        if mixed.isEmpty():
+
+        split = buckets.where("n_blocks > 1").select("bucket")
+        if split.isEmpty():
             return groups
-        tiles = _cross_tiles(_labelled(spread_join(seats, mixed, ["bucket"]), groups))
+        crowd = store(_labelled(spread_join(seats, split, ["bucket"], "left_semi"), groups))
+        tiles = _cross_tiles(spread_join(crowd, _mixed_buckets(crowd, block_size), ["bucket"]))
         more_links = store(_links(tiles, items, comparison))
         return groups if more_links.isEmpty() else _groups(first_links.union(more_links))
 
@@ -71,17 +76,13 @@ def _block(n_blocks: str) -> Column:
     return F.pmod(F.xxhash64("id"), F.col(n_blocks))
 
 
-def _star_tiles(seats: DataFrame, block_size: int) -> DataFrame:
+def _star_tiles(seats: DataFrame) -> DataFrame:
     """Buckets with the same first item share their tiles, as they mostly hold the same items."""
-    buckets = seats.groupBy("bucket").agg(
-        F.min("id").alias("pivot"), F.ceil(F.sum("size") / block_size).alias("n_blocks")
-    )
     is_pivot = F.col("id") == F.col("pivot")
     all_blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     blocks = F.when(is_pivot, all_blocks).otherwise(F.array(_block("n_blocks")))
     return (
-        spread_join(seats, buckets, ["bucket"])
-        .withColumn("block", F.explode(blocks))
+        seats.withColumn("block", F.explode(blocks))
         .select(F.xxhash64("pivot", "block").alias("tile"), "id", is_pivot.alias("leads"))
         .distinct()
         .withColumn("group", F.col("id"))
