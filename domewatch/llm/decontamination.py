@@ -1,32 +1,37 @@
 """Finding the training documents that hold items of a benchmark.
 
-The test items are indexed for BM25 in segments of at most 32 words. Every passage of every document
-is a query. Passages have 64 words and start every 32, so a copied segment lies wholly in one of
-them. Retrieval ignores word order; each retrieved item is then verified by the runs of words that
-its question and its answer share with the text around those passages.
+The test items are indexed for BM25 in overlapping segments of 20 words, so that an excerpt fills
+most of one. Every passage of every document is a query. Passages have 48 words and start every 24,
+so a copied segment lies wholly in one of them. Retrieval ignores word order; each retrieved item is
+then verified by the runs of words that its question and its answer share with the text around
+those passages.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from domewatch.llm.arrays import batch_slices, offsets_of, value_counts
+from domewatch.llm.arrays import offsets_of, structs, value_counts
 from domewatch.llm.bm25 import Bm25Index
-from domewatch.llm.frames import attach, broadcast_object, row_key
+from domewatch.llm.frames import annotate, attach, broadcast_object, row_key
 from domewatch.llm.words import ALPHANUMERIC, Words, split_words
 from domewatch.workspace import cut_lineage
 
-SEGMENT_WORDS = 32
+SEGMENT_WORDS = 20
+PASSAGE_STEP = 24
 ITEM_BYTES_PER_INDEX = 8 << 20
 
 _MEASURES = ("score", "question_overlap", "answer_overlap")
+_LEAKS = pa.list_(pa.struct({"item_id": pa.int64()} | dict.fromkeys(_MEASURES, pa.float64())))
 
 
 @dataclass(frozen=True)
@@ -42,14 +47,14 @@ class LeakRule:
     run_words: int = 4
     min_words: int = 8
     min_overlap: float = 0.6
-    sure_words: int = 20
+    sure_words: int = 13
 
     def holds(self, n_shared: int, n_words: int) -> bool:
         return n_shared >= max(self.min_words, min(self.min_overlap * n_words, self.sure_words))
 
 
 def items_from_texts(benchmark: DataFrame) -> DataFrame:
-    """Read ``(item_id, text)`` as a ``question`` with, if it has several lines, the last as answer."""
+    """Read ``(item_id, text)`` as a ``question``. Of several lines, the last is the ``answer``."""
     text = F.col("text")
     answer = F.when(text.contains("\n"), F.substring_index(text, "\n", -1))
     question = F.coalesce(F.left(text, F.length(text) - F.length(answer) - 1), text)
@@ -65,46 +70,49 @@ def flag_contaminated(
     """Add or replace ``contaminated`` and ``leaks``, for ``items`` of id, question and answer.
 
     Each leak has the ``item_id``, its best BM25 ``score`` as a share of the most it can score, and
-    the ``question_overlap`` and ``answer_overlap``, null where there is no such text. Case of A to Z
-    and ASCII punctuation make no difference. Every row is kept, with its other columns.
+    the ``question_overlap`` and ``answer_overlap``, null where there is no such text. Case and
+    ASCII punctuation make no difference. Every row is kept, with its other columns.
 
-    Null and empty texts are clean, and long ones are searched in full. Each row is judged by its own
-    text, whatever its id. An item with fewer than ``rule.min_words`` words cannot be told from
+    Null and empty texts are clean, and long ones are searched in full. Each row is judged by its
+    own text, whatever its id. An item with fewer than ``rule.min_words`` words cannot be told from
     chance and is never reported. A repeated item counts once. Without items all rows are clean.
 
-    An index is broadcast, so the items' size is measured first. Each ``item_bytes_per_index`` of them
-    get an index and a pass over the documents of their own.
+    An index is broadcast, so the items' size is measured first. Up to ``item_bytes_per_index`` no
+    document is shuffled. Beyond that, each such part of the items gets an index and a pass over
+    the documents of its own, and the leaks are joined back.
     """
     items = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0] or 0
-    n_indexes = max(1, math.ceil(n_bytes / item_bytes_per_index))
-    index_number = F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes))
-    texts = docs.select(row_key().alias("key"), "text")
-    found = (_leaks(texts, items.where(index_number == n), rule) for n in range(n_indexes))
-    leaks = F.array_sort(F.collect_set(F.struct("item_id", *_MEASURES)))
-    by_document = reduce(DataFrame.union, found).groupBy("key").agg(leaks)
-    return attach(docs, row_key(), by_document, "leaks").withColumns(
-        {"leaks": F.coalesce("leaks", F.array()), "contaminated": F.col("leaks").isNotNull()}
-    )
+    n_indexes = math.ceil(n_bytes / item_bytes_per_index)
+    if n_indexes <= 1:
+        searched = _with_leaks(docs, items, rule)
+    else:
+        number = F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes))
+        parts = (items.where(number == n) for n in range(n_indexes))
+        searched = attach(docs, row_key(), _leaks_by_document(docs, parts, rule), "leaks")
+    leaks = F.coalesce("leaks", F.array())
+    return searched.withColumns({"leaks": F.sort_array(leaks), "contaminated": F.size(leaks) > 0})
+
 
+def _with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    index = broadcast_object(docs.sparkSession, _ItemIndex(items.toArrow(), rule))
+    field = f"leaks {from_arrow_type(_LEAKS).simpleString()}"
+    return annotate(docs, lambda batch: structs(leaks=index.value.leaks(batch["text"])), field)
 
-def _leaks(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    index = broadcast_object(texts.sparkSession, _ItemIndex(items.toArrow(), rule))
-    measures = [(name, pa.float64()) for name in _MEASURES]
-    layout = pa.struct([("row", pa.int64()), ("item_id", pa.int64()), *measures])
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices(batches):
-            leaks = pa.array(list(index.value.leaks(batch["text"])), layout)
-            found = pa.RecordBatch.from_struct_array(leaks)
-            yield found.set_column(0, "key", batch["key"].take(found["row"]))
+def _leaks_by_document(docs: DataFrame, parts: Iterable[DataFrame], rule: LeakRule) -> DataFrame:
+    """Each pass is stored before the next begins, so a task holds one index at a time."""
+    texts = docs.select(row_key().alias("key"), "text")
+    passes = (
+        cut_lineage(_with_leaks(texts, items, rule).select("key", F.explode("leaks").alias("leak")))
+        for items in parts
+    )
+    return reduce(DataFrame.union, passes).groupBy("key").agg(F.collect_set("leak"))
+
 
-    fields = ", ".join(f"{name} double" for name in _MEASURES)
-    schema = f"key struct<id: long, mark: long>, item_id long, {fields}"
-    try:
-        return cut_lineage(texts.mapInArrow(search, schema))
-    finally:
-        index.unpersist()
+def _caseless_words(texts: pa.Array) -> Words:
+    """In capitals a sharp s is written as two letters, so it is read as those."""
+    return split_words(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"), ALPHANUMERIC)
 
 
 class _ItemIndex:
@@ -112,28 +120,36 @@ class _ItemIndex:
         self.rule = rule
         self.item_ids = items["item_id"].to_pylist()
         texts = pa.concat_arrays([items[name].combine_chunks() for name in ("question", "answer")])
-        words = split_words(texts, ALPHANUMERIC, lower=True)
+        words = _caseless_words(texts)
         self.vocabulary, self.terms, self.offsets = words.vocabulary, words.codes, words.offsets
         segments = [self._segments(item) for item in range(items.num_rows)]
         self.owners = [item for item, own in enumerate(segments) for _ in own]
         entries = [segment for own in segments for segment in own]
         self.index = Bm25Index(entries, len(self.vocabulary)) if entries else None
 
-    def leaks(self, texts: pa.Array) -> Iterator[tuple]:
-        """The row, item id and measures of each verified leak."""
+    def leaks(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, the item id and measures of each verified leak."""
+        leaks = [[] for _ in range(len(texts))]
         if self.index is None:
-            return
-        words = split_words(texts, ALPHANUMERIC, lower=True)
+            return pa.array(leaks, _LEAKS)
+        words = _caseless_words(texts)
         terms = words.codes_in(self.vocabulary)
         for (row, item), hits in self._retrieved(words, terms).items():
+            starts, scores = zip(*hits, strict=True)
             text = terms[words.offsets[row] : words.offsets[row + 1]]
-            fields = [field.tolist() for field in self._fields(item)]
-            sizes = [len(field) for field in fields]
-            around = _surroundings(text, [start for start, _ in hits], sum(sizes) + SEGMENT_WORDS)
-            shared = [_shared_words(field, around, self.rule.run_words) for field in fields]
-            if any(map(self.rule.holds, [*shared, sum(shared)], [*sizes, sum(sizes)])):
-                overlaps = (n / size if size else None for n, size in zip(shared, sizes, strict=True))
-                yield row, self.item_ids[item], max(score for _, score in hits), *overlaps
+            if overlaps := self._verified_overlaps(item, text, starts):
+                leaks[row].append((self.item_ids[item], max(scores), *overlaps))
+        return pa.array(leaks, _LEAKS)
+
+    def _verified_overlaps(self, item: int, text: np.ndarray, starts: Iterable[int]) -> list:
+        """The shares of the question and the answer that the text has; none unless they leak."""
+        fields = [field.tolist() for field in self._fields(item)]
+        sizes = [len(field) for field in fields]
+        around = _surroundings(text, starts, sum(sizes) + PASSAGE_STEP)
+        shared = [_shared_words(field, around, self.rule.run_words) for field in fields]
+        if not any(map(self.rule.holds, [*shared, sum(shared)], [*sizes, sum(sizes)])):
+            return []
+        return [n / size if size else None for n, size in zip(shared, sizes, strict=True)]
 
     def _fields(self, item: int) -> list[np.ndarray]:
         """The terms of an item's question and of its answer."""
@@ -141,24 +157,22 @@ class _ItemIndex:
         return [self.terms[self.offsets[text] : self.offsets[text + 1]] for text in texts]
 
     def _segments(self, item: int) -> list[np.ndarray]:
-        """Question and answer may leak alone, so they are indexed apart unless both are short."""
+        """Segments run across question and answer. A short one may leak alone, so it is one too."""
         fields = self._fields(item)
-        if max(map(len, fields)) < self.rule.min_words:
-            fields = [np.concatenate(fields)]
-        return [
-            segment
-            for field in fields
-            if len(field) >= max(1, self.rule.min_words)
-            for segment in np.array_split(field, math.ceil(len(field) / SEGMENT_WORDS))
-        ]
+        whole = np.concatenate(fields)
+        last = max(len(whole) - SEGMENT_WORDS, 0)
+        starts = np.linspace(0, last, math.ceil(2 * last / SEGMENT_WORDS) + 1, dtype=int)
+        segments = [whole[start : start + SEGMENT_WORDS] for start in starts]
+        segments += [field for field in fields if len(field) < len(segments[0])]
+        return [segment for segment in segments if len(segment) >= max(1, self.rule.min_words)]
 
     def _retrieved(self, words: Words, terms: np.ndarray) -> dict[tuple[int, int], list]:
         """For each row and item, the first word and the score of the passages that retrieve it."""
-        n_passages = np.maximum((words.counts - 1) // SEGMENT_WORDS, 1)
+        n_passages = np.maximum((words.counts - 1) // PASSAGE_STEP, 1)
         first_passage = offsets_of(n_passages)
         places = np.flatnonzero(terms >= 0)
         rows = words.rows[places]
-        half = (places - words.offsets[rows]) // SEGMENT_WORDS
+        half = (places - words.offsets[rows]) // PASSAGE_STEP
         both = np.stack([np.maximum(half - 1, 0), np.minimum(half, n_passages[rows] - 1)])
         keys, _ = value_counts(((both + first_passage[rows]) << 32 | terms[places]).ravel())
         offsets = np.searchsorted(keys, np.arange(first_passage[-1] + 1) << 32)
@@ -167,20 +181,20 @@ class _ItemIndex:
         found = self.index.search(keys & 0xFFFFFFFF, offsets, self.rule.min_score)
         for passages, segments, scores in found:
             rows = np.searchsorted(first_passage, passages, "right") - 1
-            starts = (passages - first_passage[rows]) * SEGMENT_WORDS
+            starts = (passages - first_passage[rows]) * PASSAGE_STEP
             columns = (column.tolist() for column in (rows, segments, starts, scores))
             for row, segment, start, score in zip(*columns, strict=True):
                 retrieved[row, self.owners[segment]].append((start, score))
         return retrieved
 
 
-def _surroundings(text: np.ndarray, starts: list[int], reach: int) -> list[int]:
+def _surroundings(text: np.ndarray, starts: Iterable[int], reach: int) -> list[int]:
     """The terms within ``reach`` of the passages at ``starts``, with -1 for what lies between."""
     terms, stop = [], 0
     for start in sorted(starts):
         if start - reach > stop:
             terms.append(-1)
-        first, stop = max(stop, start - reach), start + 2 * SEGMENT_WORDS + reach
+        first, stop = max(stop, start - reach), start + 2 * PASSAGE_STEP + reach
         terms += text[first:stop].tolist()
     return terms
 

@@ -41,7 +41,7 @@ def test_wand_retrieves_what_scoring_everything_does(monkeypatch, threshold):
 
     offsets = offsets_of([len(terms) for terms in asked])
     hits = bm25.Bm25Index(entries, 300).search(np.concatenate(asked), offsets, threshold)
-    found = [hit for part in hits for hit in zip(*(column.tolist() for column in part), strict=True)]
+    found = [hit for part in hits for hit in zip(*map(np.ndarray.tolist, part), strict=True)]
     assert len(expected) > 10
     assert_same_rows(found, expected)
 
@@ -54,7 +54,7 @@ def test_leaks_are_found_and_lookalikes_are_not(spark, item_bytes_per_index):
     scrambled = " ".join(random.Random(8).sample(question.split(), 30))
     texts = {
         f"{prose(1, 45)} {question} {answer} {prose(2, 70)}": [(1, 1.0, 1.0)],
-        f"{prose(3, 500_000)}\n{question.upper().replace('Ñ', 'ñ')}": [(1, 1.0, 0.0)],
+        f"{prose(3, 500_000)}\n{question.upper()}": [(1, 1.0, 0.0)],
         answer.replace(" ", " -- "): [(1, 0.0, 1.0)],
         " ".join(essay.split()[100:175]): [(2, 0.25, None)],
         prose("orphan", 20): [(None, None, 1.0)],
@@ -80,6 +80,23 @@ def test_an_edited_item_is_found_wherever_it_starts(spark):
     assert flag_contaminated(documents(spark, rows), items.limit(0)).where("contaminated").isEmpty()
 
 
+def test_an_excerpt_of_twenty_words_is_found_wherever_it_was_cut(spark):
+    question, answer = prose("q", 57), prose("a", 6)
+    words = f"{question} {answer}".split()
+    rows = [(n, f"{prose(n, n)} {' '.join(words[n : n + 20])} {prose(-n, 30)}") for n in range(44)]
+    items = literal_rows(spark, [(1, question, answer)], ITEMS)
+    assert flag_contaminated(documents(spark, rows), items).where("NOT contaminated").isEmpty()
+
+
+def test_capitals_hide_nothing_and_no_document_is_shuffled(spark, capsys):
+    item = "Größe Straße Übung Ärger Maß Öl Füße Grüße Spaß"
+    docs = literal_rows(spark, [(1, item.upper())], "doc_id long, text string")
+    found = flag_contaminated(docs, literal_rows(spark, [(1, item, None)], ITEMS))
+    assert found.first().contaminated
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_last_of_several_lines_is_the_answer(spark):
     texts = literal_rows(spark, [(1, "a\nb\nc"), (2, "a"), (3, None)], "item_id long, text string")
     assert items_from_texts(texts).collect() == [(1, "a\nb", "c"), (2, "a", None), (3, None, None)]
