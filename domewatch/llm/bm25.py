@@ -18,7 +18,7 @@ ENTRIES_PER_BLOCK = 8
 # Each entry's commonest terms, up to this share of its score, are taken to be in every query when
 # blocks are chosen. Their long posting lists then need not be opened for that.
 _ASSUMED_SHARE = 0.15
-_CURSORS_AT_A_TIME = 1_000_000
+_CURSORS_AT_A_TIME = 250_000
 _ROUNDING = 1e-7
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -67,10 +67,11 @@ class Bm25Index:
             raise ValueError(f"threshold must be above {_ASSUMED_SHARE}")
         sizes = np.diff(offsets)
         n_lists = sums_of(np.diff(self.telling_offsets)[terms], offsets)
-        for start, stop in stretches(n_lists, _CURSORS_AT_A_TIME):
-            asking = np.repeat(np.arange(start, stop), sizes[start:stop])
+        for start, stop in stretches(n_lists + self.n_blocks, _CURSORS_AT_A_TIME):
+            asking = np.repeat(np.arange(stop - start), sizes[start:stop])
             own_terms = terms[offsets[start] : offsets[stop]]
             queries, blocks = self._live_blocks(asking, own_terms, threshold)
+            queries += start
             for first, last in stretches(sizes[queries], _CURSORS_AT_A_TIME):
                 own = queries[first:last]
                 visits = np.repeat(np.arange(first, last), sizes[own])
@@ -88,10 +89,8 @@ class Bm25Index:
         n_lists = self.telling_offsets[terms + 1] - self.telling_offsets[terms]
         lists = ranges(self.telling_offsets[terms], n_lists)
         visits = np.repeat(queries * self.n_blocks, n_lists) + self.telling_blocks[lists]
-        distinct = pa.array(visits).dictionary_encode()
-        bounds = np.bincount(distinct.indices.to_numpy(), self.telling_max[lists]) + _ASSUMED_SHARE
-        live = distinct.dictionary.to_numpy()[bounds >= threshold - _ROUNDING]
-        return np.divmod(live, self.n_blocks)
+        bounds = np.bincount(visits, self.telling_max[lists]) + _ASSUMED_SHARE
+        return np.divmod(np.flatnonzero(bounds >= threshold - _ROUNDING), self.n_blocks)
 
     def _wand(
         self, visits: np.ndarray, terms: np.ndarray, blocks: np.ndarray, threshold: float
