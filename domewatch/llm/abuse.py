@@ -15,8 +15,9 @@ from domewatch.llm.words import Words, split_words
 MAX_LABELLED_ROWS = 20_000
 MAX_ABUSIVE_WORDS = 10_000
 
-# One such word may be a quotation or a coincidence.
+# One such word may be a quotation or a coincidence, and so may a few in a long text.
 _MIN_OCCURRENCES = 2
+_MIN_SHARE = 0.005
 
 
 def learn_abusive_words(
@@ -24,9 +25,9 @@ def learn_abusive_words(
     labels: DataFrame,
     max_rows: int = MAX_LABELLED_ROWS,
     min_documents: int = 5,
-    min_precision: float = 0.98,
+    min_precision: float = 0.75,
 ) -> list[str]:
-    """The words of at least ``min_documents`` toxic texts that hardly any other labelled text has.
+    """The words in at least ``min_documents`` toxic texts, if those are most that have them.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; rows with a null in either are ignored. At most
     ``max_rows`` of them are used, chosen by a hash of the id. Copies of a text count once. At most
@@ -54,16 +55,18 @@ def learn_abusive_words(
         .mapInArrow(tally, "word string, n_texts long, n_toxic long")
         .groupBy("word")
         .agg(F.sum("n_texts").alias("n_texts"), F.sum("n_toxic").alias("n_toxic"))
-        .where(F.col("n_toxic") >= F.greatest(F.lit(min_documents), min_precision * F.col("n_texts")))
+        .where(F.col("n_toxic") >= min_documents)
+        .where(F.col("n_toxic") >= min_precision * F.col("n_texts"))
         .orderBy(F.desc("n_toxic"), "word")
     )
     return [row.word for row in words.take(MAX_ABUSIVE_WORDS)]
 
 
 def is_abusive(words: Words, abusive_words: Sequence[str]) -> np.ndarray:
-    """Mark the texts that use the given lower-case words more than once."""
+    """Mark the texts that use the given lower-case words repeatedly, for their length."""
     is_listed = np.asarray(pc.is_in(_bare_vocabulary(words), pa.array(abusive_words, pa.string())))
-    return sums_of(is_listed[words.codes], words.offsets) >= _MIN_OCCURRENCES
+    n_listed = sums_of(is_listed[words.codes], words.offsets)
+    return n_listed >= np.maximum(_MIN_OCCURRENCES, _MIN_SHARE * words.counts)
 
 
 def _bare_vocabulary(words: Words) -> pa.StringArray:

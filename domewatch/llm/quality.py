@@ -95,9 +95,10 @@ def classify_quality(
 ) -> DataFrame:
     """Add or replace ``quality_score``, from 0 to 1, ``toxic`` and ``keep``. Nothing is shuffled.
 
-    A document is kept if its score reaches ``threshold``, unless it is toxic: it uses
-    ``abusive_words`` more than once. A null or wordless text scores 0, and a long one is scored on
-    all its words. Every row is returned with its other columns, and equal texts fare alike.
+    A document is kept if its score reaches ``threshold``, unless it is toxic: ``abusive_words`` are
+    at least two of its words and one in 200. A null or wordless text scores 0, and a long one is
+    scored on all its words. Every row is returned with its other columns, and equal texts fare
+    alike.
     """
 
     def judge(batch: pa.RecordBatch) -> pa.StructArray:

@@ -14,7 +14,8 @@ from tests.llm.corpora import documents, prose
 
 @pytest.fixture(scope="module")
 def model(spark, data_dir):
-    return fit_quality_model(read_corpus_table(spark, data_dir, "documents").where("doc_id % 2 = 0"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return fit_quality_model(docs.where("doc_id % 2 = 0"))
 
 
 def test_label_model_recovers_accuracies_and_beats_the_majority():
@@ -68,9 +69,17 @@ def test_abuse_is_learned_from_labels_and_vetoes_good_prose(spark, model):
     words = learn_abusive_words(documents(spark, rows + rows[:1] * 9), known)
     assert words == ["grue", "zork"]
     unseen = [(n, prose("new", 200) + " zork." * n) for n in range(3)]
+    unseen.append((3, prose("long", 5_000) + " zork." * 3))
     judged = classify_quality(documents(spark, unseen), model, abusive_words=words)
     assert sorted(judged.select("doc_id", "toxic", "keep").collect()) == [
         (0, False, True),
         (1, False, True),
         (2, True, False),
+        (3, False, True),
     ]
+
+
+def test_an_insult_is_learned_although_a_harmless_text_has_it(spark):
+    rows = [(n, prose(n, 40) + " zork" * (n < 9)) for n in range(80)]
+    known = literal_rows(spark, [(n, int(n < 8)) for n in range(80)], "doc_id long, toxic int")
+    assert learn_abusive_words(documents(spark, rows), known) == ["zork"]
