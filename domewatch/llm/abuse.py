@@ -1,7 +1,7 @@
 """The quality classifier's veto on abuse, which well-formed prose would otherwise get past."""
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domewatch.llm.arrays import batch_slices, sums_of, value_counts
+from domewatch.llm.arrays import sums_of, value_counts
+from domewatch.llm.frames import map_slices
 from domewatch.llm.words import Words, split_words
 
 MAX_LABELLED_ROWS = 20_000
@@ -33,26 +34,12 @@ def learn_abusive_words(
     ``max_rows`` of them are used, chosen by a hash of the id. Copies of a text count once. At most
     :data:`MAX_ABUSIVE_WORDS` words are returned, the best attested first.
     """
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices(batches):
-            words = split_words(batch["text"])
-            bare = _bare_vocabulary(words).dictionary_encode()
-            keys, _ = value_counts(words.rows << 32 | bare.indices.to_numpy()[words.codes])
-            codes, is_toxic = keys & 0xFFFFFFFF, batch["toxic"].to_numpy()[keys >> 32] > 0
-            n_toxic = np.bincount(codes[is_toxic], minlength=len(bare.dictionary))
-            yield pa.record_batch(
-                {"word": bare.dictionary, "n_texts": np.bincount(codes), "n_toxic": n_toxic}
-            )
-
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     sample = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    texts = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
     words = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
-        .mapInArrow(tally, "word string, n_texts long, n_toxic long")
+        map_slices(texts, _tally, "word string, n_texts long, n_toxic long")
         .groupBy("word")
         .agg(F.sum("n_texts").alias("n_texts"), F.sum("n_toxic").alias("n_toxic"))
         .where(F.col("n_toxic") >= min_documents)
@@ -69,5 +56,15 @@ def is_abusive(words: Words, abusive_words: Sequence[str]) -> np.ndarray:
     return n_listed >= np.maximum(_MIN_OCCURRENCES, _MIN_SHARE * words.counts)
 
 
+def _tally(batch: pa.RecordBatch) -> pa.RecordBatch:
+    words = split_words(batch["text"])
+    bare = _bare_vocabulary(words).dictionary_encode()
+    keys, _ = value_counts(words.rows << 32 | bare.indices.to_numpy()[words.codes])
+    codes, is_toxic = keys & 0xFFFFFFFF, batch["toxic"].to_numpy()[keys >> 32] > 0
+    n_texts = np.bincount(codes)
+    n_toxic = np.bincount(codes[is_toxic], minlength=len(n_texts))
+    return pa.record_batch({"word": bare.dictionary, "n_texts": n_texts, "n_toxic": n_toxic})
+
+
 def _bare_vocabulary(words: Words) -> pa.StringArray:
     return pc.ascii_lower(pc.ascii_trim(words.vocabulary.view(pa.string()), string.punctuation))

@@ -19,6 +19,10 @@ from domewatch.operators.skew import spread_join
 # Wherever documents are ordered, one without an id comes after all others.
 MISSING_ID = (1 << 63) - 1
 
+# A batch is held several times over outside the heap, and Spark's default allows 64 MB of text.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 7 << 20
+
 
 def ordering_id() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(MISSING_ID))
@@ -51,6 +55,14 @@ def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(Packed())
 
 
+def map_slices(
+    df: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], layout: StructType | str
+) -> DataFrame:
+    """The rows that ``compute`` gives for each few megabytes of ``text``, where those lie."""
+    _limit_batches(df.sparkSession)
+    return df.mapInArrow(lambda batches: map(compute, batch_slices(batches)), layout)
+
+
 def annotate(
     df: DataFrame,
     compute: Callable[[pa.RecordBatch], pa.StructArray],
@@ -62,6 +74,7 @@ def annotate(
     ``compute`` sees only the ``inputs``, a few megabytes of rows at a time. Input ``text`` is the
     column of that name unless it is given. All other columns stay in the JVM.
     """
+    _limit_batches(df.sparkSession)
     layout = StructType.fromDDL(fields)
 
     def compute_slices(rows: pa.Array) -> pa.Array:
@@ -104,3 +117,9 @@ def same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Dat
         for number, name in enumerate(docs.columns)
     ]
     return step(docs.toDF(*inner)).select(inner).toDF(*docs.columns)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """The size is read when a plan runs, so it stays set. A session's own choice is respected."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

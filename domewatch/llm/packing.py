@@ -3,7 +3,7 @@
 import heapq
 import math
 from bisect import insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domewatch.llm.arrays import batch_slices, blobs, lists, offsets_of, ranges, structs, sums_of
+from domewatch.llm.arrays import blobs, lists, offsets_of, ranges, structs, sums_of
 from domewatch.llm.encoding import ID_TYPE, Encoder
-from domewatch.llm.frames import broadcast_object
+from domewatch.llm.frames import broadcast_object, map_slices
 
 SEQUENCE_TOKENS = 1024
 
@@ -32,37 +32,34 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenise each document, end it with ``end_id``, and return one row per packed sequence.
 
-    ``token_ids`` holds ``n_tokens`` little-endian unsigned 32-bit ids, padded to ``capacity`` unless
-    their number is a power of two. Each of the ``pieces`` says that ``length`` ids from ``start`` of
-    document ``doc_id``, which has ``doc_tokens``, lie at ``offset``. ``sequence_id`` is unique but
-    has gaps.
+    ``token_ids`` holds ``n_tokens`` little-endian unsigned 32-bit ids, padded to ``capacity``
+    unless their number is a power of two. Each of the ``pieces`` says that ``length`` ids from
+    ``start`` of document ``doc_id``, which has ``doc_tokens``, lie at ``offset``. ``sequence_id``
+    is unique but has gaps.
 
     A long document fills whole sequences. What is left of it is cut once more if it exceeds half a
     sequence, which lowers the padding from about 3% to under 1%. A few megabytes of documents are
     packed at a time, where they lie, so nothing is shuffled. They are taken in the order of a hash,
     so a task that is run again builds the same sequences.
 
-    A null or empty text is ``end_id`` alone. Every row is packed, also a repeated one or one without
-    an id. Other columns are ignored, and no rows give no sequences. ``tokenizer_file`` is a local
-    file of the ``tokenizers`` library, and is sent to the executors.
+    A null or empty text is ``end_id`` alone. Every row is packed, also a repeated one or one
+    without an id. Other columns are ignored, and no rows give no sequences. ``tokenizer_file`` is a
+    local file of the ``tokenizers`` library, and is sent to the executors.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = broadcast_object(docs.sparkSession, Encoder(definition))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices(batches):
-            ids, offsets = encoder.value.encode(batch["text"])
-            ended = np.insert(ids, offsets[1:], end_id)
-            yield _sequences(batch["doc_id"], ended, np.diff(offsets) + 1, capacity, pad_id)
-
-    return (
-        docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text", "doc_id").alias("mark"))
-        .sortWithinPartitions("mark")
-        .mapInArrow(pack, _SEQUENCES)
-        .select(F.monotonically_increasing_id().alias("sequence_id"), "*")
-    )
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, offsets = encoder.value.encode(batch["text"])
+        ended = np.insert(ids, offsets[1:], end_id)
+        return _sequences(batch["doc_id"], ended, np.diff(offsets) + 1, capacity, pad_id)
+
+    mark = F.xxhash64("text", "doc_id").alias("mark")
+    in_order = docs.select(F.col("doc_id").cast("long"), "text", mark).sortWithinPartitions("mark")
+    sequences = map_slices(in_order, pack, _SEQUENCES)
+    return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
 def packed_pieces(sequences: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ judges documents on which the heuristics are silent or disagree.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from domewatch.llm.abuse import is_abusive
-from domewatch.llm.arrays import batch_slices, lists, structs, sums_of, value_counts
-from domewatch.llm.frames import annotate
+from domewatch.llm.arrays import lists, structs, sums_of, value_counts
+from domewatch.llm.frames import annotate, map_slices
 from domewatch.llm.label_model import ABSTAIN, GOOD, JUNK, LabelModel, fit_label_model
 from domewatch.llm.style import SIGNALS, hashed_features, style_signals
 from domewatch.llm.words import Words, split_words
@@ -49,7 +49,7 @@ _FITTING = {"regParam": 1e-3, "elasticNetParam": 0.9, "maxIter": 50}
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights of hashed features, whose mean over a text's words gives its log odds of being good."""
+    """Weights of hashed features. Their mean over a text's words gives its log odds of quality."""
 
     weights: np.ndarray
     intercept: float
@@ -136,18 +136,19 @@ def _training_rows(
 ) -> DataFrame:
     """Each text once as good and once as junk, weighted by its posterior label."""
 
-    def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices(batches):
-            good = label_model.chance_of_good(_patterns(batch["votes"], labellers))
-            vectors = _sparse_vectors(split_words(batch["text"]), n_features)
-            for label, weight in ((1.0, good), (0.0, 1 - good)):
-                floor = np.maximum(weight, math.ulp(1.0))
-                yield pa.record_batch(
-                    {"label": np.full(len(good), label), "weight": floor, "features": vectors}
-                )
+    def featurise(batch: pa.RecordBatch) -> pa.RecordBatch:
+        good = label_model.chance_of_good(_patterns(batch["votes"], labellers))
+        vectors = _sparse_vectors(split_words(batch["text"]), n_features)
+        return pa.record_batch(
+            {
+                "label": np.repeat([1.0, 0.0], len(good)),
+                "weight": np.maximum(np.concatenate([good, 1 - good]), math.ulp(1.0)),
+                "features": pa.concat_arrays([vectors, vectors]),
+            }
+        )
 
     layout = StructType.fromDDL("label double, weight double").add("features", VectorUDT())
-    return sample.mapInArrow(featurise, layout)
+    return map_slices(sample, featurise, layout)
 
 
 def _sparse_vectors(words: Words, n_features: int) -> pa.StructArray:

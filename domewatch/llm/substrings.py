@@ -16,6 +16,7 @@ passage that a third of all documents share gives one row per slice.
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from domewatch.llm.arrays import (
-    batch_slices,
     blobs,
     lists,
     mix,
@@ -35,7 +35,7 @@ from domewatch.llm.arrays import (
     unpack,
     value_counts,
 )
-from domewatch.llm.frames import annotate, attach, free_name, row_key
+from domewatch.llm.frames import annotate, attach, free_name, map_slices, row_key
 from domewatch.llm.words import split_words
 from domewatch.operators.skew import shuffle_width
 from domewatch.workspace import cut_lineage, scratch_tables
@@ -74,8 +74,8 @@ def remove_repeated_passages(
 
     Words are split at ASCII white space and compared as they are. Windows are judged on the input,
     not on what is left. A removed word takes the white space after it along, and all else stays.
-    ``n_words``, ``n_removed`` and ``removed``, the ``(start, stop)`` stretches of words counted from
-    0, are added or replaced. Every row is kept, with its other columns.
+    ``n_words``, ``n_removed`` and ``removed``, the ``(start, stop)`` stretches of words counted
+    from 0, are added or replaced. Every row is kept, with its other columns.
 
     A null text stays null, a short one loses nothing, and a long one is judged in full. Repeats
     within a document, or between rows with the same id, stay. A null id comes after all others.
@@ -100,10 +100,7 @@ def suspected_windows(texts: DataFrame, window_words: int, cells_per_byte: float
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(shuffle_width(texts), math.ceil(n_bytes / TEXT_BYTES_PER_SHARD))
     width = max(1, math.ceil(n_bytes / n_shards * cells_per_byte))
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices(batches):
-            yield _sparse_sketch(batch, window_words, n_shards)
+    sketch = partial(_sparse_sketch, window_words=window_words, n_shards=n_shards)
 
     def estimate(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (
@@ -117,8 +114,7 @@ def suspected_windows(texts: DataFrame, window_words: int, cells_per_byte: float
             yield pa.record_batch({"mark": marks[firsts], "tags": by_mark})
 
     return (
-        texts.select("mark", "text")
-        .mapInArrow(sketch, "shard long, marks binary, tags binary")
+        map_slices(texts.select("mark", "text"), sketch, "shard long, marks binary, tags binary")
         .groupBy("shard")
         .applyInArrow(estimate, "mark long, tags array<int>")
         .groupBy("mark")
@@ -174,14 +170,9 @@ def _estimated_repeats(
 
 def _repeated_windows(suspects: DataFrame, window_words: int) -> DataFrame:
     """The second pass: for each document's key, where windows of earlier documents start."""
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices(batches):
-            yield _tagged_windows(batch, window_words)
-
     layout = "high long, low long, id long, mark long, start int, is_settled boolean"
     return (
-        suspects.mapInArrow(windows, layout)
+        map_slices(suspects, partial(_tagged_windows, window_words=window_words), layout)
         .withColumn("first_id", F.min("id").over(Window.partitionBy("high", "low")))
         .where("is_settled OR id > first_id")
         .groupBy("id", "mark")
