@@ -1,6 +1,7 @@
 """Token ids of whole texts, with each distinct word sent through the tokenizer only once."""
 
 import json
+import re
 from functools import cached_property
 
 import numpy as np
@@ -17,13 +18,15 @@ _WORDS_PER_CALL = 2_000
 
 # In UTF-8, the last byte but one of each white-space character outside ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+_SPACES, _STOPS = tuple(b" \n"), tuple(b".,")
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    A byte-level tokenizer never joins a word with the white space after it. Its texts are cut there,
-    and the ids of the parts are remembered. Any other kind of tokenizer gets its texts whole.
+    A byte-level tokenizer never joins a word with the white space, full stop or comma after it. Its
+    texts are cut there, and the ids of the parts are remembered. Any other kind of tokenizer gets
+    its texts whole.
     """
 
     def __init__(self, definition: str):
@@ -77,14 +80,17 @@ def _never_joins_words(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not any(
-            token["rstrip"] or token["content"].split() != [token["content"]]
+            token["rstrip"] or re.search(r"[\s.,]", token["content"])
             for token in definition.get("added_tokens", [])
         )
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds that surely do not follow other white space."""
-    places = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    """The spaces that surely follow no other white space, and the stops after a small letter."""
+    is_end = np.logical_or.reduce([data[2:] == byte for byte in (*_SPACES, *_STOPS)])
+    places = np.flatnonzero(is_end) + 2
     last, before_last = data[places - 1], data[places - 2]
-    return places[(last > ord(" ")) & ~((last > 127) & np.isin(before_last, _WIDE_SPACE_BYTES))]
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
+    after_word = (last > ord(" ")) & ~((last > 127) & np.isin(before_last, _WIDE_SPACE_BYTES))
+    return places[np.where(np.isin(data[places], _STOPS), after_letter, after_word)]

@@ -26,7 +26,7 @@ def plain_ids(texts, file=None):
 def test_encoder_equals_the_tokenizer(name):
     file = os.path.join(os.environ["TOKENIZER_DIR"], name)
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-    pieces = [*spaces, *" \n" * 12, *"aB7.'é😀", "'s", "'ll", "word", "\u200b", "<|endoftext|>"]
+    pieces = [*spaces, *" \n" * 12, *"aB7.,'é😀", "'s", "'ll", "word", "\u200b", "<|endoftext|>"]
     draw = random.Random(5)
     texts = [None, "", *("".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(3_000))]
     encoder = Encoder(Path(file).read_text())
