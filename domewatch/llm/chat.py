@@ -39,9 +39,9 @@ def format_reply_trees(
     """Format the best ``branches`` root-to-leaf paths of each tree, one row for each.
 
     Paths are ranked by the mean score of their scored messages; those without any come last. Ties
-    go to the longer path, then to the smaller leaf id. A row has ``tree_id``, ``leaf_id``, ``rank``,
-    ``score``, ``n_turns``, the formatted ``text`` and ``loss_spans``: the ``start``, from 0, and the
-    ``length`` in code points of each text whose role is one of ``loss_roles``.
+    go to the longer path, then to the smaller leaf id. A row has ``tree_id``, ``leaf_id``,
+    ``rank``, ``score``, ``n_turns``, the formatted ``text`` and ``loss_spans``: the ``start``, from
+    0, and the ``length`` in code points of each text whose role is one of ``loss_roles``.
 
     A message whose parent is null or unknown is a root. Messages without a tree or an id, and those
     whose ancestors form a cycle, are on no path. Of rows with the same ids, the best-scored counts.

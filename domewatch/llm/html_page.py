@@ -18,7 +18,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_TELLING_ATTRIBUTE = re.compile(r"class|id|role|style|itemprop", re.IGNORECASE)
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_TELLING_ATTRIBUTE = re.compile("|".join([*_NAMING_ATTRIBUTES, "style", "hidden"]), re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DIGITS = re.compile(r"\d+")
@@ -48,11 +49,11 @@ _BLOCKS = (
 # Words in class names, ids and roles: of what surrounds an article, of the article, and those that
 # start a name which only describes its element, such as "has-sidebar".
 _FURNITURE_WORDS = _names("""
-    ad ads adsbygoogle advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog discussion disqus foot footer
-    gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo related replies reply respond search share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget
+    ad ads adsbygoogle advert advertisement adverts alert aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies dialog discussion disqus foot
+    footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo related replies reply respond search share sharing side sidebar signup
+    social sponsor sponsored subscribe toolbar topbar widget
 """)
 _ARTICLE_WORDS = _names("article content entry main post story")
 _DESCRIBING_WORDS = _names("category has no tag with without")
@@ -120,7 +121,7 @@ class Page:
         return next((path for path in paths if path in present), None)
 
     def text(self, path: str) -> str:
-        """The blocks of all containers with this path, one to a line, less the furniture in them."""
+        """The blocks of all containers with this path, one to a line, without furniture."""
         inside = {each for each in self._containers if "/".join(each.path) == path}
         for element in self._elements:
             if element.parent in inside and not element.is_furniture:
@@ -209,7 +210,7 @@ def _read_attributes(element: _Element, attributes: str) -> list[str]:
     """Note what the attributes say about the element, and return the names for its path."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     words = set()
-    for name in " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split():
+    for name in " ".join(values.get(key, "") for key in _NAMING_ATTRIBUTES).split():
         parts = {part.lower() for part in _NAME_PART.findall(name)}
         if parts.isdisjoint(_DESCRIBING_WORDS):
             words |= parts

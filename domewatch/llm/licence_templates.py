@@ -123,7 +123,7 @@ NOTICES = (
 TEMPLATES = NAMES + NOTICES
 
 # Words that are common in any prose, however few notices have them.
-FUNCTION_WORDS = (
-    "a all and any are as be by can for from in into is it its may nor of or that the this to under "
-    "with you"
-).split()
+FUNCTION_WORDS = """
+    a all and any are as be by can for from in into is it its may nor of or that the this to under
+    with you
+""".split()

@@ -40,8 +40,8 @@ def scan_licences(
     ``is_name`` alone, and a ``score`` from ``min_score`` to 1. A word of a notice still counts when
     insertions or gaps have moved it by up to ``max_shift`` places.
 
-    A null or empty text has no words and no matches, and a long one is scanned in full. Every row is
-    kept, with its other columns, and nothing is shuffled.
+    A null or empty text has no words and no matches, and a long one is scanned in full. Every row
+    is kept, with its other columns, and nothing is shuffled.
     """
     index = _LicenceIndex(templates, min_score, max_shift)
     return annotate(docs, lambda batch: index.scan(batch["text"]), _FIELDS)

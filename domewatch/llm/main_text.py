@@ -22,7 +22,9 @@ MAX_BROADCAST_BYTES = 16 << 20
 _BYTES_PER_ROW = 64
 
 
-def extract_main_text(pages: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Add or replace ``text``, ``container_path`` and ``by_consensus`` from ``url`` and ``html``.
 
     ``text`` is the article's blocks in page order, one to a line, with character references decoded
@@ -30,11 +32,11 @@ def extract_main_text(pages: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST
     forms, scripts and reader comments are left out. A page that has no text under any of its host's
     winning paths, or has no host, is extracted from its own best container.
 
-    Null or empty HTML gives an empty text. Broken and cut markup is read as far as it goes, and long
-    pages in full. Every row is kept, with its other columns.
+    Null or empty HTML gives an empty text. Broken and cut markup is read as far as it goes, and
+    long pages in full. Every row is kept, with its other columns.
 
-    The winning paths are broadcast if they take at most ``max_broadcast_bytes``, and no page is then
-    shuffled. Otherwise they are joined, with the pages of a large host spread over tasks.
+    The winning paths are broadcast if they take at most ``max_broadcast_bytes``, and no page is
+    then shuffled. Otherwise they are joined, with the pages of a large host spread over tasks.
     """
 
     def extract(batch: pa.RecordBatch) -> pa.StructArray:

@@ -1,10 +1,10 @@
 """Near-duplicate documents, by a multi-index Hamming join of b-bit MinHash signatures.
 
-After Li and König, "b-bit minwise hashing" (WWW 2010), and Norouzi, Punjani and Fleet, "Fast search
-in Hamming space with multi-index hashing" (CVPR 2012). The distance of two signatures is the number
-of places in which they differ. Split into ``m`` chunks, two signatures closer than ``m * (e + 1)``
-differ in at most ``e`` places of some chunk. Each chunk is indexed once for each way to leave out
-``e`` places, so every pair within that distance shares a key.
+After Li and König, "b-bit minwise hashing" (WWW 2010), and Norouzi, Punjani and Fleet, "Fast
+search in Hamming space with multi-index hashing" (CVPR 2012). The distance of two signatures is the
+number of places in which they differ. Split into ``m`` chunks, two signatures closer than
+``m * (e + 1)`` differ in at most ``e`` places of some chunk. Each chunk is indexed once for each
+way to leave out ``e`` places, so every pair within that distance shares a key.
 
 The signatures only propose groups. The links within them are found on the full shingle sets.
 """
@@ -102,7 +102,7 @@ class MinHash:
         encoded = pa.array(payloads.view(np.uint64)).dictionary_encode()
         codes, bounds = encoded.indices.to_numpy().astype(np.intp), offsets // 8
         sizes = np.diff(bounds)
-        numerator, denominator = Fraction(str(self.threshold)).limit_denominator().as_integer_ratio()
+        numerator, denominator = Fraction(self.threshold).limit_denominator().as_integer_ratio()
 
         def is_near(place: int) -> np.ndarray:
             held = np.zeros(len(encoded.dictionary), np.int32)

@@ -92,8 +92,8 @@ def with_near_group(
 ) -> DataFrame:
     """Add or replace ``near_group``: the smallest ``doc_id`` reachable in steps within the radius.
 
-    ``docs`` has a ``fingerprint`` and is read several times. Every row is kept. The group is null for a
-    null fingerprint, or if none of its documents has an id.
+    ``docs`` has a ``fingerprint`` and is read several times. Every row is kept. The group is null
+    for a null fingerprint, or if none of its documents has an id.
     """
     fingerprint = F.col("fingerprint")
     with scratch_tables(docs.sparkSession) as store:

@@ -67,7 +67,7 @@ def fit_url_model(
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """Add or replace ``host``, ``path``, ``block_score``, ``rule`` and ``verdict`` for each ``url``.
+    """Add or replace ``host``, ``path``, ``block_score``, ``rule`` and ``verdict``, by ``url``.
 
     The longest rule that fits decides, and is named in ``rule`` as its host and path. Of equally
     long rules the one with the longer host wins, then the one that blocks. Where none fits, the URL
@@ -111,7 +111,7 @@ def _feature_numbers(host: Column, path: Column, n_features: int) -> Column:
 
 def _chance(features: Column, model: UrlModel) -> Column:
     weights = _constant(list(model.weights), "array<double>")
-    total = F.aggregate(features, F.lit(0.0), lambda so_far, number: so_far + F.get(weights, number))
+    total = F.aggregate(features, F.lit(0.0), lambda so_far, place: so_far + F.get(weights, place))
     log_odds = model.intercept + total / F.sqrt(F.greatest(F.size(features), F.lit(1)))
     return 1 / (1 + F.exp(-log_odds))
 

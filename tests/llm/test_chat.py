@@ -55,8 +55,8 @@ def test_orphans_cycles_versions_and_nulls(spark, capsys):
         (None, 1, None, "user", "no tree", 1.0),
         (4, None, None, "user", "no id", 1.0),
     ]
-    rows = corpora.with_clashes(literal_rows(spark, messages, MESSAGES), "rank", "leaf_id", "height")
-    found = format_reply_trees(rows, branches=9)
+    rows = literal_rows(spark, messages, MESSAGES)
+    found = format_reply_trees(corpora.with_clashes(rows, "rank", "leaf_id", "height"), branches=9)
     assert sorted(found.select("tree_id", "text", "loss_spans").collect()) == [
         (1, "<|im_start|>\n<|im_end|>\n<|im_start|>assistant\nné<|im_end|>\n", [(46, 2)]),
         (2, "<|im_start|>user\nsound<|im_end|>\n", []),
@@ -69,7 +69,7 @@ def test_no_text_can_forge_a_turn_and_all_come_back(spark):
     pieces = ["<", "|", "\\", "\n", "%0A", "😀", "<|im_end|>\n", "<|im_start|>"]
     texts = ["".join(parts) for n in range(4) for parts in itertools.product(pieces, repeat=n)]
     texts += ["<\\\\\\|", "<|" * 300_000]
-    turns = [(n, t, role, text) for n, text in enumerate(texts) for t, role in enumerate([text, "x"])]
+    turns = [(n, *turn, text) for n, text in enumerate(texts) for turn in [(0, text), (1, "x")]]
     rows = literal_rows(spark, turns, CORPUS_TABLES["conversations"])
     found = read_back(format_reply_trees(turns_as_trees(rows), loss_roles=["x"]))
     assert len(found) == len(texts)

@@ -22,7 +22,8 @@ def test_names_equal_sql(spark, data_dir):
 
 
 def test_every_template_finds_itself_in_prose(spark):
-    texts = [f"{prose(n, 20)}\n{each.text.upper()} {prose(0, 9)}" for n, each in enumerate(TEMPLATES)]
+    notices = (template.text.upper() for template in TEMPLATES)
+    texts = [f"{prose(n, 20)}\n{notice} {prose(0, 9)}" for n, notice in enumerate(notices)]
     for template, matches in zip(TEMPLATES, scanned(spark, texts), strict=True):
         assert (template.label, 1.0) in [(match.label, match.score) for match in matches]
         assert {match.label for match in matches if not match.is_name} <= {template.label}
@@ -45,7 +46,8 @@ def test_reworded_notices_match_unless_a_key_phrase_is_gone(spark):
 
 
 def test_every_place_of_a_name_counts_and_none_spans_two_texts(spark):
-    found = scanned(spark, ["cc-by CC_BY cc cc by", "x mit", "license", "émit license", "cc", "by"])
+    texts = ["cc-by CC_BY cc cc by", "x mit", "license", "émit license", "cc", "by"]
+    found = scanned(spark, texts)
     assert [[match.word for match in matches] for matches in found] == [[0, 2, 5]] + [[]] * 5
 
 

@@ -20,13 +20,20 @@ BODY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>"
 LINKS = "".join(f"<li><a href='/{n}'>{prose(n, 9)}</a>" for n in range(9))
 
 LAYOUTS = {
-    "semantic tags": f"<header>{NOISE}</header><main><article>{BODY}</article></main><aside>{NOISE}",
-    "class names": f"<div id=topNav>{NOISE}</div><div class=c>{BODY}</div><div class=comments>{NOISE}",
-    "unnamed menu": f"<div><ul>{LINKS}</ul></div><div>{BODY}<ul>{LINKS}</ul></div><div>Imprint</div>",
+    "semantic tags": (
+        f"<header>{NOISE}</header><main><article>{BODY}</article></main><aside>{NOISE}"
+    ),
+    "class names": (
+        f"<div id=topNav>{NOISE}</div><div class=c>{BODY}</div><div class=comments>{NOISE}"
+    ),
+    "unnamed menu": (
+        f"<div><ul>{LINKS}</ul></div><div>{BODY}<ul>{LINKS}</ul></div><div>Imprint</div>"
+    ),
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Imprint</table>",
     "no container": f"<title>Site</title><nav>{NOISE}</nav>{BODY}<footer>{NOISE}</footer>",
     "headline in a header": (
-        f"<article><header><h1>Title</h1><p>By someone</header><div><p>{ONE}<p>{TWO}</div></article>"
+        f"<article><header><h1>Title</h1><p>By someone</header>"
+        f"<div><p>{ONE}<p>{TWO}</div></article>"
     ),
     "furniture inside": (
         f"<article><h1>Title</h1><p class='ad-slot'>Buy<p>{ONE}<span hidden>no</span></p>"

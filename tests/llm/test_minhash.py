@@ -63,7 +63,9 @@ def test_repeated_and_missing_ids_and_clashing_columns(spark):
     )
 
 
-@pytest.mark.parametrize("method", [MinHash(), MinHash(n_chunks=8, chunk_symbols=7, chunk_errors=2)])
+@pytest.mark.parametrize(
+    "method", [MinHash(), MinHash(n_chunks=8, chunk_symbols=7, chunk_errors=2)]
+)
 def test_signatures_share_a_key_at_the_radius_however_the_errors_are_spread(method):
     signature = np.random.default_rng(0).integers(0, 1 << 16, method.n_symbols, np.uint16)
     evenly = np.argsort(np.arange(method.n_symbols) % method.chunk_symbols, kind="stable")

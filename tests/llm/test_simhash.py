@@ -56,7 +56,8 @@ def test_likeness_falls_as_texts_part(spark):
     pairs = literal_rows(spark, rows, "n_edits int, text string, other string")
     both = with_fingerprint(with_fingerprint(pairs), "other", "second")
     alike = F.avg(simhash.likeness(F.col("fingerprint"), F.col("second")))
-    same, close, far, unrelated = (row[1] for row in sorted(both.groupBy("n_edits").agg(alike).collect()))
+    by_edits = sorted(both.groupBy("n_edits").agg(alike).collect())
+    same, close, far, unrelated = (mean for _, mean in by_edits)
     assert same == 1 > close > 0.9 > far > 0.65 > unrelated > 0.4
 
 

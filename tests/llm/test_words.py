@@ -1,3 +1,4 @@
+import itertools
 import re
 
 import numpy as np
@@ -9,12 +10,13 @@ from domewatch.llm.arrays import batch_slices, sums_of
 from domewatch.llm.words import ALPHANUMERIC, split_words
 from tests.llm.corpora import split_at_spaces
 
-TEXTS = st.lists(st.none() | st.text("aB1 \t\n\x0b\x1c\x00.é\u00a0É😀", max_size=12), max_size=6)
+ALPHABET = "aB1 \t\n\x0b\x1c\x00.é\u00a0É😀"
+TEXTS = st.lists(st.none() | st.text(ALPHABET, max_size=12), max_size=6)
 
 
 def spelled(words) -> list[list[str]]:
     every = [word.decode() for word in words.spellings()[words.codes]]
-    return [every[start:stop] for start, stop in zip(words.offsets, words.offsets[1:], strict=False)]
+    return [every[start:stop] for start, stop in itertools.pairwise(words.offsets)]
 
 
 @settings(deadline=None, database=None)
