@@ -1,6 +1,6 @@
 """The few folder operations that DataFrames lack, done through Hadoop so that any URI works."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,18 @@ def child_names(spark: SparkSession, uri: str) -> set[str]:
     return {status.getPath().getName() for status in fs.listStatus(path)}
 
 
+def file_sizes(spark: SparkSession, uri: str) -> Iterator[tuple[str, int]]:
+    """Give the name and bytes of each data file of a flat folder, from one listing in the JVM."""
+    fs, path = _resolve(spark, uri)
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            raise ValueError(f"{uri} should hold only files, but has the folder {name}")
+        yield name, status.getLen()
+
+
 def size(spark: SparkSession, uri: str) -> tuple[int, int]:
     """Return the number of files under a folder, and their bytes."""
     fs, path = _resolve(spark, uri)
@@ -46,8 +58,9 @@ def size(spark: SparkSession, uri: str) -> tuple[int, int]:
 def reads_from(df: DataFrame, uri: str) -> bool:
     """Whether ``df`` reads the file ``uri``, or any file under it. The names stay in the JVM."""
     spark = df.sparkSession
-    util = spark._jvm.java.util
-    files = util.TreeSet(util.Arrays.asList(df._jdf.inputFiles()))
+    java, scala = spark._jvm.java, spark._jvm.scala
+    names = scala.Predef.genericWrapArray(df._jdf.inputFiles())
+    files = java.util.TreeSet(scala.jdk.javaapi.CollectionConverters.asJavaCollection(names))
     scheme, host, path, *_ = urlsplit(qualified(spark, uri).rstrip("/"))
     spellings = [f"{scheme}://{host}{path}"] + [f"{scheme}:{path}"] * (not host)
     return any(
