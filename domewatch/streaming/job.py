@@ -8,7 +8,7 @@ There is no watermark, so a row counts however late it is. A batch appends only
 
 import json
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -111,11 +111,12 @@ def logging_job(
     write_batch: Callable[[DataFrame, int], None],
     read: Callable[[], DataFrame],
     logs: Sequence[ChangeLog],
+    cache: bool = True,
 ) -> StreamJob:
-    """Hand each batch of ``rows``, cached, to ``write_batch``, which appends to ``logs``."""
+    """Hand each batch of ``rows`` to ``write_batch``, which appends to ``logs``."""
 
     def write_and_tidy(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
+        with cached(batch) if cache else nullcontext():
             write_batch(batch, batch_no)
         if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
             for log in logs:
@@ -126,7 +127,10 @@ def logging_job(
 
 
 def keyed_job(changes: DataFrame, target: str, keys: Sequence[str]) -> StreamJob:
-    """Keep the table equal to the result of a streaming aggregation by ``keys``."""
+    """Keep the table equal to the result of a streaming aggregation by ``keys``.
+
+    A batch is read only once. Spark 4.1 also fails to cache one that a sorted aggregation made.
+    """
 
     def versions(rows: DataFrame, batch_no: int) -> DataFrame:
         return rows.select("*", batch_number(batch_no), bucket(keys))
@@ -139,4 +143,5 @@ def keyed_job(changes: DataFrame, target: str, keys: Sequence[str]) -> StreamJob
         lambda batch, batch_no: log.append(versions(batch, batch_no)),
         lambda: log.read().select(changes.columns),
         [log],
+        cache=False,
     )

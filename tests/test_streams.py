@@ -60,7 +60,9 @@ class Feed:
 
 
 @each_stream
-def test_any_order_stops_and_compaction_change_nothing(spark, tmp_path, monkeypatch, odd_dir, stream):
+def test_any_order_stops_and_compaction_change_nothing(
+    spark, tmp_path, monkeypatch, odd_dir, stream
+):
     name, sql = STREAMS[stream]
     arguments = {"roster": read_roster(spark, odd_dir)} if stream in WITH_ROSTER else {}
     feed = Feed(spark, tmp_path, stream, **arguments)
@@ -97,9 +99,9 @@ def test_a_small_batch_writes_a_few_rows_and_rewrites_none(spark, tmp_path, stre
         }[feed.name]
 
     feed = Feed(spark, tmp_path, stream)
-    assert len(feed.send(*(row(n, "a" if n % 3 else f"h{n}") for n in range(100, 700)))) > 200
+    assert len(feed.send(*(row(n, "a" if n % 3 else f"h{n}") for n in range(100, 900)))) > 200
     before = feed.files()
-    feed.send(row(700, "a"))
+    feed.send(row(900, "a"))
     assert before < feed.files()
     assert sum(pq.read_metadata(path).num_rows for path in feed.files() - before) <= 5
 
