@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from domewatch.catalog import named_queries
-from domewatch.jobs import archive, cluster_check, load, monitoring
+from domewatch.jobs import archive, cluster_check, compaction, load, monitoring
 from domewatch.jobs.history import FrameHistory
 from domewatch.operators.monitor import usage_report
 from domewatch.operators.readings import DEFAULT_INTERVAL_S
@@ -59,6 +59,12 @@ def run_reconcile(spark: SparkSession, args: Args) -> None:
     load.reconcile(spark, load.Outputs(args.target, args.name), n_source).show()
 
 
+def run_compact_files(spark: SparkSession, args: Args) -> None:
+    """Replace the small and the oversized files of a Parquet folder, keeping the old ones aside."""
+    compaction.compact_dataset(spark, args.target, args.file_mib << 20)
+    log.info("Replaced files are kept in %s", compaction.side_folder(args.target))
+
+
 def run_create_archive(spark: SparkSession, args: Args) -> None:
     """Store the observations table as an archive that deliveries can be merged into."""
     archive.Archive(spark, args.target).create(read_table(spark, args.data_dir, "observations"))
@@ -191,6 +197,7 @@ _ARGUMENTS = {
     "query": {"choices": list(named_queries()), "metavar": "query", "help": "one of those below"},
     "--data-dir": {"help": "URI of the folder with the host lists, for usage and status-lines"},
     "--output": {"help": "URI to write the whole result to, as Parquet"},
+    "--file-mib": {"type": int, "default": compaction.TARGET_BYTES >> 20, "help": "size of a file"},
     "--month": {"help": "replace only this month, given as YYYY-MM"},
     "--stop": {"type": int, "default": cluster_check.DEFAULT_STOP, "help": "end of the range"},
     "--slices": {"type": int, "default": cluster_check.DEFAULT_SLICES, "help": "number of tasks"},
@@ -222,6 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("stage", run_stage, "source target name")
     add("publish", run_publish, "target name")
     add("reconcile", run_reconcile, "source target name")
+    add("compact-files", run_compact_files, "target --file-mib")
     add("create-archive", run_create_archive, "data_dir target")
     add("merge", run_merge, "data_dir target quarantine")
     add("compact-archive", run_compact_archive, "target")

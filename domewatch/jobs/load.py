@@ -5,12 +5,14 @@ are made from the staged files. Nothing is shuffled, and rows are counted while
 """
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domewatch.operators.columns import add_row_id, parse_floats
+from domewatch.operators.deliveries import non_blank, with_fields
 from domewatch.operators.quality import compare_outputs
 from domewatch.schemas import PUBLISHED_OBSERVATIONS, RAW_OBSERVATIONS
 from domewatch.sources import filesystem
@@ -50,7 +52,7 @@ def read_source(spark: SparkSession, source: str) -> DataFrame:
 
 
 def count_source(spark: SparkSession, source: str) -> int:
-    """Count the lines that should become rows. No CSV parser takes part, so none can hide a loss."""
+    """Count the lines that should become rows. No CSV parser takes part that could hide a loss."""
     return filled_lines(spark.read.text(source)).count()
 
 
@@ -72,6 +74,26 @@ def stage_observations(spark: SparkSession, source: str, target: str, name: str)
     return stage_rows(read_source(spark, source), target, name)
 
 
+def stage_by_delivery(lines: DataFrame, path: str) -> None:
+    """Stage delivered lines, with ``file_no`` and ``oid``, as a new dataset in one flat folder.
+
+    Each delivery gets files of its own, as if they had been loaded one after the other.
+    """
+    spark = lines.sparkSession
+    if filesystem.exists(spark, path):
+        raise FileExistsError(path)
+    gathered = non_blank(lines).select("file_no", "line_text").hint("rebalance", "file_no")
+    rows = add_row_id(with_fields(gathered)).withColumn("delivery", F.col("file_no"))
+    staging = f"{path}/_{uuid.uuid4().hex}"
+    rows.write.partitionBy("delivery").parquet(staging)
+    for folder in filesystem.child_names(spark, staging):
+        if folder.startswith("delivery="):
+            prefix = folder.replace("=", "-")
+            for name, _ in filesystem.file_sizes(spark, f"{staging}/{folder}"):
+                filesystem.move(spark, f"{staging}/{folder}/{name}", f"{path}/{prefix}-{name}")
+    filesystem.remove(spark, staging)
+
+
 def publish_observations(spark: SparkSession, target: str, name: str) -> int:
     """Parse the staged floats and replace both published copies; return the number of rows read.
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from domewatch.functions.values import UNKNOWN_MONTH
 from domewatch.jobs import archive, load
+from domewatch.jobs.compaction import compact_dataset
 from domewatch.jobs.history import FrameHistory
 from domewatch.operators import columns, deliveries, repair
-from domewatch.schemas import NUMERIC_COLUMNS, RAW_OBSERVATIONS
+from domewatch.schemas import NUMERIC_COLUMNS, RAW_OBSERVATIONS, STAGED_LINES
 from domewatch.sources.files import parquet_scan, store
 from domewatch.sources.landing import land_lines
 from domewatch.sources.lossless_csv import read_lossless_csv, write_lossless_csv
@@ -18,6 +19,7 @@ from domewatch.sources.tables import read_table
 from domewatch.workspace import new_folder
 
 DATASET = "observations"
+COMPACTED_FILE_BYTES = 32 << 20
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +109,15 @@ def frame_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def compact_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage each delivery apart and compact the files; returns each row with its stored file."""
+    path = load.Outputs(new_folder(spark, "compaction"), DATASET).staged
+    load.stage_by_delivery(_lines(spark, data_dir), path)
+    compact_dataset(spark, path, COMPACTED_FILE_BYTES)
+    places = ("_metadata.file_name AS stored_file", "_metadata.file_size AS stored_bytes")
+    return spark.read.schema(STAGED_LINES).parquet(path).selectExpr("*", *places)
+
+
 def csv_lossless_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as CSV that loses nothing; returns the export as read back."""
     path = new_folder(spark, "export")

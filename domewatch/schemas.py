@@ -76,6 +76,7 @@ PUBLISHED_OBSERVATIONS = _layout(**_PARSED, oid=_LONG)
 MONTHLY_OBSERVATIONS = _layout(**_PARSED, obs_month=_TEXT)
 INGESTED_OBSERVATIONS = _layout(**_PARSED, file_no=_LONG)
 ARCHIVED_OBSERVATIONS = _layout(**_RAW, origin=_TEXT, merge_no=_LONG, obs_month=_TEXT)
+STAGED_LINES = _layout(**_RAW, file_no=_LONG, oid=_LONG)
 STAGED_DELIVERIES = _layout(**_RAW, file_no=_LONG, oid=_LONG, load_no=_LONG)
 FRAME_VERSIONS = _layout(
     **_RAW,

@@ -24,6 +24,12 @@ def test_load_and_reconcile(run, tmp_path, capsys):
     assert "parsed_parquet" in capsys.readouterr().out
 
 
+def test_files_are_compacted_on_command(spark, run, tmp_path, caplog):
+    spark.range(0, 9, numPartitions=3).write.parquet(f"{tmp_path}/dataset")
+    run("compact-files", tmp_path / "dataset", "--file-mib", 1)
+    assert "had 3 files and 9 rows, and has 1 files and 9 rows" in caplog.text
+
+
 def test_sum_of_squares_takes_stop_and_slices(run, caplog):
     run("sum-of-squares", "--stop", 4, "--slices", 9)
     assert "Sum of squares: 14" in caplog.messages
