@@ -45,13 +45,14 @@ class Archive:
         return _current(self._table.read()).drop("merge_no")
 
     def merge_deliveries(self, lines: DataFrame, quarantine_path: str) -> None:
-        """Let the last delivery of each frame replace all of its stored rows, or add it if it is new.
+        """Let each frame's last delivery replace all of its stored rows, or add it if it is new.
 
         No stored file is rewritten, and three narrow columns are all that is read of them. A frame
         that the archive was not created with stays ``inserted``, so merging the same lines again,
         as after a stop, changes nothing. Lines that cannot be merged go to ``quarantine_path``.
         """
-        n_rejected = parquet_sink(deliveries.rejected_lines(lines, require_id=True), quarantine_path)
+        rejected = deliveries.rejected_lines(lines, require_id=True)
+        n_rejected = parquet_sink(rejected, quarantine_path)
         log.info("%d lines cannot be merged; see %s", n_rejected, quarantine_path)
 
         self._table.recover()
@@ -69,7 +70,8 @@ class Archive:
     def compact(self) -> None:
         """Rewrite the months that hold merged or superseded rows, leaving only current ones."""
         stored = self._table.read()
-        affected = _join_by_id(stored.select("dataset_id", "obs_month"), _last_merges(stored), "inner")
+        months = stored.select("dataset_id", "obs_month")
+        affected = _join_by_id(months, _last_merges(stored), "inner")
         self._table.merge(
             self._table.partitions_of(affected),
             lambda rows: self._table.clustered(_current(rows).withColumn("merge_no", _merge_no(0))),
@@ -81,7 +83,7 @@ def _merge_no(number: int) -> Column:
 
 
 def _last_merges(stored: DataFrame) -> DataFrame:
-    """Each merged frame's ``last_merge``. Files without merged rows are skipped by their footers."""
+    """Each merged frame's ``last_merge``. Files without any are skipped by their footers."""
     merged = stored.where("merge_no > 0").groupBy("dataset_id")
     return merged.agg(F.max("merge_no").alias("last_merge"))
 

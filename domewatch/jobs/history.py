@@ -31,8 +31,8 @@ class FrameHistory:
         if not self._complete_runs():
             texts = (empty_to_null(F.col(name)).alias(name) for name in OBSERVATION_COLUMNS)
             rows = observations.select(*texts).dropna(subset=["dataset_id"]).distinct()
-            no_line = dict.fromkeys(_LINE, F.lit(None))
-            self._add_run(rows.withColumns({"digest": _digest(), "version_no": F.lit(0), **no_line}))
+            marks = {"digest": _digest(), "version_no": F.lit(0)}
+            self._add_run(rows.withColumns(marks | dict.fromkeys(_LINE, F.lit(None))))
 
     def add_deliveries(self, lines: DataFrame) -> None:
         """Make each accepted line its frame's next version, unless it equals the latest one.
@@ -42,9 +42,9 @@ class FrameHistory:
         """
         if not self._complete_runs():
             raise ValueError(f"No history was started in {self._runs.path}")
-        accepted = lines.where(is_accepted(require_id=True)).select("file_no", "line_no", "line_text")
+        numbered = lines.select("file_no", "line_no", "line_text").toDF(*_LINE, "line_text")
         with scratch_tables(lines.sparkSession) as store:
-            frames = with_fields(accepted.toDF(*_LINE, "line_text"))
+            frames = with_fields(numbered.where(is_accepted(require_id=True)))
             frames = store(frames.withColumn("digest", _digest()))
             numbers = _version_numbers(frames, self._versions(), store)
             self._add_run(frames.join(numbers, _LINE))
@@ -106,7 +106,7 @@ def _version_numbers(frames: DataFrame, stored: DataFrame, store: Store) -> Data
         F.col("latest").isNull() | (F.struct(*_LINE) > F.col("latest.line"))
     )
     linked = with_preceding(store(unknown), "before", F.struct(*_LINE, "digest"), **in_order)
-    changes = linked.where(~F.col("digest").eqNullSafe(F.coalesce("before.digest", "latest.digest")))
+    changes = linked.where("digest IS DISTINCT FROM coalesce(before.digest, latest.digest)")
     counted = with_preceding(store(changes), "n_before", F.lit(1), aggregate=F.sum, **in_order)
     version_no = F.zeroifnull("latest.version_no") + F.zeroifnull("n_before") + 1
     return counted.select(*_LINE, version_no.alias("version_no"))

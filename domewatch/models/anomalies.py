@@ -63,7 +63,7 @@ def usage_anomalies(
             F.when(score > score_limit, f"{metric}_high"),
             F.when((score < -score_limit) & ~F.col("is_master"), f"{metric}_low"),
         ]
-    marks = masters.select("cluster_id", F.trim("host").alias("host"), F.lit(True).alias("is_master"))
+    marks = masters.selectExpr("cluster_id", "trim(host) AS host", "true AS is_master")
     is_scored = F.coalesce(*(f"{metric}_score" for metric in METRICS)).isNotNull()
     return (
         spread_join(hosts, clusters, ["cluster_id"])

@@ -165,8 +165,8 @@ def _all_levels(levels: list[tuple[DataFrame, DataFrame]]) -> list[DataFrame]:
 def _compare(few_targets: DataFrame, candidates: DataFrame, chord: float) -> DataFrame:
     """The distinct labels in reach of each target, for cells that hold few targets.
 
-    A target meets all sources of a label as one list. So no label comes twice, and the result can be
-    aggregated before any shuffle. Only labels with too many sources for a list need a ``distinct``.
+    A target meets all sources of a label as one list. So no label comes twice, and the result can
+    be aggregated before any shuffle. Only labels too large for a list need a ``distinct``.
     """
 
     def is_near(source: Column) -> Column:

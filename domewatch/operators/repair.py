@@ -73,8 +73,8 @@ def rejoin_lines(damaged: DataFrame) -> DataFrame:
     A line that starts a record takes the fewest directly following lines that make it a full one,
     and none if there are no such lines. So a line that was cut never swallows its neighbour.
 
-    Each line is read on its own. Only the state of the quotes and the count of fields pass along the
-    lines, so a record may have any number of them, and no other lines are ever gathered.
+    Each line is read on its own. Only the state of the quotes and the count of fields pass along
+    the lines, so a record may have any number of them, and no other lines are ever gathered.
     """
     number = F.col("line_no")
     lines = cut_lineage(_in_context(cut_lineage(_both_readings(damaged))))
@@ -93,7 +93,8 @@ def rejoin_lines(damaged: DataFrame) -> DataFrame:
 
 
 def _along_lines(*keys: str) -> dict:
-    return {"keys": keys, "order": ["line_no"], "block": F.floor(F.col("line_no") / LINES_PER_BLOCK)}
+    block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
+    return {"keys": keys, "order": ["line_no"], "block": block}
 
 
 def _both_readings(damaged: DataFrame) -> DataFrame:
@@ -112,9 +113,8 @@ def _both_readings(damaged: DataFrame) -> DataFrame:
             matches(F.concat(text, F.lit("\n")), _LEAVES_FIELD_OPEN).alias("leaves_open"),
         )
 
-    return damaged.withColumn("is_start", is_start).select(
-        "file_no", "line_no", "is_start", reading('"').alias("inside"), reading("x").alias("outside")
-    )
+    both = reading('"').alias("inside"), reading("x").alias("outside")
+    return damaged.withColumn("is_start", is_start).select("file_no", "line_no", "is_start", *both)
 
 
 def _in_context(readings: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def _in_context(readings: DataFrame) -> DataFrame:
 
 
 def _record_ends(lines: DataFrame) -> DataFrame:
-    """The ``end`` of each record of several lines. Surplus fields pass only if quotes prove a join."""
+    """The ``end`` of each record of several lines. Surplus fields need quotes to prove a join."""
     amounts = {
         "n_lines": F.lit(1),
         "n_commas": F.col("own.n_commas"),

@@ -29,7 +29,8 @@ class ChangeLog:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.versions = PartitionedTable(spark, path, self.schema, self.schema.names[-1])
         self._keys = [*keys, self.versions.column]
-        self._values = [*version, *(n for n in self.schema.names if n not in {*self._keys, *version})]
+        others = (name for name in self.schema.names if name not in {*self._keys, *version})
+        self._values = [*version, *others]
 
     def append(self, changes: DataFrame) -> None:
         """Store new versions. Nothing that is stored is read or rewritten."""

@@ -59,12 +59,12 @@ class PartitionedTable:
 
     def fragmented(self, min_files: int) -> set[str]:
         """Return the values whose folders hold at least ``min_files`` files, small on average."""
-        sizes = {value: filesystem.size(self.spark, self.folder(value)) for value in self.partitions()}
-        return {
-            value
-            for value, (n_files, n_bytes) in sizes.items()
-            if n_files >= min_files and n_bytes < n_files * _SMALL_FILE_BYTES
-        }
+
+        def is_fragmented(value: str) -> bool:
+            n_files, n_bytes = filesystem.size(self.spark, self.folder(value))
+            return n_files >= min_files and n_bytes < n_files * _SMALL_FILE_BYTES
+
+        return set(filter(is_fragmented, self.partitions()))
 
     def folder(self, value: str) -> str:
         return f"{self.path}/{self.column}={value}"

@@ -28,6 +28,7 @@ from domewatch.streaming.timeline import HostTimeline
 SILENT_INTERVALS = 3
 
 _BOOKKEEPING = ("is_live", "batch_no", "period")
+_CPU_SAMPLE = "ts timestamp_ntz, sample_id long, cpu_pct int"
 _CHANGES = """
     sample_id bigint, cluster_id bigint, host string, ts timestamp_ntz, from_band string,
     to_band string, cpu_pct int, is_live boolean, batch_no bigint, period string
@@ -44,7 +45,7 @@ def band_change_stream(
     """Keep a row for each timely, readable sample whose CPU band differs from the one before it."""
     spark = samples.sparkSession
     pin_settings(spark, target, interval_s=interval_s, period_s=period_s)
-    timeline = HostTimeline(spark, target, "ts timestamp_ntz, sample_id long, cpu_pct int", period_s)
+    timeline = HostTimeline(spark, target, _CPU_SAMPLE, period_s)
     changes = ChangeLog(spark, table_path(target), _CHANGES, ["sample_id"], ["batch_no"])
     from_band = readings.band(F.col("earlier.cpu_pct"), CPU_THRESHOLDS)
     to_band = readings.band(F.col("later.cpu_pct"), CPU_THRESHOLDS)
@@ -145,7 +146,9 @@ def raise_pending_alerts(spark: SparkSession, target: str) -> None:
     alerts.append(_open_alerts(timeline.newest.read(), settings["period_s"]))
 
 
-def _alert_tables(spark: SparkSession, target: str, period_s: int) -> tuple[HostTimeline, ChangeLog]:
+def _alert_tables(
+    spark: SparkSession, target: str, period_s: int
+) -> tuple[HostTimeline, ChangeLog]:
     return (
         HostTimeline(spark, target, "ts timestamp_ntz", period_s),
         ChangeLog(spark, table_path(target), _ALERTS, [*HOST_KEY, "last_seen"], ["batch_no"]),

@@ -36,9 +36,9 @@ def disk_pairing_stream(
     """Pair each ``before`` listing with its cleanup's ``after`` listings of the next ``within_s``.
 
     A listing is stored as unpaired at once, which exposes a cleanup that has not reported back, and
-    that row is withdrawn when a partner arrives. An outer stream join would instead stay quiet until
-    a watermark had passed, and lose whatever came later. A batch is joined with the stored listings
-    of the periods around it, and writes only the pairs that it completes.
+    that row is withdrawn when a partner arrives. An outer stream join would instead stay quiet
+    until a watermark had passed, and lose whatever came later. A batch is joined with the stored
+    listings of the periods around it, and writes only the pairs that it completes.
     """
     if not 0 < within_s <= period_s:
         raise ValueError("within_s must be positive, and at most period_s")
@@ -84,14 +84,15 @@ def _pairs(befores: DataFrame, afters: DataFrame, within_s: int) -> DataFrame:
     """A partner lies in the same span of ``within_s`` as the listing before, or in the next."""
     start, end = F.col("before_ts"), F.col("after_ts")
     span = period_start(start, within_s)
-    left = _of_phase(befores, "before").withColumn("span", F.explode(F.array(span, span + within_s)))
+    both_spans = F.explode(F.array(span, span + within_s))
+    left = _of_phase(befores, "before").withColumn("span", both_spans)
     right = _of_phase(afters, "after").withColumn("span", period_start(end, within_s))
     joined = spread_join(left, right, [*CLEANUP_KEY, "span"])
     return joined.where(end.between(start, start + seconds(within_s))).drop("span")
 
 
 def _unpaired_or_not(new: DataFrame, completed: DataFrame) -> DataFrame:
-    """The rows without a partner: live for new listings that have none, withdrawn for the paired."""
+    """The rows without a partner: live for new listings with none, withdrawn for the paired."""
     befores = _of_phase(new, "before")
     return (
         befores.withColumn("is_live", F.lit(True))

@@ -28,7 +28,9 @@ _READING = "ts timestamp_ntz, sample_id bigint, cpu_pct int, mem_pct int, period
 _CELLS = f"cluster_id bigint, tick timestamp_ntz, position bigint, host string, {_READING}"
 _REPLIES = f"cluster_id bigint, host string, tick_s bigint, {_READING}"
 _LINE = "cluster_id bigint, tick timestamp_ntz, status_line string, batch_no bigint"
-_LOADS = "cluster_id bigint, slice_s bigint, sample_id bigint, cpu_pct int, mem_pct int, period string"
+_LOADS = """
+    cluster_id bigint, slice_s bigint, sample_id bigint, cpu_pct int, mem_pct int, period string
+"""
 _WINDOWS = """
     cluster_id bigint, window_start timestamp_ntz, n_samples bigint, avg_cpu double, max_mem int,
     batch_no bigint, period string
@@ -61,7 +63,8 @@ def usage_stream(
 
     def read() -> DataFrame:
         is_answered = F.col("sample_id").isNotNull().alias("answered")
-        return readings.with_bands(cells.read().select(*cell_key, is_answered, "cpu_pct", "mem_pct"))
+        shown = cells.read().select(*cell_key, is_answered, "cpu_pct", "mem_pct")
+        return readings.with_bands(shown)
 
     timely = monitor.timely_readings(samples, interval_s)
     return logging_job(timely, target, write_batch, read, [cells])
@@ -146,8 +149,9 @@ def sliding_load_stream(
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         loads.append(batch.select("*", period(from_epoch_seconds(F.col("slice_s")), period_s)))
         first_start = floor_to(F.col("slice_s") - window_s, slide_s) + slide_s
+        starts = every(first_start, F.col("slice_s"), slide_s).alias("start_s")
         wanted = (
-            batch.select("cluster_id", every(first_start, F.col("slice_s"), slide_s).alias("start_s"))
+            batch.select("cluster_id", starts)
             .distinct()
             .withColumn("slice_s", every(start, start + window_s - slice_s, slice_s))
         )

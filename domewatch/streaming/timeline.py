@@ -2,7 +2,7 @@
 
 Samples that follow all that is known of their host need only its newest stored sample. Where some
 are late, the host's stored samples of the same periods are read too, with its first and last sample
-of every other period. So a neighbour is found however far off it is, and no state is held in memory.
+of every other period. So a neighbour is found however far off it is, with no state held in memory.
 """
 
 from collections.abc import Iterator
@@ -26,9 +26,8 @@ class HostTimeline:
     def __init__(self, spark: SparkSession, target: str, fields: str, period_s: int):
         host, sample = "cluster_id bigint, host string", f"struct<{fields}>"
         self._period = period(F.col("sample.ts"), period_s)
-        self._samples = ChangeLog(
-            spark, f"{target}/samples", f"{host}, sample {sample}, period string", [*_HOST, "sample"]
-        )
+        dated = f"{host}, sample {sample}, period string"
+        self._samples = ChangeLog(spark, f"{target}/samples", dated, [*_HOST, "sample"])
         self._ends = _PeriodEnds(
             spark, f"{target}/ends", f"{host}, first {sample}, last {sample}, period string", _HOST
         )

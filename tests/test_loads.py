@@ -140,7 +140,7 @@ def test_merge_moves_frames_between_months_rewrites_nothing_and_can_be_repeated(
     )
 
 
-def test_merge_that_stopped_halfway_is_completed_with_the_right_origins(spark, tmp_path, monkeypatch):
+def test_stopped_merge_is_completed_with_the_right_origins(spark, tmp_path, monkeypatch):
     merged = archive.Archive(spark, f"{tmp_path}/archive")
     merged.create(table(spark, "observations", [dated("old", "01")]))
     incoming = [dated("new", "01"), dated("newer", "02"), dated("old", "02")]

@@ -107,7 +107,8 @@ def test_current_line_is_that_of_the_last_poll_even_if_it_came_too_late(
     monkeypatch.setattr(monitor, "MAX_BROADCAST_CLUSTERS", max_clusters)
     samples = [sample(1, 0), sample(2, 7, latency=9.0), sample(3, 0, cpu=42, cluster=2)]
     blank = " " * 17
-    assert sorted(monitor.current_lines(table(spark, "usage_samples", samples), roster).collect()) == [
+    lines = monitor.current_lines(table(spark, "usage_samples", samples), roster)
+    assert sorted(lines.collect()) == [
         (1, at(5), f"| {blank} | {blank} | {blank} |"),
         (2, at(0), f"| {blank} | CPU  42% MEM  10% |"),
     ]
