@@ -33,7 +33,12 @@ def _names(text: str) -> frozenset[str]:
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _CONTAINERS = _names("article center div form main section td")
-_CLOSED_BY_SIBLING = _names("dd dt li td th tr")
+_ENDED_BY_START_OF = {
+    "li": _names("li"),
+    "tr": _names("td th tr"),
+    **dict.fromkeys(("td", "th"), _names("td th")),
+    **dict.fromkeys(("dd", "dt"), _names("dd dt")),
+}
 _FURNITURE_TAGS = _names("aside dialog footer form header menu nav")
 _CONTROLS = _names("audio button canvas label object select svg template video")
 _LINK_LISTS = _names("div dl ol section table td ul")
@@ -41,7 +46,7 @@ _BLOCKS = (
     _names("address blockquote br caption details fieldset figcaption figure hr p pre summary")
     | _HEADINGS
     | _CONTAINERS
-    | _CLOSED_BY_SIBLING
+    | frozenset(_ENDED_BY_START_OF)
     | _FURNITURE_TAGS
     | _LINK_LISTS
 )
@@ -66,6 +71,11 @@ _HEADLINE_BONUS = 1.7
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.7
 _PATH_STEPS = 8
 
+# These tags say nothing without a name, so a path that ends in one also fits unrelated containers.
+# Of those, only the ones with this share of the best score belong to the article.
+_LAYOUT_TAGS = _names("center div td")
+_SIBLING_SHARE = 0.1
+
 
 @dataclass(slots=True, eq=False)
 class _Element:
@@ -123,6 +133,9 @@ class Page:
     def text(self, path: str) -> str:
         """The blocks of all containers with this path, one to a line, without furniture."""
         inside = {each for each in self._containers if "/".join(each.path) == path}
+        if path.rpartition("/")[2] in _LAYOUT_TAGS:
+            best = max((each.score for each in inside), default=0)
+            inside = {each for each in inside if each.score >= _SIBLING_SHARE * best}
         for element in self._elements:
             if element.parent in inside and not element.is_furniture:
                 inside.add(element)
@@ -149,8 +162,10 @@ class Page:
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_tag("p")
-        if tag == "a" or tag in _CLOSED_BY_SIBLING and self._open[-1].tag == tag:
+        if tag == "a":
             self._end_tag(tag)
+        while self._open[-1].tag in _ENDED_BY_START_OF.get(tag, ()):
+            self._end_tag(self._open[-1].tag)
         if tag in _VOID or tag in ("html", "head", "body") or attributes.endswith((" /", '"/')):
             return
         parent = self._open[-1]
