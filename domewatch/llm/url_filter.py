@@ -22,7 +22,8 @@ GRAM_LENGTHS = (3, 4, 5)
 N_FEATURES = 1 << 15
 MAX_LABELLED_URLS = 100_000
 
-_RIDGE = 1e-4
+# A URL has about a hundred n-grams and unit length, so telling ones need large weights.
+_RIDGE = 1e-6
 _MAX_ITERATIONS = 40
 _CERTAIN_LOG_ODDS = 20.0
 
