@@ -170,19 +170,22 @@ def _estimated_repeats(
 
 def _repeated_windows(suspects: DataFrame, window_words: int) -> DataFrame:
     """The second pass: for each document's key, where windows of earlier documents start."""
-    layout = "high long, low long, id long, mark long, start int, is_settled boolean"
+    layout = "high long, low long, id long, mark long, starts array<int>, is_settled boolean"
     return (
         map_slices(suspects, partial(_tagged_windows, window_words=window_words), layout)
         .withColumn("first_id", F.min("id").over(Window.partitionBy("high", "low")))
         .where("is_settled OR id > first_id")
         .groupBy("id", "mark")
-        .agg(F.collect_set("start").alias("starts"))
+        .agg(F.flatten(F.collect_set("starts")).alias("starts"))
         .select(F.struct("id", "mark").alias("key"), "starts")
     )
 
 
 def _tagged_windows(batch: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
-    """The suspected windows. One that is settled within the slice gets a hash of its own."""
+    """A row for each suspected window of a document, with all ``starts`` that it has there.
+
+    One that is settled within the slice goes under its document's mark in place of its hash.
+    """
     words = split_words(batch["text"])
     starts = words.window_starts(window_words)
     high = words.run_hashes(starts, window_words).view(np.int64)
@@ -193,20 +196,23 @@ def _tagged_windows(batch: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
     ids, marks = batch["id"].to_numpy()[rows], batch["mark"].to_numpy()[rows]
 
     order = np.lexsort((ids, low, high))
-    is_first = run_starts(high[order], low[order])
-    is_settled = np.empty(len(order), bool)
-    is_settled[order] = ids[order] > ids[order[is_first]][np.cumsum(is_first) - 1]
-    starts = starts - words.offsets[rows]
-    return pa.record_batch(
+    firsts = np.flatnonzero(run_starts(high[order], low[order], rows[order]))
+    own_starts = (starts - words.offsets[rows])[order].astype(np.int32)
+    high, low, ids, marks = (column[order[firsts]] for column in (high, low, ids, marks))
+    is_first = run_starts(high, low)
+    is_settled = ids > ids[is_first][np.cumsum(is_first) - 1]
+    by_hash = pa.record_batch(
         {
             "high": np.where(is_settled, marks, high),
             "low": np.where(is_settled, 0, low),
             "id": ids,
             "mark": marks,
-            "start": starts.astype(np.int32),
+            "starts": lists(own_starts, np.append(firsts, len(order))),
             "is_settled": is_settled,
         }
     )
+    # In the order of the documents, their ids and marks compress far better in the shuffle.
+    return by_hash.take(np.argsort(order[firsts]))
 
 
 def _without_windows(batch: pa.RecordBatch, window_words: int) -> pa.StructArray:

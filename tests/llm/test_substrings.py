@@ -2,11 +2,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from domewatch.llm import queries, queries_sql, substrings
 from domewatch.llm.substrings import remove_repeated_passages
+from domewatch.llm.words import split_words
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose, split_at_spaces
@@ -58,6 +60,16 @@ def test_a_common_passage_and_very_long_texts(spark):
     assert_same_rows(outcome(documents(spark, rows, 5)), brute_force(rows, 50))
 
 
+def test_a_slice_sends_on_one_row_for_a_window_however_often_it_occurs():
+    texts = pa.array(["no " * 500] * 3)
+    tags = split_words(texts).run_hashes(np.array([0]), 50).astype(np.int32)
+    batch = pa.record_batch({"id": [7, 5, 6], "mark": [1, 2, 3], "text": texts, "tags": [tags] * 3})
+    rows = substrings._tagged_windows(batch, 50).to_pylist()
+    assert [(row["id"], row["is_settled"]) for row in rows] == [(7, True), (5, False), (6, True)]
+    assert len({row["high"] for row in rows}) == 3
+    assert all(row["starts"] == list(range(451)) for row in rows)
+
+
 def test_layout_and_other_columns_survive(spark):
     rows = [(1, "a b c"), (2, " x\n\na  b c\ty\r\na b c z a b c\n"), (3, None), (4, "")]
     docs = corpora.with_clashes(documents(spark, rows), "n_words")
