@@ -23,6 +23,10 @@ _TELLING_ATTRIBUTE = re.compile("|".join([*_NAMING_ATTRIBUTES, "style", "hidden"
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DIGITS = re.compile(r"\d+")
+_SELF_CLOSING = re.compile(r"""[\s"']?/""")
+
+# Eight digits are already beyond Unicode, and Python refuses to read a number with thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 def _names(text: str) -> frozenset[str]:
@@ -148,7 +152,7 @@ class Page:
                 yield " ".join("".join(block).split())
                 block = []
             elif piece and piece[0] in elements:
-                block.append(html.unescape(piece[1]))
+                block.append(_decoded(piece[1]))
 
     def _add_text(self, text: str) -> None:
         element, n_chars = self._open[-1], len(text.strip())
@@ -166,7 +170,7 @@ class Page:
             self._end_tag(tag)
         while self._open[-1].tag in _ENDED_BY_START_OF.get(tag, ()):
             self._end_tag(self._open[-1].tag)
-        if tag in _VOID or tag in ("html", "head", "body") or attributes.endswith((" /", '"/')):
+        if tag in _VOID or tag in ("html", "head", "body") or _is_self_closed(attributes):
             return
         parent = self._open[-1]
         element = _new_element(tag, attributes, parent)
@@ -209,6 +213,15 @@ class Page:
         return [root, *(e for e in others if e.tag in _CONTAINERS and not e.is_furniture)]
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _is_self_closed(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not part of an unquoted value."""
+    return attributes.endswith("/") and bool(_SELF_CLOSING.fullmatch(attributes[-2:]))
+
+
 def _new_element(tag: str, attributes: str, parent: _Element) -> _Element:
     element = _Element(tag, parent, parent.path, _TAG_BONUS.get(tag, 1.0))
     element.is_furniture = tag in _FURNITURE_TAGS or tag in _CONTROLS

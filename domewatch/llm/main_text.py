@@ -6,7 +6,7 @@ first votes for the path of its best container, and is then extracted by its hos
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from domewatch.llm.arrays import structs
@@ -33,7 +33,8 @@ def extract_main_text(
     winning paths, or has no host, is extracted from its own best container.
 
     Null or empty HTML gives an empty text. Broken and cut markup is read as far as it goes, and
-    long pages in full. Every row is kept, with its other columns.
+    long pages in full. Bytes that are not UTF-8 become U+FFFD. Every row is kept, with its other
+    columns.
 
     The winning paths are broadcast if they take at most ``max_broadcast_bytes``, and no page is
     then shuffled. Otherwise they are joined, with the pages of a large host spread over tasks.
@@ -56,7 +57,7 @@ def extract_main_text(
     name = free_name(pages, "winners")
     joined = attach(pages, url_host(F.col("url")), lookup, name, spread=not is_small)
     fields = "text string, container_path string, by_consensus boolean"
-    return annotate(joined, extract, fields, text=F.col("html"), winners=F.col(name)).drop(name)
+    return annotate(joined, extract, fields, text=_markup(), winners=F.col(name)).drop(name)
 
 
 def winning_paths(pages: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def winning_paths(pages: DataFrame) -> DataFrame:
     most_first = Window.partitionBy("host").orderBy(F.desc("n_votes"), "path")
     ranked = F.sort_array(F.collect_list(F.struct("rank", "path")))
     return (
-        annotate(hosted, vote, "path string, digest binary", text=F.col("html"))
+        annotate(hosted, vote, "path string, digest binary", text=_markup())
         .where("path != ''")
         .groupBy("host", "path")
         .agg(F.count_distinct("digest").alias("n_votes"))
@@ -88,3 +89,8 @@ def winning_paths(pages: DataFrame) -> DataFrame:
         .groupBy("host")
         .agg(ranked["path"].alias("paths"))
     )
+
+
+def _markup() -> Column:
+    """Spark lets a string hold any bytes, and crawled pages are often in another encoding."""
+    return F.make_valid_utf8("html")
