@@ -184,7 +184,8 @@ def _repeated_windows(suspects: DataFrame, window_words: int) -> DataFrame:
 def _tagged_windows(batch: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
     """A row for each suspected window of a document, with all ``starts`` that it has there.
 
-    One that is settled within the slice goes under its document's mark in place of its hash.
+    All that are settled within the slice share one row, under their document's mark in place of a
+    hash. So a further copy of a document costs one row, however long it is.
     """
     words = split_words(batch["text"])
     starts = words.window_starts(window_words)
@@ -195,24 +196,33 @@ def _tagged_windows(batch: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
     rows = words.rows[starts]
     ids, marks = batch["id"].to_numpy()[rows], batch["mark"].to_numpy()[rows]
 
-    order = np.lexsort((ids, low, high))
-    firsts = np.flatnonzero(run_starts(high[order], low[order], rows[order]))
+    is_settled = _follows_smaller_id(high, low, ids)
+    high, low = np.where(is_settled, marks, high), np.where(is_settled, 0, low)
+
+    # In the order of the documents, their ids and marks compress far better in the shuffle.
+    order = np.lexsort((high, rows))
+    firsts = np.flatnonzero(run_starts(rows[order], high[order], low[order]))
     own_starts = (starts - words.offsets[rows])[order].astype(np.int32)
-    high, low, ids, marks = (column[order[firsts]] for column in (high, low, ids, marks))
-    is_first = run_starts(high, low)
-    is_settled = ids > ids[is_first][np.cumsum(is_first) - 1]
-    by_hash = pa.record_batch(
+    sent = order[firsts]
+    return pa.record_batch(
         {
-            "high": np.where(is_settled, marks, high),
-            "low": np.where(is_settled, 0, low),
-            "id": ids,
-            "mark": marks,
+            "high": high[sent],
+            "low": low[sent],
+            "id": ids[sent],
+            "mark": marks[sent],
             "starts": lists(own_starts, np.append(firsts, len(order))),
-            "is_settled": is_settled,
+            "is_settled": is_settled[sent],
         }
     )
-    # In the order of the documents, their ids and marks compress far better in the shuffle.
-    return by_hash.take(np.argsort(order[firsts]))
+
+
+def _follows_smaller_id(high: np.ndarray, low: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Mark the windows whose hash also occurs under a smaller id."""
+    order = np.lexsort((ids, low, high))
+    is_first = run_starts(high[order], low[order])
+    smallest = np.empty_like(ids)
+    smallest[order] = ids[order[is_first]][np.cumsum(is_first) - 1]
+    return ids > smallest
 
 
 def _without_windows(batch: pa.RecordBatch, window_words: int) -> pa.StructArray:

@@ -70,6 +70,15 @@ def test_a_slice_sends_on_one_row_for_a_window_however_often_it_occurs():
     assert all(row["starts"] == list(range(451)) for row in rows)
 
 
+def test_a_further_copy_in_a_slice_costs_one_row():
+    texts = pa.array([prose("copied", 149)] * 3)
+    tags = split_words(texts).run_hashes(np.arange(100), 50).astype(np.int32)
+    batch = pa.record_batch({"id": [7, 5, 6], "mark": [1, 2, 3], "text": texts, "tags": [tags] * 3})
+    rows = substrings._tagged_windows(batch, 50).to_pylist()
+    assert [row["id"] for row in rows] == [7, *[5] * 100, 6]
+    assert rows[0]["starts"] == rows[-1]["starts"] == list(range(100))
+
+
 def test_layout_and_other_columns_survive(spark):
     rows = [(1, "a b c"), (2, " x\n\na  b c\ty\r\na b c z a b c\n"), (3, None), (4, "")]
     docs = corpora.with_clashes(documents(spark, rows), "n_words")
