@@ -5,9 +5,10 @@ windows that occur once. So the work takes two passes:
 
 1. Each slice of a partition counts its windows into a sketch, which it sends in sparse form as a
    32-bit tag per window. The sketch is sharded by hash and gains shards as the corpus grows, so it
-   never fills up and is never gathered or broadcast. The task that merges a shard tells each
-   document which of its tags are estimated to occur in two documents. Count-min never
-   underestimates (Cormode and Muthukrishnan, 2005), so no repeated window is lost.
+   never fills up and is never gathered or broadcast. The task that merges a shard sends back the
+   tags that are estimated to occur in two documents, packed for a whole shard of documents at a
+   time. Count-min never underestimates (Cormode and Muthukrishnan, 2005), so no repeated window
+   is lost.
 2. Only those windows are grouped exactly, by a 128-bit hash of their words.
 
 In both passes a slice settles the windows that repeat within it and passes on one of each, so a
@@ -44,6 +45,10 @@ WINDOW_WORDS = 50
 TEXT_BYTES_PER_SHARD = 16 << 20
 
 _SKETCH_DEPTH = 3
+_PACKED = "shard long, marks binary, tags binary"
+
+Entries = Iterator[tuple[np.ndarray, np.ndarray]]
+"""Batches of windows, each as the mark of its document and its own tag."""
 
 
 class CountMin:
@@ -103,25 +108,54 @@ def suspected_windows(texts: DataFrame, window_words: int, cells_per_byte: float
     sketch = partial(_sparse_sketch, window_words=window_words, n_shards=n_shards)
 
     def estimate(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = (
-            (unpack(batch["marks"], np.int64)[0], unpack(batch["tags"], np.uint32)[0])
-            for batch in batches
-        )
-        is_settled = key[0].as_py() < 0
+        entries, is_settled = _unpacked(batches), key[0].as_py() < 0
         for marks, tags in entries if is_settled else _estimated_repeats(entries, width):
-            firsts = np.flatnonzero(run_starts(marks))
-            by_mark = lists(tags.view(np.int32), np.append(firsts, len(marks)))
-            yield pa.record_batch({"mark": marks[firsts], "tags": by_mark})
+            yield _packed(marks % n_shards, marks, tags)
+
+    def gather(_: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _tags_by_document(_unpacked(batches))
 
     return (
-        map_slices(texts.select("mark", "text"), sketch, "shard long, marks binary, tags binary")
+        map_slices(texts.select("mark", "text"), sketch, _PACKED)
+        .groupBy("shard")
+        .applyInArrow(estimate, _PACKED)
         .groupBy("shard")
-        .applyInArrow(estimate, "mark long, tags array<int>")
-        .groupBy("mark")
-        .agg(F.flatten(F.collect_set("tags")).alias("tags"))
+        .applyInArrow(gather, "mark long, tags array<int>")
+    )
+
+
+def _packed(shards: np.ndarray, marks: np.ndarray, tags: np.ndarray) -> pa.RecordBatch:
+    """One row for all the entries that go to a shard. Shards are numbered from 0."""
+    used, sizes = value_counts(shards)
+    narrow = shards.astype(np.min_scalar_type(used.max(initial=0)))
+    order, offsets = np.argsort(narrow, kind="stable"), offsets_of(sizes)
+    return pa.record_batch(
+        {
+            "shard": used.astype(np.int64),
+            "marks": blobs(marks[order], offsets),
+            "tags": blobs(tags[order], offsets),
+        }
     )
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Entries:
+    for batch in batches:
+        yield unpack(batch["marks"], np.int64)[0], unpack(batch["tags"], np.uint32)[0]
+
+
+def _tags_by_document(entries: Entries) -> pa.RecordBatch:
+    """Equal entries are merged as they arrive, so a row that repeats often takes no more room."""
+    marks, tags = np.empty(0, np.int64), np.empty(0, np.uint32)
+    for more_marks, more_tags in entries:
+        marks, tags = np.append(marks, more_marks), np.append(tags, more_tags)
+        order = np.lexsort((tags, marks))
+        order = order[run_starts(marks[order], tags[order])]
+        marks, tags = marks[order], tags[order]
+    firsts = np.flatnonzero(run_starts(marks))
+    by_mark = lists(tags.view(np.int32), np.append(firsts, len(marks)))
+    return pa.record_batch({"mark": marks[firsts], "tags": by_mark})
+
+
 def _sparse_sketch(batch: pa.RecordBatch, window_words: int, n_shards: int) -> pa.RecordBatch:
     """A row per shard with one entry for each distinct window of the slice.
 
@@ -139,22 +173,15 @@ def _sparse_sketch(batch: pa.RecordBatch, window_words: int, n_shards: int) -> p
     counted = np.sort(order[is_first])
     settled = np.sort(order[~(is_first & np.roll(is_first, -1))])
 
-    shards = ((hashes[counted] >> np.uint64(32)) % n_shards).astype(np.min_scalar_type(n_shards))
-    used, sizes = value_counts(shards)
-    entries = np.concatenate([counted[np.argsort(shards, kind="stable")], settled])
-    offsets = offsets_of(np.append(sizes, len(settled)))
-    return pa.record_batch(
-        {
-            "shard": np.append(used.astype(np.int64), -1 - batch["mark"][0].as_py() % n_shards),
-            "marks": blobs(marks[entries], offsets),
-            "tags": blobs(hashes[entries].astype(np.uint32), offsets),
-        }
-    )
+    tags = hashes.astype(np.uint32)
+    to_count = _packed((hashes[counted] >> np.uint64(32)) % n_shards, marks[counted], tags[counted])
+    bypass = np.full(len(settled), batch["mark"][0].as_py() % n_shards)
+    to_pass = _packed(bypass, marks[settled], tags[settled])
+    negative = pc.subtract(-1, to_pass["shard"])
+    return pa.concat_batches([to_count, to_pass.set_column(0, "shard", negative)])
 
 
-def _estimated_repeats(
-    entries: Iterator[tuple[np.ndarray, np.ndarray]], width: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _estimated_repeats(entries: Entries, width: int) -> Entries:
     """Merge a shard. Only the first entry of a tag has to wait until all others are counted."""
     sketch = CountMin(width)
     waiting = []

@@ -101,3 +101,11 @@ def test_merged_sketches_never_underestimate():
     _, inverse, counts = np.unique(tags, return_inverse=True, return_counts=True)
     assert set(np.flatnonzero(counts[inverse] > 1)) <= set(passed)
     assert len(set(passed)) == len(passed) < 2_000
+
+
+def test_replies_travel_in_one_row_per_shard_and_arrive_once_per_document():
+    marks, tags = np.arange(-300, 300).repeat(2), np.arange(1_200, dtype=np.uint32)
+    replies = substrings._packed(marks % 7, marks, tags)
+    assert replies["shard"].to_pylist() == list(range(7))
+    rows = substrings._tags_by_document(substrings._unpacked([replies, replies])).to_pylist()
+    assert rows == [{"mark": n - 300, "tags": [2 * n, 2 * n + 1]} for n in range(600)]
