@@ -2,6 +2,8 @@
 
 Stored rows never change. Each run writes the versions that it finds into a folder of its own, which
 counts only once it is complete. Where a version ends follows from the next one when it is read.
+
+Rows are wide, so only those that may have to meet another row of their frame are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from domewatch.functions.digest import row_digest
 from domewatch.functions.text import empty_to_null
+from domewatch.operators.bloom import filter_of_keys, filter_of_repeats, split_by_filter
 from domewatch.operators.deliveries import LINES_PER_BLOCK, is_accepted, with_fields
 from domewatch.operators.ordered import with_preceding
 from domewatch.operators.skew import spread_join
@@ -17,6 +20,8 @@ from domewatch.sources import filesystem
 from domewatch.sources.partitioned import PartitionedTable
 from domewatch.workspace import Store, scratch_tables
 
+_FRAME = ["dataset_id"]
+_VERSION = ["dataset_id", "version_no"]
 _LINE = ["from_file_no", "from_line_no"]
 
 
@@ -30,8 +35,10 @@ class FrameHistory:
         """Store each frame's distinct rows as its version 0, unless the history has begun."""
         if not self._complete_runs():
             texts = (empty_to_null(F.col(name)).alias(name) for name in OBSERVATION_COLUMNS)
-            rows = observations.select(*texts).dropna(subset=["dataset_id"]).distinct()
-            marks = {"digest": _digest(), "version_no": F.lit(0)}
+            named = observations.select(*texts).dropna(subset=_FRAME)
+            repeated, single = split_by_filter(named, _FRAME, filter_of_repeats(named, _FRAME))
+            rows = single.union(repeated.distinct())
+            marks = {"digest": _digest(), "version_no": F.lit(0), "is_first": F.lit(True)}
             self._add_run(rows.withColumns(marks | dict.fromkeys(_LINE, F.lit(None))))
 
     def add_deliveries(self, lines: DataFrame) -> None:
@@ -46,20 +53,23 @@ class FrameHistory:
         with scratch_tables(lines.sparkSession) as store:
             frames = with_fields(numbered.where(is_accepted(require_id=True)))
             frames = store(frames.withColumn("digest", _digest()))
-            numbers = _version_numbers(frames, self._versions(), store)
-            self._add_run(frames.join(numbers, _LINE))
+            delivered, _ = split_by_filter(self._versions(), _FRAME, filter_of_keys(frames, _FRAME))
+            self._add_run(_next_versions(frames, store(_latest_versions(delivered)), store))
 
     def read(self) -> DataFrame:
         """All versions, with the line that brought each and the line that ended it, if any."""
-        versions = self._versions().drop("digest", "run_no")
-        ends = versions.where("version_no > 0").select(
+        stored = self._versions()
+        versions = stored.drop("digest", "is_first", "run_no")
+        # A frame's first version ends none. The mark is null in runs that were stored without it.
+        ends = stored.where("version_no > 0 AND is_first IS NOT TRUE").select(
             "dataset_id",
             (F.col("version_no") - 1).alias("version_no"),
             F.col("from_file_no").alias("to_file_no"),
             F.col("from_line_no").alias("to_line_no"),
         )
-        joined = spread_join(versions, ends, ["dataset_id", "version_no"], "left")
-        return joined.select(*versions.columns, "to_file_no", "to_line_no")
+        ended, current = split_by_filter(versions, _VERSION, filter_of_keys(ends, _VERSION))
+        joined = spread_join(ended, ends, _VERSION, "left")
+        return current.unionByName(joined, allowMissingColumns=True)
 
     def as_of(self, file_no: int) -> DataFrame:
         """The frames as they stood after the delivery ``file_no``."""
@@ -96,17 +106,29 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def _version_numbers(frames: DataFrame, stored: DataFrame, store: Store) -> DataFrame:
-    """The ``version_no`` of each line that changes its frame. Only digests are shuffled."""
+def _next_versions(frames: DataFrame, latest: DataFrame, store: Store) -> DataFrame:
+    """The lines that change their frame, numbered. A new frame's only line is its version 1."""
+    repeats = filter_of_repeats(frames.select(_FRAME).union(latest.select(_FRAME)), _FRAME)
+    repeated, single = split_by_filter(frames, _FRAME, store(repeats))
+    changes = repeated.join(_version_numbers(repeated, latest, store), _LINE)
+    marks = {"version_no": F.lit(1), "is_first": F.lit(True)}
+    return single.dropna(subset=_LINE).withColumns(marks).unionByName(changes)
+
+
+def _version_numbers(frames: DataFrame, latest: DataFrame, store: Store) -> DataFrame:
+    """The ``version_no`` of each line that changes its frame. Only digests are shuffled.
+
+    ``is_first`` tells that the frame had no version before.
+    """
     block = F.struct("from_file_no", F.floor(F.col("from_line_no") / LINES_PER_BLOCK))
-    in_order = {"keys": ["dataset_id"], "order": _LINE, "block": block}
-    delivered = stored.join(frames.select("dataset_id").distinct(), "dataset_id", "left_semi")
+    in_order = {"keys": _FRAME, "order": _LINE, "block": block}
     lines = frames.select("dataset_id", *_LINE, "digest")
-    unknown = spread_join(lines, _latest_versions(delivered), ["dataset_id"], "left").where(
+    unknown = spread_join(lines, latest, _FRAME, "left").where(
         F.col("latest").isNull() | (F.struct(*_LINE) > F.col("latest.line"))
     )
     linked = with_preceding(store(unknown), "before", F.struct(*_LINE, "digest"), **in_order)
     changes = linked.where("digest IS DISTINCT FROM coalesce(before.digest, latest.digest)")
     counted = with_preceding(store(changes), "n_before", F.lit(1), aggregate=F.sum, **in_order)
     version_no = F.zeroifnull("latest.version_no") + F.zeroifnull("n_before") + 1
-    return counted.select(*_LINE, version_no.alias("version_no"))
+    is_first = F.col("latest").isNull() & F.col("n_before").isNull()
+    return counted.select(*_LINE, version_no.alias("version_no"), is_first.alias("is_first"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DoubleType,
     FloatType,
@@ -84,6 +85,7 @@ FRAME_VERSIONS = _layout(
     from_file_no=_LONG,
     from_line_no=_LONG,
     digest=BinaryType(),
+    is_first=BooleanType(),
     run_no=_LONG,
 )
 

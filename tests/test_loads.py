@@ -6,7 +6,7 @@ import pytest
 
 from domewatch.jobs import archive, load
 from domewatch.jobs.history import FrameHistory
-from domewatch.operators import deliveries
+from domewatch.operators import bloom, deliveries
 from domewatch.operators.columns import parse_floats
 from domewatch.schemas import OBSERVATION_COLUMNS
 from domewatch.sources.files import parquet_scan, parquet_sink
@@ -194,6 +194,41 @@ def test_history_keeps_every_version_across_runs_reruns_and_stops(spark, tmp_pat
     assert_same_rows(history.as_of(2).collect(), [*files[2][1:], version("c", "1")])
 
 
+@pytest.mark.parametrize("n_words", [1, bloom.N_WORDS])
+def test_history_is_exact_however_full_its_filters_are(
+    spark, uncoalesced, tmp_path, monkeypatch, n_words
+):
+    def versions(*rows):
+        return [frame(dataset_id=f"{name}.{n}", title=t) for name, t in rows for n in range(12)]
+
+    monkeypatch.setattr(bloom, "N_WORDS", n_words)
+    stored = versions(("kept", "a"), ("copy", "a"), ("copy", "a"), ("same", "a"), ("fixed", "a"))
+    incoming = versions(("new", "a"), ("same", "a"), ("fixed", "b"), ("twice", "a"), ("twice", "b"))
+    history = FrameHistory(spark, f"{tmp_path}/marked")
+    history.start(table(spark, "observations", stored))
+    history.add_deliveries(numbered_lines(spark, map(csv_line, incoming)))
+    for run in ("run_no=0", "run_no=1"):
+        unmarked = parquet_scan(spark, f"{tmp_path}/marked/{run}").drop("is_first")
+        parquet_sink(unmarked, f"{tmp_path}/unmarked/{run}")
+
+    expected = [
+        (*frame(dataset_id=f"{name}.{n}", title=title), *span)
+        for n in range(12)
+        for name, title, *span in [
+            ("kept", "a", 0, None, None, None, None),
+            ("copy", "a", 0, None, None, None, None),
+            ("same", "a", 0, None, None, None, None),
+            ("new", "a", 1, 1, n + 1, None, None),
+            ("fixed", "a", 0, None, None, 1, n + 25),
+            ("fixed", "b", 1, 1, n + 25, None, None),
+            ("twice", "a", 1, 1, n + 37, 1, n + 49),
+            ("twice", "b", 2, 1, n + 49, None, None),
+        ]
+    ]
+    assert_same_rows(history.read().collect(), expected)
+    assert_same_rows(FrameHistory(spark, f"{tmp_path}/unmarked").read().collect(), expected)
+
+
 def test_awkward_lines_load_alike_in_batch_and_as_a_stream(spark, tmp_path):
     # Damaged lines, made up for the test, with their first three fields.
     lines = {

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from domewatch.catalog import named_queries
+from domewatch.jobs.history import FrameHistory
 from domewatch.operators.columns import add_row_id, parse_floats
 from domewatch.plans import archive, hosts, steps
 from domewatch.sources.tables import read_table
+from tests.builders import csv_line, frame, numbered_lines, table
 
 RUN_PYTHON = {"python_map", "python_reduce"}
 ROWS_FROM_EMPTY_TABLES = {
@@ -45,6 +47,38 @@ def test_load_shuffles_nothing(spark, small_dir, plan):
     assert "Exchange" not in plan(loaded)
 
 
+def test_history_shuffles_only_the_text_of_frames_with_several_rows(
+    spark, uncoalesced, tmp_path, plan, monkeypatch
+):
+    n_frames, title, shuffled_kib, add_run = 200, "t" * 4096, [], FrameHistory._add_run
+
+    def frames(prefix):
+        return [frame(dataset_id=f"{prefix}.{n}", title=title) for n in range(n_frames)]
+
+    def measure(df):
+        rows = df.collect()
+        sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)", plan(df))
+        kib = {"B": 1 / 1024, "KiB": 1, "MiB": 1024}
+        shuffled_kib.append(sum(float(size) * kib[unit] for size, unit in sizes))
+        return rows
+
+    def measure_and_add(self, versions):
+        measure(versions)
+        add_run(self, versions)
+
+    monkeypatch.setattr(FrameHistory, "_add_run", measure_and_add)
+    history = FrameHistory(spark, str(tmp_path))
+    history.start(table(spark, "observations", frames("old") + frames("old")[:2]))
+    incoming = [*frames("new"), frame(dataset_id="old.0"), frame(dataset_id="new.0")]
+    history.add_deliveries(numbered_lines(spark, map(csv_line, incoming)))
+    versions = measure(history.read())
+
+    assert len(versions) == 2 * n_frames + 2
+    assert sorted(row.dataset_id for row in versions if row.to_line_no) == ["new.0", "old.0"]
+    text_kib = n_frames * len(title) / 1024
+    assert [0 < kib < text_kib / 10 for kib in shuffled_kib] == [True] * 3, shuffled_kib
+
+
 def test_deadline_reaches_the_scan(spark, small_dir, plan):
     for query in (steps.deadline_filter, hosts.usage_report):
         assert re.search(r"PushedFilters: .*LessThan\(latency_s,4", plan(query(spark, small_dir)))
